@@ -1,0 +1,101 @@
+"""Relationships among customers that no source states directly: whole groups, and duplicates."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vaultweave import RUN_TIME, Link, Satellite, Stage, VaultModel
+from vaultweave.conventions import DEFAULTS
+from vaultweave.functions import hash_key, hex_hashes, normalized, timestamp
+from vaultweave.jobs.steps import DEFAULT_RUN_TIME, empty_vault, read, written
+from vaultweave.operators import hierarchy
+from vaultweave.operators.business import current_versions
+from vaultweave.operators.clusters import clusters, sharing_edges
+from vaultweave.operators.duplicates import scored_pairs
+from vaultweave.operators.near_names import near_equal_pairs
+from vaultweave.sources.deliveries import newest_extract
+
+# Contact values with this ending are placeholders, which many unrelated customers have.
+PLACEHOLDER_ENDING = ".INVALID"
+
+_MATCH_EVIDENCE = ("left_custkey", "right_custkey", "name_level", "country_level", "contact_level", "match_weight", "confidence")
+_MATCH_MODELS = VaultModel(
+    [
+        Stage(
+            name="stg_match",
+            source="likely_duplicates",
+            derived={"left_custkey": "low", "right_custkey": "high", "dv_source": "!match_model", "last_updated": RUN_TIME},
+            hashed={
+                "hk_same_as": ["left_custkey", "right_custkey"],
+                "left_hk_customer": "left_custkey",
+                "right_hk_customer": "right_custkey",
+            },
+        ),
+        Link(name="same_as_l", stage="stg_match", key="hk_same_as", hub_keys=["left_hk_customer", "right_hk_customer"]),
+        Satellite(name="same_as_s", stage="stg_match", key="hk_same_as", hashdiff="hd_same_as_s", payload=_MATCH_EVIDENCE),
+    ]
+)
+
+
+def hierarchy_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each present customer's top parent and depth; neither if its parents run in a ring."""
+    roots = hierarchy.roots(_present_customers(spark, data_dir), key="c_custkey", parent="c_parentkey")
+    return roots.withColumnRenamed("root", "root_custkey")
+
+
+def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each present customer with the size and the total balance of its group: itself and all below it."""
+    groups = hierarchy.rollup(_present_customers(spark, data_dir), key="c_custkey", parent="c_parentkey", value="c_acctbal")
+    return groups.withColumnRenamed("total", "group_balance")
+
+
+def same_as_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a same-as link from each customer to the master of all that share e-mail addresses or phones with it."""
+    contacts = read(spark, data_dir, "contact_ms").where(~DEFAULTS.is_ghost("hk_customer"))
+    identifying = (
+        current_versions(contacts, key="hk_customer", multi_active_key="contact_no")
+        .where(F.col("contact_type").isin("email", "phone"))
+        .select("hk_customer", _contact_point())
+        .dropna()
+    )
+    mapping = clusters(contacts, sharing_edges(identifying, key="hk_customer", value="contact"), key="hk_customer")
+    link = mapping.select(
+        hash_key(F.hex("hk_customer"), F.hex("master_hk_customer")).alias("hk_same_as"),
+        "*",
+        timestamp(DEFAULT_RUN_TIME).alias("last_updated"),
+        F.lit("shared_contacts").alias("dv_source"),
+    )
+    return hex_hashes(written(link, out_dir, "customer_same_as").select(*mapping.columns))
+
+
+def same_as_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pairs of present customers whose names are equal or one edit apart."""
+    pairs = near_equal_pairs(_present_customers(spark, data_dir), key="c_custkey", name="c_name")
+    return pairs.toDF("left_custkey", "right_custkey", "distance")
+
+
+def same_as_match_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_confidence: float = 0.5
+) -> DataFrame:
+    """Load likely duplicate customers into a same-as link, with their evidence and confidence in its satellite.
+
+    How much an equal or nearly equal name, a country and a shared contact point say is learned from the data.
+    """
+    records = _present_customers(spark, data_dir).withColumnsRenamed({"c_name": "name", "c_country": "country"})
+    contacts = newest_extract(read(spark, data_dir, "contact_extract")).select("c_custkey", _contact_point()).dropna()
+    pairs, _ = scored_pairs(records, contacts, key="c_custkey")
+    vault = empty_vault(spark, out_dir, _MATCH_MODELS)
+    vault.load({"likely_duplicates": pairs.where(F.col("confidence") >= min_confidence)}, DEFAULT_RUN_TIME)
+    evidence = current_versions(vault.history("same_as_s"), key="hk_same_as").select("hk_same_as", *_MATCH_EVIDENCE)
+    return hex_hashes(vault.read("same_as_l").join(evidence, "hk_same_as"))
+
+
+def _present_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return newest_extract(read(spark, data_dir, "customer_extract"))
+
+
+def _contact_point() -> Column:
+    """A contact's type and cleaned value as ``contact``; null if the value is empty or a placeholder."""
+    value = normalized("contact_value")
+    return F.when(~value.endswith(PLACEHOLDER_ENDING), F.struct("contact_type", value.alias("value"))).alias("contact")

@@ -1,0 +1,38 @@
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+from __future__ import annotations
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from vaultweave.errors import VaultError
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new folder that every executor can reach."""
+    return f"{_shared_root(spark).rstrip('/')}/vaultweave/{purpose}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of ``rows`` by writing them to shared storage, where they outlive any executor.
+
+    Unlike an RDD checkpoint, a written table tells the optimizer its true size and lets it prune columns.
+    """
+    path = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise VaultError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="vaultweave-"))
+    return context.getCheckpointDir()
