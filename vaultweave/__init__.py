@@ -3,6 +3,7 @@
 from vaultweave.conventions import Conventions
 from vaultweave.errors import DuplicateKeyError, MetadataError, TableError, VaultError
 from vaultweave.operators.staging import RUN_TIME, AllExcept
+from vaultweave.plans.model_file import read_model
 from vaultweave.plans.raw_models import (
     EffectivitySatellite,
     Hub,
@@ -12,7 +13,8 @@ from vaultweave.plans.raw_models import (
     Satellite,
     Stage,
 )
-from vaultweave.plans.vault import Outcome, RunFailed, Vault
+from vaultweave.plans.run import Outcome, RunFailed
+from vaultweave.plans.vault import Vault
 from vaultweave.plans.vault_model import VaultModel
 from vaultweave.plans.view_models import BusinessHub, BusinessLink, BusinessSatellite, HubRole
 from vaultweave.session import build_session
@@ -43,4 +45,5 @@ __all__ = [
     "VaultError",
     "VaultModel",
     "build_session",
+    "read_model",
 ]

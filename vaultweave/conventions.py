@@ -23,6 +23,9 @@ INTEGER_KEY_PREFIX = "sk_"
 # The number of the load that wrote a row. It comes from the row's folder and is not stored in the files.
 LOAD_NO = "dv_load_no"
 
+# The time of the run that wrote a row, in logs and reports.
+RUN_TIME_COLUMN = "run_time"
+
 # The instant that a row of a point-in-time or bridge table describes.
 AS_OF = "as_of"
 
@@ -30,7 +33,6 @@ AS_OF = "as_of"
 ACTION = "dv_action"
 INSERT = "insert"
 UPDATE = "update"
-UPSERT = "upsert"
 DELETE = "delete"
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vaultweave.conventions import DEFAULTS, Conventions
+from vaultweave.errors import MetadataError
 
 # What joins the fields of a key, and the natural key of a row whose fields are all empty.
 KEY_SEPARATOR = "-"
@@ -35,7 +36,7 @@ def integer_key(*fields: Column | str) -> Column:
 def _joined(fields: tuple[Column | str, ...]) -> Column:
     """The fields joined as text, null if the text holds nothing but separators."""
     if not fields:
-        raise ValueError("a key needs at least one field")
+        raise MetadataError("a key needs at least one field")
     columns = (F.col(field) if isinstance(field, str) else field for field in fields)
     text = F.concat_ws(KEY_SEPARATOR, *(F.coalesce(column.cast("string"), F.lit("")) for column in columns))
     return F.when(F.octet_length(text) >= len(fields), text)

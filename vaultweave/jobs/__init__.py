@@ -6,14 +6,3 @@ without one uses a new folder under ``spark.checkpoint.dir``.
 
 Most jobs have a ``.sql`` file of their name beside them, which states the same result for DuckDB.
 """
-
-from __future__ import annotations
-
-from importlib.resources import files
-
-
-def result_sql() -> dict[str, str]:
-    """The DuckDB statement of each job's result, by job name, over views that are named after the tables."""
-    packages = (entry for entry in files(__package__).iterdir() if entry.is_dir())
-    statements = (file for package in packages for file in package.iterdir() if file.name.endswith(".sql"))
-    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in statements}

@@ -3,71 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DecimalType, LongType, TimestampNTZType
 
-from vaultweave import Stage
 from vaultweave.functions import hex_hashes
-from vaultweave.jobs.steps import output_folder, read
+from vaultweave.jobs.feeds import CREDIT_LINES, CREDIT_STAGE, WEBSHOP_LINES, WEBSHOP_STAGE, landed_lines
+from vaultweave.jobs.steps import output_folder
 from vaultweave.plans.landing import Landing
-from vaultweave.sources.lines import REJECT_REASON, CsvLines, Field, JsonLines
-
-WEBSHOP_CUSTOMER_ID = Field("customer_id", LongType(), reject_as="key", required=True)
-WEBSHOP_LINES = JsonLines(
-    [
-        WEBSHOP_CUSTOMER_ID,
-        Field("updated_at", TimestampNTZType(), reject_as="time", required=True),
-        Field("email"),
-        Field("newsletter", BooleanType()),
-        Field("city", path="address.city"),
-        Field("language"),
-    ]
-)
-WEBSHOP_STAGE = Stage(
-    name="stg_webshop",
-    source="webshop",
-    derived={"c_custkey": "customer_id", "dv_source": "!webshop", "last_updated": "updated_at"},
-    hashed={"hk_customer": "c_custkey"},
-    ghost=False,
-)
-
-CREDIT_LINES = CsvLines(
-    [
-        Field("customer_id", LongType(), reject_as="key", required=True, pattern="[0-9]{1,18}"),
-        Field("rating"),
-        Field("credit_limit", DecimalType(18, 2), reject_as="amount"),
-        Field("remark"),
-    ]
-)
-CREDIT_STAGE = Stage(
-    name="stg_credit",
-    source="credit",
-    derived={"c_custkey": "customer_id", "dv_source": "!credit", "last_updated": "received_at"},
-    hashed={"hk_customer": "c_custkey"},
-    ghost=False,
-)
+from vaultweave.sources.lines import REJECT_REASON
 
 
 def landing_json_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage the web shop's valid lines and quarantine the others; return what became of each line."""
     landing = Landing(spark, output_folder(spark, out_dir), WEBSHOP_LINES, WEBSHOP_STAGE)
-    landing.load(landed_lines(spark, data_dir, "webshop"))
+    landing.load(landed_lines(spark, data_dir, "webshop"), load_id=data_dir)
     return _line_report(landing, ["email", "newsletter", "city", "language"])
 
 
 def landing_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage the credit agency's valid lines and quarantine the others; return what became of each line."""
     landing = Landing(spark, output_folder(spark, out_dir), CREDIT_LINES, CREDIT_STAGE)
-    landing.load(landed_lines(spark, data_dir, "credit"))
+    landing.load(landed_lines(spark, data_dir, "credit"), load_id=data_dir)
     return _line_report(landing, ["rating", "credit_limit", "remark"])
 
 
-def landed_lines(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """The raw lines of one feed."""
-    return read(spark, data_dir, "landing_lines").where(F.col("feed") == feed).drop("feed")
-
-
 def _line_report(landing: Landing, attributes: list[str]) -> DataFrame:
     rejected = landing.quarantine.read().select("line_id", REJECT_REASON)
-    accepted = landing.staged.read().select("line_id", "hk_customer", "c_custkey", "last_updated", "dv_source", *attributes)
+    shown = ["line_id", "hk_customer", "c_custkey", "last_updated", "dv_source", *attributes]
+    accepted = landing.staged.read().select(*shown)
     return hex_hashes(rejected.unionByName(accepted, allowMissingColumns=True))

@@ -11,7 +11,8 @@ parsed as (
             then try_cast(record ->> '$.updated_at' as timestamp) end as updated_at
     from line
 )
-select line_id, case when record is null then 'syntax' when c_custkey is null then 'key' else 'time' end as reject_reason
+select line_id,
+    case when record is null then 'syntax' when c_custkey is null then 'key' else 'time' end as reject_reason
 from parsed
 where c_custkey is null or updated_at is null
 union all by name

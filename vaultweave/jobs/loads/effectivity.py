@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultweave.conventions import RUN_TIME_COLUMN
 from vaultweave.functions import hex_hashes
 from vaultweave.jobs.steps import (
     DEFAULT_RUN_TIME,
@@ -19,10 +20,16 @@ from vaultweave.jobs.steps import (
 )
 from vaultweave.jobs.warehouse import CUSTOMER_EFFECTIVITY, SUBSCRIPTION_EFFECTIVITY, WAREHOUSE
 from vaultweave.operators.ranking import newest_per_key
-from vaultweave.plans.vault import RUN_TIME_COLUMN
 
 # The warehouse in which a customer exists as long as any source that delivers snapshots mentions it.
-_ANY_SOURCE = WAREHOUSE.with_models(replace(CUSTOMER_EFFECTIVITY, stage=["stg_customer", "stg_contact", "stg_subscription"]))
+_ANY_SOURCE = WAREHOUSE.with_models(
+    replace(CUSTOMER_EFFECTIVITY, stage=["stg_customer", "stg_contact", "stg_subscription"])
+)
+
+_VERDICT_SCHEMA = """
+    extract_date date, live_count bigint, staged_count bigint, missing_count bigint, arriving_count bigint,
+    is_accepted boolean
+"""
 
 
 def esat_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,5 +69,8 @@ def esat_delete_guard(
     guarded = replace(SUBSCRIPTION_EFFECTIVITY, max_delete_share=max_delete_share, never_backdate=True)
     vault = stored_vault(spark, data_dir, out_dir, WAREHOUSE.with_models(guarded))
     load_day_by_day(vault, data_dir, [guarded.name])
-    last_verdicts = newest_per_key(vault.guard_log(guarded.name).history(), RUN_TIME_COLUMN)
+    log = vault.guard_log(guarded.name)
+    if not log.exists():
+        return spark.createDataFrame([], _VERDICT_SCHEMA)
+    last_verdicts = newest_per_key(log.history(), RUN_TIME_COLUMN)
     return last_verdicts.select(F.to_date(RUN_TIME_COLUMN).alias("extract_date"), "*").drop(RUN_TIME_COLUMN)

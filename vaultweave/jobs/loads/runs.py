@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultweave import Vault
+from vaultweave.conventions import RUN_TIME_COLUMN
 from vaultweave.functions import hex_hashes
 from vaultweave.jobs.steps import (
     STORED_TABLES,
@@ -17,10 +18,15 @@ from vaultweave.jobs.steps import (
     rows_without_ghost,
     stored_vault,
 )
-from vaultweave.jobs.warehouse import CUSTOMER_EFFECTIVITY, CUSTOMER_HUB, CUSTOMER_SATELLITE, RUN_TIME_WAREHOUSE, WAREHOUSE
+from vaultweave.jobs.warehouse import (
+    CUSTOMER_EFFECTIVITY,
+    CUSTOMER_HUB,
+    CUSTOMER_SATELLITE,
+    RUN_TIME_WAREHOUSE,
+    WAREHOUSE,
+)
 from vaultweave.operators.ranking import first_per_key, union_all
 from vaultweave.plans.raw_models import RawModel
-from vaultweave.plans.vault import RUN_TIME_COLUMN
 
 CUSTOMER_TABLES = ("customer_h", "customer_s", "customer_es")
 
@@ -32,7 +38,7 @@ def customer_vault_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     return hex_hashes(vault.read("customer_bs"))
 
 
-def resume_customer_run(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def resume_customer_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Finish the customer loads in ``out_dir``, wherever they stopped; return the rows of the three tables.
 
     The tables themselves tell which runs they hold, so only the missing loads are done.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vaultweave import Intake, MultiActiveSatellite, Satellite, VaultModel
 from vaultweave.functions import hex_hashes
-from vaultweave.jobs.ingest.landing import WEBSHOP_CUSTOMER_ID, WEBSHOP_STAGE, landed_lines
+from vaultweave.jobs.feeds import WEBSHOP_CUSTOMER_ID, WEBSHOP_STAGE, landed_lines
 from vaultweave.jobs.steps import (
     DEFAULT_RUN_TIME,
     appended_rows,
@@ -20,7 +20,13 @@ from vaultweave.jobs.steps import (
     rows_without_ghost,
     stored_vault,
 )
-from vaultweave.jobs.warehouse import CUSTOMER_PAYLOAD, CUSTOMER_SATELLITE, ORDER_SATELLITE, RUN_TIME_WAREHOUSE, WAREHOUSE
+from vaultweave.jobs.warehouse import (
+    CUSTOMER_PAYLOAD,
+    CUSTOMER_SATELLITE,
+    ORDER_SATELLITE,
+    RUN_TIME_WAREHOUSE,
+    WAREHOUSE,
+)
 from vaultweave.sources.lines import REJECT_REASON, Field, JsonLines
 
 
@@ -92,7 +98,9 @@ def sat_append_new_columns(spark: SparkSession, data_dir: str, out_dir: str | No
     satellite = replace(CUSTOMER_SATELLITE, payload=[*CUSTOMER_PAYLOAD, "c_country"])
     vault = stored_vault(spark, data_dir, out_dir, RUN_TIME_WAREHOUSE.with_models(satellite))
     load_day_by_day(vault, data_dir, [satellite.name])
-    return hex_hashes(vault.read(satellite.name))
+    rows = hex_hashes(vault.read(satellite.name))
+    # The table gains the column with its first load, which a source without extracts has not had.
+    return rows if "c_country" in rows.columns else rows.withColumn("c_country", F.lit(None).cast("string"))
 
 
 def sat_history_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

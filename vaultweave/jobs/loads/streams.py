@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vaultweave import Intake, Vault
-from vaultweave.jobs.ingest.landing import WEBSHOP_LINES, WEBSHOP_STAGE
+from vaultweave.jobs.feeds import WEBSHOP_LINES, WEBSHOP_STAGE
 from vaultweave.jobs.steps import empty_vault, stored_vault
 from vaultweave.jobs.warehouse import CUSTOMER_HUB, ORDER_SATELLITE, ORDER_STAGE, WAREHOUSE, stamped
 from vaultweave.plans.landing import Landing
@@ -55,7 +55,8 @@ def customer_hub_stream(changes: DataFrame, data_dir: str, out_dir: str) -> Stre
 
 def order_link_stream(changes: DataFrame, out_dir: str) -> StreamJob:
     """Add to a link each combination of order, customer and product, as of its first arrival."""
-    return _vault_stream(changes, empty_vault(changes.sparkSession, out_dir, WAREHOUSE.with_models(_ARRIVALS)), "order_l")
+    model = WAREHOUSE.with_models(_ARRIVALS)
+    return _vault_stream(changes, empty_vault(changes.sparkSession, out_dir, model), "order_l")
 
 
 def order_satellite_stream(changes: DataFrame, out_dir: str) -> StreamJob:
@@ -99,6 +100,7 @@ def arrival_monitor_stream(changes: DataFrame, out_dir: str) -> StreamJob:
         monitor_arrivals,
         changes,
         windows,
+        Table(changes.sparkSession, f"{out_dir}/arrival_ledger"),
         event_id="change_id",
         source_time="changed_at",
         arrival_time="received_at",
@@ -107,8 +109,8 @@ def arrival_monitor_stream(changes: DataFrame, out_dir: str) -> StreamJob:
     return StreamJob(start, windows.read)
 
 
-def webshop_landing_stream(spark: SparkSession, landing_dir: str, out_dir: str) -> StreamJob:
-    """Stage the valid lines of each web shop file that lands, and sum up the staged lines per customer."""
+def webshop_landing_stream(spark: SparkSession, folder: str, out_dir: str, files_per_batch: int = 1000) -> StreamJob:
+    """Stage the valid lines of each web shop file that lands in ``folder``, and sum them up per customer."""
     landing = Landing(spark, out_dir, WEBSHOP_LINES, WEBSHOP_STAGE)
 
     def lines_per_customer() -> DataFrame:
@@ -122,9 +124,10 @@ def webshop_landing_stream(spark: SparkSession, landing_dir: str, out_dir: str)
             )
         )
 
-    return StreamJob(partial(watch_landing_folder, spark, landing_dir, landing), lines_per_customer)
+    start = partial(watch_landing_folder, spark, folder, landing, files_per_batch=files_per_batch)
+    return StreamJob(start, lines_per_customer)
 
 
 def _vault_stream(changes: DataFrame, vault: Vault, table: str) -> StreamJob:
-    start = partial(stream_into_vault, changes, vault, source=ORDER_STAGE.source, tables=[table])
+    start = partial(stream_into_vault, changes, vault, stage=ORDER_STAGE.name, tables=[table])
     return StreamJob(start, partial(vault.read, table))

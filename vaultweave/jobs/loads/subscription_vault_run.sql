@@ -8,7 +8,8 @@ with product as (
     select repeat('0', 32), null, null
 ),
 staged as (
-    select distinct *, md5(concat(subscription_id, '-', c_custkey, '-', company_code, '-', article_no)) as hk_subscription,
+    select distinct *,
+        md5(concat(subscription_id, '-', c_custkey, '-', company_code, '-', article_no)) as hk_subscription,
         coalesce(md5(c_custkey::text), repeat('0', 32)) as hk_customer,
         coalesce(md5(nullif(concat(company_code, '-', article_no), '-')), repeat('0', 32)) as hk_product
     from subscription_extract

@@ -9,7 +9,8 @@ with product as (
 ),
 staged as (
     select *,
-        md5(nullif(concat(company_code, '-', article_no, '-', plant_company, '-', plant_no), '---')) as hk_product_plant,
+        md5(nullif(concat(company_code, '-', article_no, '-', plant_company, '-', plant_no), '---'))
+            as hk_product_plant,
         coalesce(md5(nullif(concat(company_code, '-', article_no), '-')), repeat('0', 32)) as hk_product,
         coalesce(md5(nullif(concat(plant_company, '-', plant_no), '-')), repeat('0', 32)) as hk_plant
     from product_extract

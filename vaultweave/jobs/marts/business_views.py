@@ -7,30 +7,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultweave import (
-    BusinessHub,
-    BusinessLink,
-    BusinessSatellite,
-    EffectivitySatellite,
-    Hub,
-    HubRole,
-    Intake,
-    Link,
-    Stage,
-)
+from vaultweave import BusinessHub, BusinessLink, EffectivitySatellite, Hub, HubRole, Link, Stage
 from vaultweave.functions import hex_hashes
 from vaultweave.jobs.steps import (
     DEFAULT_RUN_TIME,
     empty_vault,
     load_day_by_day,
     load_newest_extracts,
-    load_whole_sources,
     read,
+    read_newest,
+    staged,
     stored_vault,
 )
 from vaultweave.jobs.warehouse import (
     ORDER_OF_CHANGES,
-    ORDER_SATELLITE,
     ORDER_STAGE,
     PRODUCT_KEY,
     PRODUCT_STAGE,
@@ -38,8 +28,10 @@ from vaultweave.jobs.warehouse import (
     WAREHOUSE,
     stamped,
 )
+from vaultweave.operators.business import business_satellite
+from vaultweave.operators.hubs import new_keys
 from vaultweave.operators.ranking import newest_per_key
-from vaultweave.sources.deliveries import newest_extract
+from vaultweave.operators.satellites import staged_versions
 
 # The warehouse whose business hubs also have natural and integer keys.
 _WITH_MART_KEYS = WAREHOUSE.with_models(
@@ -72,19 +64,17 @@ def business_sat_multi_active(spark: SparkSession, data_dir: str) -> DataFrame:
     return hex_hashes(stored_vault(spark, data_dir).read("contact_bs"))
 
 
-def business_sat_by_source_time(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each order's state by the source's own time, from a satellite stamped by arrival: late rows do not win."""
+def business_sat_by_source_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's state by the source's own time, from versions that are stamped by arrival: late rows do not win.
+
+    Orders are never deleted, so the hub serves as the business hub.
+    """
+    stage = staged(spark, data_dir, stamped(ORDER_STAGE, "received_at"))
     payload = ["change_id", "o_status", "o_quantity", "o_total", "o_note", "changed_at"]
-    model = WAREHOUSE.with_models(
-        stamped(ORDER_STAGE, "received_at"),
-        replace(ORDER_SATELLITE, payload=payload, intake=Intake.UNIQUE, order_by=()),
-        EffectivitySatellite(name="order_es", stage="stg_order", key="hk_order"),
-        BusinessHub(name="order_bh", hub="order_h", effectivity="order_es"),
-        BusinessSatellite(name="order_bs", parent="order_bh", satellite="order_s", rank_by=ORDER_OF_CHANGES),
-    )
-    vault = empty_vault(spark, out_dir, model)
-    load_whole_sources(vault, data_dir, ["order_h", "order_es", "order_s"])
-    return hex_hashes(vault.read("order_bs"))
+    hub = new_keys(stage, None, key="hk_order", columns="o_orderkey")
+    satellite = staged_versions(stage, key="hk_order", hashdiff="hd_order_s", payload=payload)
+    orders = business_satellite(hub, satellite, key="hk_order", hashdiff="hd_order_s", rank_by=ORDER_OF_CHANGES)
+    return hex_hashes(orders)
 
 
 def business_link(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -146,10 +136,11 @@ def business_link_roles(spark: SparkSession, data_dir: str, out_dir: str | None
     return hex_hashes(vault.read("parent_bl"))
 
 
-def business_link_three_hubs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def business_link_three_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its present customer and product, where both are current.
 
-    A change feed is no snapshot, so the link's effectivity satellite is fed with each order's newest change.
+    Only the customer tables are stored; the others are computed from their sources. A change feed is no snapshot,
+    so the link's effectivity satellite is made from each order's newest change.
     """
     model = WAREHOUSE.with_models(
         replace(ORDER_STAGE, name="stg_order_state", source="order_state"),
@@ -164,9 +155,7 @@ def business_link_three_hubs(spark: SparkSession, data_dir: str, out_dir: str |
     deliveries = {
         "order_feed": feed,
         "order_state": newest_per_key(feed, "o_orderkey", ORDER_OF_CHANGES),
-        "product_extract": newest_extract(read(spark, data_dir, "product_extract")),
+        "product_extract": read_newest(spark, data_dir, "product_extract"),
     }
-    vault = stored_vault(spark, data_dir, out_dir, model)
-    tables = ["order_h", "order_es", "order_l", "order_link_es", "product_h", "product_es"]
-    vault.load(deliveries, DEFAULT_RUN_TIME, only=tables)
-    return hex_hashes(vault.read("order_bl"))
+    vault = stored_vault(spark, data_dir, model=model)
+    return hex_hashes(vault.read_virtual("order_bl", deliveries, DEFAULT_RUN_TIME))

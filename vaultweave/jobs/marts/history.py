@@ -26,8 +26,9 @@ def point_in_time_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, instants: Sequence[datetime] = MONTH_STARTS
 ) -> DataFrame:
     """Write, for each customer and instant, which row of each satellite was in force. Other instants stay."""
+    hub = read(spark, data_dir, "customer_h")
     satellites = {"sat": read(spark, data_dir, "customer_s"), "esat": read(spark, data_dir, "customer_es")}
-    rows = snapshots.point_in_time(read(spark, data_dir, "customer_h"), satellites, key="hk_customer", instants=instants)
+    rows = snapshots.point_in_time(hub, satellites, key="hk_customer", instants=instants)
     table = SnapshotTable(spark, f"{output_folder(spark, out_dir)}/customer_pit")
     table.write(rows, instants)
     return hex_hashes(table.read())
@@ -37,7 +38,10 @@ def bridge_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, instants: Sequence[datetime] = MONTH_STARTS
 ) -> DataFrame:
     """Write, for each instant, the subscriptions that were live and whose customer was. Other instants stay."""
-    checked = {"hk_subscription": read(spark, data_dir, "subscription_es"), "hk_customer": read(spark, data_dir, "customer_es")}
+    checked = {
+        "hk_subscription": read(spark, data_dir, "subscription_es"),
+        "hk_customer": read(spark, data_dir, "customer_es"),
+    }
     rows = snapshots.bridge(read(spark, data_dir, "subscription_l"), checked, key="hk_subscription", instants=instants)
     table = SnapshotTable(spark, f"{output_folder(spark, out_dir)}/subscription_bridge")
     table.write(rows, instants)
@@ -103,5 +107,5 @@ def business_sat_merge(
         state.replace(vault.read("customer_bs", as_of=since - timedelta(microseconds=1)))
     merge_current_state(vault, "customer_bs", state, since)
     action = F.coalesce(ACTION, F.lit("keep")).alias("action")
-    report = state.last_changes().select("hk_customer", action, "c_custkey", *CUSTOMER_PAYLOAD, "last_updated", "dv_source")
-    return hex_hashes(report)
+    values = ["c_custkey", *CUSTOMER_PAYLOAD, "last_updated", "dv_source"]
+    return hex_hashes(state.last_changes().select("hk_customer", action, *values))

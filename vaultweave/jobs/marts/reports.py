@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultweave import RUN_TIME, Satellite, Stage, Vault, VaultModel
+from vaultweave import Vault
 from vaultweave.conventions import DEFAULTS
 from vaultweave.functions import hex_hashes, normalized
-from vaultweave.jobs.steps import empty_vault, read, stored_vault
+from vaultweave.jobs.steps import stored_vault
 from vaultweave.jobs.warehouse import CUSTOMER_PAYLOAD
 from vaultweave.operators.business import current_versions, live_relationships
-from vaultweave.operators.deletion_risk import deletion_examples, with_risk
 from vaultweave.operators.skew import lookup
 
 
@@ -45,47 +42,21 @@ def subscriptions_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     vault = stored_vault(spark, data_dir)
     segment = F.coalesce(normalized("c_segment"), F.lit("UNKNOWN")).alias("segment")
     segments = _current_customers(vault).select("hk_customer", segment)
-    customers, products = (F.count_distinct(F.nullif(key, DEFAULTS.ghost_hash())) for key in ("hk_customer", "hk_product"))
     return (
         lookup(_live_subscriptions(vault), segments, "hk_customer", "inner")
         .groupBy("segment")
-        .agg(F.count("*").alias("subscription_count"), customers.alias("customer_count"), products.alias("product_count"))
-    )
-
-
-def deletion_risk_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cut_off: datetime = datetime(2024, 7, 1)
-) -> DataFrame:
-    """Score each customer that was live at ``cut_off`` with its risk of deletion, and store that as a satellite.
-
-    Customers whose hash key ends in 0 to 5 are held out of the training, so that the scores can be judged.
-    """
-    examples = deletion_examples(
-        read(spark, data_dir, "customer_s"),
-        read(spark, data_dir, "customer_es"),
-        key="hk_customer",
-        cut_off=cut_off,
-        traits={"is_overdrawn": (F.col("c_acctbal") < 0).eqNullSafe(True), "segment": normalized("c_segment")},
-    )
-    scores = with_risk(examples, key="hk_customer", is_test=F.substring(F.hex("hk_customer"), -1, 1) <= "5")
-    stage = Stage(
-        name="stg_risk", source="risk_scores", derived={"dv_source": "!risk_model", "last_updated": RUN_TIME}, ghost=False
-    )
-    satellite = Satellite(
-        name="customer_risk_s",
-        stage=stage.name,
-        key="hk_customer",
-        hashdiff="hd_customer_risk_s",
-        payload=["label", "is_test", "risk"],
+        .agg(
+            F.count("*").alias("subscription_count"),
+            F.count_distinct(F.nullif("hk_customer", DEFAULTS.ghost_hash())).alias("customer_count"),
+            F.count_distinct(F.nullif("hk_product", DEFAULTS.ghost_hash())).alias("product_count"),
+        )
     )
-    vault = empty_vault(spark, out_dir, VaultModel([stage, satellite]))
-    vault.load({stage.source: scores}, cut_off)
-    return hex_hashes(current_versions(vault.history(satellite.name), key="hk_customer").select("hk_customer", *satellite.payload))
 
 
 def _current_customers(vault: Vault) -> DataFrame:
     """The business hub, ghost included, with each customer's attributes or nulls."""
-    attributes = current_versions(vault.history("customer_s"), key="hk_customer").select("hk_customer", *CUSTOMER_PAYLOAD)
+    versions = current_versions(vault.history("customer_s"), key="hk_customer")
+    attributes = versions.select("hk_customer", *CUSTOMER_PAYLOAD)
     return vault.read("customer_bh").select("hk_customer", "c_custkey").join(attributes, "hk_customer", "left")
 
 

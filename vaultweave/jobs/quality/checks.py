@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultweave.functions import hash_key, hex_hashes
-from vaultweave.jobs.steps import STORED_TABLES, read, staged, stored_vault
+from vaultweave.jobs.steps import STORED_TABLES, read, read_newest, staged, stored_vault
 from vaultweave.jobs.warehouse import CONTACT_SATELLITE, CONTACT_STAGE, CUSTOMER_PAYLOAD, CUSTOMER_STAGE, PRODUCT_KEY
 from vaultweave.operators import audit, checks
 from vaultweave.operators.ranking import union_all
-from vaultweave.sources.deliveries import newest_extract
 
 # Per hash key, the pairs of tables in which the second must hold every key of the first.
 INTEGRITY_RULES = {
@@ -64,17 +63,24 @@ def check_vault_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sat_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer changes that the satellite's load would silently lose, because their stamps are too old."""
+    shown = ["hk_customer", "c_custkey", "extract_date", "modified_at"]
     stage = staged(spark, data_dir, replace(CUSTOMER_STAGE, ghost=False))
-    late = checks.late_rows(stage, read(spark, data_dir, "customer_s"), key="hk_customer", payload=CUSTOMER_PAYLOAD)
-    return hex_hashes(late.select("hk_customer", "c_custkey", "extract_date", "modified_at", "stored_at", "reason").distinct())
+    late = checks.late_rows(
+        stage.select(*shown, "last_updated", *CUSTOMER_PAYLOAD),
+        read(spark, data_dir, "customer_s"),
+        key="hk_customer",
+        payload=CUSTOMER_PAYLOAD,
+    )
+    return hex_hashes(late.select(*shown, "stored_at", "reason"))
 
 
 def msat_blocked_revivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contact points that are back in the source but stay deleted, as they are older than their tombstones."""
-    stage = staged(spark, data_dir, CONTACT_STAGE)
+    contact = ["hk_customer", "c_custkey", "contact_no"]
+    stage = staged(spark, data_dir, CONTACT_STAGE).select(*contact, "extract_date", "last_updated")
     blocked = checks.blocked_revivals(stage, read(spark, data_dir, "contact_ms"), key=CONTACT_SATELLITE.whole_key)
-    per_contact = blocked.groupBy("hk_customer", "c_custkey", "contact_no", "deleted_at").agg(
-        F.max("modified_at").alias("modified_at"),
+    per_contact = blocked.groupBy(*contact, "deleted_at").agg(
+        F.max("last_updated").alias("modified_at"),
         F.min("extract_date").alias("first_extract"),
         F.count_distinct("extract_date").alias("extract_count"),
     )
@@ -85,7 +91,7 @@ def reconcile_source_with_vault(spark: SparkSession, data_dir: str) -> DataFrame
     """Each customer of the newest extract or of the vault's current view, with how the two sides compare."""
     vault = stored_vault(spark, data_dir)
     statuses = audit.reconcile(
-        CUSTOMER_STAGE.apply(newest_extract(read(spark, data_dir, "customer_extract"))),
+        CUSTOMER_STAGE.apply(read_newest(spark, data_dir, "customer_extract")),
         vault.read("customer_bh"),
         vault.history("customer_s"),
         key="hk_customer",

@@ -33,6 +33,6 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) ->
 
 
 def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customer keys each pair of sources shares, to judge whether they belong in one hub."""
+    """How many customer keys each pair of sources shares, to decide whether they belong in one hub."""
     sources = ("customer_extract", "contact_extract", "subscription_extract", "order_feed")
     return profiling.key_overlap({name: read(spark, data_dir, name) for name in sources}, "c_custkey")

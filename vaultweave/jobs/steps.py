@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultweave import Sources, Stage, Vault, VaultModel
+from vaultweave.conventions import RUN_TIME_COLUMN
 from vaultweave.functions import hex_hashes
 from vaultweave.jobs.warehouse import WAREHOUSE
 from vaultweave.plans.raw_models import RawModel
-from vaultweave.plans.vault import RUN_TIME_COLUMN
 from vaultweave.sources.catalog import SourceName
 from vaultweave.sources.deliveries import daily_deliveries, newest_extract
 from vaultweave.sources.scratch import scratch_folder
@@ -31,6 +31,11 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return Sources(spark, data_dir).read(table)
 
 
+def read_newest(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The newest extract of a table of the data folder."""
+    return newest_extract(read(spark, data_dir, table))
+
+
 def staged(spark: SparkSession, data_dir: str, stage: Stage, run_time: datetime | None = None) -> DataFrame:
     """The whole source of ``stage``, staged."""
     return stage.apply(Sources(spark, data_dir).read(stage.source), run_time)
@@ -46,7 +51,9 @@ def empty_vault(spark: SparkSession, out_dir: str | None, model: VaultModel = WA
     return Vault(spark, model, output_folder(spark, out_dir))
 
 
-def stored_vault(spark: SparkSession, data_dir: str, out_dir: str | None = None, model: VaultModel = WAREHOUSE) -> Vault:
+def stored_vault(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model: VaultModel = WAREHOUSE
+) -> Vault:
     """A vault that starts as a copy of the stored tables. Until it is loaded, it writes nothing."""
     stored = {name: f"{data_dir}/{name}.parquet" for name in STORED_TABLES}
     return Vault(spark, model, output_folder(spark, out_dir), start_from=stored)
@@ -70,11 +77,15 @@ def load_day_by_day(vault: Vault, data_dir: str, tables: Sequence[str], delivere
 
 
 def load_newest_extracts(
-    vault: Vault, data_dir: str, tables: Sequence[str], run_time: datetime = DEFAULT_RUN_TIME, full_refresh: bool = False
+    vault: Vault,
+    data_dir: str,
+    tables: Sequence[str],
+    run_time: datetime = DEFAULT_RUN_TIME,
+    full_refresh: bool = False,
 ) -> None:
     """Load ``tables`` in one run from the newest extract of each source."""
     extracts = {name: newest_extract(rows) for name, rows in sources_for(vault, data_dir, tables).items()}
-    vault.load(extracts, run_time, only=tables, full_refresh=full_refresh)
+    vault.load(extracts, run_time, only=tables, full_refresh=tables if full_refresh else ())
 
 
 def load_whole_sources(vault: Vault, data_dir: str, tables: Sequence[str]) -> None:

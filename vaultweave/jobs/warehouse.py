@@ -109,7 +109,12 @@ WAREHOUSE = VaultModel(
         BusinessHub(name="product_bh", hub="product_h", effectivity="product_es"),
         # Subscriptions
         SUBSCRIPTION_STAGE,
-        Link(name="subscription_l", stage="stg_subscription", key="hk_subscription", hub_keys=["hk_customer", "hk_product"]),
+        Link(
+            name="subscription_l",
+            stage="stg_subscription",
+            key="hk_subscription",
+            hub_keys=["hk_customer", "hk_product"],
+        ),
         SUBSCRIPTION_EFFECTIVITY,
         Satellite(
             name="subscription_s",
@@ -119,13 +124,21 @@ WAREHOUSE = VaultModel(
             payload=["seats", "monthly_fee"],
         ),
         BusinessLink(
-            name="subscription_bl", link="subscription_l", effectivity="subscription_es", hubs=["customer_bh", "product_bh"]
+            name="subscription_bl",
+            link="subscription_l",
+            effectivity="subscription_es",
+            hubs=["customer_bh", "product_bh"],
         ),
         BusinessSatellite(name="subscription_bs", parent="subscription_bl", satellite="subscription_s"),
         # Orders
         ORDER_STAGE,
         Hub(name="order_h", stage="stg_order", key="hk_order", business_key="o_orderkey"),
-        Link(name="order_l", stage="stg_order", key="hk_order_link", hub_keys=["hk_order", "hk_customer", "hk_product"]),
+        Link(
+            name="order_l",
+            stage="stg_order",
+            key="hk_order_link",
+            hub_keys=["hk_order", "hk_customer", "hk_product"],
+        ),
         ORDER_SATELLITE,
     ]
 )

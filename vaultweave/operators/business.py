@@ -116,7 +116,9 @@ def business_satellite(
     return joined.select(*map(column, [*owners.columns, *attributes]), *conventions.audit_columns)
 
 
-def live_relationships(link: DataFrame, effectivity: DataFrame, key: str, conventions: Conventions = DEFAULTS) -> DataFrame:
+def live_relationships(
+    link: DataFrame, effectivity: DataFrame, key: str, conventions: Conventions = DEFAULTS
+) -> DataFrame:
     """The link rows, but for the ghost, whose own key is live, whatever became of their hubs' keys."""
     return link.where(~conventions.is_ghost(key)).join(live_keys(effectivity, key, conventions), key).drop(LOAD_NO)
 

@@ -89,13 +89,13 @@ def orphans(tables: Mapping[str, DataFrame], *, key: str, rules: Sequence[tuple[
 def late_rows(
     stage: DataFrame, satellite: DataFrame, *, key: str, payload: Names, conventions: Conventions = DEFAULTS
 ) -> DataFrame:
-    """The staged rows that hold news but lie behind the satellite's high-water mark, with a ``reason``.
+    """The distinct staged rows that hold news but lie behind the satellite's high-water mark, with a ``reason``.
 
     'late_new_key' and 'late_change' would be loaded with the mark off. A 'stale_stamp' is a change that is not
     even later than ``stored_at``, the time of its key's newest row, and no load takes it.
     """
     at = F.col(conventions.load_time)
-    behind = stage.where(at <= satellite.select(F.max(at)).scalar())
+    behind = stage.where(at <= satellite.select(F.max(at)).scalar()).distinct()
     newest = newest_per_key(satellite, key, conventions.load_time)
     known = newest.select(key, at.alias("stored_at"), comparable_payload(newest, payload).alias("_stored"))
     reason = (
@@ -110,8 +110,8 @@ def late_rows(
 def blocked_revivals(
     stage: DataFrame, satellite: DataFrame, *, key: Names, conventions: Conventions = DEFAULTS
 ) -> DataFrame:
-    """The staged rows that a multi-active satellite keeps deleted, as they are not later than ``deleted_at``."""
+    """The distinct staged rows that a multi-active satellite keeps deleted: those not later than ``deleted_at``."""
     at = F.col(conventions.load_time)
     newest = newest_per_key(satellite, key, conventions.load_time)
     tombstones = newest.where(IS_DELETED).select(*names(key), at.alias("deleted_at"))
-    return lookup(stage, tombstones, key, "inner").where(at <= F.col("deleted_at"))
+    return lookup(stage.distinct(), tombstones, key, "inner").where(at <= F.col("deleted_at"))

@@ -20,14 +20,19 @@ from vaultweave.operators.ranking import union_all
 from vaultweave.operators.skew import lookup
 from vaultweave.sources.scratch import materialize
 
-# Levels of agreement. A value with more holders than COMMON_HOLDERS says little and has a level of its own.
-NONE = 0
+# The columns that say how far a pair agrees, and their levels. NONE and COMMON apply to names and contacts alike.
+LEVEL_COLUMNS = ("name_level", "country_level", "contact_level")
+NONE, COMMON, NEAR_NAME, SAME_NAME = 0, 1, 2, 3
+SAME_CONTACT = 2
 SAME_COUNTRY = 1
-COMMON, SAME_CONTACT = 1, 2
-NEAR_NAME, SAME_NAME = 2, 3
+
+# A value with more holders than this says little. Agreeing on it is the level COMMON, with a weight of its own.
 COMMON_HOLDERS = 20
 
-_FIELDS = ("name_level", "country_level", "contact_level")
+# How often duplicates are believed to show each level before the data are seen.
+_NAME_BELIEF = (0.09, 0.01, 0.4, 0.5)
+_COUNTRY_BELIEF = (0.2, 0.8)
+_CONTACT_BELIEF = (0.49, 0.01, 0.5)
 
 
 def scored_pairs(records: DataFrame, contacts: DataFrame, *, key: str) -> tuple[DataFrame, MatchWeights]:
@@ -36,90 +41,97 @@ def scored_pairs(records: DataFrame, contacts: DataFrame, *, key: str) -> tuple[
     ``records`` has ``key``, ``name`` and ``country``; ``contacts`` has ``key`` and a cleaned ``contact`` value.
     A pair has the keys ``low`` and ``high``, its three levels, ``match_weight`` and ``confidence``.
     """
-    records = materialize(
-        records.select(F.col(key).alias("key"), *(normalized(name).alias(name) for name in ("name", "country"))).distinct()
-    )
-    shared = materialize(_shared_values(records, contacts.select(F.col(key).alias("key"), "contact").distinct()))
-    pairs = materialize(_compared_pairs(shared, records))
-    weights = _learn(records, shared, pairs)
+    cleaned = records.select(key, normalized("name"), normalized("country")).toDF("key", "name", "country")
+    parties = materialize(cleaned.distinct())
+    shared = materialize(_shared_values(parties, contacts.select(key, "contact").toDF("key", "contact").distinct()))
+    pairs = materialize(_compared_pairs(parties, shared))
+    weights = _learn(parties, shared, pairs)
     return pairs.withColumns({"match_weight": weights.weight(), "confidence": weights.confidence()}), weights
 
 
-def _shared_values(records: DataFrame, contacts: DataFrame) -> DataFrame:
-    """One row per record and hashed value that another record holds too, with the level of that agreement."""
+def _shared_values(parties: DataFrame, contacts: DataFrame) -> DataFrame:
+    """One row per record and hashed value that others hold too, with the ``field`` and ``level`` it stands for."""
 
-    def values(rows: DataFrame, field: str, level: int, value: Column, holder: str) -> DataFrame:
-        kind = F.lit(field).alias("field"), F.lit(level).alias("level")
-        return rows.select("key", *kind, F.xxhash64(holder).alias("holder"), value.alias("value"))
+    def held(rows: DataFrame, field: str, level: int, value: Column, holder: str) -> DataFrame:
+        described = rows.select("key", F.lit(field), F.lit(level), value, F.xxhash64(holder))
+        return described.toDF("key", "field", "level", "value", "holder")
 
-    named = records.where(F.isnotnull("name"))
-    held = union_all(
+    named = parties.where(F.isnotnull("name"))
+    patterns = named.join(gap_patterns(named.select("name").distinct()), "name")
+    values = union_all(
         [
-            values(named, "name", SAME_NAME, F.xxhash64("name"), holder="key"),
-            values(named, "name", NEAR_NAME, F.explode(gap_patterns(F.col("name"))), holder="name"),
-            values(contacts, "contact", SAME_CONTACT, F.xxhash64("contact"), holder="key"),
+            held(named, "name", SAME_NAME, F.xxhash64("name"), holder="key"),
+            # A pattern counts as shared only between different names; equal ones have their own level.
+            held(patterns, "name", NEAR_NAME, F.col("pattern"), holder="name"),
+            held(contacts, "contact", SAME_CONTACT, F.xxhash64("contact"), holder="key"),
         ]
     )
     identity = ["field", "level", "value"]
-    holders = held.groupBy(*identity).agg(F.count("*").alias("holders"), (F.min("holder") < F.max("holder")).alias("is_shared"))
+    is_shared = F.min("holder") < F.max("holder")
+    sizes = values.groupBy(*identity).agg(F.when(is_shared, F.count("*")).alias("holders")).dropna()
     level = F.when(F.col("holders") > COMMON_HOLDERS, COMMON).otherwise(F.col("level"))
-    return lookup(held, holders.where("is_shared"), identity, "inner").select(
-        "key", "field", level.alias("level"), "value", "holders"
-    )
+    return lookup(values, sizes, identity, "inner").withColumn("level", level).drop("holder")
 
 
-def _compared_pairs(shared: DataFrame, records: DataFrame) -> DataFrame:
+def _compared_pairs(parties: DataFrame, shared: DataFrame) -> DataFrame:
     """Each block member with the block's smallest key, and the highest level per field of all their blocks."""
     by_name, by_contact = (
         shared.where(F.col("field") == field).selectExpr("key", f"level as {field}_level", f"value as {field}")
         for field in ("name", "contact")
     )
     members = by_name.join(by_contact, "key")
-    for single in (by_name, by_contact):
-        members = members.unionByName(single, allowMissingColumns=True)
+    for by_one_field in (by_name, by_contact):
+        members = members.unionByName(by_one_field, allowMissingColumns=True)
     blocks = (
-        lookup(members, records.select("key", "country"), "key", "inner")
+        lookup(members, parties.select("key", "country"), "key", "inner")
         .withColumn("country", F.explode(F.array_distinct(F.array("country", F.lit(None)))))
         .withColumn("country_level", F.when(F.isnotnull("country"), SAME_COUNTRY))
     )
-    edges = sharing_edges(blocks, key="key", value=[*_FIELDS, "name", "country", "contact"])
-    return edges.groupBy("low", "high").agg(*(F.coalesce(F.max(name), F.lit(NONE)).alias(name) for name in _FIELDS))
+    return (
+        sharing_edges(blocks, key="key", value=[*LEVEL_COLUMNS, "name", "country", "contact"])
+        .groupBy("low", "high")
+        .agg(*(F.max(level).alias(level) for level in LEVEL_COLUMNS))
+        .fillna(NONE, LEVEL_COLUMNS)
+    )
 
 
-def _learn(records: DataFrame, shared: DataFrame, pairs: DataFrame) -> MatchWeights:
-    agreeing = _agreeing_pairs(records, shared)
-    total = max(agreeing.get("any", 0), 1)
-    counts = {tuple(row[:-1]): row[-1] for row in pairs.groupBy(*_FIELDS).count().collect()}
+def _learn(parties: DataFrame, shared: DataFrame, pairs: DataFrame) -> MatchWeights:
+    """Fit the weights to all pairs of records. Those that were not compared agree on the country at most."""
+    agreeing = _agreeing_pairs(parties, shared)
+    all_pairs = max(agreeing.get("anything", 0), 1)
 
     def rate(what: str) -> float:
-        return min((agreeing.get(what, 0) + 0.5) / total, 1)
+        return min((agreeing.get(what, 0) + 0.5) / all_pairs, 1)
 
-    uncompared = max(total - sum(counts.values()), 0)
+    counts = {tuple(levels): count for *levels, count in pairs.groupBy(*LEVEL_COLUMNS).count().collect()}
+    uncompared = max(all_pairs - sum(counts.values()), 0)
     counts[NONE, SAME_COUNTRY, NONE] = uncompared * rate("country")
     counts[NONE, NONE, NONE] = uncompared * (1 - rate("country"))
-    # Most equal names may be duplicates, so their rate tells nothing about chance. That of their parts does.
-    name_by_chance = [rate(f"name{COMMON}"), rate(f"name{NEAR_NAME}"), rate("first_word") * rate("other_words")]
-    contact_by_chance = [rate(f"contact{COMMON}"), rate(f"contact{SAME_CONTACT}")]
-    comparisons = (
-        Comparison([0.09, 0.01, 0.4, 0.5], name_by_chance, measured=[COMMON, SAME_NAME]),
-        Comparison([0.2, 0.8], [rate("country")], measured=[SAME_COUNTRY]),
-        Comparison([0.49, 0.01, 0.5], contact_by_chance, measured=[COMMON]),
-    )
-    return learn_weights(counts, dict(zip(_FIELDS, comparisons, strict=True)))
-
 
-def _agreeing_pairs(records: DataFrame, shared: DataFrame) -> dict[str, float]:
-    """How many of all pairs of records agree in each respect, worked out from the numbers of holders."""
-    per_record = shared.groupBy("key", F.concat("field", F.col("level").cast("string")).alias("what")).agg(
-        ((F.max("holders") - 1) / 2).alias("pairs")
-    )
-    common_names = per_record.where(F.col("what") == f"name{COMMON}").select("key", F.lit(True).alias("is_common"))
-    words = F.split(F.when(F.isnull("is_common"), F.concat("name", F.lit(" "))), " ", 2)
-    parts = records.join(common_names, "key", "left").select(
-        F.lit("").alias("any"), "country", words[0].alias("first_word"), words[1].alias("other_words")
+    # Most equal names may be duplicates, so their rate tells nothing about chance. That of their parts does.
+    name_by_chance = [rate(f"name {COMMON}"), rate(f"name {NEAR_NAME}"), rate("first_word") * rate("other_words")]
+    contact_by_chance = [rate(f"contact {COMMON}"), rate(f"contact {SAME_CONTACT}")]
+    comparisons = {
+        "name_level": Comparison(_NAME_BELIEF, name_by_chance, measured=[COMMON, SAME_NAME]),
+        "country_level": Comparison(_COUNTRY_BELIEF, [rate("country")], measured=[SAME_COUNTRY]),
+        "contact_level": Comparison(_CONTACT_BELIEF, contact_by_chance, measured=[COMMON]),
+    }
+    return learn_weights(counts, comparisons)
+
+
+def _agreeing_pairs(parties: DataFrame, shared: DataFrame) -> dict[str, float]:
+    """How many of all pairs agree at each level of a field and in each part of a record, from counts alone."""
+    levels = shared.groupBy("key", F.concat_ws(" ", "field", "level").alias("what"))
+    per_record = levels.agg(((F.max("holders") - 1) / 2).alias("pairs"))
+
+    common_names = per_record.where(F.col("what") == f"name {COMMON}")
+    words = F.split(F.when(F.isnull("what"), F.concat("name", F.lit(" "))), " ", 2)
+    parts = parties.join(common_names, "key", "left").select(
+        F.lit("").alias("anything"), "country", words[0].alias("first_word"), words[1].alias("other_words")
     )
     holders = F.count("*").cast("double")
-    per_value = parts.unpivot([], None, "what", "value").dropna().groupBy("what", "value")
-    per_value = per_value.agg((holders * (holders - 1) / 2).alias("pairs"))
+    part_values = parts.unpivot([], None, "what", "value").dropna().groupBy("what", "value")
+    per_value = part_values.agg((holders * (holders - 1) / 2).alias("pairs"))
+
     both = union_all(rows.select("what", "pairs") for rows in (per_record, per_value))
     return dict(both.groupBy("what").sum("pairs").collect())

@@ -34,7 +34,7 @@ def rehashed(
     )
     return (
         newest_per_key(satellite, [*names(key), load_time], load_time)
-        .withColumns({hashdiff: fresh, "old_hashdiff": F.col(hashdiff)})
+        .withColumns({hashdiff.lower(): fresh, "old_hashdiff": F.col(hashdiff)})
         .withColumn("is_changed", ~F.equal_null(hashdiff, "old_hashdiff"))
     )
 

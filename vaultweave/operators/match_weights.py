@@ -50,8 +50,9 @@ class MatchWeights:
 
 def learn_weights(pair_counts: Mapping[tuple[int, ...], float], fields: Mapping[str, Comparison]) -> MatchWeights:
     """Fit the weights to the number of pairs per pattern. A pattern's levels are in the order of ``fields``."""
-    patterns = dict(zip(fields, np.array(list(pair_counts)).T, strict=True))
-    counts = np.array(list(pair_counts.values()), dtype=float)
+    patterns = dict(zip(fields, np.array(sorted(pair_counts)).T, strict=True))
+    counts = np.array([count for _, count in sorted(pair_counts.items())], dtype=float)
+    # As in the literature, m is the rate of each level among duplicates and u its rate among other pairs.
     m = {name: np.array(field.among_duplicates) for name, field in fields.items()}
     u = {name: _with_level_zero(np.array(field.by_chance)) for name, field in fields.items()}
     odds = 1 / np.sqrt(2 * counts.sum() + 1)

@@ -6,35 +6,47 @@ pattern are true pairs, so the work follows the number of pairs and not the squa
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultweave.functions import normalized
 from vaultweave.operators.skew import lookup
 from vaultweave.sources.scratch import materialize
 
-# In a name longer than this, gaps are wider than one character, which keeps the work linear in its length.
-_MOST_GAPS = 1024
+# A gap first spans a third of a name. Where another name fits the same gap, it is narrowed to single characters,
+# or in a very long name to so many parts that the work stays linear in the name's length.
+_WIDE_GAPS = 3
+_NARROW_GAPS = 512
 
 # The holders of one name are paired up in tiles of about this many.
 _TILE_SIZE = 256
 
 
-def gap_patterns(name: Column) -> Column:
-    """The hashes of all patterns that ``name`` matches: those of its own length and those one longer."""
+def gap_patterns(spellings: DataFrame) -> DataFrame:
+    """Each row of ``spellings``, whose ``name`` is unique, once for every ``pattern`` that it may share.
 
-    def patterns(length: Column) -> Column:
-        gaps = F.least(length, F.lit(_MOST_GAPS))
-
-        def pattern(gap: Column) -> Column:
-            before = F.floor((gap - 1) * length / gaps)
-            after = length - F.floor(gap * length / gaps)
-            return F.xxhash64(length, gap, F.left(name, before), F.right(name, after))
-
-        return F.transform(F.sequence(F.lit(1), gaps), pattern)
-
-    own_length = F.length(name).cast("bigint")
-    return F.concat(patterns(own_length), patterns(own_length + 1))
+    Patterns are hashed. Those left out are certain to match no other name, which for most names is all of them.
+    """
+    lengths = F.explode(F.array(F.length("name"), F.length("name") + 1).cast("array<bigint>"))
+    whole = spellings.withColumn("length", lengths).withColumns({"start": F.lit(0), "end": F.col("length")})
+    wide = _narrow_gaps(whole, _WIDE_GAPS)
+    shared = wide.groupBy("pattern").count().where("count > 1").drop("count")
+    promising = materialize(lookup(wide, shared, "pattern", "left_semi"))
+    return _narrow_gaps(promising, _NARROW_GAPS).select(*spellings.columns, "pattern")
+
+
+def _narrow_gaps(gaps: DataFrame, parts: int) -> DataFrame:
+    """Split each gap, which runs from ``start`` to ``end`` in a pattern of ``length``, into up to ``parts``."""
+    width = F.col("end") - F.col("start")
+    count = F.least(width, F.lit(parts))
+    start, end = (F.col("start") + F.floor((F.col("part") + step) * width / count) for step in (0, 1))
+    around_gap = F.left("name", "start"), F.right("name", F.col("length") - F.col("end"))
+    return (
+        gaps.withColumn("part", F.explode(F.sequence(F.lit(0), count - 1)))
+        .withColumns({"start": start, "end": end})
+        .withColumn("pattern", F.xxhash64("length", "start", *around_gap))
+        .drop("part")
+    )
 
 
 def near_equal_pairs(rows: DataFrame, *, key: str, name: str) -> DataFrame:
@@ -65,7 +77,7 @@ def near_equal_pairs(rows: DataFrame, *, key: str, name: str) -> DataFrame:
 
 def _name_pairs(spellings: DataFrame) -> DataFrame:
     """Each name with itself and with every name one edit away. Only ids and hashes go through the large join."""
-    patterns = spellings.select("name_id", F.explode(gap_patterns(F.col("name"))).alias("pattern"))
+    patterns = gap_patterns(spellings).select("name_id", "pattern")
     candidates = (
         patterns.toDF("id_a", "pattern")
         .join(patterns.toDF("id_b", "pattern").hint("merge"), "pattern")

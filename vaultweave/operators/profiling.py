@@ -88,21 +88,16 @@ def frequent_keys(rows: DataFrame, keys: Names, share: float) -> DataFrame:
     No such value is missed, and none with less than half that share is returned.
     """
     # The sketch's counts are off by less than 4 / tracked of all rows, here a fortieth of the share.
-    listed, tracked = ceil(2 / share), ceil(160 / share)
-    partial = rows.groupBy(_merge_group()).agg(
-        F.count("*").alias("rows"),
-        *(
-            F.call_function("approx_top_k_accumulate", F.hex(key), F.lit(tracked)).alias(key)
-            for key in names(keys)
-        ),
-    )
-    merged = partial.agg(
-        F.sum("rows").alias("rows"),
-        *(F.call_function("approx_top_k_combine", F.col(key), F.lit(tracked)).alias(key) for key in names(keys)),
-    )
-    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(listed))
+    listed, tracked = F.lit(ceil(2 / share)), F.lit(ceil(160 / share))
+    sketches = (F.call_function("approx_top_k_accumulate", F.hex(key), tracked).alias(key) for key in names(keys))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), listed)
     return (
-        merged.unpivot("rows", names(keys), "key_name", "sketch")
+        rows.groupBy(_merge_group())
+        .agg(F.count("*").alias("rows"), *sketches)
+        .unpivot("rows", names(keys), "key_name", "sketch")
+        .groupBy("key_name")
+        .agg(F.sum("rows").alias("rows"), merged.alias("sketch"))
         .select("rows", "key_name", F.inline(leaders).alias("value", "row_estimate"))
         .where(F.col("row_estimate") >= 0.75 * share * F.col("rows"))
         .select("key_name", F.lower("value").alias("hash_key"), "row_estimate")

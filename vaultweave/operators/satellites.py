@@ -63,11 +63,12 @@ def changed_versions(
     A row is taken if its key is unseen, or if it is later than the key's newest stored row and has another
     hashdiff. Rows are compared with the stored row only, not with each other.
     """
+    offered = versions.distinct()
     if stored is None:
-        return versions.distinct()
-    compared = with_newest_stored(versions, stored, key, hashdiff, conventions)
+        return offered
+    compared = with_newest_stored(offered, stored, key, hashdiff, conventions)
     is_change = _is_later(conventions) & (F.col(hashdiff) != F.col(STORED_HASHDIFF))
-    return compared.where(F.isnull(STORED_AT) | is_change).drop(STORED_AT, STORED_HASHDIFF).distinct()
+    return compared.where(F.isnull(STORED_AT) | is_change).drop(STORED_AT, STORED_HASHDIFF)
 
 
 def version_history(
@@ -119,9 +120,9 @@ def multi_active_changes(
     load_time = conventions.load_time
     # As one struct the key matches on nulls too, and the ranking and the join share a single shuffle.
     whole_key = F.struct(*names(key)).alias("_key")
-    row = F.struct(*map(column, offered.columns))
-    added = {name: F.lit(None).cast(offered.schema[name].dataType) for name in columns_except(offered, stored.columns)}
-    newest = newest_per_key(stored.withColumns(added).select(whole_key, "*"), "_key", load_time)
+    row = F.struct(*map(column, columns_except(offered, names(key))))
+    with_new_columns = stored.unionByName(offered.where(F.lit(False)), allowMissingColumns=True)
+    newest = newest_per_key(with_new_columns.select(whole_key, "*"), "_key", load_time)
     pairs = offered.select(whole_key, row.alias("new")).join(newest.select("_key", row.alias("old")), "_key", "full")
 
     new, old = F.col("new"), F.col("old")
@@ -129,7 +130,7 @@ def multi_active_changes(
     supersedes = (new[load_time] > old[load_time]) & (was_deleted | (new[hashdiff] != old[hashdiff]))
     tombstone = old.withField(load_time, functions.timestamp(run_time)).withField(IS_DELETED, F.lit(True))
     changes = pairs.where(old.isNull() | supersedes | (new.isNull() & ~was_deleted))
-    return changes.select(F.coalesce(new, tombstone).alias("row")).select("row.*")
+    return changes.select("_key", F.coalesce(new, tombstone).alias("row")).select("_key.*", "row.*")
 
 
 def with_newest_stored(

@@ -18,10 +18,13 @@ WHOLE_KEY = -1
 
 _BUCKETS = 16_384
 
+# Slices are hashed to tasks, so they are kept small enough for several to land in one.
+_SLICES_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """``matches`` selects the rows of the hot keys, which need ``slice_count`` tasks between them."""
+    """``matches`` selects the rows of the hot keys, which together should be cut into ``slice_count`` slices."""
 
     matches: Column
     slice_count: int
@@ -38,7 +41,9 @@ def find_hot_keys(rows: DataFrame, key: Names) -> HotKeys | None:
     sizes = dict(rows.groupBy(bucket).count().where(F.col("count") > task_rows).collect())
     twice_the_mean = 2 * sum(sizes.values()) / _BUCKETS
     hot = {number: size for number, size in sizes.items() if size > twice_the_mean}
-    return HotKeys(bucket.isin(list(hot)), ceil(sum(hot.values()) / task_rows)) if hot else None
+    if not hot:
+        return None
+    return HotKeys(bucket.isin(list(hot)), ceil(_SLICES_PER_TASK * sum(hot.values()) / task_rows))
 
 
 def cut_into_slices(rows: DataFrame, order: Names, slice_count: int) -> DataFrame:

@@ -40,7 +40,7 @@ def stage(
     hashed: Mapping[str, HashFields] | None = None,
     include_source_columns: bool = True,
     ghost: bool = True,
-    run_time: datetime | None = None,
+    run_time: datetime | Column | None = None,
     conventions: Conventions = DEFAULTS,
 ) -> DataFrame:
     """Prepare ``source`` for the vault's loads, keeping every row.
@@ -90,13 +90,13 @@ def _override(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     return rows.select(*(value.alias(name) for name, value in {**kept, **added}.items()))
 
 
-def _derived(rule: str | Column, run_time: datetime | None) -> Column:
+def _derived(rule: str | Column, run_time: datetime | Column | None) -> Column:
     if isinstance(rule, Column):
         return rule
     if rule == RUN_TIME:
         if run_time is None:
             raise MetadataError(f"a stage that uses {RUN_TIME} needs a run time")
-        return timestamp(run_time)
+        return timestamp(run_time) if isinstance(run_time, datetime) else run_time
     return F.lit(rule.removeprefix(CONSTANT_MARK)) if rule.startswith(CONSTANT_MARK) else F.expr(rule)
 
 

@@ -15,7 +15,12 @@ class Landing:
     """The stage table and the quarantine of one feed, both in ``folder``."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, line_format: LineFormat, stage: Stage, conventions: Conventions = DEFAULTS
+        self,
+        spark: SparkSession,
+        folder: str,
+        line_format: LineFormat,
+        stage: Stage,
+        conventions: Conventions = DEFAULTS,
     ) -> None:
         self.staged = Table(spark, f"{folder}/{stage.name}")
         self.quarantine = Table(spark, f"{folder}/{stage.name}.quarantine")

@@ -25,7 +25,7 @@ def rehash_satellite(vault: Vault, name: str) -> DataFrame:
         case_sensitive=model.case_sensitive,
         conventions=vault.model.conventions,
     )
-    vault.table(name).replace(report.drop("old_hashdiff", "is_changed"))
+    vault.table(name).rewrite(report.drop("old_hashdiff", "is_changed"))
     return report
 
 
@@ -39,5 +39,5 @@ def compact_satellite(vault: Vault, name: str) -> DataFrame:
         case_sensitive=model.case_sensitive,
         conventions=vault.model.conventions,
     )
-    vault.table(name).replace(report.drop("merged_count"))
+    vault.table(name).rewrite(report.drop("merged_count"))
     return report

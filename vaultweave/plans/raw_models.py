@@ -10,7 +10,7 @@ from enum import StrEnum
 from typing import ClassVar
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from vaultweave.columns import Names, columns_except, names
 from vaultweave.conventions import DEFAULTS, Conventions
@@ -38,7 +38,14 @@ class Stage:
     include_source_columns: bool = True
     ghost: bool = True
 
-    def apply(self, source: DataFrame, run_time: datetime | None = None, conventions: Conventions = DEFAULTS) -> DataFrame:
+    @property
+    def inputs(self) -> list[SourceName]:
+        """What the stage reads."""
+        return [self.source]
+
+    def apply(
+        self, source: DataFrame, run_time: datetime | Column | None = None, conventions: Conventions = DEFAULTS
+    ) -> DataFrame:
         """Stage the rows of ``source``."""
         try:
             return staging.stage(
@@ -84,7 +91,7 @@ class RawModel(ABC):
     needs_snapshot: ClassVar[bool] = False
 
     @property
-    def stage_names(self) -> list[str]:
+    def inputs(self) -> list[str]:
         """The stages that feed the table."""
         return [self.stage] if isinstance(self.stage, str) else list(self.stage)
 
@@ -177,7 +184,7 @@ class PayloadModel(RawModel):
     check_unique: bool = False
 
     def __post_init__(self) -> None:
-        if len(self.stage_names) != 1:
+        if len(self.inputs) != 1:
             raise MetadataError(f"satellite {self.name} must have exactly one stage")
         if unknown := set(names(self.exclude)) - set(names(self.payload)):
             raise MetadataError(f"satellite {self.name} excludes {', '.join(sorted(unknown))}, which is no payload")
@@ -260,7 +267,8 @@ class Satellite(PayloadModel):
             rows = satellites.changed_versions(newest, stored, **common)
         else:
             rows = satellites.changed_versions(versions, stored, **common)
-        return rows.drop(*columns_except(rows, [self.key, self.hashdiff, *conventions.audit_columns, *names(self.payload)]))
+        layout = [self.key, self.hashdiff, *conventions.audit_columns, *names(self.payload)]
+        return rows.drop(*columns_except(rows, layout))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -288,4 +296,6 @@ class MultiActiveSatellite(PayloadModel):
 
 def _new_keys(batch: Batch, key: str, columns: Names, tie_break: Names = ()) -> DataFrame:
     stored = batch.stored_for(hubs.stacked(batch.stages, [key]), key)
-    return hubs.new_keys(batch.stages, stored, key=key, columns=columns, tie_break=tie_break, conventions=batch.conventions)
+    return hubs.new_keys(
+        batch.stages, stored, key=key, columns=columns, tie_break=tie_break, conventions=batch.conventions
+    )

@@ -2,51 +2,20 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
-from enum import StrEnum
-from functools import cache
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultweave.columns import types_of
-from vaultweave.conventions import LOAD_NO
-from vaultweave.errors import MetadataError, VaultError
+from vaultweave.conventions import LOAD_NO, RUN_TIME_COLUMN
 from vaultweave.functions import timestamp
-from vaultweave.plans.raw_models import Batch, RawModel, Stage
+from vaultweave.plans.raw_models import RawModel
+from vaultweave.plans.run import Outcome, Run, run_times
 from vaultweave.plans.vault_model import VaultModel
 from vaultweave.sources.deliveries import Deliveries
 from vaultweave.sources.table import Table
 
-logger = logging.getLogger(__name__)
-
-# The column that holds the time of the run that wrote a row, in logs and reports.
-RUN_TIME_COLUMN = "run_time"
-
-
-class Outcome(StrEnum):
-    """What a run did with one table."""
-
-    LOADED = "loaded"
-    ALREADY_LOADED = "already loaded"
-    OUTDATED = "older than the last snapshot"
-    NO_DELIVERY = "no delivery"
-    REFUSED = "refused"
-    FAILED = "failed"
-
-
-class RunFailed(VaultError):
-    """Some tables of a run failed. The others were loaded, and running again loads only what is missing."""
-
-    def __init__(self, outcomes: Mapping[str, Outcome], errors: Mapping[str, BaseException]) -> None:
-        super().__init__("; ".join(f"{name} failed: {error}" for name, error in errors.items()))
-        self.outcomes = outcomes
-        self.errors = errors
-
 
 class Vault:
     """The tables of ``model``, each in a subfolder of ``folder``.
@@ -76,47 +45,40 @@ class Vault:
         run_time: datetime,
         *,
         only: Sequence[str] | None = None,
-        full_refresh: bool = False,
+        full_refresh: Collection[str] = (),
         run_id: str | None = None,
     ) -> dict[str, Outcome]:
         """Stage the ``deliveries`` and load all tables from them, or ``only`` the named ones.
 
-        The metadata is checked against the deliveries before anything is written. No load reads another table
-        than its own, so they run side by side and one that fails stops no other.
+        Rows that are delivered under the name of a stage are taken as staged already. The metadata is checked
+        against the deliveries before anything is written. The loads run side by side, and one that fails stops
+        none that does not read its table; :class:`~vaultweave.RunFailed` is raised when all have ended.
 
         A run is known by ``run_id``, or else by its time. A table that already holds it is left alone, so a
-        stopped run is resumed by running it again. ``full_refresh`` replaces each table by a first load.
+        stopped run is resumed by running it again. The tables in ``full_refresh`` are replaced by a first load.
         """
-        tables = self.model.all(RawModel) if only is None else [self.model.get(name, RawModel) for name in only]
-        staged = self._stage_for(tables, deliveries, run_time)
-        run_id = run_id or run_time.isoformat()
-        with ThreadPoolExecutor(self._parallel_loads) as pool:
-            # Each task gets a copy of the caller's job group and scheduler pool.
-            loads = {
-                name: pool.submit(
-                    inheritable_thread_target(self.spark)(self._load_table), name, stages, run_time, run_id, full_refresh
-                )
-                for name, stages in staged.items()
-            }
-        errors = {name: load.exception() for name, load in loads.items() if load.exception() is not None}
-        outcomes = {name: Outcome.FAILED if name in errors else load.result() for name, load in loads.items()}
-        logger.info("run %s: %s", run_id, ", ".join(f"{name} {outcome}" for name, outcome in outcomes.items()))
-        if errors:
-            raise RunFailed(outcomes, errors) from next(iter(errors.values()))
-        return outcomes
+        wanted = [table.name for table in self.model.all(RawModel)] if only is None else dict.fromkeys(only)
+        tables = [self.model.get(name, RawModel) for name in wanted]
+        refreshed = {self.model.get(name, RawModel).name for name in full_refresh}
+        return Run(self, deliveries, run_time, run_id, refreshed).load_all(tables, self._parallel_loads)
 
     def preview(self, name: str, deliveries: Deliveries, run_time: datetime) -> DataFrame:
         """The rows that loading the ``deliveries`` would append to the table ``name``."""
-        model = self.model.get(name, RawModel)
-        stages = self._stage_for([model], deliveries, run_time)[name]
-        if not stages:
-            raise VaultError(f"the deliveries hold nothing to load {name} from")
-        return model.new_rows(Batch(list(stages.values()), self._target(name), run_time, self.model.conventions))
+        return Run(self, deliveries, run_time).new_rows(self.model.get(name, RawModel))
 
     def read(self, name: str, as_of: datetime | None = None) -> DataFrame:
         """A table or business view, as of now or without the rows whose load time is after ``as_of``."""
         return self.model.read(name, self.history, as_of)
 
+    def read_virtual(self, name: str, deliveries: Deliveries, run_time: datetime) -> DataFrame:
+        """A view over tables that need not be stored: one that does not exist is computed from the ``deliveries``."""
+        run = Run(self, deliveries, run_time)
+
+        def read_table(table: str) -> DataFrame:
+            return self.history(table) if self.has_table(table) else run.new_rows(self.model.get(table, RawModel))
+
+        return self.model.read(name, read_table)
+
     def create_view(self, name: str) -> DataFrame:
         """Offer a table or business view, as it stands now, to Spark SQL under its name."""
         self.read(name).createOrReplaceTempView(name)
@@ -124,17 +86,16 @@ class Vault:
 
     def history(self, name: str) -> DataFrame:
         """A table for operators to rank: with load numbers, once this vault has written to it."""
-        table = self.table(name)
-        if name in self._start_from and not table.exists():
+        if self._is_untouched_copy(name):
             return self.spark.read.parquet(self._start_from[name])
-        return table.history()
+        return self.table(name).history()
 
     def with_run_times(self, name: str) -> DataFrame:
         """A table with the ``run_time`` of the run that wrote each row; null in the rows that it started from."""
-        rows = self.history(name)
-        runs = {load.number: load.tags["run_time"] for load in self.table(name).loads() if "run_time" in load.tags}
-        run_time = F.map_from_arrays(F.lit(list(runs)), F.lit(list(runs.values())))[F.col(LOAD_NO)] if runs else F.lit(None)
-        return rows.withColumn(RUN_TIME_COLUMN, run_time.cast("timestamp_ntz")).drop(LOAD_NO)
+        run_time = F.lit(None).cast("timestamp_ntz")
+        if runs := run_times(self.table(name)):
+            run_time = F.map_from_arrays(F.lit(list(runs)), F.array(*map(timestamp, runs.values())))[F.col(LOAD_NO)]
+        return self.history(name).withColumn(RUN_TIME_COLUMN, run_time).drop(LOAD_NO)
 
     def guard_log(self, name: str) -> Table:
         """The verdicts of a guarded table's loads, accepted or refused, each with its counts and ``run_time``."""
@@ -150,71 +111,11 @@ class Vault:
             self._tables[name] = Table(self.spark, f"{self.folder}/{name}")
         return self._tables[name]
 
-    def _stage_for(
-        self, tables: Sequence[RawModel], deliveries: Deliveries, run_time: datetime
-    ) -> dict[str, dict[str, DataFrame]]:
-        """Per table, the stages to load it from. A snapshot counts only if all of its sources delivered."""
-
-        @cache
-        def staged(name: str) -> DataFrame | None:
-            stage = self.model.get(name, Stage)
-            if stage.source in deliveries:
-                source = deliveries[stage.source]
-            elif stage.source not in self.model:
-                raise MetadataError(f"stage {name} reads {stage.source}, which is neither delivered nor a model")
-            elif isinstance(self.model[stage.source], Stage):
-                source = staged(stage.source)
-            else:
-                source = self.read(stage.source)
-            return None if source is None else stage.apply(source, run_time, self.model.conventions)
-
-        result = {}
-        for table in tables:
-            stages = {name: rows for name in table.stage_names if (rows := staged(name)) is not None}
-            for name, rows in stages.items():
-                try:
-                    types_of(rows, [*table.staged_columns(), *self.model.conventions.audit_columns])
-                except MetadataError as error:
-                    raise MetadataError(f"stage {name} cannot feed {table.name}: {error}") from None
-            is_partial = table.needs_snapshot and stages.keys() != set(table.stage_names)
-            result[table.name] = {} if is_partial else stages
-        return result
-
-    def _load_table(
-        self, name: str, stages: Mapping[str, DataFrame], run_time: datetime, run_id: str, full_refresh: bool
-    ) -> Outcome:
-        if not stages:
-            return Outcome.NO_DELIVERY
-        model, table = self.model.get(name, RawModel), self.table(name)
-        # With the stages in the id, a hub still takes a source that is handed in late for a finished run.
-        load_id = f"{run_id} from {', '.join(sorted(stages))}"
-        target = None if full_refresh else self._target(name)
-        if target and target.has_load(load_id):
-            return Outcome.ALREADY_LOADED
-        if target and model.needs_snapshot and _has_later_run(target, run_time):
-            return Outcome.OUTDATED
-        batch = Batch(list(stages.values()), target, run_time, self.model.conventions)
-        if not self._passes_guard(model, batch):
-            return Outcome.REFUSED
-        write = table.replace if full_refresh else table.append
-        write(model.new_rows(batch), load_id, run_time=run_time.isoformat())
-        return Outcome.LOADED
-
-    def _passes_guard(self, model: RawModel, batch: Batch) -> bool:
-        verdict = model.verdict(batch)
-        if verdict is None:
-            return True
-        log = self.guard_log(model.name)
-        log.append(verdict.select(timestamp(batch.run_time).alias(RUN_TIME_COLUMN), "*"))
-        return log.history().where(F.col(LOAD_NO) == log.loads()[-1].number).first()["is_accepted"]
-
-    def _target(self, name: str) -> Table | None:
-        """The table to load onto, None if there is none yet."""
-        table = self.table(name)
-        if name in self._start_from and not table.exists():
-            table.clone(self._start_from[name])
-        return table if table.exists() else None
-
-
-def _has_later_run(table: Table, run_time: datetime) -> bool:
-    return any(load.tags.get("run_time", "") > run_time.isoformat() for load in table.loads())
+    def load_target(self, name: str) -> Table | None:
+        """The table that a load of ``name`` continues, cloned now if it starts as a copy; None if there is none."""
+        if self._is_untouched_copy(name):
+            self.table(name).clone(self._start_from[name])
+        return self.table(name) if self.has_table(name) else None
+
+    def _is_untouched_copy(self, name: str) -> bool:
+        return name in self._start_from and not self.table(name).exists()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime
 from functools import cache
+from graphlib import CycleError, TopologicalSorter
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -31,13 +32,15 @@ class VaultModel:
             if model.name in self._models:
                 raise MetadataError(f"two models are called {model.name}")
             self._models[model.name] = model
-        for stage in self.all(Stage):
-            self._origin(stage.name)
         for table in self.all(RawModel):
-            if not [self.get(stage, Stage) for stage in table.stage_names]:
+            if not [self.get(stage, Stage) for stage in table.inputs]:
                 raise MetadataError(f"no stage feeds {table.name}")
         for view in self.all(ViewModel):
             view.check(self)
+        try:
+            TopologicalSorter({name: model.inputs for name, model in self._models.items()}).prepare()
+        except CycleError as error:
+            raise MetadataError(f"models read each other in a circle: {', '.join(error.args[1])}") from None
 
     def __contains__(self, name: object) -> bool:
         return name in self._models
@@ -60,9 +63,15 @@ class VaultModel:
 
     def sources_of(self, tables: Iterable[str]) -> list[SourceName]:
         """The source tables that ``tables`` are loaded from, through any number of stages."""
-        stages = (stage for table in tables for stage in self.get(table, RawModel).stage_names)
+        stages = (stage for table in tables for stage in self.get(table, RawModel).inputs)
         return [source for source in dict.fromkeys(map(self._origin, stages)) if source not in self]
 
+    def upstream_tables(self, name: str) -> set[str]:
+        """The vault's own tables that the model ``name`` reads, through any number of other models."""
+        read = [self[source] for source in self[name].inputs if source in self]
+        direct = {model.name for model in read if isinstance(model, RawModel)}
+        return direct.union(*(self.upstream_tables(model.name) for model in read))
+
     def with_models(self, *models: Model) -> VaultModel:
         """A copy with further models. One that has the name of an existing model takes its place."""
         return VaultModel({**self._models, **{model.name: model for model in models}}.values(), self.conventions)
@@ -80,11 +89,7 @@ class VaultModel:
 
         return rows(name).drop(LOAD_NO)
 
-    def _origin(self, stage: str) -> SourceName:
+    def _origin(self, name: SourceName) -> SourceName:
         """What the first stage in a chain of stages reads."""
-        chain = [stage]
-        while isinstance(model := self._models.get(chain[-1]), Stage):
-            if model.source in chain:
-                raise MetadataError(f"stage {model.source} reads itself")
-            chain.append(model.source)
-        return chain[-1]
+        model = self._models.get(name)
+        return self._origin(model.source) if isinstance(model, Stage) else name

@@ -27,6 +27,11 @@ class ViewModel(ABC):
 
     name: str
 
+    @property
+    @abstractmethod
+    def inputs(self) -> list[str]:
+        """The tables and views that the view reads."""
+
     @abstractmethod
     def check(self, model: VaultModel) -> None:
         """Raise :class:`MetadataError` unless the models that the view names exist and fit together."""
@@ -45,6 +50,10 @@ class BusinessHub(ViewModel):
     natural_key: bool = False
     integer_key: bool = False
 
+    @property
+    def inputs(self) -> list[str]:
+        return [self.hub, self.effectivity]
+
     def check(self, model: VaultModel) -> None:
         _check_same_key(model.get(self.hub, Hub), model.get(self.effectivity, EffectivitySatellite))
 
@@ -79,6 +88,10 @@ class BusinessLink(ViewModel):
     effectivity: str
     hubs: Sequence[str | HubRole]
 
+    @property
+    def inputs(self) -> list[str]:
+        return [self.link, self.effectivity, *(end.hub for end in self._ends())]
+
     def check(self, model: VaultModel) -> None:
         link = model.get(self.link, Link)
         _check_same_key(link, model.get(self.effectivity, EffectivitySatellite))
@@ -107,6 +120,10 @@ class BusinessSatellite(ViewModel):
     satellite: str
     rank_by: Names = ()
 
+    @property
+    def inputs(self) -> list[str]:
+        return [self.parent, self.satellite]
+
     def check(self, model: VaultModel) -> None:
         model.get(self.parent, ViewModel)
         model.get(self.satellite, PayloadModel)

@@ -41,7 +41,7 @@ _TEXT_FORMS = {
 }
 
 # The kinds of JSON value, as Spark names them, that may carry each type. All other types come as strings.
-_JSON_KINDS = {BooleanType: "BOOLEAN", LongType: "BIGINT", DecimalType: r"BIGINT|DECIMAL\(.*"}
+_JSON_KINDS = {BooleanType: ["BOOLEAN"], LongType: ["BIGINT"], DecimalType: ["BIGINT", "DECIMAL"]}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A CSV field: wrapped in quotes with inner quotes doubled, or plain text that does not start with a quote.
@@ -92,7 +92,8 @@ class JsonLines:
         # cannot forge, and it finds the mark in second place only if the line was exactly one object.
         mark = F.xxhash64(BODY).cast("string")
         framed = F.concat(F.lit("["), BODY, F.lit(',{"_end_of_line":"'), mark, F.lit('"}]'))
-        parsed = lines.withColumn("_parsed", F.from_json(framed, schema, _STRICT_JSON))
+        # Behind a generator the line is parsed once. As a plain column it is parsed again for each use in a filter.
+        parsed = lines.withColumn("_parsed", F.explode(F.array(F.from_json(framed, schema, _STRICT_JSON))))
         record, end = F.get("_parsed", 0), F.get("_parsed", 1)["_end_of_line"]
         is_object = record.isNotNull() & end.cast("string").eqNullSafe(mark)
 
@@ -154,7 +155,8 @@ def _json_member(record: Column, path: Sequence[str]) -> Column:
 
 
 def _is_json_kind(member: Column, field: Field) -> Column:
-    return _matches(F.schema_of_variant(member), _JSON_KINDS.get(type(field.data_type), "STRING"))
+    kind = F.substring_index(F.schema_of_variant(member), "(", 1)
+    return kind.isin(_JSON_KINDS.get(type(field.data_type), ["STRING"]))
 
 
 def _unquoted(field: Column) -> Column:

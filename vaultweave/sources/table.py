@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 from itertools import count
 from typing import Any
 
@@ -59,6 +60,7 @@ class Table:
         self._folder = Folder(spark, path)
         self._partition_by = partition_by
         self._known = _Manifest()
+        self._scans: dict[int, DataFrame] = {}
 
     @property
     def path(self) -> str:
@@ -90,17 +92,9 @@ class Table:
         manifest = self._manifest()
         if not manifest.loads:
             raise TableError(f"no finished load in {self.path}")
-        first = manifest.loads[0]
-        own = [self._folder.path_of(_load_folder(load.number)) for load in manifest.loads if not load.origin]
-        parts = []
-        if first.origin:
-            cloned = self.spark.read.schema(manifest.schema).parquet(first.origin)
-            parts.append(cloned.withColumn(LOAD_NO, F.lit(first.number)))
-        if own:
-            schema = StructType(list(manifest.schema)).add(LOAD_NO, "integer")
-            parts.append(self.spark.read.schema(schema).option("basePath", self.path).parquet(*own))
-        rows = parts[0].unionByName(parts[1]) if len(parts) > 1 else parts[0]
-        return rows.select(*map(column, manifest.schema.names), LOAD_NO)
+        if manifest.version not in self._scans:
+            self._scans = {manifest.version: self._scan(manifest)}
+        return self._scans[manifest.version]
 
     def history_for(self, batch: DataFrame, key: str) -> DataFrame:
         """At least the history of the ``key`` values in ``batch``.
@@ -111,6 +105,10 @@ class Table:
             return self.history()
         return key_filter(batch, key)(self.history())
 
+    def last_load(self) -> DataFrame:
+        """The rows of the newest load."""
+        return self.history().where(F.col(LOAD_NO) == self.loads()[-1].number).drop(LOAD_NO)
+
     def clone(self, origin: str) -> None:
         """Start the table as a copy of the Parquet table at ``origin``, sharing its files.
 
@@ -136,6 +134,14 @@ class Table:
         load = self.write_files(rows, load_id, **tags)
         self._publish(_Manifest(before.version + 1, rows.schema, (load,)))
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace the table by a reworked form of itself, which still counts as holding the last load.
+
+        ``table.rewrite(table.read())`` folds the many small loads of a stream into one.
+        """
+        last = self.loads()[-1] if self.exists() else Load(0, 0)
+        self.replace(rows, last.load_id, **last.tags)
+
     def write_files(self, rows: DataFrame, load_id: str | None = None, **tags: Any) -> Load:
         """The first half of a write: put ``rows`` into an unused load folder that no reader sees yet."""
         last = max((load.number for load in self.loads()), default=0)
@@ -148,6 +154,18 @@ class Table:
         used = {_MANIFESTS, *(_load_folder(load.number) for load in self.loads())}
         return [self._folder.path_of(name) for name in self._folder.list() if name not in used]
 
+    def _scan(self, manifest: _Manifest) -> DataFrame:
+        """One scan of all the table's own folders, and one more if it started as a clone."""
+        scans = [
+            self.spark.read.schema(manifest.schema).parquet(load.origin).withColumn(LOAD_NO, F.lit(load.number))
+            for load in manifest.loads
+            if load.origin
+        ]
+        if own := [self._folder.path_of(_load_folder(load.number)) for load in manifest.loads if not load.origin]:
+            schema = StructType(list(manifest.schema)).add(LOAD_NO, "integer")
+            scans.append(self.spark.read.schema(schema).option("basePath", self.path).parquet(*own))
+        return reduce(DataFrame.unionByName, scans).select(*map(column, manifest.schema.names), LOAD_NO)
+
     def _manifest(self) -> _Manifest:
         """The newest manifest. Versions have no gaps, so after one listing a look at the next one will do."""
         version = self._known.version or sum(name.endswith(".json") for name in self._folder.list(_MANIFESTS))

@@ -16,7 +16,7 @@ class StreamRun:
     checkpoint: str
     interval: str | None = None
 
-    def start(self, stream: DataFrame, load: Callable[[DataFrame, str], None], output_mode: str = "append") -> StreamingQuery:
+    def start(self, stream: DataFrame, load: Callable[[DataFrame, str], None]) -> StreamingQuery:
         """Call ``load`` with every micro-batch and its load id.
 
         After a stop Spark may hand over the last batch again. It then has the same id, by which a table
@@ -25,14 +25,8 @@ class StreamRun:
 
         def load_batch(batch: DataFrame, batch_id: int) -> None:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            # A load reads its batch more than once, and a stateful plan must run to the end even on a replay.
-            batch.persist()
-            try:
-                batch.count()
-                load(batch, f"stream {query_id} batch {batch_id}")
-            finally:
-                batch.unpersist()
+            load(batch, f"stream {query_id} batch {batch_id}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", self.checkpoint)
+        writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
         return writer.foreachBatch(load_batch).trigger(**trigger).start()

@@ -3,40 +3,48 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vaultweave.columns import Names
+from vaultweave.columns import Names, column, names
 from vaultweave.errors import MetadataError
 from vaultweave.operators.merge import upserts
+from vaultweave.operators.staging import ghost_row
 from vaultweave.plans.landing import Landing
-from vaultweave.plans.raw_models import RawModel
+from vaultweave.plans.raw_models import RawModel, Stage
 from vaultweave.plans.vault import Vault
-from vaultweave.sources.catalog import SourceName
 from vaultweave.sources.keyed_table import KeyedTable
 from vaultweave.sources.lines import BODY
 from vaultweave.streaming.batches import StreamRun
 
 
 def stream_into_vault(
-    stream: DataFrame, vault: Vault, run: StreamRun, *, source: SourceName, tables: Sequence[str]
+    stream: DataFrame, vault: Vault, run: StreamRun, *, stage: str, tables: Sequence[str]
 ) -> StreamingQuery:
-    """Load ``tables`` from each micro-batch, taken as a delivery of ``source``.
+    """Pass ``stream`` through the vault's ``stage`` and load ``tables`` from each micro-batch.
 
     The tables are the stream's only memory: there is no watermark, so no row is too late, and no key is ever
     forgotten. Tables that need full snapshots cannot be fed this way.
     """
-    for name in tables:
-        if vault.model.get(name, RawModel).needs_snapshot:
-            raise MetadataError(f"{name} needs full snapshots; a micro-batch would delete every key that it lacks")
+    model, conventions = vault.model.get(stage, Stage), vault.model.conventions
+    needed = list(conventions.audit_columns)
+    for table in (vault.model.get(name, RawModel) for name in tables):
+        if table.needs_snapshot:
+            raise MetadataError(f"{table.name} needs full snapshots; a micro-batch would delete every key it lacks")
+        needed += names(table.staged_columns())
 
     def load(batch: DataFrame, load_id: str) -> None:
-        vault.load({source: batch}, datetime.now(UTC).replace(tzinfo=None), only=tables, run_id=load_id)
+        rows = batch.union(ghost_row(batch, conventions)) if model.ghost else batch
+        deliveries = {**dict.fromkeys(vault.model.sources_of(tables)), stage: rows}
+        vault.load(deliveries, datetime.now(UTC).replace(tzinfo=None), only=tables, run_id=load_id)
 
-    return run.start(stream, load)
+    # Spark cannot prune the columns of a micro-batch after handing it over, so that is done before.
+    staged = replace(model, ghost=False).apply(stream, F.localtimestamp(), conventions)
+    return run.start(staged.select(*map(column, dict.fromkeys(needed))), load)
 
 
 def stream_upserts(

@@ -9,15 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vaultweave.conventions import ACTION, UPSERT
+from vaultweave.conventions import ACTION, INSERT, UPDATE
 from vaultweave.functions import hour_start, micros_between
+from vaultweave.operators.skew import without_known
 from vaultweave.sources.keyed_table import KeyedTable
+from vaultweave.sources.table import Table
 from vaultweave.streaming.batches import StreamRun
 
 
 def monitor_arrivals(
     stream: DataFrame,
     windows: KeyedTable,
+    ledger: Table,
     run: StreamRun,
     *,
     event_id: str,
@@ -25,27 +28,42 @@ def monitor_arrivals(
     arrival_time: str,
     late_after: timedelta = timedelta(hours=1),
     counts: Mapping[str, Column] | None = None,
-    arrival_disorder: str | None = "7 days",
 ) -> StreamingQuery:
     """Keep one row in ``windows`` for each clock hour of ``source_time``, counting every event once.
 
     A row has ``change_count``, ``late_count``, the number of events that meet each of the conditions in
-    ``counts``, and ``max_lag_micros``. An hour never closes: an event updates it however late it arrives.
+    ``counts``, and ``max_lag_micros``. There is no watermark: an event updates its hour however late it is.
 
-    Only the memory of event ids is bounded, by a watermark on ``arrival_time``, which copies of an event share.
-    The stream must be in arrival order to within ``arrival_disorder``. With None any order will do, and all ids
-    are kept for good.
+    The counted events are kept in ``ledger``. Copies of an event share their ``arrival_time``, so a batch is
+    compared only with the ledger's rows from its own first arrival on, and the scan skips all older files.
     """
-    if arrival_disorder is None:
-        events = stream.dropDuplicates([event_id])
-    else:
-        stamped = stream.withColumn("_arrival", F.col(arrival_time).cast("timestamp"))
-        events = stamped.withWatermark("_arrival", arrival_disorder).dropDuplicates([event_id, "_arrival"])
     lag = micros_between(source_time, arrival_time)
-    hours = events.groupBy(hour_start(source_time).alias(windows.key)).agg(
-        F.count("*").alias("change_count"),
-        F.count_if(lag > late_after // timedelta(microseconds=1)).alias("late_count"),
-        *(F.count_if(condition).alias(name) for name, condition in (counts or {}).items()),
-        F.max(lag).alias("max_lag_micros"),
+    is_late = lag > late_after // timedelta(microseconds=1)
+    conditions = {"change_count": F.lit(True), "late_count": is_late, **(counts or {})}
+    events = stream.select(
+        event_id,
+        arrival_time,
+        hour_start(source_time).alias(windows.key),
+        *(condition.eqNullSafe(True).cast("bigint").alias(name) for name, condition in conditions.items()),
+        lag.alias("max_lag_micros"),
     )
-    return run.start(hours.withColumn(ACTION, F.lit(UPSERT)), windows.merge, output_mode="update")
+
+    def load(batch: DataFrame, load_id: str) -> None:
+        fresh = batch.dropDuplicates([event_id])
+        if ledger.exists():
+            recent = ledger.read().where(F.col(arrival_time) >= batch.select(F.min(arrival_time)).scalar())
+            fresh = without_known(fresh, recent, event_id)
+        ledger.append(fresh, load_id)
+        windows.merge(_updated_hours(ledger.last_load(), windows, list(conditions)), load_id)
+
+    return run.start(events, load)
+
+
+def _updated_hours(events: DataFrame, windows: KeyedTable, counts: list[str]) -> DataFrame:
+    """The hours that ``events`` fall in, with the events added to what ``windows`` holds for them."""
+    parts = events.withColumn("_is_new", F.lit(True))
+    if windows.exists():
+        parts = parts.unionByName(windows.read().withColumn("_is_new", F.lit(False)), allowMissingColumns=True)
+    action = F.when(F.bool_and("_is_new"), INSERT).when(F.bool_or("_is_new"), UPDATE)
+    totals = [*(F.sum(name).alias(name) for name in counts), F.max("max_lag_micros").alias("max_lag_micros")]
+    return parts.groupBy(windows.key).agg(*totals, action.alias(ACTION)).where(F.isnotnull(ACTION))
