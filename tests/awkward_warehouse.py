@@ -158,9 +158,10 @@ class AwkwardWarehouse:
                 yield hash_key(key), stored_hashdiff, *stamp, name, segment, balance
 
     def contact_ms(self):
-        for key, number in self.some([(None, 1), *self.contacts]):
+        yield GHOST, 1, GHOST, GHOST_TIME, "System", "email", "a", None, False
+        for key, number in self.some(self.contacts):
             for stamp in self.stamps():
-                contact = self.mostly(self.contacts[key or 1, number], self.contact())
+                contact = self.mostly(self.contacts[key, number], self.contact())
                 yield hash_key(key), number, hashdiff(*contact), *stamp, *contact, self.pick(FLAGS)
 
     def subscription_l(self):

@@ -29,9 +29,11 @@ def assert_reasons(line_format, expected):
 def test_a_json_line_must_be_exactly_one_object():
     no_objects = [None, "", " ", "null", "1", '"x"', "[]", '[{"id":1}]', "timed out"]
     broken = ['{"id":1', '{"id":1,}', "{'id':1}", "{id:1}", '{"id":01}', '{"id":1,"x":NaN}', '{"id":1,"x":"a\tb"}']
-    trailing = ['{"id":1} x', '{"id":1}{"id":2}', '{"id":1},{"id":2}', '{"id":1}]', '{"id":1},{"_end_of_line":"0"}]']
+    trailing = ['{"id":1} x', '{"id":1}{"id":2}', '{"id":1},{"id":2}', '{"id":1}]', '{"id":1},{"_end_of_line":"0"}]}']
     valid = ['{"id":1}', ' {"id": -0}\r', '{\n"id":1}', '{"id":1,"x":1,"x":[{}]}', '{"id":9223372036854775807}']
-    assert_reasons(JsonLines([ID]), {"syntax": no_objects + broken + trailing, None: valid})
+    broken_inside = ['{"id":1,"text":"\t}', '{"id":1,"text":"\\u"}', '{"id":1,"text":{"\\u","a":1}}']
+    line_format = JsonLines([ID, Field("text")])
+    assert_reasons(line_format, {"syntax": no_objects + broken + broken_inside + trailing, None: valid})
 
 
 def test_a_json_key_must_be_an_integer_of_64_bits():

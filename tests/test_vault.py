@@ -160,6 +160,18 @@ def test_a_table_that_is_staged_from_a_view_waits_for_its_tables_and_is_held_bac
     assert_rows(vault.read("size_s").select("hk_x", "size"), [(md5(1), 3)])
 
 
+def test_satellites_can_have_a_sub_key_and_a_business_hub_needs_no_effectivity(open_vault):
+    def lines(*rows):
+        return {"crm": frame("id bigint, line int, name string", rows)}
+
+    by_line = (replace(model, sub_key="LINE") for model in (SATELLITE, EFFECTIVITY))
+    vault = open_vault(*by_line, BusinessHub(name="x_bh", hub="x_h"))
+    vault.load(lines((1, 1, "a"), (1, 2, "b"), (1, None, "c")), day(1))
+    vault.load(lines((1, 1, "new"), (1, None, "c")), day(2))
+    assert_rows(vault.read("x_bs").select("name", "last_updated"), [("new", day(2)), ("b", day(1)), ("c", day(1))])
+    assert_rows(vault.table("x_es").last_load().select("line", "is_deleted"), [(2, True)])
+
+
 def test_a_vault_can_name_its_audit_columns(spark, tmp_path):
     stage = replace(STAGE, derived={"origin": "!crm", "loaded_at": RUN_TIME})
     conventions = Conventions(load_time="LOADED_AT", record_source="ORIGIN", ghost_key="ff" * 16)

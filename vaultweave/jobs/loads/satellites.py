@@ -135,7 +135,7 @@ def msat_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     """Load each contact extract onto the stored multi-active satellite; return its versions and tombstones."""
     vault = stored_vault(spark, data_dir, out_dir)
     load_day_by_day(vault, data_dir, ["contact_ms"])
-    return appended_rows(vault, "contact_ms")
+    return appended_rows(vault, "contact_ms", with_ghost_key=True)
 
 
 def msat_first_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -144,9 +144,8 @@ def business_link_three_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model = WAREHOUSE.with_models(
         replace(ORDER_STAGE, name="stg_order_state", source="order_state"),
-        EffectivitySatellite(name="order_es", stage="stg_order", key="hk_order"),
         EffectivitySatellite(name="order_link_es", stage="stg_order_state", key="hk_order_link"),
-        BusinessHub(name="order_bh", hub="order_h", effectivity="order_es"),
+        BusinessHub(name="order_bh", hub="order_h"),
         BusinessLink(
             name="order_bl", link="order_l", effectivity="order_link_es", hubs=["order_bh", "customer_bh", "product_bh"]
         ),

@@ -98,9 +98,11 @@ def rows_without_ghost(vault: Vault, table: str) -> DataFrame:
     return hex_hashes(_without_ghost(vault, table, vault.read(table)))
 
 
-def appended_rows(vault: Vault, table: str) -> DataFrame:
-    """What the vault's own runs added to a table, but for the ghost key, with each run's ``extract_date``."""
-    added = _without_ghost(vault, table, vault.with_run_times(table)).where(F.isnotnull(RUN_TIME_COLUMN))
+def appended_rows(vault: Vault, table: str, with_ghost_key: bool = False) -> DataFrame:
+    """What the vault's own runs added to a table, with each run's ``extract_date``."""
+    added = vault.with_run_times(table).where(F.isnotnull(RUN_TIME_COLUMN))
+    if not with_ghost_key:
+        added = _without_ghost(vault, table, added)
     return hex_hashes(added.withColumn("extract_date", F.to_date(RUN_TIME_COLUMN)).drop(RUN_TIME_COLUMN))
 
 

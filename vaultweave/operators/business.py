@@ -44,7 +44,7 @@ def in_role(name: str, role: str | None) -> str:
 
 def business_hub(
     hub: DataFrame,
-    effectivity: DataFrame,
+    effectivity: DataFrame | None,
     *,
     key: str,
     natural_key: bool = False,
@@ -53,7 +53,8 @@ def business_hub(
 ) -> DataFrame:
     """The hub rows whose key is live, optionally with a natural and an integer key.
 
-    The ghost key stays, so that links without a business key at this end keep their partner.
+    The ghost key stays, so that links without a business key at this end keep their partner. A hub whose keys
+    are never deleted, as those of transactions, needs no ``effectivity``.
     """
     key = key.lower()
     business_key = [column(name) for name in columns_except(hub, [key, *conventions.audit_columns, LOAD_NO])]
@@ -63,7 +64,7 @@ def business_hub(
         extra_keys.append(functions.natural_key(*business_key).alias(NATURAL_KEY_PREFIX + entity))
     if integer_key:
         extra_keys.append(functions.integer_key(*business_key).alias(INTEGER_KEY_PREFIX + entity))
-    current = hub.join(live_keys(effectivity, key, conventions), key)
+    current = hub if effectivity is None else hub.join(live_keys(effectivity, key, conventions), key)
     return current.select(key, *extra_keys, *map(column, columns_except(hub, [key, LOAD_NO])))
 
 
@@ -112,7 +113,8 @@ def business_satellite(
     owners = parent.drop(*conventions.audit_columns)
     attributes = columns_except(current, [*owners.columns, hashdiff, IS_DELETED, *conventions.audit_columns])
     current = current.select(key, *map(column, attributes), *conventions.audit_columns)
-    joined = lookup(current, owners, key, "inner") if multi_active_key else current.join(owners, key)
+    is_one_to_one = not multi_active_key and owners.columns[0].lower() == key.lower()
+    joined = current.join(owners, key) if is_one_to_one else lookup(current, owners, key, "inner")
     return joined.select(*map(column, [*owners.columns, *attributes]), *conventions.audit_columns)
 
 
@@ -133,9 +135,9 @@ def current_versions(
 ) -> DataFrame:
     """The newest satellite row of every key but the ghost, by ``rank_by`` or else by load time.
 
-    With a ``multi_active_key`` each of its values has a newest row, which counts only if its delete flag is
-    false. A deleted row never falls back to an older version.
+    With a ``multi_active_key`` each of its values has a newest row, which counts only if its delete flag,
+    where the satellite has one, is false. A deleted row never falls back to an older version.
     """
     real = satellite.where(~conventions.is_ghost(key))
     newest = newest_per_key(real, [key, *names(multi_active_key)], rank_by or conventions.load_time)
-    return newest.where(~F.col(IS_DELETED)) if multi_active_key else newest
+    return newest.where(~F.col(IS_DELETED)) if multi_active_key and IS_DELETED in names(newest.columns) else newest

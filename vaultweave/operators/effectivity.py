@@ -91,18 +91,17 @@ def _side_by_side(
     Each side is reduced before its one shuffle, and the join reuses that partitioning.
     """
     keys, audit = names(key), conventions.audit_columns
-    # A hash key is never null, but further key columns may be. As one struct they match on nulls too.
-    whole_key = F.col(keys[0]) if len(keys) == 1 else F.struct(*keys)
-    offered = stacked(stages, [*keys, *audit])
+    first_seen = first_per_key(stacked(stages, [*keys, *audit]), keys, audit)
+    staged = first_seen.select(*keys, F.struct(*audit).alias("staged"))
     if stored is None:
-        stored = offered.withColumn(IS_DELETED, F.lit(False)).where(F.lit(False))
-    first_seen = first_per_key(offered.withColumn("_key", whole_key), "_key", audit)
-    newest = newest_per_key(stored.withColumn("_key", whole_key), "_key", conventions.load_time)
-    return (
-        first_seen.select("_key", F.struct(*audit).alias("staged"))
-        .join(newest.select("_key", F.struct(*audit, IS_DELETED).alias("stored")), "_key", "full")
-        .select(F.col("_key").alias(keys[0]) if len(keys) == 1 else "_key.*", "staged", "stored")
-    )
+        return staged.withColumn("stored", F.when(F.lit(False), F.col("staged").withField(IS_DELETED, F.lit(False))))
+    newest = newest_per_key(stored, keys, conventions.load_time)
+    known = newest.select(*keys, F.struct(*audit, IS_DELETED).alias("stored"))
+    if len(keys) == 1:
+        return staged.join(known, keys, "full")
+    # A hash key is never null, but further key columns may be. Grouping matches those too.
+    both = staged.unionByName(known, allowMissingColumns=True).groupBy(*keys)
+    return both.agg(F.max("staged").alias("staged"), F.max("stored").alias("stored"))
 
 
 def _is_live() -> Column:

@@ -26,7 +26,7 @@ def merge_current_state(vault: Vault, view: str, state: KeyedTable, since: datet
     satellite_view = model.get(view, BusinessSatellite)
     parent = model.get(satellite_view.parent, BusinessHub)
     satellite = model.get(satellite_view.satellite, Satellite)
-    tables = {name: vault.history(name) for name in (parent.hub, parent.effectivity, satellite.name)}
+    tables = {name: vault.history(name) for name in (*parent.inputs, satellite.name)}
 
     is_new = F.col(model.conventions.load_time) >= timestamp(since)
     touched = key_filter(union_all(rows.where(is_new).select(state.key) for rows in tables.values()), state.key)

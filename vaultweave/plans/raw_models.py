@@ -95,9 +95,14 @@ class RawModel(ABC):
         """The stages that feed the table."""
         return [self.stage] if isinstance(self.stage, str) else list(self.stage)
 
+    @property
+    def whole_key(self) -> list[str]:
+        """The hash key, and any further columns that a row's history belongs to."""
+        return names(self.key)
+
     def staged_columns(self) -> list[str]:
         """The columns that every stage must have, beside load time and record source."""
-        return [self.key]
+        return self.whole_key
 
     def verdict(self, batch: Batch) -> DataFrame | None:
         """One row whose ``is_accepted`` says if the batch may be loaded; None if the table has no guard."""
@@ -142,22 +147,27 @@ class Link(RawModel):
 class EffectivitySatellite(RawModel):
     """When the keys of a hub or link appeared, vanished and returned.
 
-    With ``max_delete_share``, a snapshot that lacks more than that share of the live keys is refused. For
-    ``never_backdate`` see :func:`vaultweave.operators.effectivity.effectivity_changes`.
+    ``sub_key`` names further key columns. With ``max_delete_share``, a snapshot that lacks more than that share of
+    the live keys is refused. For ``never_backdate`` see :func:`vaultweave.operators.effectivity.effectivity_changes`.
     """
 
+    sub_key: Names = ()
     max_delete_share: float | None = None
     never_backdate: bool = False
 
     needs_snapshot = True
 
+    @property
+    def whole_key(self) -> list[str]:
+        return names(self.key) + names(self.sub_key)
+
     def verdict(self, batch: Batch) -> DataFrame | None:
         if self.max_delete_share is None:
             return None
         return effectivity.snapshot_verdict(
             batch.stages,
             batch.stored(),
-            key=self.key,
+            key=self.whole_key,
             max_delete_share=self.max_delete_share,
             conventions=batch.conventions,
         )
@@ -166,7 +176,7 @@ class EffectivitySatellite(RawModel):
         return effectivity.effectivity_changes(
             batch.stages,
             batch.stored(),
-            key=self.key,
+            key=self.whole_key,
             run_time=batch.run_time,
             never_backdate=self.never_backdate,
             conventions=batch.conventions,
@@ -189,11 +199,6 @@ class PayloadModel(RawModel):
         if unknown := set(names(self.exclude)) - set(names(self.payload)):
             raise MetadataError(f"satellite {self.name} excludes {', '.join(sorted(unknown))}, which is no payload")
 
-    @property
-    def whole_key(self) -> list[str]:
-        """The columns that a version belongs to."""
-        return [self.key]
-
     def staged_columns(self) -> list[str]:
         return [*self.whole_key, *names(self.payload)]
 
@@ -234,9 +239,11 @@ class Intake(StrEnum):
 class Satellite(PayloadModel):
     """The versions of a key's attributes. It takes snapshots as well as batches of changes.
 
-    With ``high_water_mark``, rows that are not later than the table's newest row are dropped unseen.
+    ``sub_key`` names further key columns, such as a line number. With ``high_water_mark``, rows that are not later
+    than the table's newest row are dropped unseen.
     """
 
+    sub_key: Names = ()
     high_water_mark: bool = True
     intake: Intake = Intake.UNIQUE
     order_by: Names = ()
@@ -248,6 +255,10 @@ class Satellite(PayloadModel):
         if self.intake == Intake.SEQUENCE and not self.order_by:
             raise MetadataError(f"satellite {self.name} needs order_by to take its rows in sequence")
 
+    @property
+    def whole_key(self) -> list[str]:
+        return names(self.key) + names(self.sub_key)
+
     def staged_columns(self) -> list[str]:
         return [*super().staged_columns(), *names(self.order_by)]
 
@@ -257,14 +268,14 @@ class Satellite(PayloadModel):
         if self.high_water_mark and batch.target:
             versions = satellites.after_high_water_mark(versions, batch.stored(), conventions)
         stored = batch.stored_for(versions, self.key)
-        common = {"key": self.key, "hashdiff": self.hashdiff, "conventions": conventions}
+        common = {"key": self.whole_key, "hashdiff": self.hashdiff, "conventions": conventions}
         if self.intake == Intake.HISTORY:
             rows = satellites.version_history(versions, stored, tie_break=self.order_by, **common)
         elif self.intake == Intake.SEQUENCE:
             rows = versions_in_sequence(versions, stored, sequence=self.order_by, **common)
         elif self.intake == Intake.NEWEST:
-            newest = newest_per_key(versions, self.key, [conventions.load_time, *names(self.order_by), self.hashdiff])
-            rows = satellites.changed_versions(newest, stored, **common)
+            rank = [conventions.load_time, *names(self.order_by), self.hashdiff]
+            rows = satellites.changed_versions(newest_per_key(versions, self.whole_key, rank), stored, **common)
         else:
             rows = satellites.changed_versions(versions, stored, **common)
         layout = [self.key, self.hashdiff, *conventions.audit_columns, *names(self.payload)]
@@ -281,7 +292,7 @@ class MultiActiveSatellite(PayloadModel):
 
     @property
     def whole_key(self) -> list[str]:
-        return [self.key, *names(self.multi_active_key)]
+        return names(self.key) + names(self.multi_active_key)
 
     def new_rows(self, batch: Batch) -> DataFrame:
         return satellites.multi_active_changes(

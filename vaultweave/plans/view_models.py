@@ -43,24 +43,26 @@ class ViewModel(ABC):
 
 @dataclass(frozen=True, kw_only=True)
 class BusinessHub(ViewModel):
-    """A hub without its deleted keys, optionally with ``nk_`` and ``sk_`` columns."""
+    """A hub without the keys that ``effectivity`` has deleted, optionally with ``nk_`` and ``sk_`` columns."""
 
     hub: str
-    effectivity: str
+    effectivity: str | None = None
     natural_key: bool = False
     integer_key: bool = False
 
     @property
     def inputs(self) -> list[str]:
-        return [self.hub, self.effectivity]
+        return [self.hub, self.effectivity] if self.effectivity else [self.hub]
 
     def check(self, model: VaultModel) -> None:
-        _check_same_key(model.get(self.hub, Hub), model.get(self.effectivity, EffectivitySatellite))
+        hub = model.get(self.hub, Hub)
+        if self.effectivity:
+            _check_same_key(hub, model.get(self.effectivity, EffectivitySatellite))
 
     def rows(self, model: VaultModel, read: Reader) -> DataFrame:
         return business.business_hub(
             read(self.hub),
-            read(self.effectivity),
+            read(self.effectivity) if self.effectivity else None,
             key=model.get(self.hub, Hub).key,
             natural_key=self.natural_key,
             integer_key=self.integer_key,
@@ -143,5 +145,5 @@ class BusinessSatellite(ViewModel):
 
 
 def _check_same_key(owner: RawModel, satellite: RawModel) -> None:
-    if owner.key.lower() != satellite.key.lower():
-        raise MetadataError(f"{owner.name} has the key {owner.key}, but {satellite.name} has {satellite.key}")
+    if owner.whole_key != satellite.whole_key:
+        raise MetadataError(f"{satellite.name} must have the key of {owner.name}, which is {owner.key}")

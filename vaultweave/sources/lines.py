@@ -7,7 +7,7 @@ is rejected with a reason.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -42,7 +42,7 @@ _TEXT_FORMS = {
 
 # The kinds of JSON value, as Spark names them, that may carry each type. All other types come as strings.
 _JSON_KINDS = {BooleanType: ["BOOLEAN"], LongType: ["BIGINT"], DecimalType: ["BIGINT", "DECIMAL"]}
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 # A CSV field: wrapped in quotes with inner quotes doubled, or plain text that does not start with a quote.
 _CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
@@ -79,28 +79,25 @@ class Field:
 
 @dataclass(frozen=True)
 class JsonLines:
-    """A feed with one JSON object per line. Undeclared fields are ignored, so the source may add more."""
+    """A feed with one JSON object per line. Undeclared fields are ignored, so the source may add more.
+
+    Of repeated names in the line's own object the last counts. Inside a declared field they make the line broken.
+    """
 
     fields: Sequence[Field]
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """``lines`` with a column per field and ``reject_reason``, which is 'syntax' for a broken line."""
         paths = {field: (field.path or field.name).split(".") for field in self.fields}
-        members = dict.fromkeys([*(path[0] for path in paths.values()), "_end_of_line"])
-        schema = ArrayType(StructType([StructField(name, VariantType()) for name in members]))
-        # The parser stops after the first value. Inside an array it must go on to a closing mark that the line
-        # cannot forge, and it finds the mark in second place only if the line was exactly one object.
-        mark = F.xxhash64(BODY).cast("string")
-        framed = F.concat(F.lit("["), BODY, F.lit(',{"_end_of_line":"'), mark, F.lit('"}]'))
         # Behind a generator the line is parsed once. As a plain column it is parsed again for each use in a filter.
-        parsed = lines.withColumn("_parsed", F.explode(F.array(F.from_json(framed, schema, _STRICT_JSON))))
-        record, end = F.get("_parsed", 0), F.get("_parsed", 1)["_end_of_line"]
-        is_object = record.isNotNull() & end.cast("string").eqNullSafe(mark)
+        parsed = lines.withColumn("_frame", F.explode(F.array(_framed_json(path[0] for path in paths.values()))))
+        record, end = F.get("_frame.items", 0), F.get("_frame.items", 1)["_end_of_line"]
+        is_object = F.isnull("_frame.damage") & record.isNotNull() & end.cast("string").eqNullSafe(_end_mark())
 
         found = {field: _json_member(record, path) for field, path in paths.items()}
         texts = {field: member.cast("string") for field, member in found.items()}
         values = {field: F.when(_is_json_kind(found[field], field), field.value_of(texts[field])) for field in paths}
-        return _judged(parsed, F.when(~is_object, "syntax"), texts, values).drop("_parsed")
+        return _judged(parsed, F.when(~is_object, "syntax"), texts, values).drop("_frame")
 
 
 @dataclass(frozen=True)
@@ -149,6 +146,22 @@ def _matches(text: Column, form: str) -> Column:
     return text.rlike(rf"\A(?:{form})\z")
 
 
+def _framed_json(members: Iterable[str]) -> Column:
+    """Parse the line as the first of two ``items``; ``damage`` is set if the parser had to skip anything.
+
+    On its own the parser stops after the first value. Inside the frame it must go on to an end mark that the line
+    cannot forge, and it finds that mark in second place only if the line was exactly one value.
+    """
+    record = StructType([StructField(name, VariantType()) for name in dict.fromkeys([*members, "_end_of_line"])])
+    frame = StructType().add("items", ArrayType(record)).add("damage", StringType())
+    text = F.concat(F.lit('{"items":['), BODY, F.lit(',{"_end_of_line":"'), _end_mark(), F.lit('"}]}'))
+    return F.from_json(text, frame, _STRICT_JSON)
+
+
+def _end_mark() -> Column:
+    return F.xxhash64(BODY).cast("string")
+
+
 def _json_member(record: Column, path: Sequence[str]) -> Column:
     top, *inner = path
     return F.try_variant_get(record[top], ".".join(["$", *inner]), "variant") if inner else record[top]
