@@ -110,3 +110,12 @@ def test_each_line_lands_in_one_table_even_if_the_load_stopped_between_them(spar
     landing.load(delivery, "monday")
     assert_rows(landing.staged.read(), [(1,), (1,)])
     assert_rows(landing.quarantine.read(), [("{}", "key"), (None, "syntax")])
+
+
+def test_of_a_growing_table_only_the_new_lines_are_landed(spark, tmp_path):
+    numbered = list(enumerate(['{"id":1}', "{}", '{"id":1}', "{"]))
+    landing = Landing(spark, str(tmp_path), JsonLines([ID]), Stage(name="stg", source="feed", ghost=False))
+    for size in (2, 4, 4):
+        landing.load_new(frame("line int, body string", numbered[:size]), "line")
+    assert_rows(landing.staged.read(), [(0, 1), (2, 1)])
+    assert_rows(landing.quarantine.read(), [(1, "{}", "key"), (3, "{", "syntax")])

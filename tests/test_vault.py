@@ -14,6 +14,7 @@ from vaultweave import (
     Hub,
     Link,
     MetadataError,
+    MultiActiveSatellite,
     Outcome,
     RunFailed,
     Satellite,
@@ -172,6 +173,18 @@ def test_satellites_can_have_a_sub_key_and_a_business_hub_needs_no_effectivity(o
     assert_rows(vault.table("x_es").last_load().select("line", "is_deleted"), [(2, True)])
 
 
+def test_rows_may_be_stamped_by_the_clock(open_vault):
+    names = MultiActiveSatellite(
+        name="x_ms", stage="stg", key="hk_x", multi_active_key="name", hashdiff="hd_x_ms", payload="id"
+    )
+    vault = open_vault(replace(STAGE, derived={"DV_SOURCE": "!crm", "LAST_UPDATED": "current_timestamp()"}), names)
+    with settings({"spark.sql.session.timeZone": "UTC"}):
+        for snapshot in (crm((1, "a"), (2, "b")), crm((1, "new")), crm((1, "new"), (2, "b"))):
+            vault.load(snapshot)
+    assert_rows(current(vault), [(1, "new"), (2, "b")])
+    assert_rows(vault.read("x_ms").where("id = 2").select("is_deleted"), [(False,), (True,), (False,)])
+
+
 def test_a_vault_can_name_its_audit_columns(spark, tmp_path):
     stage = replace(STAGE, derived={"origin": "!crm", "loaded_at": RUN_TIME})
     conventions = Conventions(load_time="LOADED_AT", record_source="ORIGIN", ghost_key="ff" * 16)

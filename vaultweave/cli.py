@@ -5,13 +5,14 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
-from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime, time
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 
 from vaultweave import Outcome, RunFailed, Sources, Vault, VaultError, build_session, read_model
 from vaultweave.functions import hex_hashes
+from vaultweave.functions.times import utc_now
 from vaultweave.jobs.index import all_jobs
 from vaultweave.plans.raw_models import RawModel
 from vaultweave.sources.deliveries import daily_deliveries
@@ -20,6 +21,13 @@ from vaultweave.sources.deliveries import daily_deliveries
 EXIT_FAILED = 1
 EXIT_REFUSED = 3
 
+_PARSERS = {
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    tuple: lambda text: [datetime.fromisoformat(instant) for instant in text.split(",")],
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
@@ -60,13 +68,24 @@ def _read(options: argparse.Namespace) -> int:
 
 def _job(options: argparse.Namespace) -> int:
     job = all_jobs()[options.name]
-    writes = "out_dir" in inspect.signature(job).parameters
-    if options.out_dir and not writes:
-        raise VaultError(f"{options.name} writes no tables; --save keeps its result")
-    _emit(job(build_session(), options.data_dir, **({"out_dir": options.out_dir} if writes else {})), options)
+    given = dict(options.set) | ({"out_dir": options.out_dir} if options.out_dir else {})
+    arguments = {name: _job_argument(job, name, text) for name, text in given.items()}
+    _emit(job(build_session(), options.data_dir, **arguments), options)
     return 0
 
 
+def _job_argument(job: Callable[..., DataFrame], name: str, text: str) -> object:
+    """``text`` as a value of the same type as the default of the job's parameter ``name``."""
+    parameters = inspect.signature(job).parameters.values()
+    defaults = {known.name: known.default for known in parameters if known.default is not known.empty}
+    if name not in defaults:
+        raise VaultError(f"{job.__name__} takes no {name}; it takes {', '.join(defaults) or 'only the data folder'}")
+    try:
+        return _PARSERS.get(type(defaults[name]), str)(text)
+    except ValueError as error:
+        raise VaultError(f"{name}: {error}") from None
+
+
 def _jobs(_options: argparse.Namespace) -> int:
     for name, job in all_jobs().items():
         print(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}")
@@ -105,8 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--only", nargs="+", metavar="TABLE", help="the tables to load; default: all")
     load.add_argument("--full-refresh", action="store_true", help="rebuild the tables, replacing their history")
     when = load.add_mutually_exclusive_group()
-    now = datetime.now(UTC).replace(tzinfo=None)
-    when.add_argument("--run-time", type=datetime.fromisoformat, default=now, help="default: now, in UTC")
+    when.add_argument("--run-time", type=datetime.fromisoformat, default=utc_now(), help="default: now, in UTC")
     when.add_argument("--by-day", metavar="COLUMN", help="one run for each day of this source column")
     load.add_argument("--run-at", type=time.fromisoformat, default=time(6), help="the time of day of those runs")
     load.set_defaults(command=_load)
@@ -120,6 +138,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=all_jobs(), metavar="name")
     job.add_argument("data_dir")
     job.add_argument("--out-dir", metavar="FOLDER", help="where the job keeps the tables that it writes")
+    job.add_argument(
+        "--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a parameter of the job"
+    )
     job.set_defaults(command=_job)
 
     commands.add_parser("jobs", help="list the warehouse's jobs").set_defaults(command=_jobs)

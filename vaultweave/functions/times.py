@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 
 
+def utc_now() -> datetime:
+    """The present time in UTC, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def timestamp(value: datetime) -> Column:
     """A ``timestamp_ntz`` literal. ``F.lit`` would read the value in the machine's time zone."""
     return F.lit(value.isoformat()).cast("timestamp_ntz")

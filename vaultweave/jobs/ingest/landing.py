@@ -14,14 +14,14 @@ from vaultweave.sources.lines import REJECT_REASON
 def landing_json_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage the web shop's valid lines and quarantine the others; return what became of each line."""
     landing = Landing(spark, output_folder(spark, out_dir), WEBSHOP_LINES, WEBSHOP_STAGE)
-    landing.load(landed_lines(spark, data_dir, "webshop"), load_id=data_dir)
+    landing.load_new(landed_lines(spark, data_dir, "webshop"), "line_id")
     return _line_report(landing, ["email", "newsletter", "city", "language"])
 
 
 def landing_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage the credit agency's valid lines and quarantine the others; return what became of each line."""
     landing = Landing(spark, output_folder(spark, out_dir), CREDIT_LINES, CREDIT_STAGE)
-    landing.load(landed_lines(spark, data_dir, "credit"), load_id=data_dir)
+    landing.load_new(landed_lines(spark, data_dir, "credit"), "line_id")
     return _line_report(landing, ["rating", "credit_limit", "remark"])
 
 

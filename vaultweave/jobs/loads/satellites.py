@@ -11,7 +11,6 @@ from vaultweave import Intake, MultiActiveSatellite, Satellite, VaultModel
 from vaultweave.functions import hex_hashes
 from vaultweave.jobs.feeds import WEBSHOP_CUSTOMER_ID, WEBSHOP_STAGE, landed_lines
 from vaultweave.jobs.steps import (
-    DEFAULT_RUN_TIME,
     appended_rows,
     empty_vault,
     load_day_by_day,
@@ -27,7 +26,8 @@ from vaultweave.jobs.warehouse import (
     RUN_TIME_WAREHOUSE,
     WAREHOUSE,
 )
-from vaultweave.sources.lines import REJECT_REASON, Field, JsonLines
+from vaultweave.sources.lines import BODY, REJECT_REASON, Field, JsonLines
+from vaultweave.sources.scratch import materialize
 
 
 def sat_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -127,7 +127,7 @@ def sat_nested_payload(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     records = line_format.parse(landed_lines(spark, data_dir, "webshop")).where(F.isnull(REJECT_REASON))
     vault = empty_vault(spark, out_dir, VaultModel([stage, satellite]))
-    vault.load({stage.source: records}, DEFAULT_RUN_TIME)
+    vault.load({stage.source: materialize(records.drop(BODY))})
     return hex_hashes(vault.read(satellite.name).select("*", "address.*").drop("address"))
 
 

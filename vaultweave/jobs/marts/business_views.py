@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from vaultweave import BusinessHub, BusinessLink, EffectivitySatellite, Hub, HubRole, Link, Stage
 from vaultweave.functions import hex_hashes
 from vaultweave.jobs.steps import (
-    DEFAULT_RUN_TIME,
     empty_vault,
     load_day_by_day,
     load_newest_extracts,
@@ -157,4 +156,4 @@ def business_link_three_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
         "product_extract": read_newest(spark, data_dir, "product_extract"),
     }
     vault = stored_vault(spark, data_dir, model=model)
-    return hex_hashes(vault.read_virtual("order_bl", deliveries, DEFAULT_RUN_TIME))
+    return hex_hashes(vault.read_virtual("order_bl", deliveries))

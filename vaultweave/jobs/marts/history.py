@@ -16,6 +16,7 @@ from vaultweave.operators import history, snapshots
 from vaultweave.operators.ranking import newest_per_key
 from vaultweave.plans.current_state import merge_current_state
 from vaultweave.sources.keyed_table import KeyedTable
+from vaultweave.sources.scratch import materialize
 from vaultweave.sources.snapshot_table import SnapshotTable
 
 # The instants of the monthly snapshots: January 2024 to March 2025.
@@ -67,7 +68,7 @@ def order_fact_as_of(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "o_total",
     )
     facts = history.join_as_of(
-        orders,
+        materialize(orders),
         read(spark, data_dir, "customer_s"),
         key="hk_customer",
         at="ordered_at",

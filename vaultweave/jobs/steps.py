@@ -21,8 +21,10 @@ from vaultweave.sources.table import Table
 # The vault tables that lie in the data folder.
 STORED_TABLES = ("customer_h", "customer_s", "customer_es", "contact_ms", "subscription_l", "subscription_es")
 
-# A day's deliveries are loaded at this hour. A single run that is not given a time takes place at the default.
+# A day's deliveries are loaded at this hour.
 DAILY_RUN_AT = time(6)
+
+# Jobs whose result shows the run time take it as a parameter. Its default is fixed, so that they can be repeated.
 DEFAULT_RUN_TIME = datetime(2025, 3, 5, 6)
 
 
@@ -80,7 +82,7 @@ def load_newest_extracts(
     vault: Vault,
     data_dir: str,
     tables: Sequence[str],
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
     full_refresh: bool = False,
 ) -> None:
     """Load ``tables`` in one run from the newest extract of each source."""
@@ -90,7 +92,7 @@ def load_newest_extracts(
 
 def load_whole_sources(vault: Vault, data_dir: str, tables: Sequence[str]) -> None:
     """Load ``tables`` in one run from all rows of each source."""
-    vault.load(sources_for(vault, data_dir, tables), DEFAULT_RUN_TIME, only=tables)
+    vault.load(sources_for(vault, data_dir, tables), only=tables)
 
 
 def rows_without_ghost(vault: Vault, table: str) -> DataFrame:

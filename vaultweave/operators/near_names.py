@@ -32,7 +32,8 @@ def gap_patterns(spellings: DataFrame) -> DataFrame:
     wide = _narrow_gaps(whole, _WIDE_GAPS)
     shared = wide.groupBy("pattern").count().where("count > 1").drop("count")
     promising = materialize(lookup(wide, shared, "pattern", "left_semi"))
-    return _narrow_gaps(promising, _NARROW_GAPS).select(*spellings.columns, "pattern")
+    # Spark takes generated rows to be as small as their input, and without the hint might broadcast them.
+    return _narrow_gaps(promising, _NARROW_GAPS).select(*spellings.columns, "pattern").hint("merge")
 
 
 def _narrow_gaps(gaps: DataFrame, parts: int) -> DataFrame:
@@ -80,7 +81,7 @@ def _name_pairs(spellings: DataFrame) -> DataFrame:
     patterns = gap_patterns(spellings).select("name_id", "pattern")
     candidates = (
         patterns.toDF("id_a", "pattern")
-        .join(patterns.toDF("id_b", "pattern").hint("merge"), "pattern")
+        .join(patterns.toDF("id_b", "pattern"), "pattern")
         .where("id_a < id_b")
         .select("id_a", "id_b")
         .distinct()

@@ -16,11 +16,15 @@ from vaultweave.sources.scratch import materialize
 SLICE = "_slice"
 WHOLE_KEY = -1
 
+# Keys are counted in this many hash buckets, which bounds what the search for hot keys collects.
 _BUCKETS = 16_384
 
 # Slices are hashed to tasks, so they are kept small enough for several to land in one.
 _SLICES_PER_TASK = 4
 
+# Beyond this number slices grow instead, so that a table with a few rows per slice can always be broadcast.
+_MOST_SLICES = 16_384
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -43,7 +47,8 @@ def find_hot_keys(rows: DataFrame, key: Names) -> HotKeys | None:
     hot = {number: size for number, size in sizes.items() if size > twice_the_mean}
     if not hot:
         return None
-    return HotKeys(bucket.isin(list(hot)), ceil(_SLICES_PER_TASK * sum(hot.values()) / task_rows))
+    slice_count = min(ceil(_SLICES_PER_TASK * sum(hot.values()) / task_rows), _MOST_SLICES)
+    return HotKeys(bucket.isin(list(hot)), slice_count)
 
 
 def cut_into_slices(rows: DataFrame, order: Names, slice_count: int) -> DataFrame:

@@ -75,7 +75,10 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, key: Names, order: Names, prefer: Names = ()) -> Timeline:
-        """Line up ``rows`` by ``order``. Of rows at one position, that with the greatest ``prefer`` stays."""
+        """Line up ``rows`` by ``order``. Of rows at one position, that with the greatest ``prefer`` stays.
+
+        The keys are scanned once beforehand, so materialize rows that are costly to compute.
+        """
         key, order = names(key), names(order)
         best = names(prefer) or order
         group = key

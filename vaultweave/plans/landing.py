@@ -33,7 +33,9 @@ class Landing:
 
         If a load stops between the two writes, running it again under its ``load_id`` does the missing one.
         """
-        parsed = self._line_format.parse(lines).persist()
+        # Both writes read one cached parse, which need not hold the bodies of accepted lines.
+        rejected_body = F.when(F.isnotnull(REJECT_REASON), F.col(BODY))
+        parsed = self._line_format.parse(lines).withColumn(BODY, rejected_body).persist()
         try:
             rejected = parsed.where(F.isnotnull(REJECT_REASON))
             self.quarantine.append(rejected.select(*lines.columns, REJECT_REASON), load_id)
@@ -41,3 +43,10 @@ class Landing:
             self.staged.append(self._stage.apply(accepted, conventions=self._conventions), load_id)
         finally:
             parsed.unpersist()
+
+    def load_new(self, lines: DataFrame, line_id: str) -> None:
+        """Load those lines of a growing table whose ``line_id`` is neither staged nor in quarantine yet."""
+        for table in (self.staged, self.quarantine):
+            if table.exists():
+                lines = lines.join(table.read(), line_id, "left_anti")
+        self.load(lines)

@@ -278,7 +278,7 @@ class Satellite(PayloadModel):
             rows = satellites.changed_versions(newest_per_key(versions, self.whole_key, rank), stored, **common)
         else:
             rows = satellites.changed_versions(versions, stored, **common)
-        layout = [self.key, self.hashdiff, *conventions.audit_columns, *names(self.payload)]
+        layout = [*self.whole_key, self.hashdiff, *conventions.audit_columns, *names(self.payload)]
         return rows.drop(*columns_except(rows, layout))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultweave.conventions import LOAD_NO, RUN_TIME_COLUMN
-from vaultweave.functions import timestamp
+from vaultweave.functions.times import timestamp, utc_now
 from vaultweave.plans.raw_models import RawModel
 from vaultweave.plans.run import Outcome, Run, run_times
 from vaultweave.plans.vault_model import VaultModel
@@ -42,7 +42,7 @@ class Vault:
     def load(
         self,
         deliveries: Deliveries,
-        run_time: datetime,
+        run_time: datetime | None = None,
         *,
         only: Sequence[str] | None = None,
         full_refresh: Collection[str] = (),
@@ -54,25 +54,26 @@ class Vault:
         against the deliveries before anything is written. The loads run side by side, and one that fails stops
         none that does not read its table; :class:`~vaultweave.RunFailed` is raised when all have ended.
 
-        A run is known by ``run_id``, or else by its time. A table that already holds it is left alone, so a
-        stopped run is resumed by running it again. The tables in ``full_refresh`` are replaced by a first load.
+        A run is known by ``run_id``, or else by ``run_time``, which defaults to now in UTC. A table that already
+        holds the run is left alone, so a stopped run is resumed by running it again with the same time. The tables
+        in ``full_refresh`` are replaced by a first load.
         """
         wanted = [table.name for table in self.model.all(RawModel)] if only is None else dict.fromkeys(only)
         tables = [self.model.get(name, RawModel) for name in wanted]
         refreshed = {self.model.get(name, RawModel).name for name in full_refresh}
-        return Run(self, deliveries, run_time, run_id, refreshed).load_all(tables, self._parallel_loads)
+        return Run(self, deliveries, run_time or utc_now(), run_id, refreshed).load_all(tables, self._parallel_loads)
 
-    def preview(self, name: str, deliveries: Deliveries, run_time: datetime) -> DataFrame:
+    def preview(self, name: str, deliveries: Deliveries, run_time: datetime | None = None) -> DataFrame:
         """The rows that loading the ``deliveries`` would append to the table ``name``."""
-        return Run(self, deliveries, run_time).new_rows(self.model.get(name, RawModel))
+        return Run(self, deliveries, run_time or utc_now()).new_rows(self.model.get(name, RawModel))
 
     def read(self, name: str, as_of: datetime | None = None) -> DataFrame:
         """A table or business view, as of now or without the rows whose load time is after ``as_of``."""
         return self.model.read(name, self.history, as_of)
 
-    def read_virtual(self, name: str, deliveries: Deliveries, run_time: datetime) -> DataFrame:
+    def read_virtual(self, name: str, deliveries: Deliveries, run_time: datetime | None = None) -> DataFrame:
         """A view over tables that need not be stored: one that does not exist is computed from the ``deliveries``."""
-        run = Run(self, deliveries, run_time)
+        run = Run(self, deliveries, run_time or utc_now())
 
         def read_table(table: str) -> DataFrame:
             return self.history(table) if self.has_table(table) else run.new_rows(self.model.get(table, RawModel))

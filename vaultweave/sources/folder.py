@@ -15,6 +15,10 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's full address, which does not depend on a working directory or default file system."""
+        return self._files.makeQualified(self._entry("")).toString()
+
     def path_of(self, name: str) -> str:
         """The full path of the entry ``name``."""
         return f"{self.path}/{name}"

@@ -116,7 +116,8 @@ class Table:
         """
         if self.exists():
             raise TableError(f"{self.path} already holds a table")
-        load = Load(0, Folder(self.spark, origin).size(), origin=origin)
+        files = Folder(self.spark, origin)
+        load = Load(0, files.size(), origin=files.uri())
         self._publish(_Manifest(1, self.spark.read.parquet(origin).schema, (load,)))
 
     def append(self, rows: DataFrame, load_id: str | None = None, **tags: Any) -> None:
@@ -168,7 +169,10 @@ class Table:
 
     def _manifest(self) -> _Manifest:
         """The newest manifest. Versions have no gaps, so after one listing a look at the next one will do."""
-        version = self._known.version or sum(name.endswith(".json") for name in self._folder.list(_MANIFESTS))
+        version = self._known.version
+        if not version:
+            published = (name for name in self._folder.list(_MANIFESTS) if name.endswith(".json"))
+            version = int(max(published, default="0").removesuffix(".json"))
         while self._folder.has(_manifest_file(version + 1)):
             version += 1
         if version != self._known.version:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +39,7 @@ def stream_into_vault(
     def load(batch: DataFrame, load_id: str) -> None:
         rows = batch.union(ghost_row(batch, conventions)) if model.ghost else batch
         deliveries = {**dict.fromkeys(vault.model.sources_of(tables)), stage: rows}
-        vault.load(deliveries, datetime.now(UTC).replace(tzinfo=None), only=tables, run_id=load_id)
+        vault.load(deliveries, only=tables, run_id=load_id)
 
     # Spark cannot prune the columns of a micro-batch after handing it over, so that is done before.
     staged = replace(model, ghost=False).apply(stream, F.localtimestamp(), conventions)
