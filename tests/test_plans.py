@@ -13,6 +13,7 @@ from vaultweave.operators import satellites
 from vaultweave.operators.business import LinkedHub, business_hub, business_link
 from vaultweave.operators.effectivity import effectivity_changes
 from vaultweave.operators.hubs import new_keys
+from vaultweave.operators.near_names import near_equal_pairs
 from vaultweave.operators.skew import find_hot_keys
 from vaultweave.operators.timeline import Previous, Timeline
 from vaultweave.sources.scratch import materialize
@@ -105,3 +106,13 @@ def test_no_task_walks_much_of_a_key_that_has_a_third_of_the_rows(spark):
         per_task = walked.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("before")).collect()
     assert sum(task[2] for task in per_task) == 20_000 - 1
     assert max(task[1] for task in per_task) < 60_000 / 10
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_the_pairs_of_a_very_common_name_come_from_many_tasks(spark, broadcast_limit):
+    namesakes = spark.range(4000).withColumn("name", F.lit("unknown"))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit, "spark.sql.shuffle.partitions": 32}):
+        pairs = near_equal_pairs(namesakes, key="id", name="name")
+        per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4000 * 3999 // 2
+    assert max(per_task) < sum(per_task) / 4

@@ -6,8 +6,8 @@ from datetime import timedelta
 import pyarrow.parquet
 import pytest
 
-from tests.support import AUDIT, EFFECTIVITY, GHOST, OPEN_END, arrow_table, assert_rows, day, md5
-from vaultweave import MetadataError, Vault
+from tests.support import AUDIT, EFFECTIVITY, GHOST, OPEN_END, arrow_table, assert_rows, day, md5, settings
+from vaultweave import MetadataError, Vault, tuning
 from vaultweave.jobs.loads import streams
 from vaultweave.jobs.warehouse import RUN_TIME_WAREHOUSE, WAREHOUSE
 from vaultweave.sources.table import Table
@@ -62,7 +62,9 @@ class Inbox:
 
 @pytest.fixture
 def inbox(spark, tmp_path):
-    return Inbox(spark, tmp_path)
+    """Tables fold after every batch here, so that a replay also meets a folded table."""
+    with settings({tuning.MAX_LOADS.setting: 1}):
+        yield Inbox(spark, tmp_path)
 
 
 @pytest.fixture

@@ -95,6 +95,17 @@ def test_a_rewrite_reads_its_own_table_and_remembers_the_last_load(table):
     assert_rows(table.read(), [(1,), (2,)])
 
 
+def test_folding_keeps_every_row_and_the_last_id_and_leaves_a_large_load_alone(spark, table):
+    table.append(spark.range(100, 20_000), "large")
+    with settings({tuning.MAX_LOADS.setting: 3}):
+        for number in (0, 1, 2, 2, 3, 4, 4):
+            table.append(ids(number), f"batch {number}")
+            table.fold_small_loads()
+            assert len(table.loads()) <= 3
+    assert (table.loads()[0].number, table.loads()[0].load_id) == (1, "large")
+    assert_rows(table.read(), ids(*range(5), *range(100, 20_000)))
+
+
 def test_a_clone_never_changes_its_origin(table, tmp_path):
     origin = str(tmp_path / "origin")
     ids(1).write.parquet(origin)
@@ -127,10 +138,11 @@ def test_a_large_table_is_filtered_only_by_a_batch_that_is_small(table, broadcas
 
 @pytest.mark.parametrize("max_loads", [2, 32])
 def test_merges_lead_to_the_wanted_state_and_a_repeat_changes_nothing(spark, tmp_path, max_loads):
-    table = KeyedTable(spark, str(tmp_path), "key", max_loads)
+    table = KeyedTable(spark, str(tmp_path), "key")
     table.replace(state(kept=1, changed=2, deleted=3, emptied=4))
     for wanted in (state(kept=1, changed=5, emptied=None, new=6), state(deleted=3), state(), state(kept=1)):
-        table.merge(state_changes(table.read(), wanted, "key"))
+        with settings({tuning.MAX_LOADS.setting: max_loads}):
+            table.merge(state_changes(table.read(), wanted, "key"))
         assert_rows(table.read(), wanted)
         assert_rows(state_changes(table.read(), wanted, "key"), [])
 

@@ -66,11 +66,13 @@ def near_equal_pairs(rows: DataFrame, *, key: str, name: str) -> DataFrame:
     tiled = lookup(holders, spellings, "name", "inner").select(
         "name_id", F.pmod(F.xxhash64("holder"), "tiles").alias("tile"), "holder"
     )
+    # A tile is a few bytes that stand for many pairs. Left to size its tasks by bytes, Spark would use only one.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = _name_pairs(spellings)
     for side in ("a", "b"):
-        each_tile = F.explode(F.sequence(F.lit(0), F.col(f"tiles_{side}") - 1))
         place = [f"id_{side}", f"tile_{side}"]
-        pairs = pairs.withColumn(f"tile_{side}", each_tile).join(tiled.toDF(*place, side), place)
+        per_tile = pairs.withColumn(f"tile_{side}", F.explode(F.sequence(F.lit(0), F.col(f"tiles_{side}") - 1)))
+        pairs = per_tile.repartition(tasks, *place).join(tiled.toDF(*place, side), place)
     return pairs.where("distance = 1 or a < b").select(
         F.least("a", "b").alias("left"), F.greatest("a", "b").alias("right"), "distance"
     )

@@ -21,6 +21,9 @@ _PERCENTILE_ACCURACY = 10_000
 # Sketches are merged in this many groups first, so that no task has to merge one from every input split.
 _MERGE_GROUPS = 256
 
+# Percentile sketches cannot be merged in steps, so their number is kept down by scanning in at most so many tasks.
+_PERCENTILE_TASKS = 8192
+
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: the exact numbers of rows and nulls, and an estimate of its distinct values."""
@@ -75,7 +78,8 @@ def percentiles(rows: DataFrame, *, group: Names, value: str, levels: Sequence[i
     """Per group and percent level, the group's exact ``row_count`` and one of its values near that rank."""
     estimates = F.percentile_approx(value, [level / 100 for level in levels], _PERCENTILE_ACCURACY)
     return (
-        rows.groupBy(*names(group))
+        rows.coalesce(_PERCENTILE_TASKS)
+        .groupBy(*names(group))
         .agg(F.count("*").alias("row_count"), estimates.alias(value))
         .select(*names(group), "row_count", F.inline(F.arrays_zip(F.lit(list(levels)).alias("percentile"), value)))
         .select(*names(group), "percentile", "row_count", value)

@@ -43,6 +43,8 @@ class Landing:
             self.staged.append(self._stage.apply(accepted, conventions=self._conventions), load_id)
         finally:
             parsed.unpersist()
+        self.quarantine.fold_small_loads()
+        self.staged.fold_small_loads()
 
     def load_new(self, lines: DataFrame, line_id: str) -> None:
         """Load those lines of a growing table whose ``line_id`` is neither staged nor in quarantine yet."""

@@ -15,12 +15,11 @@ from vaultweave.sources.table import Table
 
 
 class KeyedTable:
-    """The table in the folder ``path``. Once it has ``max_loads`` loads, the next merge folds them into one."""
+    """The table in the folder ``path``, with one row per value of the column ``key``."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, max_loads: int = 32) -> None:
+    def __init__(self, spark: SparkSession, path: str, key: str) -> None:
         self.key = key
         self._log = Table(spark, path)
-        self._max_loads = max_loads
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -38,19 +37,14 @@ class KeyedTable:
         """Each key's last row with its action, deleted keys included; null if untouched since a full write."""
         return self._last_per_key(self._log.history())
 
-    def replace(self, rows: DataFrame, load_id: str | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole table."""
-        self._log.replace(rows.withColumn(ACTION, F.lit(None).cast("string")), load_id)
+        self._log.replace(rows.withColumn(ACTION, F.lit(None).cast("string")))
 
     def merge(self, changes: DataFrame, load_id: str | None = None) -> None:
         """Apply ``changes``, one row per key with its ``ACTION``, all at once and only once per ``load_id``."""
-        loads = self._log.loads()
-        if len(loads) < self._max_loads:
-            self._log.append(changes, load_id)
-        elif load_id is None or not self._log.has_load(load_id):
-            numbered = changes.withColumn(LOAD_NO, F.lit(loads[-1].number + 1))
-            merged = self._log.history().unionByName(numbered, allowMissingColumns=True)
-            self.replace(_without_deleted(newest_per_key(merged, self.key)), load_id)
+        self._log.append(changes, load_id)
+        self._log.fold_small_loads(self._last_per_key)
 
     def _last_per_key(self, history: DataFrame) -> DataFrame:
         return history.drop(LOAD_NO) if len(self._log.loads()) == 1 else newest_per_key(history, self.key)

@@ -14,7 +14,7 @@ removed. A table takes one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from itertools import count
@@ -136,13 +136,26 @@ class Table:
         self._publish(_Manifest(before.version + 1, rows.schema, (load,)))
 
     def rewrite(self, rows: DataFrame) -> None:
-        """Replace the table by a reworked form of itself, which still counts as holding the last load.
-
-        ``table.rewrite(table.read())`` folds the many small loads of a stream into one.
-        """
+        """Replace the table by a reworked form of itself, which still counts as holding the last load."""
         last = self.loads()[-1] if self.exists() else Load(0, 0)
         self.replace(rows, last.load_id, **last.tags)
 
+    def fold_small_loads(self, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """If loads have piled up, as a stream's do, rewrite the newest ones as one that keeps the last one's id.
+
+        A load that is larger than all later ones together is left alone, so a row is rewritten only a few times
+        in its life. ``combine`` may reduce the folded rows while they still have their load numbers.
+        """
+        before = self._manifest()
+        if len(before.loads) <= max(tuning.MAX_LOADS.value(self.spark), 1):
+            return
+        sizes = [load.size_bytes for load in before.loads]
+        first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
+        rows = self.history().where(F.col(LOAD_NO) >= before.loads[first].number)
+        last = before.loads[-1]
+        folded = self.write_files((combine(rows) if combine else rows).drop(LOAD_NO), last.load_id, **last.tags)
+        self._publish(_Manifest(before.version + 1, before.schema, (*before.loads[:first], folded)))
+
     def write_files(self, rows: DataFrame, load_id: str | None = None, **tags: Any) -> Load:
         """The first half of a write: put ``rows`` into an unused load folder that no reader sees yet."""
         last = max((load.number for load in self.loads()), default=0)

@@ -63,5 +63,6 @@ def stream_enriched(
         if target.exists():
             events = without_known(events, target.history_for(batch, event_id), event_id)
         target.append(lookup(events, directory, key).withColumn("key_state", key_state), load_id)
+        target.fold_small_loads()
 
     return run.start(stream, load)

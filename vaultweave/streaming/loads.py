@@ -40,6 +40,8 @@ def stream_into_vault(
         rows = batch.union(ghost_row(batch, conventions)) if model.ghost else batch
         deliveries = {**dict.fromkeys(vault.model.sources_of(tables)), stage: rows}
         vault.load(deliveries, only=tables, run_id=load_id)
+        for name in tables:
+            vault.table(name).fold_small_loads()
 
     # Spark cannot prune the columns of a micro-batch after handing it over, so that is done before.
     staged = replace(model, ghost=False).apply(stream, F.localtimestamp(), conventions)

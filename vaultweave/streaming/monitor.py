@@ -55,6 +55,7 @@ def monitor_arrivals(
             fresh = without_known(fresh, recent, event_id)
         ledger.append(fresh, load_id)
         windows.merge(_updated_hours(ledger.last_load(), windows, list(conditions)), load_id)
+        ledger.fold_small_loads()
 
     return run.start(events, load)
 

@@ -27,3 +27,6 @@ BROADCAST_KEYS = Threshold("spark.vaultweave.broadcastKeys", 2_000_000)
 
 # A stored table of at most this size is cheaper to shuffle than to filter by a batch's keys.
 SMALL_TABLE_BYTES = Threshold("spark.vaultweave.smallTableBytes", 64 * 1024 * 1024)
+
+# A table that is fed by a stream or by merges has its small loads folded once it has more loads than this.
+MAX_LOADS = Threshold("spark.vaultweave.maxLoads", 32)
