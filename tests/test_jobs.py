@@ -1,5 +1,7 @@
 """Every job against the SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql, assert_rows
@@ -10,15 +12,26 @@ from vaultweave.sources.table import Table
 JOBS, SQL = all_jobs(), result_sql()
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_a_job_on_the_sample_warehouse(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(JOBS[name](spark, data_dir), SQL[name], data_dir)
+@pytest.fixture(scope="module", params=["sf0.01", "awkward"])
+def data_dir(request, data_root, awkward_dir):
+    return awkward_dir if request.param == "awkward" else str(data_root / request.param)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The comparisons of the selected jobs, several running at a time: on small data one leaves most cores idle."""
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), SQL[name], data_dir)
+
+    selected = {test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames}
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in sorted(selected)}
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_a_job_on_the_awkward_warehouse(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), SQL[name], awkward_dir)
+def test_a_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", ["esat_load", "msat_load", "landing_csv_load", "business_sat_merge", "bridge_table"])

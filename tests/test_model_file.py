@@ -37,3 +37,12 @@ def test_a_file_gives_the_same_model_as_code(tmp_path, suffix, source):
 def test_a_faulty_file_is_rejected(document):
     with pytest.raises(MetadataError):
         model_from_dict(document)
+
+
+@pytest.mark.parametrize("name", ["model.toml", "model.json", "model.yaml", "model.txt"])
+def test_a_file_that_is_missing_or_cannot_be_parsed_is_rejected(tmp_path, name):
+    with pytest.raises(MetadataError):
+        read_model(tmp_path / name)
+    (tmp_path / name).write_text("[{")
+    with pytest.raises(MetadataError):
+        read_model(tmp_path / name)

@@ -110,6 +110,19 @@ def test_a_failed_table_stops_no_other_and_is_caught_up_later(open_vault):
     assert_rows(current(vault), [(1, "a")])
 
 
+def test_in_a_series_a_failed_table_waits_while_the_others_go_on(open_vault):
+    vault = open_vault(replace(SATELLITE, check_unique=True))
+    later_runs = [(day(2), crm((1, "b"))), (day(3), crm((1, "b"), (2, "c")))]
+    with pytest.raises(RunFailed, match="x_s failed"):
+        vault.load_series([(day(1), crm((1, "a"), (1, "twice"))), *later_runs])
+    assert [len(vault.table(name).loads()) for name in TABLES] == [3, 0, 3]
+
+    vault.load_series([(day(1), crm((1, "a"))), *later_runs])
+    assert_rows(vault.read("x_s").select("name"), [(None,), ("a",), ("b",), ("c",)])
+    vault.load_series(later_runs, full_refresh=["x_s"])
+    assert_rows(vault.read("x_s").dropna().select("name", "last_updated"), [("b", day(2)), ("c", day(3))])
+
+
 def test_a_missing_source_is_skipped_and_can_be_handed_in_later(open_vault):
     both = ["stg", "stg_shop"]
     shop = replace(STAGE, name="stg_shop", source="shop")

@@ -10,11 +10,10 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 
-from vaultweave import Outcome, RunFailed, Sources, Vault, VaultError, build_session, read_model
+from vaultweave import Outcome, Sources, Vault, VaultError, build_session, read_model
 from vaultweave.functions import hex_hashes
 from vaultweave.functions.times import utc_now
 from vaultweave.jobs.index import all_jobs
-from vaultweave.plans.raw_models import RawModel
 from vaultweave.sources.deliveries import daily_deliveries
 
 # Exit codes beside 0: a mistake or a failed load, and a load that a delete guard refused.
@@ -42,22 +41,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _load(options: argparse.Namespace) -> int:
     model = read_model(options.model)
     vault = Vault(build_session(), model, options.vault)
-    tables = options.only or [table.name for table in model.all(RawModel)]
+    tables = model.table_names(options.only)
     sources = Sources(vault.spark, options.sources, dict(options.system))
     whole = {name: sources.read(name) for name in model.sources_of(tables)}
     runs = daily_deliveries(whole, options.by_day, options.run_at) if options.by_day else [(options.run_time, whole)]
-    to_refresh = set(tables) if options.full_refresh else set()
-    refused = False
-    for run_time, deliveries in runs:
-        try:
-            outcomes = vault.load(deliveries, run_time, only=tables, full_refresh=to_refresh)
-        except RunFailed as failure:
-            _print_outcomes(run_time, failure.outcomes)
-            raise
-        _print_outcomes(run_time, outcomes)
-        to_refresh -= {name for name, outcome in outcomes.items() if outcome == Outcome.LOADED}
-        refused |= Outcome.REFUSED in outcomes.values()
-    return EXIT_REFUSED if refused else 0
+    seen: set[Outcome] = set()
+
+    def report(run_time: datetime, outcomes: Mapping[str, Outcome]) -> None:
+        seen.update(outcomes.values())
+        for name, outcome in outcomes.items():
+            print(f"{run_time.isoformat()}  {name}: {outcome}")
+
+    vault.load_series(runs, only=tables, full_refresh=tables if options.full_refresh else (), report=report)
+    return EXIT_REFUSED if Outcome.REFUSED in seen else 0
 
 
 def _read(options: argparse.Namespace) -> int:
@@ -92,11 +88,6 @@ def _jobs(_options: argparse.Namespace) -> int:
     return 0
 
 
-def _print_outcomes(run_time: datetime, outcomes: Mapping[str, Outcome]) -> None:
-    for name, outcome in outcomes.items():
-        print(f"{run_time.isoformat(timespec='seconds')}  {name}: {outcome}")
-
-
 def _emit(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.save:
         rows.write.parquet(options.save)

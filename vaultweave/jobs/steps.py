@@ -70,8 +70,7 @@ def sources_for(vault: Vault, data_dir: str, tables: Sequence[str]) -> dict[Sour
 def load_day_by_day(vault: Vault, data_dir: str, tables: Sequence[str], delivered: str = "extract_date") -> None:
     """Load ``tables`` in one run per delivery day, in date order."""
     sources = sources_for(vault, data_dir, tables)
-    for run_time, deliveries in daily_deliveries(sources, delivered, DAILY_RUN_AT):
-        vault.load(deliveries, run_time, only=tables)
+    vault.load_series(daily_deliveries(sources, delivered, DAILY_RUN_AT), only=tables)
     # A source that has never delivered still gets its tables, so that the views over them can be read.
     if never_loaded := [name for name in tables if not vault.has_table(name)]:
         nothing = {name: rows.where(F.lit(False)) for name, rows in sources.items()}

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultweave import tuning
 from vaultweave.functions import normalized
 from vaultweave.operators.skew import lookup
 from vaultweave.sources.scratch import materialize
@@ -67,7 +68,7 @@ def near_equal_pairs(rows: DataFrame, *, key: str, name: str) -> DataFrame:
         "name_id", F.pmod(F.xxhash64("holder"), "tiles").alias("tile"), "holder"
     )
     # A tile is a few bytes that stand for many pairs. Left to size its tasks by bytes, Spark would use only one.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tuning.shuffle_tasks(rows.sparkSession)
     pairs = _name_pairs(spellings)
     for side in ("a", "b"):
         place = [f"id_{side}", f"tile_{side}"]

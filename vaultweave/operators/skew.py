@@ -16,14 +16,13 @@ from vaultweave.sources.scratch import materialize
 SLICE = "_slice"
 WHOLE_KEY = -1
 
-# Keys are counted in this many hash buckets, which bounds what the search for hot keys collects.
-_BUCKETS = 16_384
-
 # Slices are hashed to tasks, so they are kept small enough for several to land in one.
 _SLICES_PER_TASK = 4
 
-# Beyond this number slices grow instead, so that a table with a few rows per slice can always be broadcast.
-_MOST_SLICES = 16_384
+# The number of hash buckets follows the cluster's size within these bounds, and there are never more slices than
+# buckets. So the counts per bucket can be collected, and a table with a few rows per slice can be broadcast.
+_FEWEST_BUCKETS = 256
+_MOST_BUCKETS = 32_768
 
 
 @dataclass(frozen=True)
@@ -41,14 +40,14 @@ def find_hot_keys(rows: DataFrame, key: Names) -> HotKeys | None:
     that share a bucket with a hot key count as hot too, which changes how they are computed but no result.
     """
     task_rows = tuning.ROWS_PER_TASK.value(rows.sparkSession)
-    bucket = F.pmod(F.xxhash64(*names(key)), F.lit(_BUCKETS))
+    buckets = min(max(_SLICES_PER_TASK * tuning.shuffle_tasks(rows.sparkSession), _FEWEST_BUCKETS), _MOST_BUCKETS)
+    bucket = F.pmod(F.xxhash64(*names(key)), F.lit(buckets))
     sizes = dict(rows.groupBy(bucket).count().where(F.col("count") > task_rows).collect())
-    twice_the_mean = 2 * sum(sizes.values()) / _BUCKETS
+    twice_the_mean = 2 * sum(sizes.values()) / buckets
     hot = {number: size for number, size in sizes.items() if size > twice_the_mean}
     if not hot:
         return None
-    slice_count = min(ceil(_SLICES_PER_TASK * sum(hot.values()) / task_rows), _MOST_SLICES)
-    return HotKeys(bucket.isin(list(hot)), slice_count)
+    return HotKeys(bucket.isin(list(hot)), min(ceil(_SLICES_PER_TASK * sum(hot.values()) / task_rows), buckets))
 
 
 def cut_into_slices(rows: DataFrame, order: Names, slice_count: int) -> DataFrame:

@@ -39,7 +39,11 @@ def read_model(path: str | Path) -> VaultModel:
     parsers = {".toml": tomllib.loads, ".json": json.loads, ".yaml": _parse_yaml, ".yml": _parse_yaml}
     if path.suffix not in parsers:
         raise MetadataError(f"a model file must end in one of {', '.join(parsers)}")
-    return model_from_dict(parsers[path.suffix](path.read_text(encoding="utf-8")))
+    try:
+        document = parsers[path.suffix](path.read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise MetadataError(f"cannot read the model file {path}: {error}") from error
+    return model_from_dict(document or {})
 
 
 def model_from_dict(document: Mapping[str, Any]) -> VaultModel:
@@ -88,4 +92,7 @@ def _parse_yaml(text: str) -> Any:
         import yaml
     except ImportError as error:
         raise MetadataError("reading a YAML model needs the PyYAML package; TOML and JSON do not") from error
-    return yaml.safe_load(text)
+    try:
+        return yaml.safe_load(text)
+    except yaml.YAMLError as error:
+        raise ValueError(error) from error

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vaultweave.conventions import LOAD_NO, RUN_TIME_COLUMN
 from vaultweave.functions.times import timestamp, utc_now
 from vaultweave.plans.raw_models import RawModel
-from vaultweave.plans.run import Outcome, Run, run_times
+from vaultweave.plans.run import Outcome, Run, RunFailed, run_times
 from vaultweave.plans.vault_model import VaultModel
 from vaultweave.sources.deliveries import Deliveries
 from vaultweave.sources.table import Table
@@ -58,10 +58,39 @@ class Vault:
         holds the run is left alone, so a stopped run is resumed by running it again with the same time. The tables
         in ``full_refresh`` are replaced by a first load.
         """
-        wanted = [table.name for table in self.model.all(RawModel)] if only is None else dict.fromkeys(only)
-        tables = [self.model.get(name, RawModel) for name in wanted]
-        refreshed = {self.model.get(name, RawModel).name for name in full_refresh}
-        return Run(self, deliveries, run_time or utc_now(), run_id, refreshed).load_all(tables, self._parallel_loads)
+        run = Run(self, deliveries, run_time or utc_now(), run_id, self.model.table_names(full_refresh))
+        tables = [self.model.get(name, RawModel) for name in self.model.table_names(only)]
+        return run.load_all(tables, self._parallel_loads)
+
+    def load_series(
+        self,
+        runs: Iterable[tuple[datetime, Deliveries]],
+        *,
+        only: Sequence[str] | None = None,
+        full_refresh: Collection[str] = (),
+        report: Callable[[datetime, Mapping[str, Outcome]], None] | None = None,
+    ) -> None:
+        """Load ``runs``, each a run time with its deliveries, in their order, and ``report`` each one's outcomes.
+
+        A table that fails sits out the later runs, so that its history gets no gap, and so do the tables that read
+        it. All others go on to the end. A table in ``full_refresh`` is replaced by the first run that loads it.
+        """
+        tables, to_refresh = self.model.table_names(only), set(full_refresh)
+        last_outcomes: dict[str, Outcome] = {}
+        errors: dict[str, BaseException] = {}
+        for run_time, deliveries in runs:
+            try:
+                outcomes = self.load(deliveries, run_time, only=tables, full_refresh=to_refresh)
+            except RunFailed as failure:
+                outcomes = failure.outcomes
+                errors |= failure.errors
+                tables = [name for name in tables if not errors.keys() & {name, *self.model.upstream_tables(name)}]
+            last_outcomes |= outcomes
+            to_refresh -= {name for name, outcome in outcomes.items() if outcome == Outcome.LOADED}
+            if report:
+                report(run_time, outcomes)
+        if errors:
+            raise RunFailed(last_outcomes, errors) from next(iter(errors.values()))
 
     def preview(self, name: str, deliveries: Deliveries, run_time: datetime | None = None) -> DataFrame:
         """The rows that loading the ``deliveries`` would append to the table ``name``."""

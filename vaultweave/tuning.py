@@ -19,6 +19,12 @@ class Threshold:
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks a shuffle starts with, before adaptive execution merges the small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 # A key with more rows than this is cut into slices before its rows are walked in order.
 ROWS_PER_TASK = Threshold("spark.vaultweave.rowsPerTask", 250_000)
 
