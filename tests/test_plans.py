@@ -65,6 +65,10 @@ def test_key_loads_reduce_each_side_before_its_only_shuffle(staged, stored):
     assert "bulky" not in hub + effectivity
 
 
+def test_a_satellite_that_takes_the_newest_rows_shuffles_each_side_once(staged, stored):
+    assert shuffles(final_plan(satellites.newest_versions(staged, stored, key="hk", hashdiff="hd"))) == 2
+
+
 def test_a_multi_active_load_shuffles_the_history_once(staged, stored):
     changes = satellites.multi_active_changes(staged, stored, key=["hk", "no"], hashdiff="hd", run_time=day(3))
     assert shuffles(final_plan(changes)) == 3

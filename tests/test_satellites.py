@@ -27,6 +27,12 @@ def test_a_row_is_taken_if_its_key_is_new_or_it_is_later_and_differs_from_the_ne
     assert_rows(satellites.changed_versions(versions(*taken, *taken, *skipped), stored, **KEYS), versions(*taken))
 
 
+def test_of_several_rows_per_key_only_the_newest_can_be_offered():
+    staged = versions(("changed and back", "y", 6), ("changed and back", "x", 7), ("new", "x", 1), ("new", "y", 2))
+    added = satellites.newest_versions(staged, versions(("changed and back", "x", 5)), **KEYS)
+    assert_rows(added, versions(("new", "y", 2)))
+
+
 def test_the_high_water_mark_drops_even_unseen_keys():
     staged = versions(("unseen", "x", 5), ("later", "x", 6))
     assert_rows(satellites.after_high_water_mark(staged, versions(("k", "x", 5))), versions(("later", "x", 6)))

@@ -66,9 +66,24 @@ def changed_versions(
     offered = versions.distinct()
     if stored is None:
         return offered
-    compared = with_newest_stored(offered, stored, key, hashdiff, conventions)
-    is_change = _is_later(conventions) & (F.col(hashdiff) != F.col(STORED_HASHDIFF))
-    return compared.where(F.isnull(STORED_AT) | is_change).drop(STORED_AT, STORED_HASHDIFF)
+    return _news(with_newest_stored(offered, stored, key, hashdiff, conventions), hashdiff, conventions)
+
+
+def newest_versions(
+    versions: DataFrame,
+    stored: DataFrame | None,
+    *,
+    key: Names,
+    hashdiff: str,
+    tie_break: Names = (),
+    conventions: Conventions = DEFAULTS,
+) -> DataFrame:
+    """The rows that a satellite gains if each key offers only its last row, by load time and ``tie_break``."""
+    offered = newest_per_key(versions, key, [conventions.load_time, *names(tie_break), hashdiff])
+    if stored is None:
+        return offered
+    compared = with_newest_stored(offered, stored, key, hashdiff, conventions, may_be_hot=False)
+    return _news(compared, hashdiff, conventions)
 
 
 def version_history(
@@ -134,13 +149,21 @@ def multi_active_changes(
 
 
 def with_newest_stored(
-    versions: DataFrame, stored: DataFrame, key: Names, hashdiff: str, conventions: Conventions
+    versions: DataFrame, stored: DataFrame, key: Names, hashdiff: str, conventions: Conventions, may_be_hot: bool = True
 ) -> DataFrame:
     """Add the time and hashdiff of the key's newest stored row. The stored payload is never read."""
-    newest = newest_per_key(stored, key, conventions.load_time).select(
-        *names(key), F.col(conventions.load_time).alias(STORED_AT), F.col(hashdiff).alias(STORED_HASHDIFF)
+    keys = names(key)
+    newest = newest_per_key(stored, keys, conventions.load_time).select(
+        *keys, F.col(conventions.load_time).alias(STORED_AT), F.col(hashdiff).alias(STORED_HASHDIFF)
     )
-    return lookup(versions, newest, key)
+    # A plain join reuses the ranking's shuffle, but can neither split a hot key nor match a null sub-key.
+    return lookup(versions, newest, keys) if may_be_hot or len(keys) > 1 else versions.join(newest, keys, "left")
+
+
+def _news(compared: DataFrame, hashdiff: str, conventions: Conventions) -> DataFrame:
+    """The rows whose key is unseen, or that are later than its newest stored row and differ from it."""
+    is_change = _is_later(conventions) & (F.col(hashdiff) != F.col(STORED_HASHDIFF))
+    return compared.where(F.isnull(STORED_AT) | is_change).drop(STORED_AT, STORED_HASHDIFF)
 
 
 def _is_later(conventions: Conventions) -> Column:

@@ -18,7 +18,6 @@ from vaultweave.errors import DuplicateKeyError, MetadataError
 from vaultweave.functions import hex_hashes
 from vaultweave.operators import effectivity, hubs, satellites, staging
 from vaultweave.operators.checks import conflicting_versions
-from vaultweave.operators.ranking import newest_per_key
 from vaultweave.operators.sequence import versions_in_sequence
 from vaultweave.sources.catalog import SourceName
 from vaultweave.sources.table import Table
@@ -274,8 +273,7 @@ class Satellite(PayloadModel):
         elif self.intake == Intake.SEQUENCE:
             rows = versions_in_sequence(versions, stored, sequence=self.order_by, **common)
         elif self.intake == Intake.NEWEST:
-            rank = [conventions.load_time, *names(self.order_by), self.hashdiff]
-            rows = satellites.changed_versions(newest_per_key(versions, self.whole_key, rank), stored, **common)
+            rows = satellites.newest_versions(versions, stored, tie_break=self.order_by, **common)
         else:
             rows = satellites.changed_versions(versions, stored, **common)
         layout = [*self.whole_key, self.hashdiff, *conventions.audit_columns, *names(self.payload)]
