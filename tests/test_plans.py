@@ -16,7 +16,7 @@ from vaultweave.operators.hubs import new_keys
 from vaultweave.operators.near_names import near_equal_pairs
 from vaultweave.operators.skew import find_hot_keys
 from vaultweave.operators.timeline import Previous, Timeline
-from vaultweave.sources.scratch import materialize
+from vaultweave.scratch import materialize
 
 
 @pytest.fixture(autouse=True)

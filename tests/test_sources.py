@@ -5,8 +5,8 @@ import pytest
 
 from tests.support import assert_rows, day, frame
 from vaultweave import MetadataError, Sources, VaultError
+from vaultweave.scratch import materialize, scratch_folder
 from vaultweave.sources.deliveries import daily_deliveries, newest_extract
-from vaultweave.sources.scratch import materialize, scratch_folder
 
 
 def test_a_source_is_found_by_name_by_system_and_in_the_catalog(spark, tmp_path):

@@ -118,6 +118,13 @@ def test_a_clone_never_changes_its_origin(table, tmp_path):
     assert files_in(origin) == before
 
 
+def test_a_folder_of_plain_parquet_is_not_mistaken_for_an_empty_table(table):
+    ids(1).write.parquet(table.path)
+    with pytest.raises(TableError, match="other data"):
+        table.append(ids(2))
+    assert table.unused_folders() == []
+
+
 def test_of_two_overlapping_writers_the_second_to_finish_fails(spark, table):
     class Overtaken(Table):
         def write_files(self, *args, **kwargs):

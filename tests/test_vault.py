@@ -167,6 +167,7 @@ def test_a_table_that_is_staged_from_a_view_waits_for_its_tables_and_is_held_bac
     computed = replace(SATELLITE, name="size_s", stage="stg_size", payload="size")
     model = VaultModel([stage, computed, STAGE, HUB, replace(SATELLITE, check_unique=True), EFFECTIVITY, *VIEWS])
     vault = Vault(spark, model, tmp_path, parallel_loads=1)
+    assert set(vault.load({"crm": None}, day(0)).values()) == {Outcome.NO_DELIVERY}
     vault.load(crm((1, "abc")), day(1))
     with pytest.raises(RunFailed) as failure:
         vault.load(crm((1, "a"), (1, "b")), day(2))

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultweave import EffectivitySatellite
 from vaultweave.conventions import RUN_TIME_COLUMN
 from vaultweave.functions import hex_hashes
 from vaultweave.jobs.steps import (
@@ -18,7 +19,7 @@ from vaultweave.jobs.steps import (
     load_newest_extracts,
     stored_vault,
 )
-from vaultweave.jobs.warehouse import CUSTOMER_EFFECTIVITY, SUBSCRIPTION_EFFECTIVITY, WAREHOUSE
+from vaultweave.jobs.warehouse import CUSTOMER_EFFECTIVITY, RUN_TIME_WAREHOUSE, SUBSCRIPTION_EFFECTIVITY, WAREHOUSE
 from vaultweave.operators.ranking import newest_per_key
 
 # The warehouse in which a customer exists as long as any source that delivers snapshots mentions it.
@@ -46,6 +47,14 @@ def link_esat_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return appended_rows(vault, "subscription_es")
 
 
+def esat_composite_key_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Track when each contact point existed, keyed by customer and contact number, without storing its value."""
+    satellite = EffectivitySatellite(name="contact_es", stage="stg_contact", key="hk_customer", sub_key="contact_no")
+    vault = empty_vault(spark, out_dir, RUN_TIME_WAREHOUSE.with_models(satellite))
+    load_day_by_day(vault, data_dir, [satellite.name])
+    return hex_hashes(vault.read(satellite.name))
+
+
 def esat_multi_source_first_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Start the customers' effectivity satellite from three sources, each key at its first occurrence."""
     vault = empty_vault(spark, out_dir, _ANY_SOURCE)

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultweave import Vault
+from vaultweave import RUN_TIME, Satellite, Stage, Vault
 from vaultweave.conventions import RUN_TIME_COLUMN
 from vaultweave.functions import hex_hashes
 from vaultweave.jobs.steps import (
@@ -53,6 +53,25 @@ def resume_customer_run(spark: SparkSession, data_dir: str, out_dir: str | None
     return rows.select("target", "hk_customer", "last_updated", F.col("hd_customer_s").alias("hashdiff"), "is_deleted")
 
 
+def computed_satellite_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the history of a business rule, each customer's credit standing, beside the raw tables; return it.
+
+    The rule's stage reads the business satellite, so in each run its load waits for the three tables under that.
+    """
+    standing = "case when c_acctbal < 0 then 'overdrawn' when c_acctbal >= 0 then 'in credit' else 'unknown' end"
+    stage = Stage(
+        name="stg_standing",
+        source="customer_bs",
+        derived={"standing": standing, "last_updated": RUN_TIME, "dv_source": "!standing_rule"},
+    )
+    satellite = Satellite(
+        name="standing_s", stage=stage.name, key="hk_customer", hashdiff="hd_standing_s", payload="standing"
+    )
+    vault = empty_vault(spark, out_dir, RUN_TIME_WAREHOUSE.with_models(stage, satellite))
+    load_day_by_day(vault, data_dir, [*CUSTOMER_TABLES, satellite.name])
+    return rows_without_ghost(vault, satellite.name)
+
+
 def contact_vault_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build a vault from the contact extracts alone; return the current contact points."""
     from_contacts = (replace(model, stage="stg_contact") for model in (CUSTOMER_HUB, CUSTOMER_EFFECTIVITY))

@@ -26,8 +26,8 @@ from vaultweave.jobs.warehouse import (
     RUN_TIME_WAREHOUSE,
     WAREHOUSE,
 )
+from vaultweave.scratch import materialize
 from vaultweave.sources.lines import BODY, REJECT_REASON, Field, JsonLines
-from vaultweave.sources.scratch import materialize
 
 
 def sat_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -15,8 +15,8 @@ from vaultweave.jobs.feeds import WEBSHOP_LINES, WEBSHOP_STAGE
 from vaultweave.jobs.steps import empty_vault, stored_vault
 from vaultweave.jobs.warehouse import CUSTOMER_HUB, ORDER_SATELLITE, ORDER_STAGE, WAREHOUSE, stamped
 from vaultweave.plans.landing import Landing
+from vaultweave.scratch import materialize
 from vaultweave.sources.keyed_table import KeyedTable
-from vaultweave.sources.scratch import materialize
 from vaultweave.sources.table import Table
 from vaultweave.streaming.batches import StreamRun
 from vaultweave.streaming.enrichment import key_directory, stream_enriched

@@ -90,6 +90,12 @@ def business_link_keys(spark: SparkSession, data_dir: str, out_dir: str | None =
     return hex_hashes(vault.read("subscription_bl").drop("c_custkey", *PRODUCT_KEY))
 
 
+def business_link_as_of(spark: SparkSession, data_dir: str, instant: datetime = datetime(2024, 10, 1)) -> DataFrame:
+    """The subscriptions that were live at a past instant, of the customers that were. Products are not checked."""
+    view = replace(WAREHOUSE.get("subscription_bl", BusinessLink), hubs=["customer_bh"])
+    return hex_hashes(stored_vault(spark, data_dir, model=WAREHOUSE.with_models(view)).read(view.name, as_of=instant))
+
+
 def business_link_column_clash(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Products with their plants. Both hubs have a ``company_code``; the product's, listed first, is returned."""
     plant_key = ["plant_company", "plant_no"]

@@ -15,8 +15,8 @@ from vaultweave.jobs.warehouse import CUSTOMER_PAYLOAD, ORDER_OF_CHANGES, PRODUC
 from vaultweave.operators import history, snapshots
 from vaultweave.operators.ranking import newest_per_key
 from vaultweave.plans.current_state import merge_current_state
+from vaultweave.scratch import materialize
 from vaultweave.sources.keyed_table import KeyedTable
-from vaultweave.sources.scratch import materialize
 from vaultweave.sources.snapshot_table import SnapshotTable
 
 # The instants of the monthly snapshots: January 2024 to March 2025.

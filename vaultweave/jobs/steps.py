@@ -13,9 +13,9 @@ from vaultweave.conventions import RUN_TIME_COLUMN
 from vaultweave.functions import hex_hashes
 from vaultweave.jobs.warehouse import WAREHOUSE
 from vaultweave.plans.raw_models import RawModel
+from vaultweave.scratch import scratch_folder
 from vaultweave.sources.catalog import SourceName
 from vaultweave.sources.deliveries import daily_deliveries, newest_extract
-from vaultweave.sources.scratch import scratch_folder
 from vaultweave.sources.table import Table
 
 # The vault tables that lie in the data folder.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vaultweave.columns import Names, names
 from vaultweave.operators.skew import lookup
-from vaultweave.sources.scratch import materialize
+from vaultweave.scratch import materialize
 
 
 def sharing_edges(holdings: DataFrame, *, key: str, value: Names) -> DataFrame:

@@ -14,7 +14,7 @@ from vaultweave.columns import columns_except
 from vaultweave.conventions import DEFAULTS, IS_DELETED, Conventions
 from vaultweave.functions import timestamp
 from vaultweave.operators.ranking import recency
-from vaultweave.sources.scratch import materialize
+from vaultweave.scratch import materialize
 
 # Feature values are hashed to this many weights, so a free-text attribute needs no dictionary.
 _WEIGHTS = 1024

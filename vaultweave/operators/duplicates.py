@@ -18,7 +18,7 @@ from vaultweave.operators.match_weights import Comparison, MatchWeights, learn_w
 from vaultweave.operators.near_names import gap_patterns
 from vaultweave.operators.ranking import union_all
 from vaultweave.operators.skew import lookup
-from vaultweave.sources.scratch import materialize
+from vaultweave.scratch import materialize
 
 # The columns that say how far a pair agrees, and their levels. NONE and COMMON apply to names and contacts alike.
 LEVEL_COLUMNS = ("name_level", "country_level", "contact_level")

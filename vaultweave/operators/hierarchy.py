@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vaultweave.operators.ranking import union_all
 from vaultweave.operators.skew import lookup
-from vaultweave.sources.scratch import materialize
+from vaultweave.scratch import materialize
 
 # How often a pass follows the pointers of the pass before.
 _HOPS = 3

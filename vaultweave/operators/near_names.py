@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vaultweave import tuning
 from vaultweave.functions import normalized
 from vaultweave.operators.skew import lookup
-from vaultweave.sources.scratch import materialize
+from vaultweave.scratch import materialize
 
 # A gap first spans a third of a name. Where another name fits the same gap, it is narrowed to single characters,
 # or in a very long name to so many parts that the work stays linear in the name's length.

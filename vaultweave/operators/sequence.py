@@ -14,7 +14,7 @@ from vaultweave.columns import Names, names
 from vaultweave.conventions import DEFAULTS, Conventions
 from vaultweave.operators.satellites import STORED_AT, STORED_HASHDIFF, with_newest_stored
 from vaultweave.operators.skew import SLICE, cut_into_slices, find_hot_keys, lookup
-from vaultweave.sources.scratch import materialize
+from vaultweave.scratch import materialize
 
 
 def versions_in_sequence(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vaultweave import tuning
 from vaultweave.columns import Names, column, names
-from vaultweave.sources.scratch import materialize
+from vaultweave.scratch import materialize
 
 # The column that numbers the slices of hot keys, and its value for the keys that are left whole.
 SLICE = "_slice"

@@ -7,6 +7,7 @@ one row, and a second window over these few rows tells it what lies before and a
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,8 +18,24 @@ from vaultweave.operators.ranking import newest_per_key
 from vaultweave.operators.skew import SLICE, WHOLE_KEY, cut_into_slices, find_hot_keys, lookup
 
 
+class Step(ABC):
+    """Something to compute along a timeline, in a form that also works slice by slice."""
+
+    @abstractmethod
+    def within(self, window: WindowSpec) -> Column:
+        """The value from the rows of ``window`` alone."""
+
+    @abstractmethod
+    def from_other_slices(self, position: Column, slices: WindowSpec) -> Column:
+        """What a slice needs from the others: an aggregate of each slice, looked at through the window ``slices``."""
+
+    def combine(self, own: Column, carried: Column) -> Column:
+        """The value over the whole key, from the two parts above."""
+        return F.coalesce(own, carried)
+
+
 @dataclass(frozen=True)
-class Previous:
+class Previous(Step):
     """The last non-null ``value`` among the key's earlier rows."""
 
     value: Column
@@ -29,12 +46,9 @@ class Previous:
     def from_other_slices(self, position: Column, slices: WindowSpec) -> Column:
         return Previous(F.max_by(self.value, F.when(self.value.isNotNull(), position))).within(slices)
 
-    def combine(self, own: Column, carried: Column) -> Column:
-        return F.coalesce(own, carried)
-
 
 @dataclass(frozen=True)
-class Following:
+class Following(Step):
     """``value``, which must never be null, of the key's next row."""
 
     value: Column
@@ -45,12 +59,9 @@ class Following:
     def from_other_slices(self, position: Column, slices: WindowSpec) -> Column:
         return Following(F.min_by(self.value, position)).within(slices)
 
-    def combine(self, own: Column, carried: Column) -> Column:
-        return F.coalesce(own, carried)
-
 
 @dataclass(frozen=True)
-class RunningCount:
+class RunningCount(Step):
     """How many of the key's rows, up to and including this one, meet ``condition``."""
 
     condition: Column
@@ -100,7 +111,7 @@ class Timeline:
         """The timeline of the rows that meet ``condition``."""
         return replace(self, _rows=self._rows.where(condition))
 
-    def with_columns(self, **steps: Previous | Following | RunningCount) -> Timeline:
+    def with_columns(self, **steps: Step) -> Timeline:
         """Add columns that look along the timeline."""
         is_sliced = SLICE in self._rows.columns
         group = [*self._key, SLICE] if is_sliced else self._key
@@ -111,7 +122,7 @@ class Timeline:
             rows = lookup(rows, F.broadcast(self._carried(steps)), group).withColumns(whole).drop("_carried")
         return replace(self, _rows=rows)
 
-    def _carried(self, steps: dict[str, Previous | Following | RunningCount]) -> DataFrame:
+    def _carried(self, steps: dict[str, Step]) -> DataFrame:
         """What each slice takes from its key's other slices.
 
         Only the first and last key of a slice can reach beyond it, so there are at most two rows per slice.

@@ -144,7 +144,10 @@ class Run:
             return self.deliveries[stage.source]
         if stage.source not in model:
             raise MetadataError(f"stage {stage.name} reads {stage.source}, which is neither delivered nor a model")
-        return self._stage(stage.source) if isinstance(model[stage.source], Stage) else self.vault.read(stage.source)
+        if isinstance(model[stage.source], Stage):
+            return self._stage(stage.source)
+        can_be_read = all(map(self.vault.has_table, model.upstream_tables(stage.name)))
+        return self.vault.read(stage.source) if can_be_read else None
 
 
 def run_times(table: Table) -> dict[int, datetime]:

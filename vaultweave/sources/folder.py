@@ -27,12 +27,11 @@ class Folder:
         """Whether the file or folder ``name`` exists."""
         return self._files.exists(self._entry(name))
 
-    def list(self, name: str = "") -> list[str]:
+    def entries(self, name: str = "") -> list[str]:
         """The sorted names inside the subfolder ``name``, none if it does not exist."""
         if not self.has(name):
             return []
-        entries = self._files.listStatus(self._entry(name))
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._entry(name)))
 
     def size(self, name: str = "") -> int:
         """The bytes that the file or folder ``name`` holds."""

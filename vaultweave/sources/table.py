@@ -158,6 +158,8 @@ class Table:
 
     def write_files(self, rows: DataFrame, load_id: str | None = None, **tags: Any) -> Load:
         """The first half of a write: put ``rows`` into an unused load folder that no reader sees yet."""
+        if not self.exists() and not all(map(_is_own_entry, self._folder.entries())):
+            raise TableError(f"{self.path} holds other data; to continue a Parquet table, clone it into a new folder")
         last = max((load.number for load in self.loads()), default=0)
         number = next(n for n in count(last + 1) if not self._folder.has(_load_folder(n)))
         rows.write.partitionBy(*self._partition_by).parquet(self._folder.path_of(_load_folder(number)))
@@ -166,7 +168,8 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of replaced and unfinished loads, for a retention job to clear while nothing writes."""
         used = {_MANIFESTS, *(_load_folder(load.number) for load in self.loads())}
-        return [self._folder.path_of(name) for name in self._folder.list() if name not in used]
+        own = filter(_is_own_entry, self._folder.entries())
+        return [self._folder.path_of(name) for name in own if name not in used]
 
     def _scan(self, manifest: _Manifest) -> DataFrame:
         """One scan of all the table's own folders, and one more if it started as a clone."""
@@ -184,7 +187,7 @@ class Table:
         """The newest manifest. Versions have no gaps, so after one listing a look at the next one will do."""
         version = self._known.version
         if not version:
-            published = (name for name in self._folder.list(_MANIFESTS) if name.endswith(".json"))
+            published = (name for name in self._folder.entries(_MANIFESTS) if name.endswith(".json"))
             version = int(max(published, default="0").removesuffix(".json"))
         while self._folder.has(_manifest_file(version + 1)):
             version += 1
@@ -207,6 +210,10 @@ def _load_folder(number: int) -> str:
     return f"{LOAD_NO}={number}"
 
 
+def _is_own_entry(name: str) -> bool:
+    return name == _MANIFESTS or name.startswith(f"{LOAD_NO}=")
+
+
 def _manifest_file(version: int) -> str:
     return f"{_MANIFESTS}/{version:010d}.json"
 
