@@ -62,6 +62,7 @@ def test_key_loads_reduce_each_side_before_its_only_shuffle(staged, stored):
     effectivity = final_plan(effectivity_changes(staged, stored, key="hk", run_time=day(3)))
     assert (shuffles(hub), hub.count(", 1, Partial")) == (2, 1)
     assert (shuffles(effectivity), effectivity.count(", 1, Partial")) == (2, 2)
+    assert hub.index("LeftAnti") < hub.index("Exchange") < hub.index(", 1, Partial")
     assert "bulky" not in hub + effectivity
 
 

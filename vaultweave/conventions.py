@@ -40,11 +40,16 @@ DELETE = "delete"
 class Conventions:
     """Vault-wide settings. Changing the ghost key or a hashdiff token changes stored hashes."""
 
+    # The names of the columns that say when and from where a row came.
     load_time: str = "last_updated"
     record_source: str = "dv_source"
+
+    # The hash key, load time and record source of the ghost row.
     ghost_key: str = "00000000000000000000000000000000"
     ghost_time: datetime = datetime(1900, 1, 1)
     ghost_source: str = "System"
+
+    # What joins the values in a hashdiff, and what stands for a missing one.
     hashdiff_separator: str = "||"
     hashdiff_null: str = "^^"
 

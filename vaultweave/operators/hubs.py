@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from vaultweave.columns import Names, names
 from vaultweave.conventions import DEFAULTS, Conventions
 from vaultweave.operators.ranking import first_per_key, union_all
-from vaultweave.operators.skew import without_known
 
 
 def new_keys(
@@ -31,7 +30,7 @@ def new_keys(
     order = list(dict.fromkeys([*conventions.audit_columns, *names(tie_break), *names(columns)]))
     offered = stacked(stages, [key, *order]).where(~conventions.is_ghost(key) | conventions.is_ghost_row(key))
     first_seen = first_per_key(offered, key, order).select(*written)
-    return first_seen if stored is None else without_known(first_seen, stored, key)
+    return first_seen if stored is None else first_seen.join(stored, key, "left_anti")
 
 
 def stacked(stages: DataFrame | Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:

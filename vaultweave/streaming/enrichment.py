@@ -10,7 +10,7 @@ from vaultweave.columns import Names, names
 from vaultweave.conventions import DEFAULTS, IS_DELETED, Conventions
 from vaultweave.operators.business import current_versions
 from vaultweave.operators.ranking import newest_per_key
-from vaultweave.operators.skew import lookup, without_known
+from vaultweave.operators.skew import lookup
 from vaultweave.sources.table import Table
 from vaultweave.streaming.batches import StreamRun
 
@@ -61,7 +61,7 @@ def stream_enriched(
     def load(batch: DataFrame, load_id: str) -> None:
         events = batch.dropDuplicates([event_id])
         if target.exists():
-            events = without_known(events, target.history_for(batch, event_id), event_id)
+            events = events.join(target.history_for(batch, event_id), event_id, "left_anti")
         target.append(lookup(events, directory, key).withColumn("key_state", key_state), load_id)
         target.fold_small_loads()
 

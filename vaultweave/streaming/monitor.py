@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vaultweave.conventions import ACTION, INSERT, UPDATE
 from vaultweave.functions import hour_start, micros_between
-from vaultweave.operators.skew import without_known
 from vaultweave.sources.keyed_table import KeyedTable
 from vaultweave.sources.table import Table
 from vaultweave.streaming.batches import StreamRun
@@ -52,7 +51,7 @@ def monitor_arrivals(
         fresh = batch.dropDuplicates([event_id])
         if ledger.exists():
             recent = ledger.read().where(F.col(arrival_time) >= batch.select(F.min(arrival_time)).scalar())
-            fresh = without_known(fresh, recent, event_id)
+            fresh = fresh.join(recent, event_id, "left_anti")
         ledger.append(fresh, load_id)
         windows.merge(_updated_hours(ledger.last_load(), windows, list(conditions)), load_id)
         ledger.fold_small_loads()
