@@ -1,6 +1,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import GHOST, GHOST_TIME, assert_rows, day, frame, md5
 from vaultweave import RUN_TIME, AllExcept, Conventions, MetadataError, Stage
@@ -38,6 +39,12 @@ def test_derived_columns_replace_source_columns_and_hashed_columns_replace_both(
     assert tuple(staged.first()) == (1, "A", md5("A- ax"), md5(" ax"))
 
 
+def test_ways_to_give_a_derived_column(source):
+    derived = {"text": "!id", "sql": "id + 1", "chained": "sql + 1", "number": 7, "flag": True, "ready": F.col("id")}
+    staged = stage(source, derived=derived, include_source_columns=False)
+    assert tuple(staged.first()) == ("id", 2, 3, 7, True, 1)
+
+
 @pytest.mark.parametrize("fields", ["id, code", ["ID", "Code"], ["abs((id))", "code"], AllExcept("NOTE")])
 def test_ways_to_give_the_fields_of_a_hash_key(source, fields):
     staged = stage(source, hashed={"hk": fields}, include_source_columns=False, ghost=False)

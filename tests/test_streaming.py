@@ -6,7 +6,7 @@ from datetime import timedelta
 import pyarrow.parquet
 import pytest
 
-from tests.support import AUDIT, EFFECTIVITY, GHOST, OPEN_END, arrow_table, assert_rows, day, md5, settings
+from tests.support import AUDIT, EFFECTIVITY, GHOST, OPEN_END, arrow_table, assert_rows, day, final_plan, md5, settings
 from vaultweave import MetadataError, Vault, tuning
 from vaultweave.jobs.loads import streams
 from vaultweave.jobs.warehouse import RUN_TIME_WAREHOUSE, WAREHOUSE
@@ -155,6 +155,14 @@ def test_a_stream_from_a_new_checkpoint_is_not_taken_for_a_replay(spark, tmp_pat
     assert job.read().count() == 2
 
 
+def test_a_load_from_a_micro_batch_runs_adaptively_so_that_hot_keys_can_be_split(inbox, tmp_path):
+    plans = []
+    inbox.deliver([FIRST])
+    run = StreamRun(str(tmp_path / "checkpoint"))
+    run.start(inbox.changes, lambda batch, _: plans.append(final_plan(batch.distinct()))).awaitTermination()
+    assert [plan.split()[0] for plan in plans] == ["AdaptiveSparkPlan"]
+
+
 def test_tables_that_need_snapshots_cannot_be_streamed(spark, inbox):
     vault = Vault(spark, WAREHOUSE, inbox.out_dir)
     with pytest.raises(MetadataError, match="full snapshots"):

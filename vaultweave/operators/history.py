@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultweave.columns import Names, column, columns_except, names, types_of
@@ -37,26 +37,30 @@ def daily_key_counts(
     effectivity: DataFrame, key: str, first_day: date, last_day: date, conventions: Conventions = DEFAULTS
 ) -> DataFrame:
     """For every day: the keys that were live at its end, and how many appeared, were deleted or returned."""
-    day = F.to_date(conventions.load_time)
-    deleted, in_report = F.col(IS_DELETED), day >= first_day
+    if last_day < first_day:
+        raise ValueError("the report must not end before it starts")
+    day, deleted = F.to_date(conventions.load_time), F.col(IS_DELETED)
+    events = {"new_count": F.isnull("_was_deleted"), "deleted_count": deleted, "revived_count": F.col("_was_deleted")}
     per_day = (
         _state_flips(effectivity.where(day <= last_day), key, conventions)
-        .rows.groupBy(F.greatest(day, F.lit(first_day)).alias("report_date"))
+        .rows.groupBy(F.greatest(day, F.lit(first_day)).alias("day"))
         .agg(
             (F.count_if(~deleted) - F.count_if(deleted)).alias("net_change"),
-            F.count_if(in_report & F.isnull("_was_deleted")).alias("new_count"),
-            F.count_if(in_report & deleted).alias("deleted_count"),
-            F.count_if(in_report & F.col("_was_deleted")).alias("revived_count"),
+            *(F.count_if(happened & (day >= first_day)).alias(name) for name, happened in events.items()),
         )
     )
-    days = effectivity.sparkSession.range((last_day - first_day).days + 1, numPartitions=1)
-    calendar = days.select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("report_date"))
-    # This window has no partitions, but it sees only one row per day of the report.
-    live_count = F.sum("net_change").over(Window.orderBy("report_date"))
+    # A day's net change counts for every day from then on, and a row for the first day makes all days appear.
+    opening = effectivity.sparkSession.range(1, numPartitions=1).select(F.lit(first_day).alias("day"))
+    on_the_day = F.col("day") == F.col("report_date")
     return (
-        calendar.join(per_day, "report_date", "left")
+        per_day.unionByName(opening, allowMissingColumns=True)
+        .withColumn("report_date", F.explode(F.sequence("day", F.lit(last_day))))
+        .groupBy("report_date")
+        .agg(
+            F.sum("net_change").alias("live_count"),
+            *(F.sum(F.when(on_the_day, F.col(name))).alias(name) for name in events),
+        )
         .fillna(0)
-        .select("report_date", live_count.alias("live_count"), "new_count", "deleted_count", "revived_count")
     )
 
 

@@ -29,6 +29,9 @@ class AllExcept:
     excluded: Names = ()
 
 
+# The value of a derived column: a marked constant, a SQL expression, a number, a flag or a ready column.
+Derivation = str | float | bool | Column
+
 # The fields of a hash key: one name, names separated by commas, a list of names or SQL expressions, or a rule.
 HashFields = str | Sequence[str] | AllExcept
 
@@ -36,7 +39,7 @@ HashFields = str | Sequence[str] | AllExcept
 def stage(
     source: DataFrame,
     *,
-    derived: Mapping[str, str | Column] | None = None,
+    derived: Mapping[str, Derivation] | None = None,
     hashed: Mapping[str, HashFields] | None = None,
     include_source_columns: bool = True,
     ghost: bool = True,
@@ -90,9 +93,9 @@ def _override(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     return rows.select(*(value.alias(name) for name, value in {**kept, **added}.items()))
 
 
-def _derived(rule: str | Column, run_time: datetime | Column | None) -> Column:
-    if isinstance(rule, Column):
-        return rule
+def _derived(rule: Derivation, run_time: datetime | Column | None) -> Column:
+    if not isinstance(rule, str):
+        return F.lit(rule)
     if rule == RUN_TIME:
         if run_time is None:
             raise MetadataError(f"a stage that uses {RUN_TIME} needs a run time")

@@ -32,7 +32,7 @@ class Stage:
 
     name: str
     source: SourceName
-    derived: Mapping[str, str] = field(default_factory=dict)
+    derived: Mapping[str, staging.Derivation] = field(default_factory=dict)
     hashed: Mapping[str, staging.HashFields] = field(default_factory=dict)
     include_source_columns: bool = True
     ghost: bool = True

@@ -43,7 +43,7 @@ def monitor_arrivals(
         event_id,
         arrival_time,
         hour_start(source_time).alias(windows.key),
-        *(condition.eqNullSafe(True).cast("bigint").alias(name) for name, condition in conditions.items()),
+        *(F.when(condition, 1).otherwise(0).cast("bigint").alias(name) for name, condition in conditions.items()),
         lag.alias("max_lag_micros"),
     )
 
