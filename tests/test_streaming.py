@@ -37,14 +37,14 @@ class Inbox:
         self.path.mkdir()
         self.changes = streams.order_changes(spark, str(self.path), files_per_batch=1)
 
-    def deliver(self, content):
+    def deliver(self, content, days_old=0):
         number = len(list(self.path.iterdir()))
         file = self.path / f"delivery-{number}"
         if isinstance(content, str):
             file.write_text(content)
         else:
             pyarrow.parquet.write_table(arrow_table(streams.ORDER_FEED_SCHEMA, content), file)
-        os.utime(file, (0, 1_700_000_000 + number))
+        os.utime(file, (0, 1_700_000_000 + number - 86_400 * days_old))
 
     def run(self, make_job, deliveries=BATCHES):
         """Stream all but the last delivery, lose the note that the last batch was done, and stream the rest."""
@@ -135,6 +135,14 @@ def test_no_landed_file_is_staged_twice(spark, inbox):
     )
 
 
+def test_a_file_that_was_written_long_ago_is_still_taken_in(inbox, tmp_path):
+    job = streams.order_link_stream(inbox.changes, inbox.out_dir)
+    for rows, days_old in [([FIRST], 0), ([GUEST], 400)]:
+        inbox.deliver(rows, days_old)
+        job.start(StreamRun(str(tmp_path / "checkpoint"))).awaitTermination()
+    assert job.read().count() == 2
+
+
 def test_a_streamed_stage_may_use_the_run_time_and_a_ghost_row(spark, inbox, tmp_path):
     vault = Vault(spark, RUN_TIME_WAREHOUSE, inbox.out_dir)
     inbox.deliver([FIRST])

@@ -18,7 +18,7 @@ from vaultweave.plans.landing import Landing
 from vaultweave.scratch import materialize
 from vaultweave.sources.keyed_table import KeyedTable
 from vaultweave.sources.table import Table
-from vaultweave.streaming.batches import StreamRun
+from vaultweave.streaming.batches import StreamRun, arriving_files
 from vaultweave.streaming.enrichment import key_directory, stream_enriched
 from vaultweave.streaming.loads import stream_into_vault, stream_upserts, watch_landing_folder
 from vaultweave.streaming.monitor import monitor_arrivals
@@ -44,7 +44,7 @@ class StreamJob:
 
 def order_changes(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The order feed as a stream of the Parquet files that appear in ``folder``, oldest first."""
-    return spark.readStream.schema(ORDER_FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return arriving_files(spark, folder, "parquet", ORDER_FEED_SCHEMA, files_per_batch)
 
 
 def customer_hub_stream(changes: DataFrame, data_dir: str, out_dir: str) -> StreamJob:

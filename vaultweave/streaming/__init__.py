@@ -1,12 +1,13 @@
 """Structured Streaming jobs that feed stored tables exactly once."""
 
-from vaultweave.streaming.batches import StreamRun
+from vaultweave.streaming.batches import StreamRun, arriving_files
 from vaultweave.streaming.enrichment import key_directory, stream_enriched
 from vaultweave.streaming.loads import stream_into_vault, stream_upserts, watch_landing_folder
 from vaultweave.streaming.monitor import monitor_arrivals
 
 __all__ = [
     "StreamRun",
+    "arriving_files",
     "key_directory",
     "monitor_arrivals",
     "stream_enriched",

@@ -1,14 +1,23 @@
-"""Starting a stream whose micro-batches are loads of stored tables."""
+"""Reading and starting a stream whose micro-batches are loads of stored tables."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
+def arriving_files(spark: SparkSession, folder: str, file_format: str, schema: str, files_per_batch: int) -> DataFrame:
+    """The rows of the files that appear in ``folder``, oldest file first.
+
+    By default Spark would silently skip a file that is a week older than the newest one it has seen.
+    """
+    reader = spark.readStream.format(file_format).schema(schema)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").load(folder)
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """How a stream runs: from ``checkpoint``, and either every ``interval`` or once over all that has come."""

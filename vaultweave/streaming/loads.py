@@ -18,7 +18,7 @@ from vaultweave.plans.raw_models import RawModel, Stage
 from vaultweave.plans.vault import Vault
 from vaultweave.sources.keyed_table import KeyedTable
 from vaultweave.sources.lines import BODY
-from vaultweave.streaming.batches import StreamRun
+from vaultweave.streaming.batches import StreamRun, arriving_files
 
 
 def stream_into_vault(
@@ -64,6 +64,6 @@ def watch_landing_folder(
     spark: SparkSession, folder: str, landing: Landing, run: StreamRun, files_per_batch: int = 1000
 ) -> StreamingQuery:
     """Take in every line of every file that appears in ``folder``, once, with its ``file_name``."""
-    files = spark.readStream.schema("value string").option("maxFilesPerTrigger", files_per_batch).text(folder)
+    files = arriving_files(spark, folder, "text", "value string", files_per_batch)
     lines = files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias(BODY))
     return run.start(lines, landing.load)
