@@ -66,6 +66,11 @@ def test_key_loads_reduce_each_side_before_its_only_shuffle(staged, stored):
     assert "bulky" not in hub + effectivity
 
 
+def test_a_hub_load_hashes_each_row_once(staged):
+    rows = staged.withColumn("hk", hash_key("no"))
+    assert final_plan(new_keys(rows, None, key="hk", columns="no")).count("md5(") == 1
+
+
 def test_a_satellite_that_takes_the_newest_rows_shuffles_each_side_once(staged, stored):
     assert shuffles(final_plan(satellites.newest_versions(staged, stored, key="hk", hashdiff="hd"))) == 2
 

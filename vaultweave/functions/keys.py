@@ -34,9 +34,9 @@ def integer_key(*fields: Column | str) -> Column:
 
 
 def _joined(fields: tuple[Column | str, ...]) -> Column:
-    """The fields joined as text, null if the text holds nothing but separators."""
+    """The fields joined as text, null if all of them are empty."""
     if not fields:
         raise MetadataError("a key needs at least one field")
     columns = (F.col(field) if isinstance(field, str) else field for field in fields)
     text = F.concat_ws(KEY_SEPARATOR, *(F.coalesce(column.cast("string"), F.lit("")) for column in columns))
-    return F.when(F.octet_length(text) >= len(fields), text)
+    return F.nullif(text, F.lit(KEY_SEPARATOR * (len(fields) - 1)))

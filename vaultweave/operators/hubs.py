@@ -28,8 +28,13 @@ def new_keys(
     """
     written = [key.lower(), *names(columns), *conventions.audit_columns]
     order = list(dict.fromkeys([*conventions.audit_columns, *names(tie_break), *names(columns)]))
-    offered = stacked(stages, [key, *order]).where(~conventions.is_ghost(key) | conventions.is_ghost_row(key))
-    first_seen = first_per_key(offered, key, order).select(*written)
+    is_ghost_row = conventions.is_ghost_row(key)
+    # Before the ranking, this filter would be pushed below the stage and hash every row a second time.
+    first_seen = (
+        first_per_key(stacked(stages, [key, *order]), key, [is_ghost_row.desc(), *order])
+        .where(is_ghost_row | ~conventions.is_ghost(key))
+        .select(*written)
+    )
     return first_seen if stored is None else first_seen.join(stored, key, "left_anti")
 
 
