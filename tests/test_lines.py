@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 import random
 from datetime import datetime
 from decimal import Decimal
@@ -119,3 +120,38 @@ def test_of_a_growing_table_only_the_new_lines_are_landed(spark, tmp_path):
         landing.load_new(frame("line int, body string", numbered[:size]), "line")
     assert_rows(landing.staged.read(), [(0, 1), (2, 1)])
     assert_rows(landing.quarantine.read(), [(1, "{}", "key"), (3, "{", "syntax")])
+
+
+def test_repeated_names_and_long_numbers_do_not_break_a_line():
+    line_format = JsonLines([ID, Field("email"), Field("city", path="address.city")])
+    expected = {
+        '{"id":1,"address":{"city":"A","x":1,"x":2}}': (1, None, "A"),
+        '{"email":{"b":{"a":1,"a":2},"c":3},"id":2}': (2, None, None),
+        f'{{"id":3,"other":{"9" * 1200},"email":{"9" * 1200}e999}}': (3, None, None),
+        '{"id":0,"id":4,"address":{"city":"A","city":"7:"},"email":":"}': (4, ":", "7:"),
+        f'{{"other":{"[" * 2000}{"]" * 2000},"id":5}}': (5, None, None),
+    }
+    assert_rows(line_format.parse(lines(expected)), [(body, *values, None) for body, values in expected.items()])
+
+
+def test_mutated_lines_are_judged_as_by_a_strict_parser():
+    chance = random.Random(2)
+    original = '{"id": -120, "text":"a\\"\\\\ 1\\u00e9", "x":[1.5e+3,0,true,null,{"":""}],"address":{"city":"7"}}'
+
+    def mutated():
+        chars = list(original)
+        for at in chance.sample(range(len(chars)), chance.randrange(1, 4)):
+            chars[at] = chance.choice(["", chars[at]]) + chance.choice(["", *'"\\{}[]:,.-+e01 '])
+        return "".join(chars)
+
+    def strictly(body):
+        try:
+            record = json.loads(body)
+        except ValueError:
+            return "syntax"
+        number, text = (record.get(name) for name in ("id", "text"))
+        return number if type(number) is int else None, text if isinstance(text, str) else None
+
+    parsed = JsonLines([Field("id", LongType()), Field("text")]).parse(lines({mutated() for _ in range(8000)}))
+    for row in parsed.collect():
+        assert (row.reject_reason or (row.id, row.text)) == strictly(row.body), row.body

@@ -23,7 +23,6 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
-    VariantType,
 )
 
 from vaultweave.errors import MetadataError
@@ -40,9 +39,16 @@ _TEXT_FORMS = {
     TimestampNTZType(): "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
 
-# The kinds of JSON value, as Spark names them, that may carry each type. All other types come as strings.
-_JSON_KINDS = {BooleanType: ["BOOLEAN"], LongType: ["BIGINT"], DecimalType: ["BIGINT", "DECIMAL"]}
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+# A JSON string, which may be cut off, and a JSON number that does not stand in the place of a name.
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+)(?:"|\\?\z)'
+_JSON_NUMBER = r"(?<![0-9])(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)"
+
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+    "maxNestingDepth": "1000000",
+}
 
 # A CSV field: wrapped in quotes with inner quotes doubled, or plain text that does not start with a quote.
 _CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
@@ -81,7 +87,7 @@ class Field:
 class JsonLines:
     """A feed with one JSON object per line. Undeclared fields are ignored, so the source may add more.
 
-    Of repeated names in the line's own object the last counts. Inside a declared field they make the line broken.
+    Of repeated names in an object the last counts.
     """
 
     fields: Sequence[Field]
@@ -91,12 +97,11 @@ class JsonLines:
         paths = {field: (field.path or field.name).split(".") for field in self.fields}
         # Behind a generator the line is parsed once. As a plain column it is parsed again for each use in a filter.
         parsed = lines.withColumn("_frame", F.explode(F.array(_framed_json(path[0] for path in paths.values()))))
-        record, end = F.get("_frame.items", 0), F.get("_frame.items", 1)["_end_of_line"]
-        is_object = F.isnull("_frame.damage") & record.isNotNull() & end.cast("string").eqNullSafe(_end_mark())
+        record, end = F.get("_frame.items", 0), F.get("_frame.items", 1)["end_of_line"]
+        is_object = F.isnull("_frame.damage") & record.isNotNull() & end.eqNullSafe(_end_mark())
 
-        found = {field: _json_member(record, path) for field, path in paths.items()}
-        texts = {field: member.cast("string") for field, member in found.items()}
-        values = {field: F.when(_is_json_kind(found[field], field), field.value_of(texts[field])) for field in paths}
+        texts = {field: _json_member(record, path) for field, path in paths.items()}
+        values = {field: field.value_of(_untagged(text, field.data_type)) for field, text in texts.items()}
         return _judged(parsed, F.when(~is_object, "syntax"), texts, values).drop("_frame")
 
 
@@ -152,9 +157,9 @@ def _framed_json(members: Iterable[str]) -> Column:
     On its own the parser stops after the first value. Inside the frame it must go on to an end mark that the line
     cannot forge, and it finds that mark in second place only if the line was exactly one value.
     """
-    record = StructType([StructField(name, VariantType()) for name in dict.fromkeys([*members, "_end_of_line"])])
-    frame = StructType().add("items", ArrayType(record)).add("damage", StringType())
-    text = F.concat(F.lit('{"items":['), BODY, F.lit(',{"_end_of_line":"'), _end_mark(), F.lit('"}]}'))
+    record = StructType([StructField(f":{name}", StringType()) for name in dict.fromkeys(members)])
+    frame = StructType().add("items", ArrayType(record.add("end_of_line", StringType()))).add("damage", StringType())
+    text = F.concat(F.lit('{"items":['), _tagged(BODY), F.lit(',{"end_of_line":"'), _end_mark(), F.lit('"}]}'))
     return F.from_json(text, frame, _STRICT_JSON)
 
 
@@ -162,14 +167,29 @@ def _end_mark() -> Column:
     return F.xxhash64(BODY).cast("string")
 
 
-def _json_member(record: Column, path: Sequence[str]) -> Column:
-    top, *inner = path
-    return F.try_variant_get(record[top], ".".join(["$", *inner]), "variant") if inner else record[top]
+def _tagged(json: str) -> Column:
+    """Write each string and name as ``":text"`` and each number as ``"7:"``, which keeps valid exactly what was.
+
+    Every member can then be read as text, which never fails or rounds, and still shows what kind of value it is.
+    """
+    return F.regexp_replace(json, f"{_JSON_STRING}|{_JSON_NUMBER}", '"$2:$1"')
+
 
+def _untagged(member: Column, data_type: DataType) -> Column:
+    """A member's text if it is the kind of JSON value that carries ``data_type``."""
+    if isinstance(data_type, BooleanType):
+        return member
+    if isinstance(data_type, LongType | DecimalType):
+        return F.substring_index(member, ":", 1)
+    return F.when(member.startswith(":"), F.substr(member, F.lit(2)))
 
-def _is_json_kind(member: Column, field: Field) -> Column:
-    kind = F.substring_index(F.schema_of_variant(member), "(", 1)
-    return kind.isin(_JSON_KINDS.get(type(field.data_type), ["STRING"]))
+
+def _json_member(record: Column, path: Sequence[str]) -> Column:
+    member = record[f":{path[0]}"]
+    for name in path[1:]:
+        inner = F.from_json(F.when(member.startswith("{"), member), StructType().add(f":{name}", StringType()))
+        member = inner[f":{name}"]
+    return member
 
 
 def _unquoted(field: Column) -> Column:
