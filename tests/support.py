@@ -58,6 +58,21 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def executed_plans(spark, action):
+    """The physical plans of all queries that ``action`` runs."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def finished():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList()
+
+    spark.range(1).collect()
+    last_before = finished().last().executionId()
+    action()
+    numbers = range(last_before + 1, finished().last().executionId() + 1)
+    return "\n".join(store.execution(number).get().physicalPlanDescription() for number in numbers)
+
+
 @contextmanager
 def settings(values):
     conf = SparkSession.active().conf

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from tests.support import GHOST, frame, md5
 from vaultweave import Conventions, MetadataError
 from vaultweave.functions import hash_key, hashdiff, hour_start, integer_key, micros_between, natural_key
+from vaultweave.operators.business import business_hub
+from vaultweave.operators.staging import stage
 
 
 def values(rows, expression):
@@ -19,27 +21,27 @@ def values(rows, expression):
 )
 def test_keys_are_made_from_the_unchanged_fields(fields, text):
     rows = frame("a string, b string", [fields])
-    keys = rows.select(natural_key("a", "b"), hash_key("a", "b"), integer_key("a", "b"))
+    keys = rows.select(*(key(rows, ["a", "b"]) for key in (natural_key, hash_key, integer_key)))
     assert tuple(keys.first()) == (text, md5(text), int.from_bytes(md5(text)[8:]))
 
 
 @pytest.mark.parametrize("fields", [(None, None), ("", ""), (None, "")])
 def test_empty_fields_give_the_ghost_key(fields):
-    keys = frame("a string, b string", [fields]).select(
-        hash_key("a"), hash_key("a", "b"), natural_key("a", "b"), integer_key("a", "b")
-    )
+    rows = frame("a string, b string", [fields])
+    keys = rows.select(hash_key(rows, "a"), *(key(rows, ["a", "b"]) for key in (hash_key, natural_key, integer_key)))
     assert tuple(keys.first()) == (GHOST, GHOST, "0" * 32, int.from_bytes(md5("0" * 32)[8:]))
 
 
 def test_integer_keys_use_all_64_bits_unsigned(spark):
-    keys = values(spark.range(50), integer_key("id"))
+    rows = spark.range(50)
+    keys = values(rows, integer_key(rows, "id"))
     assert keys == [int.from_bytes(md5(number)[8:]) for number in range(50)]
     assert max(keys) > 2**63
 
 
 def test_the_ghost_key_is_a_setting():
-    key = hash_key("a", conventions=Conventions(ghost_key="ff" * 16))
-    assert values(frame("a bigint", [(None,)]), key) == [b"\xff" * 16]
+    rows = frame("a bigint", [(None,)])
+    assert values(rows, hash_key(rows, "a", Conventions(ghost_key="ff" * 16))) == [b"\xff" * 16]
 
 
 def test_hashdiff_takes_columns_in_name_order_as_text():
@@ -63,7 +65,7 @@ def test_hashdiff_options():
     assert values(rows, hashdiff(rows, ["a", "b"], case_sensitive=True)) == [md5("x||^^")]
     assert values(rows, hashdiff(rows, ["a", "b", "z"], exclude="Z")) == [md5("X||^^")]
     assert values(rows, hashdiff(rows, ["a", "b"], conventions=tokens)) == [md5("X;<null>")]
-    assert values(rows, hash_key("a", "b", conventions=tokens)) == [md5("x-")]
+    assert values(rows, hash_key(rows, ["a", "b"], tokens)) == [md5("x-")]
 
 
 @pytest.mark.parametrize("options", [{"payload": "a", "exclude": "a"}, {"payload": "missing"}])
@@ -109,3 +111,18 @@ def test_time_arithmetic_ignores_daylight_saving():
     )
     result = rows.select(F.struct(hour_start("a"), micros_between("a", "b"))).first()[0]
     assert tuple(result) == (datetime(2025, 3, 9, 2), -3_600_000_001)
+
+
+def test_all_keys_share_one_text_form_whatever_the_session_zone():
+    rows = frame("b binary, t timestamp", [(b"\xff\x01", datetime(2025, 7, 1, 12, tzinfo=UTC))])
+    text = "FF01-2025-07-01 12:00:00"
+    staged = stage(rows, hashed={"hk_x": "b, t"}, ghost=False)
+    hub = business_hub(staged, None, key="hk_x", natural_key=True, integer_key=True)
+    assert hub.first()[:3] == (md5(text), text, int.from_bytes(md5(text)[8:]))
+    assert values(rows, natural_key(rows, ["coalesce(b)", "coalesce(t)"])) == [text]
+
+
+def test_a_hashdiff_takes_expressions_and_constants_in_the_order_of_their_text():
+    rows = frame("p string, q string", [("x", "Y")])
+    fingerprint = hashdiff(rows, ["P", "lower(q)", "!Rule 2", "q = 'Y'", "p"], case_sensitive=True)
+    assert values(rows, fingerprint) == [md5("Rule 2||y||x||true")]

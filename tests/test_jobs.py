@@ -34,7 +34,13 @@ def test_a_job_matches_its_sql(comparisons, name):
     comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", ["esat_load", "msat_load", "landing_csv_load", "business_sat_merge", "bridge_table"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("esat_load", "msat_load", "landing_csv_load", "business_sat_merge", "bridge_table"),
+        *("esat_delete_guard", "vault_catch_up_run", "vault_erase_personal_data"),
+    ],
+)
 def test_running_a_job_again_on_its_own_output_changes_nothing(spark, awkward_dir, tmp_path, name):
     first = JOBS[name](spark, awkward_dir, str(tmp_path)).collect()
     assert_rows(JOBS[name](spark, awkward_dir, str(tmp_path)), first)

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AUDIT, day, final_plan, frame, md5, settings
+from tests.support import AUDIT, day, executed_plans, final_plan, frame, md5, settings
 from vaultweave import tuning
 from vaultweave.functions import hash_key, timestamp
 from vaultweave.jobs.index import all_jobs
@@ -14,6 +14,7 @@ from vaultweave.operators.business import LinkedHub, business_hub, business_link
 from vaultweave.operators.effectivity import effectivity_changes
 from vaultweave.operators.hubs import new_keys
 from vaultweave.operators.near_names import near_equal_pairs
+from vaultweave.operators.sequence import versions_in_sequence
 from vaultweave.operators.skew import find_hot_keys
 from vaultweave.operators.timeline import Previous, Timeline
 from vaultweave.scratch import materialize
@@ -67,7 +68,7 @@ def test_key_loads_reduce_each_side_before_its_only_shuffle(staged, stored):
 
 
 def test_a_hub_load_hashes_each_row_once(staged):
-    rows = staged.withColumn("hk", hash_key("no"))
+    rows = staged.withColumn("hk", hash_key(staged, "no"))
     assert final_plan(new_keys(rows, None, key="hk", columns="no")).count("md5(") == 1
 
 
@@ -75,13 +76,27 @@ def test_a_satellite_that_takes_the_newest_rows_shuffles_each_side_once(staged,
     assert shuffles(final_plan(satellites.newest_versions(staged, stored, key="hk", hashdiff="hd"))) == 2
 
 
-def test_a_multi_active_load_shuffles_the_history_once(staged, stored):
-    changes = satellites.multi_active_changes(staged, stored, key=["hk", "no"], hashdiff="hd", run_time=day(3))
-    assert shuffles(final_plan(changes)) == 3
+def test_a_multi_active_load_shuffles_the_snapshot_once_and_no_stored_payload(stored):
+    snapshot = materialize(stored.drop("is_deleted").withColumn("no", F.lit(2)))
+    plan = final_plan(satellites.multi_active_differences(snapshot, stored, key=["hk", "no"], hashdiff="hd"))
+    assert shuffles(plan[plan.index("FullOuter") :]) == 2
+    assert ["bulky" in line for line in plan.splitlines() if "FileScan" in line] == [True, False]
+
+
+def test_rows_are_taken_in_sequence_without_python_and_without_folding_their_payload(stored):
+    plan = final_plan(versions_in_sequence(stored, None, key="hk", hashdiff="hd", sequence="no"))
+    assert not re.search("Python|Arrow|Pandas", plan)
+    assert not any("bulky" in line for line in plan.splitlines() if "collect_list" in line)
+
+
+@pytest.mark.parametrize("job", ["business_sat_by_source_time", "business_link_three_hubs"])
+def test_the_order_feed_is_scanned_once(spark, data_root, job):
+    plans = executed_plans(spark, lambda: all_jobs()[job](spark, str(data_root / "sf0.001")).collect())
+    assert len(re.findall("Location: .*order_feed", plans)) == 1
 
 
 def test_the_high_water_mark_reaches_the_scan_and_the_stored_payload_is_not_read(staged, stored):
-    later = satellites.after_high_water_mark(staged, stored)
+    later = satellites.after_high_water_mark(staged, str(day(1)))
     plan = final_plan(satellites.changed_versions(later, stored, key="hk", hashdiff="hd"))
     assert "GreaterThan(last_updated,2025-01-01T00:00)" in plan
     assert "bulky" not in plan
@@ -89,9 +104,10 @@ def test_the_high_water_mark_reaches_the_scan_and_the_stored_payload_is_not_read
 
 def test_the_join_of_a_link_to_a_hot_hub_key_is_split(spark):
     audit = timestamp(day(1)).alias("last_updated"), F.lit("crm").alias("dv_source"), F.lit(False).alias("is_deleted")
-    owner = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    hub = materialize(spark.range(30_000).select(hash_key("id").alias("hk_x"), *audit))
-    link = materialize(spark.range(30_000).select(hash_key("id").alias("hk"), hash_key(owner).alias("hk_x"), *audit))
+    ids = spark.range(30_000)
+    own_key, owner_key = hash_key(ids, "id"), hash_key(ids, "if(id % 3 = 0, 0, id)")
+    hub = materialize(ids.select(own_key.alias("hk_x"), *audit))
+    link = materialize(ids.select(own_key.alias("hk"), owner_key.alias("hk_x"), *audit))
     owners = LinkedHub(business_hub(hub.drop("is_deleted"), hub, key="hk_x"), "hk_x")
     small_cluster = {
         "spark.sql.shuffle.partitions": 32,

@@ -36,7 +36,8 @@ def test_overlap_is_estimated_well_beyond_the_size_of_the_sketch(spark):
 def test_frequent_keys_stand_out_among_more_keys_than_the_sketch_tracks(spark):
     number = F.col("id")
     owner = F.when(number % 100 == 0, -1).when(number % 250 == 1, -2).when(number % 3 > 0, number)
-    rows = spark.range(400_000).select(hash_key(owner).alias("hk"))
+    owners = spark.range(400_000).select(owner.alias("owner"))
+    rows = owners.select(hash_key(owners, "owner").alias("hk"))
     exact = dict(rows.groupBy(F.lower(F.hex("hk"))).count().where("count >= 4000").collect())
     found = {row.hash_key: row.row_estimate for row in profiling.frequent_keys(rows, "hk", 0.01).collect()}
     assert len(exact) == 2

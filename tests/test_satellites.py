@@ -35,11 +35,11 @@ def test_of_several_rows_per_key_only_the_newest_can_be_offered():
 
 def test_the_high_water_mark_drops_even_unseen_keys():
     staged = versions(("unseen", "x", 5), ("later", "x", 6))
-    assert_rows(satellites.after_high_water_mark(staged, versions(("k", "x", 5))), versions(("later", "x", 6)))
+    assert_rows(satellites.after_high_water_mark(staged, str(day(5))), versions(("later", "x", 6)))
 
 
 def test_an_empty_table_has_no_high_water_mark():
-    assert_rows(satellites.after_high_water_mark(versions(("k", "x", 1)), versions()), versions(("k", "x", 1)))
+    assert_rows(satellites.after_high_water_mark(versions(("k", "x", 1)), None), versions(("k", "x", 1)))
 
 
 def test_multi_active_changes_in_every_state_of_a_key():

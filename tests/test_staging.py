@@ -73,3 +73,8 @@ def test_ghost_values_follow_names_and_settings_and_keep_the_types():
 def test_faulty_metadata_is_reported_with_the_name_of_the_stage(source, metadata):
     with pytest.raises(MetadataError, match="stg_faulty"):
         Stage(name="stg_faulty", source="any", **metadata).apply(source)
+
+
+def test_a_list_is_no_derived_column():
+    with pytest.raises(MetadataError, match="one constant or expression"):
+        stage(frame("p int, q int", []), derived={"both": ["p", "q"]})

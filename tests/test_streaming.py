@@ -1,6 +1,7 @@
 """Every stream is stopped, made to repeat its last batch, and resumed."""
 
 import os
+from dataclasses import replace
 from datetime import timedelta
 
 import pyarrow.parquet
@@ -62,8 +63,8 @@ class Inbox:
 
 @pytest.fixture
 def inbox(spark, tmp_path):
-    """Tables fold after every batch here, so that a replay also meets a folded table."""
-    with settings({tuning.MAX_LOADS.setting: 1}):
+    """Tables fold after every batch and count as large here, so that a replay meets a folded table, read in part."""
+    with settings({tuning.MAX_LOADS.setting: 1, tuning.SMALL_TABLE_BYTES.setting: 0}):
         yield Inbox(spark, tmp_path)
 
 
@@ -175,3 +176,10 @@ def test_tables_that_need_snapshots_cannot_be_streamed(spark, inbox):
     vault = Vault(spark, WAREHOUSE, inbox.out_dir)
     with pytest.raises(MetadataError, match="full snapshots"):
         stream_into_vault(inbox.changes, vault, StreamRun("unused"), stage="stg_customer", tables=["customer_es"])
+
+
+@pytest.mark.parametrize("options", [{}, {"high_water_mark": False}, {"intake": "sequence"}])
+def test_a_satellite_whose_rows_would_depend_on_the_batches_cannot_be_streamed(spark, inbox, options):
+    vault = Vault(spark, WAREHOUSE.with_models(replace(WAREHOUSE["order_s"], **options)), inbox.out_dir)
+    with pytest.raises(MetadataError, match="where batches are cut"):
+        stream_into_vault(inbox.changes, vault, StreamRun("unused"), stage="stg_order", tables=["order_s"])

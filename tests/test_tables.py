@@ -3,10 +3,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_rows, day, frame, settings
+from tests.support import assert_rows, day, final_plan, frame, settings
 from vaultweave import TableError, tuning
 from vaultweave.operators.merge import state_changes, upserts
 from vaultweave.sources.keyed_table import KeyedTable
+from vaultweave.sources.pruning import range_filter
 from vaultweave.sources.snapshot_table import SnapshotTable
 from vaultweave.sources.table import Table
 
@@ -86,13 +87,17 @@ def test_a_column_cannot_change_its_type(table):
         table.append(frame("id string", [("1",)]))
 
 
-def test_a_rewrite_reads_its_own_table_and_remembers_the_last_load(table):
+def test_a_rewrite_reads_its_own_table_and_remembers_its_loads(table):
     table.append(ids(1), "first")
     table.append(ids(2), "second")
-    table.rewrite(table.read())
+    table.rewrite(table.history())
+    table.append(ids(1), "first")
     table.append(ids(2), "second")
-    assert len(table.loads()) == 1
-    assert_rows(table.read(), [(1,), (2,)])
+    assert [load.load_id for load in table.loads()] == ["first", "second"]
+    assert_rows(table.history(), [(1, 3), (2, 4)])
+    assert len(table.unused_folders()) == 2
+    table.rewrite(table.history().where("false"))
+    assert_rows(table.read(), [])
 
 
 def test_folding_keeps_every_row_and_the_last_id_and_leaves_a_large_load_alone(spark, table):
@@ -177,3 +182,36 @@ def test_rewriting_an_instant_replaces_its_rows_alone(spark, tmp_path):
     table.write(frame(schema, [(day(2), "again")]), [day(2)])
     table.write(frame(schema, []), [day(3)])
     assert_rows(table.read(), [(day(1), "a"), (day(2), "again")])
+
+
+def test_one_hot_key_does_not_switch_the_filter_off(table):
+    table.append(ids(1, 2, 3))
+    with settings({tuning.SMALL_TABLE_BYTES.setting: 0, tuning.BROADCAST_KEYS.setting: 2}):
+        assert_rows(table.history_for(ids(*[1] * 50), "id").select("id"), [(1,)])
+
+
+def test_a_located_table_is_read_only_in_the_ranges_of_a_batch(spark, tmp_path):
+    def hashed(numbers):
+        return numbers.selectExpr("xxhash64(id) as key", "nullif(id, 77) as number")
+
+    table = Table(spark, str(tmp_path), locate_by="number")
+    table.append(hashed(spark.range(100_000)))
+    batch = hashed(ids(3, 77, *range(99_000, 99_400, 7)))
+    with settings({tuning.SMALL_TABLE_BYTES.setting: 0, "spark.sql.maxMetadataStringLength": 5000}):
+        found = table.history_for(batch, "key").select("key", "number")
+        assert "And(GreaterThanOrEqual(number,3),LessThanOrEqual(number,3))" in final_plan(found)
+    assert_rows(found, batch)
+    assert table.read().where(range_filter(batch, "number")).count() < 400
+
+
+def test_the_greatest_value_is_stored_so_that_old_loads_are_not_read_again(spark, table):
+    table.append(ids(5))
+    assert table.greatest("id") == "5"
+    table.append(ids(3))
+    # Made-up damage: the first load can no longer be read.
+    for file in Path(table.path, table.loads()[0].folder).glob("*.parquet"):
+        file.write_text("damaged")
+    reopened = Table(spark, table.path)
+    assert reopened.greatest("id") == "5"
+    reopened.replace(ids(1))
+    assert reopened.greatest("id") == "1"

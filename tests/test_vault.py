@@ -92,10 +92,13 @@ def test_the_same_snapshot_in_a_new_run_appends_nothing(open_vault):
     assert contents(vault) == before
 
 
-def test_a_snapshot_from_before_the_last_one_deletes_nothing(open_vault):
+def test_a_snapshot_from_before_the_last_one_deletes_nothing_and_fails_the_run(open_vault):
     vault = open_vault()
     vault.load(crm((1, "a")), day(2))
-    assert vault.load(crm(), day(1))["x_es"] == Outcome.OUTDATED
+    with pytest.raises(RunFailed, match="later than the run") as failure:
+        vault.load(crm(), day(1))
+    assert failure.value.outcomes["x_es"] == Outcome.OUTDATED
+    assert_rows(current(vault), [(1, "a")])
 
 
 def test_a_failed_table_stops_no_other_and_is_caught_up_later(open_vault):
@@ -187,12 +190,13 @@ def test_satellites_can_have_a_sub_key_and_a_business_hub_needs_no_effectivity(o
     assert_rows(vault.table("x_es").last_load().select("line", "is_deleted"), [(2, True)])
 
 
-def test_rows_may_be_stamped_by_the_clock(open_vault):
+@pytest.mark.parametrize("zone", ["UTC", "Europe/Berlin", "America/New_York"])
+def test_rows_may_be_stamped_by_the_clock(open_vault, zone):
     names = MultiActiveSatellite(
         name="x_ms", stage="stg", key="hk_x", multi_active_key="name", hashdiff="hd_x_ms", payload="id"
     )
     vault = open_vault(replace(STAGE, derived={"DV_SOURCE": "!crm", "LAST_UPDATED": "current_timestamp()"}), names)
-    with settings({"spark.sql.session.timeZone": "UTC"}):
+    with settings({"spark.sql.session.timeZone": zone}):
         for snapshot in (crm((1, "a"), (2, "b")), crm((1, "new")), crm((1, "new"), (2, "b"))):
             vault.load(snapshot)
     assert_rows(current(vault), [(1, "new"), (2, "b")])
@@ -230,8 +234,8 @@ def test_a_merged_state_equals_the_view_whether_few_keys_changed_or_many(spark,
     state.replace(vault.read("x_bs"))
     vault.load(crm((1, "a"), (2, "new"), (4, "d")), day(2))
     with settings({tuning.BROADCAST_KEYS.setting: broadcast_keys}):
-        merge_current_state(vault, "x_bs", state, day(2))
-        merge_current_state(vault, "x_bs", state, day(2))
+        merge_current_state(vault, "x_bs", state)
+        merge_current_state(vault, "x_bs", state)
     assert_rows(state.read(), vault.read("x_bs"))
     actions = state.last_changes().select("id", "dv_action")
     assert_rows(actions, [(1, None), (2, "update"), (3, "delete"), (4, "insert")])

@@ -1,10 +1,11 @@
 """Data Vault 2.0 on PySpark: staging, insert-only loads and business views, driven by model metadata."""
 
 from vaultweave.conventions import Conventions
-from vaultweave.errors import DuplicateKeyError, MetadataError, TableError, VaultError
+from vaultweave.errors import DuplicateKeyError, MetadataError, OutdatedSnapshotError, TableError, VaultError
 from vaultweave.operators.staging import RUN_TIME, AllExcept
 from vaultweave.plans.model_file import read_model
 from vaultweave.plans.raw_models import (
+    DrivingKeySatellite,
     EffectivitySatellite,
     Hub,
     Intake,
@@ -27,6 +28,7 @@ __all__ = [
     "BusinessLink",
     "BusinessSatellite",
     "Conventions",
+    "DrivingKeySatellite",
     "DuplicateKeyError",
     "EffectivitySatellite",
     "Hub",
@@ -36,6 +38,7 @@ __all__ = [
     "MetadataError",
     "MultiActiveSatellite",
     "Outcome",
+    "OutdatedSnapshotError",
     "RunFailed",
     "Satellite",
     "Sources",

@@ -40,6 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _load(options: argparse.Namespace) -> int:
     model = read_model(options.model)
+    if options.no_high_water_mark:
+        model = model.with_settings(high_water_mark=False)
     vault = Vault(build_session(), model, options.vault)
     tables = model.table_names(options.only)
     sources = Sources(vault.spark, options.sources, dict(options.system))
@@ -114,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     load.add_argument("--only", nargs="+", metavar="TABLE", help="the tables to load; default: all")
     load.add_argument("--full-refresh", action="store_true", help="rebuild the tables, replacing their history")
+    load.add_argument("--no-high-water-mark", action="store_true", help="catch up on late rows in this run")
     when = load.add_mutually_exclusive_group()
     when.add_argument("--run-time", type=datetime.fromisoformat, default=utc_now(), help="default: now, in UTC")
     when.add_argument("--by-day", metavar="COLUMN", help="one run for each day of this source column")

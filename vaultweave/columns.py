@@ -13,9 +13,14 @@ from vaultweave.errors import MetadataError
 Names = str | Sequence[str]
 
 
+def listed(given: Names) -> list[str]:
+    """One text or several as a list."""
+    return [given] if isinstance(given, str) else list(given)
+
+
 def names(given: Names) -> list[str]:
     """One name or several as a list of lower-case names."""
-    return [name.lower() for name in ([given] if isinstance(given, str) else given)]
+    return [name.lower() for name in listed(given)]
 
 
 def column(name: str) -> Column:

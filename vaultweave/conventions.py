@@ -53,6 +53,12 @@ class Conventions:
     hashdiff_separator: str = "||"
     hashdiff_null: str = "^^"
 
+    # Whether satellites drop rows below their high-water mark, and business hubs show natural and integer keys.
+    # A model may say otherwise for itself, as a table may for the two column names above.
+    high_water_mark: bool = True
+    natural_key: bool = False
+    integer_key: bool = False
+
     def __post_init__(self) -> None:
         if len(bytes.fromhex(self.ghost_key)) != 16:
             raise ValueError(f"ghost_key must be 32 hex digits, not {self.ghost_key!r}")

@@ -13,5 +13,9 @@ class TableError(VaultError):
     """A stored table is missing or cannot take a write."""
 
 
+class OutdatedSnapshotError(VaultError):
+    """A snapshot is older than one that its table holds, and would delete every key that has come since."""
+
+
 class DuplicateKeyError(VaultError):
     """A batch holds several versions of a key although its satellite expects one."""

@@ -3,7 +3,7 @@
 from vaultweave.functions.keys import hash_key, integer_key, natural_key
 from vaultweave.functions.payload import comparable_payload, hashdiff
 from vaultweave.functions.text import as_text, comparable, hex_hashes, normalized
-from vaultweave.functions.times import hour_start, micros_between, timestamp
+from vaultweave.functions.times import hour_start, in_utc, micros_between, timestamp
 
 __all__ = [
     "as_text",
@@ -13,6 +13,7 @@ __all__ = [
     "hashdiff",
     "hex_hashes",
     "hour_start",
+    "in_utc",
     "integer_key",
     "micros_between",
     "natural_key",

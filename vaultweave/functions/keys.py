@@ -1,42 +1,45 @@
 """Keys made from business key fields.
 
 Fields are taken as they are, so case and white space matter. Null and the empty text are the same, and the
-separator is not escaped: ``('A-', 'B')`` and ``('A', '-B')`` get one key.
+separator is not escaped: ``('A-', 'B')`` and ``('A', '-B')`` get one key. All three kinds of key start from
+one text form, which does not depend on the session. A field is a column of the given rows or an expression of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultweave.columns import Names
 from vaultweave.conventions import DEFAULTS, Conventions
 from vaultweave.errors import MetadataError
+from vaultweave.functions.entries import typed_entries
+from vaultweave.functions.text import as_text
 
 # What joins the fields of a key, and the natural key of a row whose fields are all empty.
 KEY_SEPARATOR = "-"
 EMPTY_NATURAL_KEY = "00000000000000000000000000000000"
 
 
-def hash_key(*fields: Column | str, conventions: Conventions = DEFAULTS) -> Column:
+def hash_key(rows: DataFrame, fields: Names, conventions: Conventions = DEFAULTS) -> Column:
     """The 16-byte MD5 of the joined fields, or the ghost key if all of them are empty."""
-    return F.coalesce(F.unhex(F.md5(_joined(fields))), conventions.ghost_hash())
+    return F.coalesce(F.unhex(F.md5(_joined(rows, fields))), conventions.ghost_hash())
 
 
-def natural_key(*fields: Column | str) -> Column:
+def natural_key(rows: DataFrame, fields: Names) -> Column:
     """The joined fields as readable text, or 32 zeros if all of them are empty."""
-    return F.coalesce(_joined(fields), F.lit(EMPTY_NATURAL_KEY))
+    return F.coalesce(_joined(rows, fields), F.lit(EMPTY_NATURAL_KEY))
 
 
-def integer_key(*fields: Column | str) -> Column:
+def integer_key(rows: DataFrame, fields: Names) -> Column:
     """The lower 64 bits of the natural key's MD5. They are unsigned, which ``bigint`` cannot hold."""
-    lower_half = F.substring(F.md5(natural_key(*fields)), 17, 16)
+    lower_half = F.substring(F.md5(natural_key(rows, fields)), 17, 16)
     return F.conv(lower_half, 16, 10).cast("decimal(20,0)")
 
 
-def _joined(fields: tuple[Column | str, ...]) -> Column:
+def _joined(rows: DataFrame, fields: Names) -> Column:
     """The fields joined as text, null if all of them are empty."""
-    if not fields:
+    texts = [F.coalesce(as_text(*field), F.lit("")) for field in typed_entries(rows, fields)]
+    if not texts:
         raise MetadataError("a key needs at least one field")
-    columns = (F.col(field) if isinstance(field, str) else field for field in fields)
-    text = F.concat_ws(KEY_SEPARATOR, *(F.coalesce(column.cast("string"), F.lit("")) for column in columns))
-    return F.nullif(text, F.lit(KEY_SEPARATOR * (len(fields) - 1)))
+    return F.nullif(F.concat_ws(KEY_SEPARATOR, *texts), F.lit(KEY_SEPARATOR * (len(texts) - 1)))

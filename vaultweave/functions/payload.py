@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultweave.columns import Names, column, names, types_of
+from vaultweave.columns import Names, listed, names
 from vaultweave.conventions import DEFAULTS, Conventions
 from vaultweave.errors import MetadataError
+from vaultweave.functions.entries import typed_entries
 from vaultweave.functions.text import comparable
 
 
@@ -21,12 +22,15 @@ def hashdiff(
     case_sensitive: bool = False,
     conventions: Conventions = DEFAULTS,
 ) -> Column:
-    """The 16-byte MD5 of the ``payload`` columns of ``rows``, leaving out those in ``exclude``.
+    """The 16-byte MD5 of the ``payload`` entries over ``rows``, leaving out those in ``exclude``.
 
-    Columns are taken in name order, however they were declared. Outer spaces, null against empty text and,
-    by default, case make no difference. The result is never null, not even for an all-null payload.
+    An entry is a column, a SQL expression or a constant such as ``'!v2'``. Entries are taken in the order of their
+    text, ignoring case, however they were listed. In values, outer spaces, null against empty text and, by default,
+    case make no difference. The result is never null, not even for an all-null payload.
     """
-    hashed = sorted(set(names(payload)) - set(names(exclude)))
+    columns, excluded = names(rows.columns), names(exclude)
+    entries = {entry.lower() if entry.lower() in columns else entry for entry in listed(payload)}
+    hashed = sorted(sorted(entry for entry in entries if entry.lower() not in excluded), key=str.lower)
     if not hashed:
         raise MetadataError("a hashdiff needs at least one payload column that is not excluded")
     placeholder = F.lit(conventions.hashdiff_null)
@@ -40,7 +44,4 @@ def comparable_payload(rows: DataFrame, payload: Names, *, case_sensitive: bool
 
 
 def _comparable_texts(rows: DataFrame, payload: Sequence[str], case_sensitive: bool) -> list[Column]:
-    return [
-        comparable(column(name), data_type, case_sensitive=case_sensitive)
-        for name, data_type in types_of(rows, payload).items()
-    ]
+    return [comparable(*entry, case_sensitive=case_sensitive) for entry in typed_entries(rows, payload)]

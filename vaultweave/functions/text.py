@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StructType, TimestampType
 
-from vaultweave.functions.times import timestamp
+from vaultweave.functions.times import in_utc
 
 _NESTED = (StructType, ArrayType, MapType)
-_EPOCH = datetime(1970, 1, 1)
 
 
 def as_text(value: Column, data_type: DataType) -> Column:
@@ -19,7 +16,7 @@ def as_text(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, BinaryType):
         return F.hex(value)
     if isinstance(data_type, TimestampType):
-        return F.timestamp_add("MICROSECOND", F.unix_micros(value), timestamp(_EPOCH)).cast("string")
+        return in_utc(value).cast("string")
     if isinstance(data_type, _NESTED):
         return F.to_json(value, {"timeZone": "UTC"})
     return value.cast("string")

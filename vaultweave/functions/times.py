@@ -20,6 +20,11 @@ def timestamp(value: datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def in_utc(instant: Column) -> Column:
+    """A zoned ``timestamp`` as the ``timestamp_ntz`` that a clock in UTC shows."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), timestamp(datetime(1970, 1, 1)))
+
+
 def micros_between(start: str, end: str) -> Column:
     """``end`` minus ``start`` in microseconds, negative if ``end`` is the earlier one."""
     seconds = (F.col(end) - F.col(start)).cast("decimal(18,6)")

@@ -9,14 +9,14 @@ from importlib.resources import files
 from pyspark.sql import DataFrame
 
 from vaultweave.jobs.ingest import keys, landing, stages
-from vaultweave.jobs.loads import effectivity, hubs_and_links, maintenance, runs, satellites
+from vaultweave.jobs.loads import corrections, effectivity, hubs_and_links, maintenance, runs, satellites
 from vaultweave.jobs.marts import business_views, hierarchies, history, reports, risk, same_as
 from vaultweave.jobs.quality import checks, profiles
 
 # Every public function of these modules is a job.
 _MODULES = (
     *(stages, keys, landing),
-    *(hubs_and_links, satellites, effectivity, maintenance, runs),
+    *(hubs_and_links, satellites, effectivity, maintenance, runs, corrections),
     *(business_views, history, reports, hierarchies, same_as, risk),
     *(checks, profiles),
 )

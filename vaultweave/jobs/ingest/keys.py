@@ -3,30 +3,34 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vaultweave import Conventions
 from vaultweave.functions import hashdiff, hex_hashes, integer_key, natural_key
 from vaultweave.jobs.steps import read
-from vaultweave.jobs.warehouse import PRODUCT_KEY
+from vaultweave.jobs.warehouse import ORDER_OF_CHANGES, PRODUCT_KEY
+from vaultweave.operators.timeline import Previous, Timeline
 
 
 def natural_key_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable keys of each order change's customer, product and both together."""
+    feed = read(spark, data_dir, "order_feed")
     return _once_per_change(
-        read(spark, data_dir, "order_feed"),
-        natural_key("c_custkey").alias("nk_customer"),
-        natural_key(*PRODUCT_KEY).alias("nk_product"),
-        natural_key("c_custkey", *PRODUCT_KEY).alias("nk_customer_product"),
+        feed,
+        natural_key(feed, "c_custkey").alias("nk_customer"),
+        natural_key(feed, PRODUCT_KEY).alias("nk_product"),
+        natural_key(feed, ["c_custkey", *PRODUCT_KEY]).alias("nk_customer_product"),
     )
 
 
 def integer_key_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stable 64-bit keys of each change's order, customer and product, for marts that join on numbers."""
+    feed = read(spark, data_dir, "order_feed")
     return _once_per_change(
-        read(spark, data_dir, "order_feed"),
-        integer_key("o_orderkey").alias("sk_order"),
-        integer_key("c_custkey").alias("sk_customer"),
-        integer_key(*PRODUCT_KEY).alias("sk_product"),
+        feed,
+        integer_key(feed, "o_orderkey").alias("sk_order"),
+        integer_key(feed, "c_custkey").alias("sk_customer"),
+        integer_key(feed, PRODUCT_KEY).alias("sk_product"),
     )
 
 
@@ -56,6 +60,19 @@ def hashdiff_custom_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return hex_hashes(hashdiffs)
 
 
+def hashdiff_expressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark the order changes that matter: those of the status, of being a bulk order, or of the total's sign.
+
+    The constant names the rule's version, so that a new rule never repeats an old hashdiff.
+    """
+    feed = read(spark, data_dir, "order_feed")
+    fingerprint = hashdiff(feed, ["o_status", "(o_quantity >= 10)", "(o_total < 0)", "!orders v2"])
+    changes = feed.select("o_orderkey", *ORDER_OF_CHANGES, fingerprint.alias("hd_order"))
+    timeline = Timeline.of(changes, "o_orderkey", ORDER_OF_CHANGES).with_columns(before=Previous(F.col("hd_order")))
+    is_changed = ~F.equal_null("hd_order", "before")
+    return hex_hashes(timeline.rows.select("change_id", "o_orderkey", "hd_order", is_changed.alias("is_changed")))
+
+
 def _once_per_change(feed: DataFrame, *values: Column) -> DataFrame:
     """Redelivered changes are dropped after the values are made, so that long notes are not shuffled."""
     return feed.select("change_id", *values).distinct()

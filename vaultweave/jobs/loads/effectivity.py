@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultweave import EffectivitySatellite
+from vaultweave import DrivingKeySatellite, EffectivitySatellite
 from vaultweave.conventions import RUN_TIME_COLUMN
 from vaultweave.functions import hex_hashes
 from vaultweave.jobs.steps import (
@@ -55,6 +55,24 @@ def esat_composite_key_load(spark: SparkSession, data_dir: str, out_dir: str | N
     return hex_hashes(vault.read(satellite.name))
 
 
+def link_driving_key_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Follow each order from one customer and product to the next, by the feed's daily batches; return the history.
+
+    A feed is no snapshot, so a relationship ends only when its order, the driving key, shows up in another.
+    """
+    satellite = DrivingKeySatellite(
+        name="order_link_es",
+        stage="stg_order",
+        key="hk_order_link",
+        driving_key="hk_order",
+        order_by="change_id",
+        tracked_by="order_seen_s",
+    )
+    vault = empty_vault(spark, out_dir, WAREHOUSE.with_models(satellite, satellite.tracker("changed_at")))
+    load_day_by_day(vault, data_dir, ["order_l", satellite.tracked_by, satellite.name], delivered="received_at")
+    return appended_rows(vault, satellite.name).withColumnRenamed("extract_date", "load_date")
+
+
 def esat_multi_source_first_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Start the customers' effectivity satellite from three sources, each key at its first occurrence."""
     vault = empty_vault(spark, out_dir, _ANY_SOURCE)

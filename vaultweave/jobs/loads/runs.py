@@ -22,8 +22,10 @@ from vaultweave.jobs.warehouse import (
     CUSTOMER_EFFECTIVITY,
     CUSTOMER_HUB,
     CUSTOMER_SATELLITE,
+    CUSTOMER_STAGE,
     RUN_TIME_WAREHOUSE,
     WAREHOUSE,
+    with_derived,
 )
 from vaultweave.operators.ranking import first_per_key, union_all
 from vaultweave.plans.raw_models import RawModel
@@ -45,12 +47,30 @@ def resume_customer_run(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     vault = empty_vault(spark, out_dir, RUN_TIME_WAREHOUSE)
     load_day_by_day(vault, data_dir, CUSTOMER_TABLES)
-    hub, satellite, effectivity = (
-        rows_without_ghost(vault, table).withColumn("target", F.lit(kind))
-        for kind, table in zip(("hub", "sat", "esat"), CUSTOMER_TABLES, strict=True)
+    return _customer_listing(vault).withColumnRenamed("load_time", "last_updated").drop("record_source")
+
+
+def vault_per_table_stamps_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Feed three tables from one stage, each under its own stamps; return their rows.
+
+    The hub and the effectivity satellite record the run and the system, the satellite the source's time and file.
+    """
+    stage = with_derived(
+        replace(CUSTOMER_STAGE, derived={}),
+        loaded_at=RUN_TIME,
+        source_system="!crm",
+        source_file="concat('crm/', extract_date)",
     )
-    rows = hub.unionByName(satellite, allowMissingColumns=True).unionByName(effectivity, allowMissingColumns=True)
-    return rows.select("target", "hk_customer", "last_updated", F.col("hd_customer_s").alias("hashdiff"), "is_deleted")
+    by_run = {"load_time": "loaded_at", "record_source": "source_system"}
+    model = WAREHOUSE.with_models(
+        stage,
+        replace(CUSTOMER_HUB, **by_run),
+        replace(CUSTOMER_EFFECTIVITY, **by_run),
+        replace(CUSTOMER_SATELLITE, load_time="modified_at", record_source="source_file"),
+    )
+    vault = empty_vault(spark, out_dir, model)
+    load_day_by_day(vault, data_dir, CUSTOMER_TABLES)
+    return _customer_listing(vault)
 
 
 def computed_satellite_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -116,6 +136,19 @@ def vault_incremental_run(spark: SparkSession, data_dir: str, out_dir: str | Non
     return hex_hashes(new_keys)
 
 
+def _customer_listing(vault: Vault) -> DataFrame:
+    """The rows of the three customer tables but their ghosts, read back, under common column names."""
+
+    def listing(kind: str, table: str) -> DataFrame:
+        stamps = dict(zip(vault.model.conventions_of(table).audit_columns, ("load_time", "record_source"), strict=True))
+        return rows_without_ghost(vault, table).withColumnsRenamed(stamps).withColumn("target", F.lit(kind))
+
+    hub, satellite, effectivity = map(listing, ("hub", "sat", "esat"), CUSTOMER_TABLES)
+    rows = hub.unionByName(satellite, allowMissingColumns=True).unionByName(effectivity, allowMissingColumns=True)
+    hashdiff = F.col("hd_customer_s").alias("hashdiff")
+    return rows.select("target", "hk_customer", "load_time", "record_source", hashdiff, "is_deleted")
+
+
 def _row_listing(vault: Vault) -> DataFrame:
     """The rows of the six tables, read back, under common column names."""
 

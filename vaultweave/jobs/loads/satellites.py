@@ -20,6 +20,7 @@ from vaultweave.jobs.steps import (
     stored_vault,
 )
 from vaultweave.jobs.warehouse import (
+    CONTACT_SATELLITE,
     CUSTOMER_PAYLOAD,
     CUSTOMER_SATELLITE,
     ORDER_SATELLITE,
@@ -98,9 +99,7 @@ def sat_append_new_columns(spark: SparkSession, data_dir: str, out_dir: str | No
     satellite = replace(CUSTOMER_SATELLITE, payload=[*CUSTOMER_PAYLOAD, "c_country"])
     vault = stored_vault(spark, data_dir, out_dir, RUN_TIME_WAREHOUSE.with_models(satellite))
     load_day_by_day(vault, data_dir, [satellite.name])
-    rows = hex_hashes(vault.read(satellite.name))
-    # The table gains the column with its first load, which a source without extracts has not had.
-    return rows if "c_country" in rows.columns else rows.withColumn("c_country", F.lit(None).cast("string"))
+    return _with_column(hex_hashes(vault.read(satellite.name)), "c_country", "string")
 
 
 def sat_history_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -138,6 +137,17 @@ def msat_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return appended_rows(vault, "contact_ms", with_ghost_key=True)
 
 
+def msat_append_new_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the source's change stamp to the stored contacts and go on loading; return old and new rows together.
+
+    A tombstone repeats the row that it ends, so that of an older row has no value in the new column.
+    """
+    satellite = replace(CONTACT_SATELLITE, payload=[*CONTACT_SATELLITE.payload, "modified_at"])
+    vault = stored_vault(spark, data_dir, out_dir, RUN_TIME_WAREHOUSE.with_models(satellite))
+    load_day_by_day(vault, data_dir, [satellite.name])
+    return _with_column(hex_hashes(vault.read(satellite.name)), "modified_at", "timestamp_ntz")
+
+
 def msat_first_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Start a multi-active satellite of each customer's subscriptions; those without one go to the ghost key."""
     satellite = MultiActiveSatellite(
@@ -151,3 +161,8 @@ def msat_first_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     vault = empty_vault(spark, out_dir, WAREHOUSE.with_models(satellite))
     load_newest_extracts(vault, data_dir, [satellite.name])
     return hex_hashes(vault.read(satellite.name))
+
+
+def _with_column(rows: DataFrame, name: str, data_type: str) -> DataFrame:
+    """A table gains a new column with its next load, which a source without extracts has not had."""
+    return rows if name in rows.columns else rows.withColumn(name, F.lit(None).cast(data_type))

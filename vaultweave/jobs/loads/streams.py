@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vaultweave import Intake, Vault
+from vaultweave import Intake, Link, Vault
 from vaultweave.jobs.feeds import WEBSHOP_LINES, WEBSHOP_STAGE
 from vaultweave.jobs.steps import empty_vault, stored_vault
 from vaultweave.jobs.warehouse import CUSTOMER_HUB, ORDER_SATELLITE, ORDER_STAGE, WAREHOUSE, stamped
 from vaultweave.plans.landing import Landing
-from vaultweave.scratch import materialize
 from vaultweave.sources.keyed_table import KeyedTable
 from vaultweave.sources.table import Table
 from vaultweave.streaming.batches import StreamRun, arriving_files
@@ -30,6 +29,9 @@ ORDER_FEED_SCHEMA = """
 """
 ORDER_OF_ARRIVAL = ("received_at", "change_id")
 
+# Order numbers rise with time and most changes are of recent orders, so a batch needs few of a table's numbers.
+ORDER_NUMBER = "o_orderkey"
+
 _CHANGES = replace(ORDER_STAGE, ghost=False)
 _ARRIVALS = stamped(_CHANGES, "received_at")
 
@@ -49,26 +51,26 @@ def order_changes(spark: SparkSession, folder: str, files_per_batch: int = 1000)
 
 def customer_hub_stream(changes: DataFrame, data_dir: str, out_dir: str) -> StreamJob:
     """Add to the stored customer hub every customer that a change mentions, as of that change's arrival."""
-    model = WAREHOUSE.with_models(_ARRIVALS, replace(CUSTOMER_HUB, stage=_ARRIVALS.name))
+    model = WAREHOUSE.with_models(_ARRIVALS, replace(CUSTOMER_HUB, stage=_ARRIVALS.name, locate_by="c_custkey"))
     return _vault_stream(changes, stored_vault(changes.sparkSession, data_dir, out_dir, model), "customer_h")
 
 
 def order_link_stream(changes: DataFrame, out_dir: str) -> StreamJob:
     """Add to a link each combination of order, customer and product, as of its first arrival."""
-    model = WAREHOUSE.with_models(_ARRIVALS)
+    model = WAREHOUSE.with_models(_ARRIVALS, replace(WAREHOUSE.get("order_l", Link), locate_by=ORDER_NUMBER))
     return _vault_stream(changes, empty_vault(changes.sparkSession, out_dir, model), "order_l")
 
 
 def order_satellite_stream(changes: DataFrame, out_dir: str) -> StreamJob:
     """Add to the order satellite each change that, when it arrives, is newer than its order's state and alters it."""
     satellite = replace(ORDER_SATELLITE, high_water_mark=False, intake=Intake.SEQUENCE, order_by=ORDER_OF_ARRIVAL)
-    model = WAREHOUSE.with_models(_CHANGES, satellite)
+    model = WAREHOUSE.with_models(_CHANGES, replace(satellite, locate_by=ORDER_NUMBER))
     return _vault_stream(changes, empty_vault(changes.sparkSession, out_dir, model), satellite.name)
 
 
 def order_state_stream(changes: DataFrame, out_dir: str) -> StreamJob:
     """Keep each order's newest state and first arrival. A late, older change never overwrites a newer one."""
-    state = KeyedTable(changes.sparkSession, f"{out_dir}/order_state", "hk_order")
+    state = KeyedTable(changes.sparkSession, f"{out_dir}/order_state", "hk_order", locate_by=ORDER_NUMBER)
     rows = _CHANGES.apply(changes).select(
         "hk_order",
         "o_orderkey",
@@ -86,11 +88,12 @@ def customer_lookup_stream(changes: DataFrame, data_dir: str, out_dir: str) -> S
     """Store each change once, with its customer's state in the vault and, if current, name and segment."""
     vault = stored_vault(changes.sparkSession, data_dir)
     tables = map(vault.history, ("customer_h", "customer_es", "customer_s"))
-    directory = materialize(key_directory(*tables, key="hk_customer", attributes=["c_name", "c_segment"]))
-    target = Table(changes.sparkSession, f"{out_dir}/enriched_changes")
-    events = _CHANGES.apply(changes).select("change_id", "o_orderkey", "hk_customer")
+    directory = Table(changes.sparkSession, f"{out_dir}/customer_directory", locate_by="c_custkey")
+    directory.replace(key_directory(*tables, key="hk_customer", attributes=["c_name", "c_segment"]))
+    target = Table(changes.sparkSession, f"{out_dir}/enriched_changes", locate_by="change_id")
+    events = _CHANGES.apply(changes).select("change_id", "o_orderkey", "hk_customer", "c_custkey")
     start = partial(stream_enriched, events, directory, target, key="hk_customer", event_id="change_id")
-    return StreamJob(start, target.read)
+    return StreamJob(start, lambda: target.read().drop("c_custkey"))
 
 
 def arrival_monitor_stream(changes: DataFrame, out_dir: str) -> StreamJob:
@@ -130,4 +133,4 @@ def webshop_landing_stream(spark: SparkSession, folder: str, out_dir: str, files
 
 def _vault_stream(changes: DataFrame, vault: Vault, table: str) -> StreamJob:
     start = partial(stream_into_vault, changes, vault, stage=ORDER_STAGE.name, tables=[table])
-    return StreamJob(start, partial(vault.read, table))
+    return StreamJob(start, lambda: vault.read(table).drop(ORDER_NUMBER))

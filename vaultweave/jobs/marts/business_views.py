@@ -6,9 +6,10 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vaultweave import BusinessHub, BusinessLink, EffectivitySatellite, Hub, HubRole, Link, Stage
-from vaultweave.functions import hex_hashes
+from vaultweave.functions import hex_hashes, natural_key
 from vaultweave.jobs.steps import (
     empty_vault,
     load_day_by_day,
@@ -27,15 +28,13 @@ from vaultweave.jobs.warehouse import (
     WAREHOUSE,
     stamped,
 )
-from vaultweave.operators.business import business_satellite
-from vaultweave.operators.hubs import new_keys
+from vaultweave.operators.business import current_versions
 from vaultweave.operators.ranking import newest_per_key
 from vaultweave.operators.satellites import staged_versions
+from vaultweave.scratch import materialize
 
 # The warehouse whose business hubs also have natural and integer keys.
-_WITH_MART_KEYS = WAREHOUSE.with_models(
-    *(replace(hub, natural_key=True, integer_key=True) for hub in WAREHOUSE.all(BusinessHub))
-)
+_WITH_MART_KEYS = WAREHOUSE.with_settings(natural_key=True, integer_key=True)
 
 
 def business_hub(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +65,13 @@ def business_sat_multi_active(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_sat_by_source_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's state by the source's own time, from versions that are stamped by arrival: late rows do not win.
 
-    Orders are never deleted, so the hub serves as the business hub.
+    Orders are never deleted and each version carries the order's number, so no hub needs to be joined.
     """
-    stage = staged(spark, data_dir, stamped(ORDER_STAGE, "received_at"))
-    payload = ["change_id", "o_status", "o_quantity", "o_total", "o_note", "changed_at"]
-    hub = new_keys(stage, None, key="hk_order", columns="o_orderkey")
+    stage = staged(spark, data_dir, stamped(replace(ORDER_STAGE, ghost=False), "received_at"))
+    payload = ["o_orderkey", "change_id", "o_status", "o_quantity", "o_total", "o_note", "changed_at"]
     satellite = staged_versions(stage, key="hk_order", hashdiff="hd_order_s", payload=payload)
-    orders = business_satellite(hub, satellite, key="hk_order", hashdiff="hd_order_s", rank_by=ORDER_OF_CHANGES)
-    return hex_hashes(orders)
+    orders = current_versions(satellite, key="hk_order", rank_by=ORDER_OF_CHANGES)
+    return hex_hashes(orders.select("hk_order", *payload, "last_updated", "dv_source"))
 
 
 def business_link(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -144,22 +142,24 @@ def business_link_roles(spark: SparkSession, data_dir: str, out_dir: str | None
 def business_link_three_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its present customer and product, where both are current.
 
-    Only the customer tables are stored; the others are computed from their sources. A change feed is no snapshot,
-    so the link's effectivity satellite is made from each order's newest change.
+    Only the customer tables are stored; the others are computed from their sources. The feed is read once, down to
+    each order's live relationship, so the link needs no effectivity satellite.
     """
     model = WAREHOUSE.with_models(
-        replace(ORDER_STAGE, name="stg_order_state", source="order_state"),
-        EffectivitySatellite(name="order_link_es", stage="stg_order_state", key="hk_order_link"),
+        replace(stamped(ORDER_STAGE, "first_seen_at"), source="live_orders"),
         BusinessHub(name="order_bh", hub="order_h"),
-        BusinessLink(
-            name="order_bl", link="order_l", effectivity="order_link_es", hubs=["order_bh", "customer_bh", "product_bh"]
-        ),
+        BusinessLink(name="order_bl", link="order_l", hubs=["order_bh", "customer_bh", "product_bh"]),
     )
-    feed = read(spark, data_dir, "order_feed")
     deliveries = {
-        "order_feed": feed,
-        "order_state": newest_per_key(feed, "o_orderkey", ORDER_OF_CHANGES),
+        "live_orders": materialize(_live_orders(read(spark, data_dir, "order_feed"))),
         "product_extract": read_newest(spark, data_dir, "product_extract"),
     }
-    vault = stored_vault(spark, data_dir, model=model)
-    return hex_hashes(vault.read_virtual("order_bl", deliveries))
+    return hex_hashes(stored_vault(spark, data_dir, model=model).read_virtual("order_bl", deliveries))
+
+
+def _live_orders(feed: DataFrame) -> DataFrame:
+    """Each order's customer and product after its newest change, and when it first had them."""
+    relationship = natural_key(feed, ORDER_STAGE.hashed["hk_order_link"])
+    last_change = F.max(F.struct(*ORDER_OF_CHANGES, "c_custkey", *PRODUCT_KEY)).alias("last_change")
+    relationships = feed.groupBy("o_orderkey", relationship).agg(last_change, F.min("changed_at").alias("first_seen_at"))
+    return newest_per_key(relationships, "o_orderkey", "last_change").select("o_orderkey", "last_change.*", "first_seen_at")

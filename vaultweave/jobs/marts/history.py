@@ -58,11 +58,12 @@ def customer_dimension_history(spark: SparkSession, data_dir: str, out_dir: str
 
 def order_fact_as_of(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one fact per order, with integer keys and the customer's version at the time of ordering."""
-    orders = newest_per_key(read(spark, data_dir, "order_feed"), "o_orderkey", ORDER_OF_CHANGES).select(
+    feed = read(spark, data_dir, "order_feed")
+    orders = newest_per_key(feed, "o_orderkey", ORDER_OF_CHANGES).select(
         "o_orderkey",
-        hash_key("c_custkey").alias("hk_customer"),
-        integer_key("c_custkey").alias("sk_customer"),
-        integer_key(*PRODUCT_KEY).alias("sk_product"),
+        hash_key(feed, "c_custkey").alias("hk_customer"),
+        integer_key(feed, "c_custkey").alias("sk_customer"),
+        integer_key(feed, PRODUCT_KEY).alias("sk_product"),
         "ordered_at",
         "o_status",
         "o_total",
@@ -98,7 +99,7 @@ def attribute_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_sat_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, since: datetime = datetime(2025, 1, 1)
 ) -> DataFrame:
-    """Merge the history from ``since`` on into a stored table of current customers; return each key's ``action``.
+    """Merge the history that a stored table of current customers lacks into it; return each key's ``action``.
 
     If there is no such table yet, it is first written as it stood just before ``since``.
     """
@@ -106,7 +107,7 @@ def business_sat_merge(
     state = KeyedTable(spark, f"{vault.folder}/customer_state", "hk_customer")
     if not state.exists():
         state.replace(vault.read("customer_bs", as_of=since - timedelta(microseconds=1)))
-    merge_current_state(vault, "customer_bs", state, since)
+    merge_current_state(vault, "customer_bs", state)
     action = F.coalesce(ACTION, F.lit("keep")).alias("action")
     values = ["c_custkey", *CUSTOMER_PAYLOAD, "last_updated", "dv_source"]
     return hex_hashes(state.last_changes().select("hk_customer", action, *values))

@@ -35,9 +35,9 @@ def check_source_key_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def findings(table: str, delivered: str, key: Sequence[str], version: Sequence[str]) -> DataFrame:
-        batch_keys = {"batch_date": F.to_date(delivered), "hash_key": hash_key(*key)}
-        rows = read(spark, data_dir, table).withColumns(batch_keys)
-        conflicts = checks.conflicting_versions(rows, key=list(batch_keys), version=version)
+        rows = read(spark, data_dir, table)
+        batch_keys = {"batch_date": F.to_date(delivered), "hash_key": hash_key(rows, key)}
+        conflicts = checks.conflicting_versions(rows.withColumns(batch_keys), key=list(batch_keys), version=version)
         return conflicts.select(F.lit(table).alias("source_table"), "*")
 
     products = findings("product_extract", "extract_date", PRODUCT_KEY, ["p_name", "p_price"])

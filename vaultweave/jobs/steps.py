@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime, time
+from collections.abc import Iterable, Iterator, Sequence
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultweave import Sources, Stage, Vault, VaultModel
-from vaultweave.conventions import RUN_TIME_COLUMN
+from vaultweave.conventions import DEFAULTS, RUN_TIME_COLUMN
 from vaultweave.functions import hex_hashes
 from vaultweave.jobs.warehouse import WAREHOUSE
 from vaultweave.plans.raw_models import RawModel
 from vaultweave.scratch import scratch_folder
 from vaultweave.sources.catalog import SourceName
-from vaultweave.sources.deliveries import daily_deliveries, newest_extract
+from vaultweave.sources.deliveries import Deliveries, daily_deliveries, newest_day, newest_extract
 from vaultweave.sources.table import Table
 
 # The vault tables that lie in the data folder.
@@ -67,6 +67,16 @@ def sources_for(vault: Vault, data_dir: str, tables: Sequence[str]) -> dict[Sour
     return {name: sources.read(name) for name in vault.model.sources_of(tables)}
 
 
+def daily_runs(vault: Vault, data_dir: str, tables: Sequence[str]) -> Iterator[tuple[datetime, Deliveries]]:
+    """The run time and extracts of each day on which a source of ``tables`` delivered."""
+    return daily_deliveries(sources_for(vault, data_dir, tables), "extract_date", DAILY_RUN_AT)
+
+
+def run_time_of(days: Iterable[date | None]) -> datetime:
+    """The time of the daily run on the last of some delivery ``days``; the ghost's time if nothing was delivered."""
+    return max((datetime.combine(day, DAILY_RUN_AT) for day in days if day), default=DEFAULTS.ghost_time)
+
+
 def load_day_by_day(vault: Vault, data_dir: str, tables: Sequence[str], delivered: str = "extract_date") -> None:
     """Load ``tables`` in one run per delivery day, in date order."""
     sources = sources_for(vault, data_dir, tables)
@@ -83,10 +93,21 @@ def load_newest_extracts(
     tables: Sequence[str],
     run_time: datetime | None = None,
     full_refresh: bool = False,
+    run_name: str | None = None,
 ) -> None:
-    """Load ``tables`` in one run from the newest extract of each source."""
-    extracts = {name: newest_extract(rows) for name, rows in sources_for(vault, data_dir, tables).items()}
-    vault.load(extracts, run_time, only=tables, full_refresh=tables if full_refresh else ())
+    """Load ``tables`` from the newest extract of each source.
+
+    Without ``run_time``, each table's run is dated by its own newest extract, so that daily runs can follow on. A
+    ``run_name`` tells it from the daily run of that time.
+    """
+    sources = sources_for(vault, data_dir, tables)
+    days = {name: newest_day(rows) for name, rows in sources.items()}
+    extracts = {name: rows.where(F.col("extract_date") == days[name]) for name, rows in sources.items()}
+    times = {table: run_time or run_time_of(map(days.get, vault.model.sources_of([table]))) for table in tables}
+    for at in sorted(set(times.values())):
+        due = [table for table in tables if times[table] == at]
+        run_id = run_name and f"{run_name} {at.isoformat()}"
+        vault.load(extracts, at, only=due, full_refresh=due if full_refresh else (), run_id=run_id)
 
 
 def load_whole_sources(vault: Vault, data_dir: str, tables: Sequence[str]) -> None:

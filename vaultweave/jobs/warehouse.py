@@ -69,7 +69,12 @@ ORDER_STAGE = Stage(
 CUSTOMER_HUB = Hub(name="customer_h", stage="stg_customer", key="hk_customer", business_key="c_custkey")
 CUSTOMER_EFFECTIVITY = EffectivitySatellite(name="customer_es", stage="stg_customer", key="hk_customer")
 CUSTOMER_SATELLITE = Satellite(
-    name="customer_s", stage="stg_customer", key="hk_customer", hashdiff="hd_customer_s", payload=CUSTOMER_PAYLOAD
+    name="customer_s",
+    stage="stg_customer",
+    key="hk_customer",
+    hashdiff="hd_customer_s",
+    payload=CUSTOMER_PAYLOAD,
+    personal="c_name",
 )
 CONTACT_SATELLITE = MultiActiveSatellite(
     name="contact_ms",
@@ -78,6 +83,7 @@ CONTACT_SATELLITE = MultiActiveSatellite(
     multi_active_key="contact_no",
     hashdiff="hd_contact_ms",
     payload=["contact_type", "contact_value", "is_verified"],
+    personal="contact_value",
 )
 SUBSCRIPTION_EFFECTIVITY = EffectivitySatellite(name="subscription_es", stage="stg_subscription", key="hk_subscription")
 ORDER_SATELLITE = Satellite(
@@ -144,9 +150,14 @@ WAREHOUSE = VaultModel(
 )
 
 
+def with_derived(stage: Stage, **derived: str) -> Stage:
+    """``stage`` with further or other derived columns."""
+    return replace(stage, derived={**stage.derived, **derived})
+
+
 def stamped(stage: Stage, load_time: str) -> Stage:
     """``stage`` with another column, or the run time, as its load time."""
-    return replace(stage, derived={**stage.derived, "last_updated": load_time})
+    return with_derived(stage, last_updated=load_time)
 
 
 # The warehouse for sources whose own change stamps cannot be trusted: every row is stamped with its run's time.

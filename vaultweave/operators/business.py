@@ -57,20 +57,20 @@ def business_hub(
     are never deleted, as those of transactions, needs no ``effectivity``.
     """
     key = key.lower()
-    business_key = [column(name) for name in columns_except(hub, [key, *conventions.audit_columns, LOAD_NO])]
+    business_key = columns_except(hub, [key, *conventions.audit_columns, LOAD_NO])
     entity = key.removeprefix(HASH_KEY_PREFIX)
     extra_keys = []
     if natural_key:
-        extra_keys.append(functions.natural_key(*business_key).alias(NATURAL_KEY_PREFIX + entity))
+        extra_keys.append(functions.natural_key(hub, business_key).alias(NATURAL_KEY_PREFIX + entity))
     if integer_key:
-        extra_keys.append(functions.integer_key(*business_key).alias(INTEGER_KEY_PREFIX + entity))
+        extra_keys.append(functions.integer_key(hub, business_key).alias(INTEGER_KEY_PREFIX + entity))
     current = hub if effectivity is None else hub.join(live_keys(effectivity, key, conventions), key)
     return current.select(key, *extra_keys, *map(column, columns_except(hub, [key, LOAD_NO])))
 
 
 def business_link(
     link: DataFrame,
-    effectivity: DataFrame,
+    effectivity: DataFrame | None,
     hubs: Sequence[LinkedHub],
     *,
     key: str,
@@ -78,7 +78,8 @@ def business_link(
 ) -> DataFrame:
     """The live relationships whose keys are current in all ``hubs``, with each hub's columns.
 
-    Where hubs share a column name, the earlier hub's column is the one returned.
+    Where hubs share a column name, the earlier hub's column is the one returned. Without ``effectivity``, all
+    relationships are live.
     """
     hub_keys = [in_role(hub.key, hub.role) for hub in hubs]
     rows = live_relationships(link, effectivity, key, conventions).select(key, *hub_keys, *conventions.audit_columns)
@@ -119,10 +120,11 @@ def business_satellite(
 
 
 def live_relationships(
-    link: DataFrame, effectivity: DataFrame, key: str, conventions: Conventions = DEFAULTS
+    link: DataFrame, effectivity: DataFrame | None, key: str, conventions: Conventions = DEFAULTS
 ) -> DataFrame:
     """The link rows, but for the ghost, whose own key is live, whatever became of their hubs' keys."""
-    return link.where(~conventions.is_ghost(key)).join(live_keys(effectivity, key, conventions), key).drop(LOAD_NO)
+    real = link.where(~conventions.is_ghost(key)).drop(LOAD_NO)
+    return real if effectivity is None else real.join(live_keys(effectivity, key, conventions), key)
 
 
 def current_versions(

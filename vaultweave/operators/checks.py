@@ -7,9 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultweave.columns import Names, names
+from vaultweave.columns import Names, column, names, types_of
 from vaultweave.conventions import DEFAULTS, IS_DELETED, Conventions
-from vaultweave.functions import comparable_payload, hash_key, normalized
+from vaultweave.functions import as_text, comparable_payload, hash_key, normalized
 from vaultweave.operators.ranking import newest_per_key, union_all
 from vaultweave.operators.skew import lookup
 
@@ -35,7 +35,7 @@ def key_collisions(rows: DataFrame, *, key: str, fields: Names, conventions: Con
     return (
         rows.groupBy(*names(fields))
         .agg(F.count("*").alias("row_count"))
-        .withColumn(key, hash_key(*names(fields), conventions=conventions))
+        .withColumn(key, hash_key(rows, fields, conventions))
         .select(key, *names(fields), sharing.alias("pair_count"), "row_count")
         .where("pair_count > 1")
     )
@@ -48,11 +48,13 @@ def key_spellings(rows: DataFrame, *, key: str, fields: Names, conventions: Conv
     """
     fields = names(fields)
     cleaned = [normalized(field) for field in fields]
+    texts = rows.select(*(as_text(column(name), kind).alias(name) for name, kind in types_of(rows, fields).items()))
     spellings = (
-        rows.groupBy(*(F.coalesce(F.col(field).cast("string"), F.lit("")).alias(field) for field in fields))
+        texts.fillna("")
+        .groupBy(*fields)
         .agg(F.count("*").alias("row_count"))
         .where(F.coalesce(*cleaned).isNotNull())
-        .withColumns({key: hash_key(*fields, conventions=conventions), "_meaning": F.struct(*cleaned)})
+        .withColumns({key: hash_key(texts, fields, conventions), "_meaning": F.struct(*cleaned)})
     )
     master = F.min_by(key, F.struct(-F.col("row_count"), *fields)).alias(f"master_{key}")
     masters = spellings.groupBy("_meaning").agg(master, F.count("*").alias("_spellings")).where("_spellings > 1")

@@ -83,6 +83,14 @@ def live_keys(effectivity: DataFrame, key: Names, conventions: Conventions = DEF
     return newest.where(~F.col(IS_DELETED)).select(*names(key))
 
 
+def keys_deleted_before(
+    effectivity: DataFrame, key: str, instant: datetime, conventions: Conventions = DEFAULTS
+) -> DataFrame:
+    """The keys, but for the ghost, that were deleted before ``instant`` and have not returned."""
+    newest = newest_per_key(effectivity.where(~conventions.is_ghost(key)), key, conventions.load_time)
+    return newest.where(F.col(IS_DELETED) & (F.col(conventions.load_time) < timestamp(instant))).select(key)
+
+
 def _side_by_side(
     stages: DataFrame | Sequence[DataFrame], stored: DataFrame | None, key: Names, conventions: Conventions
 ) -> DataFrame:

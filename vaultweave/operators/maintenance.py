@@ -1,46 +1,48 @@
-"""Rewrites of a satellite's stored history."""
+"""Rewrites of a satellite's stored history. Rows keep their load numbers, which order those of equal load time."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultweave import functions
 from vaultweave.columns import Names, column, columns_except, names
 from vaultweave.conventions import DEFAULTS, LOAD_NO, Conventions
-from vaultweave.operators.history import stored_timeline
-from vaultweave.operators.ranking import newest_per_key
-from vaultweave.operators.timeline import Following, Previous, RunningCount
+from vaultweave.operators.skew import lookup
+from vaultweave.operators.timeline import Following, Previous, RunningCount, Timeline
 
 
-def rehashed(
-    satellite: DataFrame,
-    *,
-    key: Names,
-    hashdiff: str,
-    payload: Names,
-    exclude: Names = (),
-    case_sensitive: bool = False,
-    conventions: Conventions = DEFAULTS,
-) -> DataFrame:
-    """Every version once, with its hashdiff under today's rule, ``old_hashdiff`` and ``is_changed``.
+def rehashed(history: DataFrame, *, hashdiff: str, fresh: Column) -> DataFrame:
+    """Every version with the ``fresh`` hashdiff, ``old_hashdiff`` and ``is_changed``. Only exact copies are dropped.
 
     A hashdiff stored under an older rule never equals a staged one, so the next load would version its key
     again although nothing has changed.
     """
-    load_time = conventions.load_time
-    fresh = functions.hashdiff(
-        satellite, payload, exclude=exclude, case_sensitive=case_sensitive, conventions=conventions
-    )
+    versions = history.groupBy(*map(column, columns_except(history, [LOAD_NO]))).agg(F.max(LOAD_NO).alias(LOAD_NO))
+    renewed = versions.withColumns({hashdiff.lower(): fresh, "old_hashdiff": F.col(hashdiff)})
+    return renewed.withColumn("is_changed", ~F.equal_null(hashdiff, "old_hashdiff"))
+
+
+def erased(history: DataFrame, due: DataFrame, *, key: str, personal: Names, hashdiff: str, fresh: Column) -> DataFrame:
+    """Every row, with ``is_erased``. Those of the keys in ``due`` have lost their ``personal`` values.
+
+    They also get the ``fresh`` hashdiff of what is left, because the old one would confirm a guessed value.
+    ``is_changed`` says whether that made a difference.
+    """
+    is_erased = F.isnotnull("_due")
+    state = F.struct(hashdiff, *(column(name).isNull() for name in names(personal)))
     return (
-        newest_per_key(satellite, [*names(key), load_time], load_time)
-        .withColumns({hashdiff.lower(): fresh, "old_hashdiff": F.col(hashdiff)})
-        .withColumn("is_changed", ~F.equal_null(hashdiff, "old_hashdiff"))
+        lookup(history, due.select(key, F.lit(True).alias("_due")).distinct(), key)
+        .withColumn("_before", state)
+        .withColumns({name: F.when(~is_erased, column(name)) for name in names(personal)})
+        .withColumn(hashdiff.lower(), F.when(is_erased, fresh).otherwise(F.col(hashdiff)))
+        .withColumns({"is_erased": is_erased, "is_changed": state != F.col("_before")})
+        .drop("_due", "_before")
     )
 
 
 def compacted(
-    satellite: DataFrame,
+    history: DataFrame,
     *,
     key: Names,
     payload: Names,
@@ -49,15 +51,18 @@ def compacted(
 ) -> DataFrame:
     """The versions whose payload really differs from the one before, whatever their stored hashdiffs say.
 
-    ``merged_count`` is the number of versions that a row stands for: itself and those dropped after it.
+    Different versions of one key and time all stay. ``merged_count`` is the number of versions that a row stands
+    for: itself and those dropped after it.
     """
-    columns = columns_except(satellite, [LOAD_NO])
-    state = functions.comparable_payload(satellite, payload, case_sensitive=case_sensitive)
+    columns = columns_except(history, [LOAD_NO])
+    state = functions.comparable_payload(history, payload, case_sensitive=case_sensitive)
+    spelling = F.xxhash64(F.to_json(F.struct(*map(column, columns))))
+    within_one_time = {"_load": F.col(LOAD_NO), "_state": F.xxhash64(F.to_json(state)), "_spelling": spelling}
     is_kept = ~F.equal_null(state, "_state_before")
     # A key's last row stays in the line until the end, to tell the last kept row how many rows followed it.
     first_of_next_run = F.col("_position") + (~is_kept).cast("int")
     return (
-        stored_timeline(satellite, key, columns, conventions)
+        Timeline.of(history.withColumns(within_one_time), key, [conventions.load_time, *within_one_time])
         .with_columns(
             _state_before=Previous(state),
             _position=RunningCount(F.lit(True)),
@@ -66,5 +71,6 @@ def compacted(
         .where(is_kept | F.isnull("_next_time"))
         .with_columns(_next_run=Following(first_of_next_run))
         .rows.where(is_kept)
-        .select(*map(column, columns), F.coalesce(F.expr("_next_run - _position"), F.lit(1)).alias("merged_count"))
+        .withColumn("merged_count", F.coalesce(F.expr("_next_run - _position"), F.lit(1)))
+        .select(*map(column, columns), F.col("_load").alias(LOAD_NO), "merged_count")
     )

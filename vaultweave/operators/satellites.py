@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultweave import functions
-from vaultweave.columns import Names, column, columns_except, names
+from vaultweave.columns import Names, column, columns_except, listed, names
 from vaultweave.conventions import DEFAULTS, IS_DELETED, Conventions
 from vaultweave.operators.ranking import newest_per_key
 from vaultweave.operators.skew import lookup
 from vaultweave.operators.timeline import Previous, Timeline
+from vaultweave.scratch import materialize
 
 # The columns that hold the load time and hashdiff of a key's newest stored row.
 STORED_AT = "_stored_at"
@@ -26,17 +27,19 @@ def staged_versions(
     hashdiff: str,
     payload: Names,
     exclude: Names = (),
+    also_hashed: Names = (),
     case_sensitive: bool = False,
     carry: Names = (),
     conventions: Conventions = DEFAULTS,
 ) -> DataFrame:
     """Staged rows in a satellite's layout: key, hashdiff, load time, record source, payload.
 
-    Payload columns in ``exclude`` are stored but do not enter the hashdiff. Columns in ``carry`` are passed
-    along for the steps that order a key's rows.
+    Payload columns in ``exclude`` are stored but do not enter the hashdiff, and the expressions and constants in
+    ``also_hashed`` the other way round. Columns in ``carry`` are passed along for the steps that order a key's rows.
     """
+    entries = listed(payload) + listed(also_hashed)
     fingerprint = functions.hashdiff(
-        stage, payload, exclude=exclude, case_sensitive=case_sensitive, conventions=conventions
+        stage, entries, exclude=exclude, case_sensitive=case_sensitive, conventions=conventions
     )
     rest = dict.fromkeys([*conventions.audit_columns, *names(payload), *names(carry)])
     return stage.select(
@@ -44,15 +47,13 @@ def staged_versions(
     )
 
 
-def after_high_water_mark(versions: DataFrame, stored: DataFrame, conventions: Conventions = DEFAULTS) -> DataFrame:
-    """The rows that are later than everything in ``stored``; all rows if it is empty.
+def after_high_water_mark(versions: DataFrame, mark: str | None, conventions: Conventions = DEFAULTS) -> DataFrame:
+    """The rows that are later than ``mark``, a table's greatest load time as text; all rows if there is none.
 
     The mark enters the plan as a literal, so the source's scan can skip older files. It also drops late rows
     of keys that were never seen: :func:`vaultweave.operators.checks.late_rows` lists what would be lost.
     """
-    load_time = conventions.load_time
-    (mark,) = stored.select(F.max(load_time).cast("string")).first()
-    return versions if mark is None else versions.where(F.col(load_time) > F.lit(mark))
+    return versions if mark is None else versions.where(F.col(conventions.load_time) > F.lit(mark))
 
 
 def changed_versions(
@@ -129,23 +130,40 @@ def multi_active_changes(
     key is unseen, or if it is later than the key's newest row and that row is deleted or has another hashdiff.
     A live key that the snapshot lacks gets a tombstone: its newest row again, deleted, at ``run_time``.
     """
-    offered = versions.distinct().withColumn(IS_DELETED, F.lit(False))
     if stored is None:
-        return offered
+        return versions.distinct().withColumn(IS_DELETED, F.lit(False))
+    load_time = conventions.load_time
+    differences = materialize(
+        multi_active_differences(versions, stored, key=key, hashdiff=hashdiff, conventions=conventions)
+    )
+    news = differences.where(F.isnotnull("new")).select("_key.*", "new.*", F.lit(False).alias(IS_DELETED))
+    # Only now are stored payloads read. The differences are few and of known size, so Spark can broadcast them.
+    vanished = differences.where(F.isnull("new")).select("_key", STORED_AT)
+    is_last_row = (F.struct(*names(key)) == F.col("_key")) & (F.col(load_time) == F.col(STORED_AT))
+    last_rows = newest_per_key(stored.join(vanished, is_last_row, "left_semi"), key, load_time)
+    tombstones = last_rows.withColumns({load_time: functions.timestamp(run_time), IS_DELETED: F.lit(True)})
+    return news.unionByName(tombstones, allowMissingColumns=True).select(*map(column, news.columns))
+
+
+def multi_active_differences(
+    versions: DataFrame, stored: DataFrame, *, key: Names, hashdiff: str, conventions: Conventions = DEFAULTS
+) -> DataFrame:
+    """Each ``_key`` that a snapshot changes, with its stored time and its ``new`` row, which is null if it vanished.
+
+    The snapshot is shuffled once, and of the history only key, time, hashdiff and delete flag.
+    """
     load_time = conventions.load_time
     # As one struct the key matches on nulls too, and the ranking and the join share a single shuffle.
     whole_key = F.struct(*names(key)).alias("_key")
-    row = F.struct(*map(column, columns_except(offered, names(key))))
-    with_new_columns = stored.unionByName(offered.where(F.lit(False)), allowMissingColumns=True)
-    newest = newest_per_key(with_new_columns.select(whole_key, "*"), "_key", load_time)
-    pairs = offered.select(whole_key, row.alias("new")).join(newest.select("_key", row.alias("old")), "_key", "full")
+    offered = versions.select(whole_key, F.struct(*map(column, columns_except(versions, names(key)))).alias("new"))
+    newest = newest_per_key(stored.select(whole_key, "*"), "_key", load_time)
+    pairs = offered.join(newest.select("_key", F.struct(load_time, hashdiff, IS_DELETED).alias("old")), "_key", "full")
 
     new, old = F.col("new"), F.col("old")
     was_deleted = old[IS_DELETED].eqNullSafe(True)
     supersedes = (new[load_time] > old[load_time]) & (was_deleted | (new[hashdiff] != old[hashdiff]))
-    tombstone = old.withField(load_time, functions.timestamp(run_time)).withField(IS_DELETED, F.lit(True))
     changes = pairs.where(old.isNull() | supersedes | (new.isNull() & ~was_deleted))
-    return changes.select("_key", F.coalesce(new, tombstone).alias("row")).select("_key.*", "row.*")
+    return changes.select("_key", "new", old[load_time].alias(STORED_AT)).distinct()
 
 
 def with_newest_stored(

@@ -1,13 +1,13 @@
 """A satellite load that treats each row of a batch as a load of its own, in the order of arrival.
 
-Whether a row is taken depends on the last row that was taken, which no window function can state. Spark
-therefore partitions and sorts the rows, and a few lines of Python pass over them in Arrow batches, holding one
-time and one hashdiff.
+Whether a row is taken depends on the last row that was taken, which no window function can state. So each key's
+positions, times and hashdiffs are folded as one array, and only then joined to their payloads. A hot key is cut
+into slices first, which bounds these arrays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultweave.columns import Names, names
@@ -16,6 +16,9 @@ from vaultweave.operators.satellites import STORED_AT, STORED_HASHDIFF, with_new
 from vaultweave.operators.skew import SLICE, cut_into_slices, find_hot_keys, lookup
 from vaultweave.scratch import materialize
 
+# Appending to an array copies it, so a long one is built from parts of this many steps.
+_PART = 256
+
 
 def versions_in_sequence(
     versions: DataFrame,
@@ -30,64 +33,67 @@ def versions_in_sequence(
 
     The result does not depend on where a stream is cut into batches, nor on redelivered rows.
     """
-    key, sequence, load_time = names(key), names(sequence), conventions.load_time
+    key, load_time = names(key), conventions.load_time
+    step = F.struct(F.struct(*names(sequence)).alias("position"), _version(load_time, hashdiff).alias("version"))
     nothing = versions.where(F.lit(False))
-    rows = with_newest_stored(versions, nothing if stored is None else stored, key, hashdiff, conventions)
+    rows = (
+        with_newest_stored(versions, nothing if stored is None else stored, key, hashdiff, conventions)
+        .where(F.isnull(STORED_AT) | (F.col(load_time) > F.col(STORED_AT)))
+        .select(*key, step.alias("_step"), _version(STORED_AT, STORED_HASHDIFF).alias("_start"))
+    )
     hot = find_hot_keys(versions, key)
-    walked = _walk(rows.where(~hot.matches) if hot else rows, key, sequence, hashdiff, load_time)
+    walked = _walk(_lined_up(rows.where(~hot.matches) if hot else rows, key))
     if hot:
-        slices = cut_into_slices(rows.where(hot.matches).distinct(), key + sequence, hot.slice_count)
-        walked = walked.unionByName(_walk_slices(slices, key, sequence, hashdiff, load_time).drop(SLICE))
-    return walked.where("_taken").drop("_taken", STORED_AT, STORED_HASHDIFF)
+        slices = cut_into_slices(rows.where(hot.matches).distinct(), [*key, "_step"], hot.slice_count)
+        walked = walked.unionByName(_walk_slices(materialize(_lined_up(slices, [*key, SLICE])), key).drop(SLICE))
+    identity = F.struct(*key, "_step")
+    taken = walked.withColumn("_step", F.explode_outer("_taken")).select(identity.alias("_identity"))
+    offered = versions.withColumn("_step", step).withColumn("_identity", identity).drop("_step")
+    return offered.dropDuplicates(["_identity"]).join(taken, "_identity").drop("_identity")
+
+
+def _version(load_time: str, hashdiff: str) -> Column:
+    return F.struct(F.col(load_time).alias("at"), F.col(hashdiff).alias("hashdiff"))
+
+
+def _lined_up(rows: DataFrame, group: list[str]) -> DataFrame:
+    """Per group, the stored version as ``_start`` and the offered ``_steps`` in order."""
+    return rows.groupBy(*group, "_start").agg(F.sort_array(F.collect_list("_step")).alias("_steps"))
+
+
+def _walk(lines: DataFrame) -> DataFrame:
+    """Replace each line's start and steps by those steps that are ``_taken``."""
+    none = F.slice("_steps", 1, 0)
+
+    def last_version(steps: Column) -> Column:
+        return F.try_element_at(steps, F.lit(-1))["version"]
+
+    def take_part(earlier: Column, first: Column) -> Column:
+        def take(taken: Column, step: Column) -> Column:
+            offered, newest = step["version"], F.coalesce(last_version(taken), last_version(earlier), "_start")
+            is_change = (offered["at"] > newest["at"]) & (offered["hashdiff"] != newest["hashdiff"])
+            return F.when(newest["hashdiff"].isNull() | is_change, F.array_append(taken, step)).otherwise(taken)
+
+        return F.concat(earlier, F.aggregate(F.slice("_steps", first, _PART), none, take))
+
+    taken = F.aggregate(F.sequence(F.lit(1), F.size("_steps"), F.lit(_PART)), none, take_part)
+    return lines.withColumn("_taken", taken).drop("_start", "_steps")
 
 
-def _walk_slices(slices: DataFrame, key: list[str], sequence: list[str], hashdiff: str, load_time: str) -> DataFrame:
-    """Walk the slices of hot keys in parallel, each from a guess at the row taken last before it.
+def _walk_slices(slices: DataFrame, key: list[str]) -> DataFrame:
+    """Walk the slices of hot keys in parallel, each from a guess at the version taken last before it.
 
     The guesses are corrected from the outcome until they stand. Each pass settles at least one more slice, and
     as walks from different starts soon take the same rows, two or three passes are usually enough.
     """
     group = [*key, SLICE]
     earlier = Window.partitionBy(*key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    last_taken = F.max(F.when(F.col("_taken"), F.struct(load_time, hashdiff)))
-    from_start = {
-        STORED_AT: F.coalesce(F.col("_start")[load_time], STORED_AT),
-        STORED_HASHDIFF: F.coalesce(F.col("_start")[hashdiff], STORED_HASHDIFF),
-    }
-    walked, guessed = _walk(slices, group, sequence, hashdiff, load_time), None
+    last_taken = F.try_element_at("_taken", F.lit(-1))["version"]
+    walked, guessed = _walk(slices), None
     while True:
-        # Only the first key of a slice has earlier slices, so there is at most one start per slice.
-        starts = walked.groupBy(*group).agg(F.max(last_taken).over(earlier).alias("_start"))
-        starts = materialize(starts.where(F.isnotnull("_start")))
-        if guessed is not None and starts.exceptAll(guessed).isEmpty():
+        # Only the first key of a slice has earlier slices, so there is at most one guess per slice.
+        guesses = materialize(walked.select(*group, F.max(last_taken).over(earlier).alias("_guess")).dropna(subset="_guess"))
+        if guessed is not None and guesses.exceptAll(guessed).isEmpty():
             return walked
-        restarted = lookup(slices, F.broadcast(starts), group).withColumns(from_start).drop("_start")
-        walked, guessed = _walk(restarted, group, sequence, hashdiff, load_time), starts
-
-
-def _walk(rows: DataFrame, group: list[str], sequence: list[str], hashdiff: str, load_time: str) -> DataFrame:
-    """Mark in ``_taken`` the rows that are taken when each group starts from its stored time and hashdiff."""
-    order = [*sequence, load_time, hashdiff]
-    opens_group = F.row_number().over(Window.partitionBy(*group).orderBy(*order)) == 1
-    lined_up = rows.withColumn("_opens_group", opens_group).sortWithinPartitions(*group, *order)
-    times, hashdiffs = (load_time, STORED_AT), (hashdiff.lower(), STORED_HASHDIFF)
-
-    # A nested function is shipped by value, so executors need not have this package installed.
-    def mark_taken(batches):
-        import pyarrow
-
-        newest_at = newest_hashdiff = None
-        for batch in batches:
-            columns = [batch["_opens_group"], *(batch[name].cast("int64") for name in times)]
-            columns += [batch[name] for name in hashdiffs]
-            taken = []
-            for opens, at, stored_at, own, stored in zip(*(column.to_pylist() for column in columns), strict=True):
-                if opens:
-                    newest_at, newest_hashdiff = stored_at, stored
-                taken.append(newest_at is None or (at > newest_at and own != newest_hashdiff))
-                if taken[-1]:
-                    newest_at, newest_hashdiff = at, own
-            yield batch.append_column("_taken", pyarrow.array(taken, pyarrow.bool_()))
-
-    schema = lined_up.withColumn("_taken", F.lit(True)).schema.toNullable()
-    return lined_up.mapInArrow(mark_taken, schema).drop("_opens_group")
+        restarted = lookup(slices, F.broadcast(guesses), group).withColumn("_start", F.coalesce("_guess", "_start"))
+        walked, guessed = _walk(restarted.drop("_guess")), guesses

@@ -8,15 +8,13 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField
+from pyspark.sql.types import BinaryType, StringType, StructField, TimestampType
 
 from vaultweave.columns import Names, column, columns_except, names, types_of
 from vaultweave.conventions import DEFAULTS, HASH_KEY_PREFIX, HASHDIFF_PREFIX, Conventions
 from vaultweave.errors import MetadataError
-from vaultweave.functions import as_text, hash_key, timestamp
-
-# A derived column that starts with this mark is a constant text.
-CONSTANT_MARK = "!"
+from vaultweave.functions import hash_key, in_utc, timestamp
+from vaultweave.functions.entries import constant_or_expression
 
 # A derived column with this value is the time of the run, which unlike the clock is the same on a retry.
 RUN_TIME = "@run_time"
@@ -35,6 +33,9 @@ Derivation = str | float | bool | Column
 # The fields of a hash key: one name, names separated by commas, a list of names or SQL expressions, or a rule.
 HashFields = str | Sequence[str] | AllExcept
 
+# Pairs of a load time and a record source column that some tables use in place of the vault's.
+AuditColumns = Sequence[tuple[str, str]]
+
 
 def stage(
     source: DataFrame,
@@ -45,17 +46,19 @@ def stage(
     ghost: bool = True,
     run_time: datetime | Column | None = None,
     conventions: Conventions = DEFAULTS,
+    other_audit_columns: AuditColumns = (),
 ) -> DataFrame:
     """Prepare ``source`` for the vault's loads, keeping every row.
 
     ``derived`` columns are constants (``'!crm'``), ``RUN_TIME`` or SQL expressions over the source.
     ``hashed`` columns are hash keys over source and derived columns. Columns come in the order source,
-    derived, hashed, with lower-case names; a later one replaces an earlier one of the same name.
+    derived, hashed, with lower-case names; a later one replaces an earlier one of the same name. A load time
+    with a time zone becomes the time in UTC without one, as run times are.
     """
     derivations = {name.lower(): _derived(rule, run_time) for name, rule in (derived or {}).items()}
     with_derived = _override(source, derivations)
     keys = {
-        name.lower(): hash_key(*_key_fields(fields, source, with_derived), conventions=conventions)
+        name.lower(): hash_key(with_derived, _key_fields(fields, source, with_derived), conventions)
         for name, fields in (hashed or {}).items()
     }
     staged = _override(with_derived, keys)
@@ -63,28 +66,32 @@ def stage(
         if not (derivations or keys):
             raise MetadataError("a stage without source columns needs derived or hashed columns")
         staged = staged.drop(*columns_except(staged, [*derivations, *keys]))
-    return staged.union(ghost_row(staged, conventions)) if ghost else staged
+    load_times = {conventions.load_time, *(load_time for load_time, _ in other_audit_columns)}
+    if zoned := [field.name for field in staged.schema if field.name in load_times and field.dataType == TimestampType()]:
+        staged = staged.withColumns({name: in_utc(column(name)) for name in zoned})
+    return staged.union(ghost_row(staged, conventions, other_audit_columns)) if ghost else staged
 
 
-def ghost_row(like: DataFrame, conventions: Conventions = DEFAULTS) -> DataFrame:
+def ghost_row(like: DataFrame, conventions: Conventions = DEFAULTS, other_audit_columns: AuditColumns = ()) -> DataFrame:
     """The row that stands in for a missing business key, with the columns and types of ``like``.
 
     Rows without a business key hash to the ghost key, so this row keeps them in inner joins.
     """
-    values = (_ghost_value(field, conventions).cast(field.dataType).alias(field.name) for field in like.schema)
+    audit = {}
+    for load_time, record_source in (conventions.audit_columns, *other_audit_columns):
+        audit |= {load_time: timestamp(conventions.ghost_time), record_source: F.lit(conventions.ghost_source)}
+    values = (_ghost_value(field, conventions, audit).cast(field.dataType).alias(field.name) for field in like.schema)
     return like.sparkSession.range(1, numPartitions=1).select(*values)
 
 
-def _ghost_value(field: StructField, conventions: Conventions) -> Column:
+def _ghost_value(field: StructField, conventions: Conventions, audit: Mapping[str, Column]) -> Column:
     name = field.name.lower()
     if name.startswith((HASH_KEY_PREFIX, HASHDIFF_PREFIX)):
         if isinstance(field.dataType, BinaryType):
             return conventions.ghost_hash()
         if isinstance(field.dataType, StringType):
             return F.lit(conventions.ghost_key)
-    if name == conventions.load_time:
-        return timestamp(conventions.ghost_time)
-    return F.lit(conventions.ghost_source if name == conventions.record_source else None)
+    return audit.get(name, F.lit(None))
 
 
 def _override(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
@@ -94,22 +101,18 @@ def _override(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
 
 
 def _derived(rule: Derivation, run_time: datetime | Column | None) -> Column:
+    if isinstance(rule, list | tuple | set | Mapping):
+        raise MetadataError(f"a derived column is one constant or expression, not {rule!r}")
     if not isinstance(rule, str):
         return F.lit(rule)
     if rule == RUN_TIME:
         if run_time is None:
             raise MetadataError(f"a stage that uses {RUN_TIME} needs a run time")
         return timestamp(run_time) if isinstance(run_time, datetime) else run_time
-    return F.lit(rule.removeprefix(CONSTANT_MARK)) if rule.startswith(CONSTANT_MARK) else F.expr(rule)
+    return constant_or_expression(rule)
 
 
-def _key_fields(fields: HashFields, source: DataFrame, with_derived: DataFrame) -> list[Column]:
+def _key_fields(fields: HashFields, source: DataFrame, with_derived: DataFrame) -> Sequence[str]:
     if isinstance(fields, AllExcept):
-        fields = columns_except(source, types_of(with_derived, fields.excluded))
-    elif isinstance(fields, str):
-        fields = [field.strip() for field in fields.split(",")]
-    known = types_of(with_derived, with_derived.columns)
-    return [
-        as_text(column(name), known[name]) if name in known else F.expr(field)
-        for field, name in zip(fields, names(fields), strict=True)
-    ]
+        return columns_except(source, types_of(with_derived, fields.excluded))
+    return [field.strip() for field in fields.split(",")] if isinstance(fields, str) else fields

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import functions as F
 
-from vaultweave.functions import timestamp
+from vaultweave.conventions import LOAD_NO
 from vaultweave.operators.merge import state_changes
 from vaultweave.operators.ranking import union_all
 from vaultweave.plans.raw_models import Satellite
@@ -14,21 +12,36 @@ from vaultweave.plans.vault import Vault
 from vaultweave.plans.view_models import BusinessHub, BusinessSatellite
 from vaultweave.sources.keyed_table import KeyedTable
 from vaultweave.sources.pruning import key_filter
+from vaultweave.sources.table import Load
 
 
-def merge_current_state(vault: Vault, view: str, state: KeyedTable, since: datetime) -> None:
-    """Merge into ``state`` what the history from ``since`` on changes in a hub's business satellite ``view``.
+def merge_current_state(vault: Vault, view: str, state: KeyedTable) -> None:
+    """Bring ``state`` up to a hub's business satellite ``view``, writing only the differences, in one load.
 
-    Only keys with a row at or after ``since`` can have changed. If they are few, the view is computed for them
-    alone; otherwise it is computed whole. Either way only the differences are written, in one load.
+    The state records the last load of each table that it holds. Only keys in later loads can have changed, however
+    old their stamps are, and if they are few the view is computed for them alone. Where that load is not known or no
+    longer there, as after a rewrite, all keys are compared. A state that does not exist yet is written whole.
     """
     model = vault.model
     satellite_view = model.get(view, BusinessSatellite)
     parent = model.get(satellite_view.parent, BusinessHub)
     satellite = model.get(satellite_view.satellite, Satellite)
-    tables = {name: vault.history(name) for name in (*parent.inputs, satellite.name)}
-
-    is_new = F.col(model.conventions.load_time) >= timestamp(since)
-    touched = key_filter(union_all(rows.where(is_new).select(state.key) for rows in tables.values()), state.key)
-    wanted = model.read(view, lambda name: touched(tables[name]))
-    state.merge(state_changes(touched(state.read()), wanted, state.key))
+    tables = {name: vault.own_table(name) for name in (*parent.inputs, satellite.name)}
+    loads = {name: table.loads() for name, table in tables.items()}
+    histories = {name: table.history() for name, table in tables.items()}
+    reached = {name: _place(own[-1]) for name, own in loads.items()}
+    if not state.exists():
+        state.replace(model.read(view, histories.get), merged=reached)
+        return
+
+    merged, stored = state.tags().get("merged", {}), state.read()
+    if all(merged.get(name) in map(_place, own) for name, own in loads.items()):
+        later = (rows.where(F.col(LOAD_NO) > merged[name]["number"]) for name, rows in histories.items())
+        touched = key_filter(union_all(rows.select(state.key) for rows in later), state.key)
+        histories, stored = {name: touched(rows) for name, rows in histories.items()}, touched(stored)
+    state.merge(state_changes(stored, model.read(view, histories.get), state.key), merged=reached)
+
+
+def _place(load: Load) -> dict[str, int | str]:
+    """What tells a load from all others that its table has ever had."""
+    return {"number": load.number, "folder": load.folder}

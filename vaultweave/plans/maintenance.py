@@ -1,43 +1,58 @@
 """Rewriting a stored satellite by its metadata.
 
-Each function returns a report on the rewrite. It is a plan over the replaced files, which stay where they are,
-so it costs nothing unless somebody reads it.
+Each function returns a report on the rewrite. It is a plan over files that stay where they are, so it costs nothing
+unless somebody reads it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from vaultweave.operators.maintenance import compacted, rehashed
+from vaultweave.conventions import LOAD_NO
+from vaultweave.errors import MetadataError
+from vaultweave.operators.maintenance import compacted, erased, rehashed
 from vaultweave.plans.raw_models import PayloadModel, Satellite
 from vaultweave.plans.vault import Vault
 
 
 def rehash_satellite(vault: Vault, name: str) -> DataFrame:
     """Recompute all stored hashdiffs, as is needed after the payload or the hashing rule has changed."""
-    model = vault.model.get(name, PayloadModel)
-    report = rehashed(
-        vault.history(name),
-        key=model.whole_key,
-        hashdiff=model.hashdiff,
-        payload=model.payload,
-        exclude=model.exclude,
-        case_sensitive=model.case_sensitive,
-        conventions=vault.model.conventions,
-    )
-    vault.table(name).rewrite(report.drop("old_hashdiff", "is_changed"))
-    return report
+    model, table = vault.model.get(name, PayloadModel), vault.own_table(name)
+    fresh = model.fingerprint(table.history(), vault.model.conventions)
+    report = rehashed(table.history(), hashdiff=model.hashdiff, fresh=fresh)
+    table.rewrite(report.drop("old_hashdiff", "is_changed"))
+    return report.drop(LOAD_NO)
 
 
 def compact_satellite(vault: Vault, name: str) -> DataFrame:
     """Keep only the versions that changed the payload."""
-    model = vault.model.get(name, Satellite)
+    model, table = vault.model.get(name, Satellite), vault.own_table(name)
     report = compacted(
-        vault.history(name),
+        table.history(),
         key=model.whole_key,
         payload=model.payload,
         case_sensitive=model.case_sensitive,
-        conventions=vault.model.conventions,
+        conventions=vault.model.conventions_of(name),
     )
-    vault.table(name).rewrite(report.drop("merged_count"))
-    return report
+    table.rewrite(report.drop("merged_count"))
+    return report.drop(LOAD_NO)
+
+
+def erase_personal_data(vault: Vault, name: str, due: DataFrame) -> DataFrame:
+    """Blank a satellite's ``personal`` columns in all rows of the hash keys in ``due``; report ``is_erased``.
+
+    A table with nothing left to erase is not written. The old values are out of every reader's reach at once, and off
+    the disk when the table's ``unused_folders`` are cleared. A table that the vault started from is not touched.
+    """
+    model, table = vault.model.get(name, PayloadModel), vault.own_table(name)
+    if not model.personal:
+        raise MetadataError(f"satellite {name} declares no personal columns")
+
+    def report() -> DataFrame:
+        history = table.history()
+        fresh = model.fingerprint(history, vault.model.conventions)
+        return erased(history, due, key=model.key, personal=model.personal, hashdiff=model.hashdiff, fresh=fresh)
+
+    if not report().where("is_changed").isEmpty():
+        table.rewrite(report().drop("is_erased", "is_changed"))
+    return report().drop("is_changed", LOAD_NO)

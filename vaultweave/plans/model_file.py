@@ -16,7 +16,15 @@ from typing import Any
 from vaultweave.conventions import Conventions
 from vaultweave.errors import MetadataError
 from vaultweave.operators.staging import AllExcept
-from vaultweave.plans.raw_models import EffectivitySatellite, Hub, Link, MultiActiveSatellite, Satellite, Stage
+from vaultweave.plans.raw_models import (
+    DrivingKeySatellite,
+    EffectivitySatellite,
+    Hub,
+    Link,
+    MultiActiveSatellite,
+    Satellite,
+    Stage,
+)
 from vaultweave.plans.vault_model import Model, VaultModel
 from vaultweave.plans.view_models import BusinessHub, BusinessLink, BusinessSatellite, HubRole
 
@@ -27,6 +35,7 @@ KINDS = {
     "satellite": Satellite,
     "multi_active_satellite": MultiActiveSatellite,
     "effectivity_satellite": EffectivitySatellite,
+    "driving_key_satellite": DrivingKeySatellite,
     "business_hub": BusinessHub,
     "business_link": BusinessLink,
     "business_satellite": BusinessSatellite,

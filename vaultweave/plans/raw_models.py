@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from enum import StrEnum
@@ -12,12 +12,13 @@ from typing import ClassVar
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 
-from vaultweave.columns import Names, columns_except, names
+from vaultweave import functions
+from vaultweave.columns import Names, columns_except, listed, names
 from vaultweave.conventions import DEFAULTS, Conventions
 from vaultweave.errors import DuplicateKeyError, MetadataError
-from vaultweave.functions import hex_hashes
 from vaultweave.operators import effectivity, hubs, satellites, staging
 from vaultweave.operators.checks import conflicting_versions
+from vaultweave.operators.driving_key import driving_key_changes
 from vaultweave.operators.sequence import versions_in_sequence
 from vaultweave.sources.catalog import SourceName
 from vaultweave.sources.table import Table
@@ -43,7 +44,11 @@ class Stage:
         return [self.source]
 
     def apply(
-        self, source: DataFrame, run_time: datetime | Column | None = None, conventions: Conventions = DEFAULTS
+        self,
+        source: DataFrame,
+        run_time: datetime | Column | None = None,
+        conventions: Conventions = DEFAULTS,
+        other_audit_columns: staging.AuditColumns = (),
     ) -> DataFrame:
         """Stage the rows of ``source``."""
         try:
@@ -55,6 +60,7 @@ class Stage:
                 ghost=self.ghost,
                 run_time=run_time,
                 conventions=conventions,
+                other_audit_columns=other_audit_columns,
             )
         except (AnalysisException, MetadataError) as error:
             raise MetadataError(f"stage {self.name}: {error}") from error
@@ -62,12 +68,16 @@ class Stage:
 
 @dataclass(frozen=True)
 class Batch:
-    """What one load of one table works from. ``target`` is None for a first load."""
+    """What one load of one table works from. ``target`` is None for a first load.
+
+    ``earlier`` gives what earlier runs wrote to another table, or None if that does not exist.
+    """
 
     stages: Sequence[DataFrame]
     target: Table | None
     run_time: datetime
     conventions: Conventions
+    earlier: Callable[[str], DataFrame | None]
 
     def stored(self) -> DataFrame | None:
         """The target's whole history."""
@@ -80,11 +90,19 @@ class Batch:
 
 @dataclass(frozen=True, kw_only=True)
 class RawModel(ABC):
-    """An insert-only table with the hash key ``key``, fed by the stage or stages that ``stage`` names."""
+    """An insert-only table with the hash key ``key``, fed by the stage or stages that ``stage`` names.
+
+    ``load_time`` and ``record_source`` name the staged columns that the table stores in place of the vault's two.
+    ``locate_by`` names a staged column that follows from the key, such as an order number. A hub, link or satellite
+    stores it and is kept sorted by it, so that a small batch reads only a small part of it.
+    """
 
     name: str
     stage: Names
     key: str
+    load_time: str | None = None
+    record_source: str | None = None
+    locate_by: str | None = None
 
     # Whether a batch must be a full snapshot, because keys that it lacks are taken as deleted.
     needs_snapshot: ClassVar[bool] = False
@@ -92,7 +110,17 @@ class RawModel(ABC):
     @property
     def inputs(self) -> list[str]:
         """The stages that feed the table."""
-        return [self.stage] if isinstance(self.stage, str) else list(self.stage)
+        return listed(self.stage)
+
+    @property
+    def companions(self) -> list[str]:
+        """Other tables whose earlier loads a load of this one reads."""
+        return []
+
+    @property
+    def locator(self) -> list[str]:
+        """``locate_by`` as a list of one name or none."""
+        return names(self.locate_by or ())
 
     @property
     def whole_key(self) -> list[str]:
@@ -103,6 +131,11 @@ class RawModel(ABC):
         """The columns that every stage must have, beside load time and record source."""
         return self.whole_key
 
+    def check_streamable(self, conventions: Conventions) -> None:
+        """Raise :class:`MetadataError` if the table's rows would depend on where a stream is cut into batches."""
+        if self.needs_snapshot:
+            raise MetadataError(f"{self.name} needs full snapshots; a micro-batch would delete every key it lacks")
+
     def verdict(self, batch: Batch) -> DataFrame | None:
         """One row whose ``is_accepted`` says if the batch may be loaded; None if the table has no guard."""
         return None
@@ -118,6 +151,10 @@ class Hub(RawModel):
 
     business_key: Names
 
+    def __post_init__(self) -> None:
+        if set(self.locator) - set(names(self.business_key)):
+            raise MetadataError(f"hub {self.name} can only be located by a part of its business key")
+
     def staged_columns(self) -> list[str]:
         return [self.key, *names(self.business_key)]
 
@@ -139,7 +176,7 @@ class Link(RawModel):
         return [self.key, *names(self.hub_keys), *names(self.tie_break)]
 
     def new_rows(self, batch: Batch) -> DataFrame:
-        return _new_keys(batch, self.key, self.hub_keys, self.tie_break)
+        return _new_keys(batch, self.key, names(self.hub_keys) + self.locator, self.tie_break)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -182,25 +219,93 @@ class EffectivitySatellite(RawModel):
         )
 
 
+@dataclass(frozen=True, kw_only=True)
+class DrivingKeySatellite(EffectivitySatellite):
+    """A link's effectivity from batches of changes: each ``driving_key`` has one live relationship at a time.
+
+    Of a driving key's rows at one time the greatest ``order_by`` counts. A change that leaves the relationship as it
+    is writes nothing here, but still outdates older changes that arrive after it. So ``tracked_by`` names the
+    satellite that remembers each driving key's latest change; see :meth:`tracker`.
+    """
+
+    driving_key: str
+    tracked_by: str
+    order_by: Names = ()
+
+    needs_snapshot = False
+
+    def __post_init__(self) -> None:
+        if self.sub_key or self.never_backdate or self.max_delete_share is not None:
+            raise MetadataError(f"{self.name} takes no snapshots, and so none of their options")
+
+    @property
+    def companions(self) -> list[str]:
+        return [self.tracked_by]
+
+    def tracker(self, change_time: str) -> Satellite:
+        """The satellite ``tracked_by``, given the staged column that the load time is taken from."""
+        return Satellite(
+            name=self.tracked_by,
+            stage=self.stage,
+            key=self.driving_key,
+            load_time=self.load_time,
+            record_source=self.record_source,
+            hashdiff=f"hd_{self.tracked_by}",
+            payload=change_time,
+            high_water_mark=False,
+            intake=Intake.NEWEST,
+        )
+
+    def staged_columns(self) -> list[str]:
+        return [self.key, self.driving_key, *names(self.order_by)]
+
+    def check_streamable(self, conventions: Conventions) -> None:
+        raise MetadataError(f"{self.name} skips what earlier batches outdated, so it depends on where they are cut")
+
+    def new_rows(self, batch: Batch) -> DataFrame:
+        return driving_key_changes(
+            hubs.stacked(batch.stages, list(dict.fromkeys([*self.staged_columns(), *batch.conventions.audit_columns]))),
+            batch.stored(),
+            batch.earlier(self.tracked_by),
+            key=self.key,
+            driving_key=self.driving_key,
+            tie_break=self.order_by,
+            conventions=batch.conventions,
+        )
+
+
 @dataclass(frozen=True, kw_only=True)
 class PayloadModel(RawModel):
-    """A table of ``payload`` versions from one stage. Changes of columns in ``exclude`` make no version."""
+    """A table of ``payload`` versions from one stage.
+
+    Changes of columns in ``exclude`` make no version, and those of the expressions in ``also_hashed`` do. The
+    columns in ``personal`` are the ones that an erasure blanks.
+    """
 
     hashdiff: str
     payload: Names
     exclude: Names = ()
+    also_hashed: Names = ()
+    personal: Names = ()
     case_sensitive: bool = False
     check_unique: bool = False
 
     def __post_init__(self) -> None:
         if len(self.inputs) != 1:
             raise MetadataError(f"satellite {self.name} must have exactly one stage")
-        if unknown := set(names(self.exclude)) - set(names(self.payload)):
-            raise MetadataError(f"satellite {self.name} excludes {', '.join(sorted(unknown))}, which is no payload")
+        if unknown := set(names(self.exclude) + names(self.personal)) - set(names(self.payload)):
+            raise MetadataError(f"satellite {self.name} names {', '.join(sorted(unknown))}, which is no payload")
 
     def staged_columns(self) -> list[str]:
         return [*self.whole_key, *names(self.payload)]
 
+    def fingerprint(self, rows: DataFrame, conventions: Conventions) -> Column:
+        """The hashdiff of staged or stored ``rows`` under the model's rule."""
+        entries = listed(self.payload) + listed(self.also_hashed)
+        return functions.hashdiff(
+            rows, entries, exclude=self.exclude, case_sensitive=self.case_sensitive, conventions=conventions
+        )
+
     def _versions(self, batch: Batch, carry: Names = ()) -> DataFrame:
         """The staged versions. With ``check_unique``, a key that has several stops the load before it writes."""
         versions = satellites.staged_versions(
@@ -209,6 +314,7 @@ class PayloadModel(RawModel):
             hashdiff=self.hashdiff,
             payload=self.payload,
             exclude=self.exclude,
+            also_hashed=self.also_hashed,
             case_sensitive=self.case_sensitive,
             carry=carry,
             conventions=batch.conventions,
@@ -216,7 +322,7 @@ class PayloadModel(RawModel):
         if self.check_unique:
             from_source = versions.where(~batch.conventions.is_ghost_row(self.key))
             conflicts = conflicting_versions(from_source, key=self.whole_key, version=versions.columns)
-            if example := hex_hashes(conflicts).first():
+            if example := functions.hex_hashes(conflicts).first():
                 raise DuplicateKeyError(f"the batch for {self.name} has several versions of a key: {example.asDict()}")
         return versions
 
@@ -239,11 +345,11 @@ class Satellite(PayloadModel):
     """The versions of a key's attributes. It takes snapshots as well as batches of changes.
 
     ``sub_key`` names further key columns, such as a line number. With ``high_water_mark``, rows that are not later
-    than the table's newest row are dropped unseen.
+    than the table's newest row are dropped unseen; without a value, the vault's setting applies.
     """
 
     sub_key: Names = ()
-    high_water_mark: bool = True
+    high_water_mark: bool | None = None
     intake: Intake = Intake.UNIQUE
     order_by: Names = ()
 
@@ -261,11 +367,19 @@ class Satellite(PayloadModel):
     def staged_columns(self) -> list[str]:
         return [*super().staged_columns(), *names(self.order_by)]
 
+    def check_streamable(self, conventions: Conventions) -> None:
+        if self._has_mark(conventions) or self.intake != Intake.SEQUENCE:
+            raise MetadataError(
+                f"what {self.name} keeps would depend on where batches are cut; "
+                f"a streamed satellite needs the intake '{Intake.SEQUENCE}' and no high-water mark"
+            )
+
     def new_rows(self, batch: Batch) -> DataFrame:
         conventions = batch.conventions
-        versions = self._versions(batch, carry=self.order_by)
-        if self.high_water_mark and batch.target:
-            versions = satellites.after_high_water_mark(versions, batch.stored(), conventions)
+        versions = self._versions(batch, carry=names(self.order_by) + self.locator)
+        if self._has_mark(conventions) and batch.target:
+            mark = batch.target.greatest(conventions.load_time)
+            versions = satellites.after_high_water_mark(versions, mark, conventions)
         stored = batch.stored_for(versions, self.key)
         common = {"key": self.whole_key, "hashdiff": self.hashdiff, "conventions": conventions}
         if self.intake == Intake.HISTORY:
@@ -276,9 +390,12 @@ class Satellite(PayloadModel):
             rows = satellites.newest_versions(versions, stored, tie_break=self.order_by, **common)
         else:
             rows = satellites.changed_versions(versions, stored, **common)
-        layout = [*self.whole_key, self.hashdiff, *conventions.audit_columns, *names(self.payload)]
+        layout = [*self.whole_key, self.hashdiff, *conventions.audit_columns, *names(self.payload), *self.locator]
         return rows.drop(*columns_except(rows, layout))
 
+    def _has_mark(self, conventions: Conventions) -> bool:
+        return conventions.high_water_mark if self.high_water_mark is None else self.high_water_mark
+
 
 @dataclass(frozen=True, kw_only=True)
 class MultiActiveSatellite(PayloadModel):
@@ -304,7 +421,7 @@ class MultiActiveSatellite(PayloadModel):
 
 
 def _new_keys(batch: Batch, key: str, columns: Names, tie_break: Names = ()) -> DataFrame:
-    stored = batch.stored_for(hubs.stacked(batch.stages, [key]), key)
+    stored = batch.stored_for(hubs.stacked(batch.stages, [key, *names(columns)]), key)
     return hubs.new_keys(
         batch.stages, stored, key=key, columns=columns, tie_break=tie_break, conventions=batch.conventions
     )

@@ -6,8 +6,9 @@ import logging
 from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
 from enum import StrEnum
+from functools import partial
 from typing import TYPE_CHECKING
 
 from pyspark import inheritable_thread_target
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from vaultweave.columns import types_of
 from vaultweave.conventions import RUN_TIME_COLUMN
-from vaultweave.errors import MetadataError, VaultError
+from vaultweave.errors import MetadataError, OutdatedSnapshotError, VaultError
 from vaultweave.functions import timestamp
 from vaultweave.plans.raw_models import Batch, RawModel, Stage
 from vaultweave.sources.deliveries import Deliveries
@@ -28,11 +29,12 @@ logger = logging.getLogger(__name__)
 
 
 class Outcome(StrEnum):
-    """What a run did with one table."""
+    """What a run did with one table. ``OUTDATED`` and ``FAILED`` make the run fail."""
 
     LOADED = "loaded"
     ALREADY_LOADED = "already loaded"
     OUTDATED = "older than the last snapshot"
+    WITHDRAWN = "withdrawn"
     NO_DELIVERY = "no delivery"
     REFUSED = "refused"
     FAILED = "failed"
@@ -88,7 +90,7 @@ class Run:
         return table.new_rows(self._batch(table, stages))
 
     def _load_after(self, awaited: Sequence[Future[Outcome]], table: RawModel) -> Outcome:
-        if {Outcome.FAILED, Outcome.REFUSED, Outcome.HELD_BACK} & set(map(_outcome, awaited)):
+        if {Outcome.FAILED, Outcome.OUTDATED, Outcome.REFUSED, Outcome.HELD_BACK} & set(map(_outcome, awaited)):
             return Outcome.HELD_BACK
         stages = self._stages_of(table)
         if not stages:
@@ -98,8 +100,12 @@ class Run:
         load_id = f"{self.run_id or self.run_time.isoformat()} from {', '.join(sorted(stages))}"
         if batch.target and batch.target.has_load(load_id):
             return Outcome.ALREADY_LOADED
+        if self.run_id is None and self.vault.is_withdrawn(table.name, self.run_time):
+            return Outcome.WITHDRAWN
         if batch.target and table.needs_snapshot and any(at > self.run_time for at in run_times(batch.target).values()):
-            return Outcome.OUTDATED
+            if self.run_time in run_times(self.vault.guard_log(table.name)).values():
+                return Outcome.REFUSED
+            raise OutdatedSnapshotError(f"it holds a snapshot that is later than the run at {self.run_time}")
         if not self._passes_guard(table, batch):
             return Outcome.REFUSED
         stored = self.vault.table(table.name)
@@ -112,19 +118,25 @@ class Run:
         if verdict is None:
             return True
         log = self.vault.guard_log(table.name)
-        log.append(verdict.select(timestamp(self.run_time).alias(RUN_TIME_COLUMN), "*"))
+        entry = verdict.select(timestamp(self.run_time).alias(RUN_TIME_COLUMN), "*")
+        log.append(entry, run_time=self.run_time.isoformat())
         return log.last_load().first()["is_accepted"]
 
     def _batch(self, table: RawModel, stages: Mapping[str, DataFrame]) -> Batch:
         target = None if table.name in self.full_refresh else self.vault.load_target(table.name)
-        return Batch(list(stages.values()), target, self.run_time, self.vault.model.conventions)
+        conventions = self.vault.model.conventions_of(table.name)
+        return Batch(list(stages.values()), target, self.run_time, conventions, self._from_earlier_runs)
+
+    def _from_earlier_runs(self, name: str) -> DataFrame | None:
+        return self.vault.history(name, self.run_time - timedelta.resolution) if self.vault.has_table(name) else None
 
     def _stages_of(self, table: RawModel) -> dict[str, DataFrame]:
         """The stages to load ``table`` from. A snapshot counts only if all of its sources delivered."""
         stages = {name: rows for name in table.inputs if (rows := self._stage(name)) is not None}
+        audit_columns = self.vault.model.conventions_of(table.name).audit_columns
         for name, rows in stages.items():
             try:
-                types_of(rows, [*table.staged_columns(), *self.vault.model.conventions.audit_columns])
+                types_of(rows, [*table.staged_columns(), *table.locator, *audit_columns])
             except MetadataError as error:
                 raise MetadataError(f"stage {name} cannot feed {table.name}: {error}") from None
         return {} if table.needs_snapshot and stages.keys() != set(table.inputs) else stages
@@ -133,9 +145,12 @@ class Run:
         if name in self.deliveries:
             return self.deliveries[name]
         if name not in self._staged:
-            stage, conventions = self.vault.model.get(name, Stage), self.vault.model.conventions
-            source = self._source_of(stage)
-            self._staged[name] = None if source is None else stage.apply(source, self.run_time, conventions)
+            model = self.vault.model
+            stage = model.get(name, Stage)
+            rows = self._source_of(stage)
+            if rows is not None:
+                rows = stage.apply(rows, self.run_time, model.conventions, model.other_audit_columns())
+            self._staged[name] = rows
         return self._staged[name]
 
     def _source_of(self, stage: Stage) -> DataFrame | None:
@@ -146,8 +161,10 @@ class Run:
             raise MetadataError(f"stage {stage.name} reads {stage.source}, which is neither delivered nor a model")
         if isinstance(model[stage.source], Stage):
             return self._stage(stage.source)
-        can_be_read = all(map(self.vault.has_table, model.upstream_tables(stage.name)))
-        return self.vault.read(stage.source) if can_be_read else None
+        if not all(map(self.vault.has_table, model.upstream_tables(stage.name))):
+            return None
+        # A table that catches up must see the vault as this run left it, not as it is by now.
+        return model.read(stage.source, partial(self.vault.history, up_to_run=self.run_time))
 
 
 def run_times(table: Table) -> dict[int, datetime]:
@@ -156,5 +173,12 @@ def run_times(table: Table) -> dict[int, datetime]:
     return {load.number: datetime.fromisoformat(load.tags["run_time"]) for load in tagged}
 
 
+def loads_of_run(table: Table, run_id: str) -> list[int]:
+    """The numbers of the loads that runs wrote whose id is, or whose first words are, ``run_id``."""
+    return [load.number for load in table.loads() if (load.load_id or "").startswith(f"{run_id} ")]
+
+
 def _outcome(load: Future[Outcome]) -> Outcome:
+    if isinstance(load.exception(), OutdatedSnapshotError):
+        return Outcome.OUTDATED
     return load.result() if load.exception() is None else Outcome.FAILED

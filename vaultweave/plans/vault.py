@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultweave.conventions import LOAD_NO, RUN_TIME_COLUMN
+from vaultweave.errors import VaultError
 from vaultweave.functions.times import timestamp, utc_now
 from vaultweave.plans.raw_models import RawModel
 from vaultweave.plans.run import Outcome, Run, RunFailed, run_times
 from vaultweave.plans.vault_model import VaultModel
 from vaultweave.sources.deliveries import Deliveries
+from vaultweave.sources.folder import Folder
 from vaultweave.sources.table import Table
 
 
@@ -38,6 +40,7 @@ class Vault:
         self._start_from = start_from or {}
         self._parallel_loads = parallel_loads
         self._tables: dict[str, Table] = {}
+        self._withdrawals = Folder(spark, f"{self.folder}/_withdrawn")
 
     def load(
         self,
@@ -92,6 +95,33 @@ class Vault:
         if errors:
             raise RunFailed(last_outcomes, errors) from next(iter(errors.values()))
 
+    def withdraw(
+        self, run_time: datetime, runs: Iterable[tuple[datetime, Deliveries]], *, only: Sequence[str] | None = None
+    ) -> None:
+        """Make all tables, or ``only`` the named ones, what they would be if the run at ``run_time`` had not come.
+
+        Its load and all later ones are taken out, and the later ones are done again from ``runs``, which must hold
+        their deliveries. Earlier loads are not touched. Calling this again finishes a stopped withdrawal and otherwise
+        changes nothing. The run is not loaded again afterwards, unless it is given a ``run_id``.
+        """
+        later = [run for run in runs if run[0] > run_time]
+        tables = self.model.table_names(only)
+        held = {name: times for name in tables if run_time in (times := run_times(self.table(name))).values()}
+        first = {name: min(number for number, at in times.items() if at == run_time) for name, times in held.items()}
+        undone = {at for name, times in held.items() for number, at in times.items() if number >= first[name]}
+        if lacking := undone - {run_time, *(at for at, _ in later)}:
+            raise VaultError(f"the run at {min(lacking)} cannot be done again from the given deliveries")
+        for name, number in first.items():
+            if not self.is_withdrawn(name, run_time):
+                self._withdrawals.create_text(_withdrawal_note(name, run_time), utc_now().isoformat())
+            self.table(name).roll_back(number)
+        if affected := [name for name in tables if self.is_withdrawn(name, run_time)]:
+            self.load_series(later, only=affected)
+
+    def is_withdrawn(self, name: str, run_time: datetime) -> bool:
+        """Whether the run at ``run_time`` was withdrawn from the table ``name``."""
+        return self._withdrawals.has(_withdrawal_note(name, run_time))
+
     def preview(self, name: str, deliveries: Deliveries, run_time: datetime | None = None) -> DataFrame:
         """The rows that loading the ``deliveries`` would append to the table ``name``."""
         return Run(self, deliveries, run_time or utc_now()).new_rows(self.model.get(name, RawModel))
@@ -114,11 +144,16 @@ class Vault:
         self.read(name).createOrReplaceTempView(name)
         return self.spark.table(name)
 
-    def history(self, name: str) -> DataFrame:
-        """A table for operators to rank: with load numbers, once this vault has written to it."""
+    def history(self, name: str, up_to_run: datetime = datetime.max) -> DataFrame:
+        """A table for operators to rank: with load numbers, once this vault has written to it.
+
+        What runs after ``up_to_run`` wrote is left out, by folder.
+        """
         if self._is_untouched_copy(name):
             return self.spark.read.parquet(self._start_from[name])
-        return self.table(name).history()
+        table = self.table(name)
+        later = [number for number, at in run_times(table).items() if at > up_to_run]
+        return table.history().where(~F.col(LOAD_NO).isin(later)) if later else table.history()
 
     def with_run_times(self, name: str) -> DataFrame:
         """A table with the ``run_time`` of the run that wrote each row; null in the rows that it started from."""
@@ -138,14 +173,23 @@ class Vault:
     def table(self, name: str) -> Table:
         """The stored table ``name``, which need not exist yet."""
         if name not in self._tables:
-            self._tables[name] = Table(self.spark, f"{self.folder}/{name}")
+            locate_by = self.model.get(name, RawModel).locate_by if name in self.model else None
+            self._tables[name] = Table(self.spark, f"{self.folder}/{name}", locate_by=locate_by)
         return self._tables[name]
 
-    def load_target(self, name: str) -> Table | None:
-        """The table that a load of ``name`` continues, cloned now if it starts as a copy; None if there is none."""
+    def own_table(self, name: str) -> Table:
+        """The stored table ``name``, cloned now if it starts as a copy."""
         if self._is_untouched_copy(name):
             self.table(name).clone(self._start_from[name])
-        return self.table(name) if self.has_table(name) else None
+        return self.table(name)
+
+    def load_target(self, name: str) -> Table | None:
+        """The table that a load of ``name`` continues; None if there is none."""
+        return self.own_table(name) if self.has_table(name) else None
 
     def _is_untouched_copy(self, name: str) -> bool:
         return name in self._start_from and not self.table(name).exists()
+
+
+def _withdrawal_note(table: str, run_time: datetime) -> str:
+    return f"{table}/{run_time:%Y%m%dT%H%M%S.%f}"

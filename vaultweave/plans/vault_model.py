@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import datetime
 from functools import cache
 from graphlib import CycleError, TopologicalSorter
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,10 +36,12 @@ class VaultModel:
         for table in self.all(RawModel):
             if not [self.get(stage, Stage) for stage in table.inputs]:
                 raise MetadataError(f"no stage feeds {table.name}")
+            for companion in table.companions:
+                self.get(companion, RawModel)
         for view in self.all(ViewModel):
             view.check(self)
         try:
-            TopologicalSorter({name: model.inputs for name, model in self._models.items()}).prepare()
+            TopologicalSorter({name: self._reads(name) for name in self._models}).prepare()
         except CycleError as error:
             raise MetadataError(f"models read each other in a circle: {', '.join(error.args[1])}") from None
 
@@ -73,27 +76,58 @@ class VaultModel:
 
     def upstream_tables(self, name: str) -> set[str]:
         """The vault's own tables that the model ``name`` reads, through any number of other models."""
-        read = [self[source] for source in self[name].inputs if source in self]
+        read = [self[source] for source in self._reads(name) if source in self]
         direct = {model.name for model in read if isinstance(model, RawModel)}
         return direct.union(*(self.upstream_tables(model.name) for model in read))
 
+    def conventions_of(self, table: str) -> Conventions:
+        """The vault's conventions, with the table's own load time and record source columns if it names any."""
+        model, vault_wide = self.get(table, RawModel), self.conventions
+        return replace(
+            vault_wide,
+            load_time=model.load_time or vault_wide.load_time,
+            record_source=model.record_source or vault_wide.record_source,
+        )
+
+    def other_audit_columns(self) -> list[tuple[str, str]]:
+        """The pairs of load time and record source columns that tables use in place of the vault's."""
+        pairs = {self.conventions_of(name).audit_columns for name in self.table_names()}
+        return sorted(pairs - {self.conventions.audit_columns})
+
+    def with_settings(self, **changes: Any) -> VaultModel:
+        """The same models under other :class:`~vaultweave.Conventions`, as for one run without high-water marks."""
+        return VaultModel(self._models.values(), replace(self.conventions, **changes))
+
     def with_models(self, *models: Model) -> VaultModel:
         """A copy with further models. One that has the name of an existing model takes its place."""
         return VaultModel({**self._models, **{model.name: model for model in models}}.values(), self.conventions)
 
     def read(self, name: str, read_table: Reader, as_of: datetime | None = None) -> DataFrame:
-        """A table or view over the tables that ``read_table`` gives, without rows later than ``as_of``."""
+        """A table or view over the tables that ``read_table`` gives, without rows later than ``as_of``.
+
+        A view shows load time and record source under the vault's names, whatever its tables call them.
+        """
 
         @cache
         def rows(wanted: str) -> DataFrame:
             model = self[wanted]
             if isinstance(model, ViewModel):
                 return model.rows(self, rows)
-            table = read_table(self.get(wanted, RawModel).name)
-            return table if as_of is None else table.where(F.col(self.conventions.load_time) <= timestamp(as_of))
+            own = self.conventions_of(wanted)
+            table = read_table(wanted)
+            if as_of is not None:
+                table = table.where(F.col(own.load_time) <= timestamp(as_of))
+            if wanted == name or own == self.conventions:
+                return table
+            renamed = dict(zip(own.audit_columns, self.conventions.audit_columns, strict=True))
+            return table.drop(*set(renamed.values()) - renamed.keys()).withColumnsRenamed(renamed)
 
         return rows(name).drop(LOAD_NO)
 
+    def _reads(self, name: str) -> list[SourceName]:
+        model = self[name]
+        return model.inputs + model.companions if isinstance(model, RawModel) else model.inputs
+
     def _origin(self, name: SourceName) -> SourceName:
         """What the first stage in a chain of stages reads."""
         model = self._models.get(name)

@@ -9,7 +9,7 @@ from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 
-from vaultweave.columns import Names, names
+from vaultweave.columns import Names, listed, names
 from vaultweave.errors import MetadataError
 from vaultweave.operators import business
 from vaultweave.plans.raw_models import EffectivitySatellite, Hub, Link, PayloadModel, RawModel
@@ -43,12 +43,15 @@ class ViewModel(ABC):
 
 @dataclass(frozen=True, kw_only=True)
 class BusinessHub(ViewModel):
-    """A hub without the keys that ``effectivity`` has deleted, optionally with ``nk_`` and ``sk_`` columns."""
+    """A hub without the keys that ``effectivity`` has deleted, optionally with ``nk_`` and ``sk_`` columns.
+
+    Without a value for ``natural_key`` or ``integer_key``, the vault's setting applies.
+    """
 
     hub: str
     effectivity: str | None = None
-    natural_key: bool = False
-    integer_key: bool = False
+    natural_key: bool | None = None
+    integer_key: bool | None = None
 
     @property
     def inputs(self) -> list[str]:
@@ -64,8 +67,8 @@ class BusinessHub(ViewModel):
             read(self.hub),
             read(self.effectivity) if self.effectivity else None,
             key=model.get(self.hub, Hub).key,
-            natural_key=self.natural_key,
-            integer_key=self.integer_key,
+            natural_key=model.conventions.natural_key if self.natural_key is None else self.natural_key,
+            integer_key=model.conventions.integer_key if self.integer_key is None else self.integer_key,
             conventions=model.conventions,
         )
 
@@ -84,19 +87,20 @@ class HubRole:
 
 @dataclass(frozen=True, kw_only=True)
 class BusinessLink(ViewModel):
-    """A link without deleted relationships, joined to any number of business ``hubs``."""
+    """A link without the relationships that ``effectivity`` has deleted, joined to any number of business ``hubs``."""
 
     link: str
-    effectivity: str
+    effectivity: str | None = None
     hubs: Sequence[str | HubRole]
 
     @property
     def inputs(self) -> list[str]:
-        return [self.link, self.effectivity, *(end.hub for end in self._ends())]
+        return [self.link, *listed(self.effectivity or ()), *(end.hub for end in self._ends())]
 
     def check(self, model: VaultModel) -> None:
         link = model.get(self.link, Link)
-        _check_same_key(link, model.get(self.effectivity, EffectivitySatellite))
+        if self.effectivity:
+            _check_same_key(link, model.get(self.effectivity, EffectivitySatellite))
         for end in self._ends():
             if (hub_key := business.in_role(end.key(model), end.role)) not in names(link.hub_keys):
                 raise MetadataError(f"link {link.name} has no hub key {hub_key}")
@@ -104,7 +108,7 @@ class BusinessLink(ViewModel):
     def rows(self, model: VaultModel, read: Reader) -> DataFrame:
         return business.business_link(
             read(self.link),
-            read(self.effectivity),
+            read(self.effectivity) if self.effectivity else None,
             [business.LinkedHub(read(end.hub), end.key(model), end.role) for end in self._ends()],
             key=model.get(self.link, Link).key,
             conventions=model.conventions,

@@ -20,6 +20,11 @@ from vaultweave.sources.catalog import SourceName
 Deliveries = Mapping[SourceName, DataFrame | None]
 
 
+def newest_day(extracts: DataFrame, delivered: str = "extract_date") -> date | None:
+    """The greatest value of the date column ``delivered``; None if there are no rows."""
+    return extracts.select(F.max(delivered)).first()[0]
+
+
 def newest_extract(extracts: DataFrame, delivered: str = "extract_date") -> DataFrame:
     """The rows with the table's greatest ``delivered`` date, which is looked up once, here."""
     (newest,) = extracts.select(F.max(delivered).cast("string")).first()

@@ -6,6 +6,9 @@ A merge appends only the changed rows instead, and a reader takes each key from
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +18,20 @@ from vaultweave.sources.table import Table
 
 
 class KeyedTable:
-    """The table in the folder ``path``, with one row per value of the column ``key``."""
+    """The table in the folder ``path``, with one row per value of ``key``. For ``locate_by`` see :class:`Table`."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, key: str, locate_by: str | None = None) -> None:
         self.key = key
-        self._log = Table(spark, path)
+        self._log = Table(spark, path, locate_by=locate_by)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return self._log.exists()
 
+    def tags(self) -> Mapping[str, Any]:
+        """What was recorded together with the last write."""
+        return self._log.loads()[-1].tags
+
     def read(self) -> DataFrame:
         """The current row of every key."""
         return _without_deleted(self.last_changes())
@@ -37,13 +44,13 @@ class KeyedTable:
         """Each key's last row with its action, deleted keys included; null if untouched since a full write."""
         return self._last_per_key(self._log.history())
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, **tags: Any) -> None:
         """Make ``rows``, one per key, the whole table."""
-        self._log.replace(rows.withColumn(ACTION, F.lit(None).cast("string")))
+        self._log.replace(rows.withColumn(ACTION, F.lit(None).cast("string")), **tags)
 
-    def merge(self, changes: DataFrame, load_id: str | None = None) -> None:
+    def merge(self, changes: DataFrame, load_id: str | None = None, **tags: Any) -> None:
         """Apply ``changes``, one row per key with its ``ACTION``, all at once and only once per ``load_id``."""
-        self._log.append(changes, load_id)
+        self._log.append(changes, load_id, **tags)
         self._log.fold_small_loads(self._last_per_key)
 
     def _last_per_key(self, history: DataFrame) -> DataFrame:

@@ -1,22 +1,55 @@
-"""Reading only those rows of a large table that a batch is about."""
+"""Reading and shuffling only those rows of a large table that a batch is about.
+
+Hash keys are spread evenly over all files, so they can keep rows out of a shuffle but not out of a scan. For that,
+a table is kept sorted by a business key, whose ranges in a batch Parquet can hold against its statistics.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultweave import tuning
+from vaultweave.columns import column
+
+# Whole numbers are counted in so many cells, which are then merged into at most so many ranges.
+_CELLS = 4096
+_RANGES = 16
 
 
 def key_filter(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """A step that drops, right at a table's scan, the rows whose fixed-width ``key`` is not in ``batch``.
+    """A step that drops, before any shuffle, the rows whose fixed-width ``key`` is not in ``batch``.
 
-    The keys are broadcast only if the batch was counted and found small. For a larger batch the step keeps
+    The distinct keys are broadcast only if they were counted and found few. For more of them the step keeps
     every row, and the join that follows does the work by a shuffle.
     """
-    if batch.count() > tuning.BROADCAST_KEYS.value(batch.sparkSession):
+    keys = batch.select(F.col(key).alias("_batch_key")).distinct()
+    if keys.count() > tuning.BROADCAST_KEYS.value(batch.sparkSession):
         return lambda table: table
-    keys = F.broadcast(batch.select(F.col(key).alias("_batch_key")))
-    return lambda table: table.join(keys, F.col(key).eqNullSafe(F.col("_batch_key")), "left_semi")
+    return lambda table: table.join(F.broadcast(keys), F.col(key).eqNullSafe(F.col("_batch_key")), "left_semi")
+
+
+def range_filter(batch: DataFrame, name: str) -> Column:
+    """A condition that a scan can take over, and that null and every value of the column in ``batch`` meet.
+
+    Whole numbers get several ranges, so that one late change of an old key does not drag in all keys after it.
+    """
+    value = column(name)
+    least, greatest = batch.agg(F.min(value), F.max(value)).first()
+    ranges = [] if least is None else [(least, greatest)]
+    if type(least) is int:
+        cell = F.call_function("div", value, F.lit((greatest - least) // _CELLS + 1)).alias("_cell")
+        ranges = _merged(sorted(batch.groupBy(cell).agg(F.min(value), F.max(value)).dropna().drop("_cell").collect()))
+    return reduce(or_, (value.between(low, high) for low, high in ranges), value.isNull())
+
+
+def _merged(cells: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Close all gaps between the sorted ``cells`` but the widest."""
+    by_gap = sorted(range(1, len(cells)), key=lambda at: cells[at - 1][1] - cells[at][0])
+    cuts = sorted(by_gap[: _RANGES - 1])
+    return [(cells[start][0], cells[end - 1][1]) for start, end in pairwise([0, *cuts, len(cells)])]

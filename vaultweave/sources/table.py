@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
-from itertools import count
+from itertools import count, groupby
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,36 +30,56 @@ from vaultweave.columns import column
 from vaultweave.conventions import LOAD_NO
 from vaultweave.errors import TableError
 from vaultweave.sources.folder import Folder
-from vaultweave.sources.pruning import key_filter
+from vaultweave.sources.pruning import key_filter, range_filter
 
 _MANIFESTS = "_manifests"
+_REWRITE = "rewrite-"
 
 
 @dataclass(frozen=True)
 class Load:
-    """One write. ``load_id`` lets a retry recognize it; ``origin`` is set if its files lie elsewhere."""
+    """One write. ``load_id`` lets a retry recognize it.
+
+    ``origin`` is set if its files lie outside the table, and ``within`` if its folder lies in that of a rewrite.
+    """
 
     number: int
     size_bytes: int
     load_id: str | None = None
     tags: Mapping[str, Any] = field(default_factory=dict)
     origin: str | None = None
+    within: str = ""
+
+    @property
+    def folder(self) -> str:
+        """Where its files lie in the table's folder."""
+        return f"{self.within}/{_load_folder(self.number)}".lstrip("/")
 
 
 @dataclass(frozen=True)
 class _Manifest:
+    """``marks`` gives for a column the number of a load and, as text, the greatest value up to that load."""
+
     version: int = 0
     schema: StructType = field(default_factory=StructType)
     loads: tuple[Load, ...] = ()
+    marks: dict[str, tuple[int, str | None]] = field(default_factory=dict)
 
 
 class Table:
-    """The table in the folder ``path``, optionally partitioned by columns inside each load."""
+    """The table in the folder ``path``, optionally partitioned by columns inside each load.
+
+    ``locate_by`` names a column that follows from a row's key, such as an order number. Files are sorted by it, and
+    :meth:`history_for` reads only those parts of them that can hold a batch's values.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), locate_by: str | None = None
+    ) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
         self._partition_by = partition_by
+        self._locate_by = locate_by and locate_by.lower()
         self._known = _Manifest()
         self._scans: dict[int, DataFrame] = {}
 
@@ -99,11 +120,25 @@ class Table:
     def history_for(self, batch: DataFrame, key: str) -> DataFrame:
         """At least the history of the ``key`` values in ``batch``.
 
-        A small batch filters a large table at its scan, so the shuffle follows the batch and not the table.
+        For a large table the shuffle follows the size of the batch, and with ``locate_by`` so does the scan.
         """
+        history = self.history()
         if self.size_bytes() <= tuning.SMALL_TABLE_BYTES.value(self.spark):
-            return self.history()
-        return key_filter(batch, key)(self.history())
+            return history
+        if self._locate_by in history.columns:
+            history = history.where(range_filter(batch, self._locate_by))
+        return key_filter(batch, key)(history)
+
+    def greatest(self, name: str) -> str | None:
+        """A column's greatest value as text. It is stored with the next load, so that only newer loads are read."""
+        manifest = self._manifest()
+        known_up_to, known = manifest.marks.get(name, (-1, None))
+        if known_up_to < manifest.loads[-1].number:
+            newer = self.history().where(F.col(LOAD_NO) > known_up_to).select(column(name))
+            so_far = F.lit(known).cast(newer.schema[0].dataType)
+            (known,) = newer.select(F.greatest(F.max(column(name)), so_far).cast("string")).first()
+            manifest.marks[name] = (manifest.loads[-1].number, known)
+        return known
 
     def last_load(self) -> DataFrame:
         """The rows of the newest load."""
@@ -127,7 +162,7 @@ class Table:
         before = self._manifest()
         schema = _widened(before.schema, rows.schema)
         load = self.write_files(rows, load_id, **tags)
-        self._publish(_Manifest(before.version + 1, schema, (*before.loads, load)))
+        self._publish(_Manifest(before.version + 1, schema, (*before.loads, load), before.marks))
 
     def replace(self, rows: DataFrame, load_id: str | None = None, **tags: Any) -> None:
         """Make ``rows`` the whole table. Readers see the old table until the new one is complete."""
@@ -135,10 +170,26 @@ class Table:
         load = self.write_files(rows, load_id, **tags)
         self._publish(_Manifest(before.version + 1, rows.schema, (load,)))
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace the table by a reworked form of itself, which still counts as holding the last load."""
-        last = self.loads()[-1] if self.exists() else Load(0, 0)
-        self.replace(rows, last.load_id, **last.tags)
+    def rewrite(self, history: DataFrame) -> None:
+        """Replace the table by a reworked form of its :meth:`history`, in one write.
+
+        Every row stays in its load, and the loads keep their order, ids and tags under new numbers.
+        """
+        before, within = self._manifest(), f"{_REWRITE}{uuid4().hex}"
+        shift = before.loads[-1].number - before.loads[0].number + 1
+        self._write(history.withColumn(LOAD_NO, F.col(LOAD_NO) + shift), within, [LOAD_NO, *self._partition_by])
+        moved = (replace(load, number=load.number + shift, origin=None, within=within) for load in before.loads)
+        sized = (
+            replace(load, size_bytes=self._folder.size(load.folder) if self._folder.has(load.folder) else 0)
+            for load in moved
+        )
+        self._publish(_Manifest(before.version + 1, history.drop(LOAD_NO).schema, tuple(sized)))
+
+    def roll_back(self, number: int) -> None:
+        """Take out the load ``number`` and all later ones. Their files stay where they are."""
+        before = self._manifest()
+        kept = tuple(load for load in before.loads if load.number < number)
+        self._publish(_Manifest(before.version + 1, before.schema, kept))
 
     def fold_small_loads(self, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """If loads have piled up, as a stream's do, rewrite the newest ones as one that keeps the last one's id.
@@ -152,9 +203,11 @@ class Table:
         sizes = [load.size_bytes for load in before.loads]
         first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
         rows = self.history().where(F.col(LOAD_NO) >= before.loads[first].number)
-        last = before.loads[-1]
-        folded = self.write_files((combine(rows) if combine else rows).drop(LOAD_NO), last.load_id, **last.tags)
-        self._publish(_Manifest(before.version + 1, before.schema, (*before.loads[:first], folded)))
+        rows = (combine(rows) if combine else rows).drop(LOAD_NO)
+        if self._locate_by:
+            rows = rows.repartitionByRange(self._locate_by)
+        folded = self.write_files(rows, before.loads[-1].load_id, **before.loads[-1].tags)
+        self._publish(_Manifest(before.version + 1, before.schema, (*before.loads[:first], folded), before.marks))
 
     def write_files(self, rows: DataFrame, load_id: str | None = None, **tags: Any) -> Load:
         """The first half of a write: put ``rows`` into an unused load folder that no reader sees yet."""
@@ -162,26 +215,34 @@ class Table:
             raise TableError(f"{self.path} holds other data; to continue a Parquet table, clone it into a new folder")
         last = max((load.number for load in self.loads()), default=0)
         number = next(n for n in count(last + 1) if not self._folder.has(_load_folder(n)))
-        rows.write.partitionBy(*self._partition_by).parquet(self._folder.path_of(_load_folder(number)))
+        self._write(rows, _load_folder(number), self._partition_by)
         return Load(number, self._folder.size(_load_folder(number)), load_id, tags)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced and unfinished loads, for a retention job to clear while nothing writes."""
-        used = {_MANIFESTS, *(_load_folder(load.number) for load in self.loads())}
+        used = {_MANIFESTS, *(load.within or load.folder for load in self.loads())}
         own = filter(_is_own_entry, self._folder.entries())
         return [self._folder.path_of(name) for name in own if name not in used]
 
+    def _write(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+        if self._locate_by in rows.columns:
+            rows = rows.sortWithinPartitions(*partition_by, self._locate_by)
+        rows.write.partitionBy(*partition_by).parquet(self._folder.path_of(folder))
+
     def _scan(self, manifest: _Manifest) -> DataFrame:
-        """One scan of all the table's own folders, and one more if it started as a clone."""
+        """One scan of the folders of ordinary loads, and one more if the table was cloned or rewritten."""
         scans = [
             self.spark.read.schema(manifest.schema).parquet(load.origin).withColumn(LOAD_NO, F.lit(load.number))
             for load in manifest.loads
             if load.origin
         ]
-        if own := [self._folder.path_of(_load_folder(load.number)) for load in manifest.loads if not load.origin]:
-            schema = StructType(list(manifest.schema)).add(LOAD_NO, "integer")
-            scans.append(self.spark.read.schema(schema).option("basePath", self.path).parquet(*own))
-        return reduce(DataFrame.unionByName, scans).select(*map(column, manifest.schema.names), LOAD_NO)
+        schema = StructType(list(manifest.schema)).add(LOAD_NO, "integer")
+        own = (load for load in manifest.loads if load.size_bytes and not load.origin)
+        for within, loads in groupby(own, lambda load: load.within):
+            reader = self.spark.read.schema(schema).option("basePath", self._folder.path_of(within))
+            scans.append(reader.parquet(*(self._folder.path_of(load.folder) for load in loads)))
+        rows = reduce(DataFrame.unionByName, scans) if scans else self.spark.createDataFrame([], schema)
+        return rows.select(*map(column, manifest.schema.names), LOAD_NO)
 
     def _manifest(self) -> _Manifest:
         """The newest manifest. Versions have no gaps, so after one listing a look at the next one will do."""
@@ -194,11 +255,12 @@ class Table:
         if version != self._known.version:
             stored = json.loads(self._folder.read_text(_manifest_file(version)))
             loads = tuple(Load(**load) for load in stored["loads"])
-            self._known = _Manifest(version, StructType.fromJson(stored["schema"]), loads)
+            self._known = _Manifest(version, StructType.fromJson(stored["schema"]), loads, stored.get("marks", {}))
         return self._known
 
     def _publish(self, manifest: _Manifest) -> None:
-        content = {"schema": manifest.schema.jsonValue(), "loads": [asdict(load) for load in manifest.loads]}
+        loads = [asdict(load) for load in manifest.loads]
+        content = {"schema": manifest.schema.jsonValue(), "loads": loads, "marks": manifest.marks}
         try:
             self._folder.create_text(_manifest_file(manifest.version), json.dumps(content))
         except FileExistsError as error:
@@ -211,7 +273,7 @@ def _load_folder(number: int) -> str:
 
 
 def _is_own_entry(name: str) -> bool:
-    return name == _MANIFESTS or name.startswith(f"{LOAD_NO}=")
+    return name == _MANIFESTS or name.startswith((f"{LOAD_NO}=", _REWRITE))
 
 
 def _manifest_file(version: int) -> str:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vaultweave.columns import Names, names
-from vaultweave.conventions import DEFAULTS, IS_DELETED, Conventions
+from vaultweave.columns import Names, columns_except, names
+from vaultweave.conventions import DEFAULTS, IS_DELETED, LOAD_NO, Conventions
 from vaultweave.operators.business import current_versions
 from vaultweave.operators.ranking import newest_per_key
 from vaultweave.operators.skew import lookup
@@ -24,16 +24,17 @@ def key_directory(
     attributes: Names,
     conventions: Conventions = DEFAULTS,
 ) -> DataFrame:
-    """Each key that the vault knows, with ``key_state`` 'current' or 'deleted' and, if current, its attributes."""
+    """Each hub key with its business key, ``key_state`` 'current' or 'deleted' and, if current, its attributes."""
     states = newest_per_key(effectivity, key, conventions.load_time).select(key, IS_DELETED)
     versions = current_versions(satellite, key=key, conventions=conventions).select(key, *names(attributes))
     is_current = ~F.col(IS_DELETED)
+    keys = columns_except(hub, [*conventions.audit_columns, LOAD_NO])
     return (
-        hub.select(key)
+        hub.select(*keys)
         .join(states, key)
         .join(versions, key, "left")
         .select(
-            key,
+            *keys,
             F.when(is_current, "current").otherwise("deleted").alias("key_state"),
             *(F.when(is_current, F.col(name)).alias(name) for name in names(attributes)),
         )
@@ -42,7 +43,7 @@ def key_directory(
 
 def stream_enriched(
     stream: DataFrame,
-    directory: DataFrame,
+    directory: Table,
     target: Table,
     run: StreamRun,
     *,
@@ -52,9 +53,9 @@ def stream_enriched(
 ) -> StreamingQuery:
     """Append each event to ``target`` once, with what a :func:`key_directory` says about its ``key``.
 
-    ``key_state`` is 'ghost' for the ghost key and 'unknown' for a key that the directory lacks. Every batch reads
-    the directory, so pass a stored one. A redelivered event is recognized by the ``event_id`` values in
-    ``target``, however late it comes, so the stream has no state that grows.
+    ``key_state`` is 'ghost' for the ghost key and 'unknown' for a key that the directory lacks. A redelivered event
+    is recognized by the ``event_id`` values in ``target``, however late it comes, so the stream has no state that
+    grows. Both tables are narrowed to a batch's keys before they are joined, and read in part if they can locate them.
     """
     key_state = F.when(conventions.is_ghost(key), "ghost").otherwise(F.coalesce("key_state", F.lit("unknown")))
 
@@ -62,7 +63,8 @@ def stream_enriched(
         events = batch.dropDuplicates([event_id])
         if target.exists():
             events = events.join(target.history_for(batch, event_id), event_id, "left_anti")
-        target.append(lookup(events, directory, key).withColumn("key_state", key_state), load_id)
+        entries = directory.history_for(batch, key).drop(LOAD_NO, *columns_except(batch, [key]))
+        target.append(lookup(events, entries, key).withColumn("key_state", key_state), load_id)
         target.fold_small_loads()
 
     return run.start(stream, load)

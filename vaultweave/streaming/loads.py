@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vaultweave.columns import Names, column, names
-from vaultweave.errors import MetadataError
+from vaultweave.functions import in_utc
 from vaultweave.operators.merge import upserts
 from vaultweave.operators.staging import ghost_row
 from vaultweave.plans.landing import Landing
@@ -27,24 +27,25 @@ def stream_into_vault(
     """Pass ``stream`` through the vault's ``stage`` and load ``tables`` from each micro-batch.
 
     The tables are the stream's only memory: there is no watermark, so no row is too late, and no key is ever
-    forgotten. Tables that need full snapshots cannot be fed this way.
+    forgotten. A table whose rows would depend on where batches are cut is refused: one that needs full snapshots,
+    and a satellite that has a high-water mark or does not take its rows in sequence.
     """
     model, conventions = vault.model.get(stage, Stage), vault.model.conventions
-    needed = list(conventions.audit_columns)
+    other_audit_columns, needed = vault.model.other_audit_columns(), []
     for table in (vault.model.get(name, RawModel) for name in tables):
-        if table.needs_snapshot:
-            raise MetadataError(f"{table.name} needs full snapshots; a micro-batch would delete every key it lacks")
-        needed += names(table.staged_columns())
+        table.check_streamable(conventions)
+        needed += [*names(table.staged_columns()), *table.locator, *vault.model.conventions_of(table.name).audit_columns]
 
     def load(batch: DataFrame, load_id: str) -> None:
-        rows = batch.union(ghost_row(batch, conventions)) if model.ghost else batch
+        rows = batch.union(ghost_row(batch, conventions, other_audit_columns)) if model.ghost else batch
         deliveries = {**dict.fromkeys(vault.model.sources_of(tables)), stage: rows}
         vault.load(deliveries, only=tables, run_id=load_id)
         for name in tables:
             vault.table(name).fold_small_loads()
 
     # Spark cannot prune the columns of a micro-batch after handing it over, so that is done before.
-    staged = replace(model, ghost=False).apply(stream, F.localtimestamp(), conventions)
+    run_time = in_utc(F.current_timestamp())
+    staged = replace(model, ghost=False).apply(stream, run_time, conventions, other_audit_columns)
     return run.start(staged.select(*map(column, dict.fromkeys(needed))), load)
 
 
