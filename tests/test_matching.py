@@ -1,11 +1,13 @@
 """All names and contact points here are made up for the tests."""
 
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
+from vaultweave.jobs.marts.same_as import same_as_match_model
 from vaultweave.operators import duplicates
 from vaultweave.operators.near_names import near_equal_pairs
 
@@ -82,11 +84,44 @@ def test_planted_duplicates_are_found_without_labels(planted):
     assert len(found & truth) >= 0.95 * len(found)
 
 
-def test_rare_agreements_weigh_more_than_common_ones(planted):
-    name, country, contact = planted[1].levels.values()
-    assert name[duplicates.SAME_NAME] > country[duplicates.SAME_COUNTRY] > 0 > name[duplicates.NONE]
-    assert name[duplicates.NEAR_NAME] > name[duplicates.COMMON]
-    assert contact[duplicates.SAME_CONTACT] > contact[duplicates.COMMON]
+def test_rare_agreements_weigh_more_than_common_ones(spark, planted):
+    def weight(field, level, frequency=0.0):
+        return spark.range(1).select(planted[1].field_weight(field, F.lit(level), F.lit(frequency))).first()[0]
+
+    same_name, same_contact = ("name", duplicates.SAME_NAME), ("contact", duplicates.SAME_CONTACT)
+    assert weight(*same_name) > weight("country", duplicates.SAME_COUNTRY) > 0 > weight("name", duplicates.NONE)
+    assert weight("name", duplicates.NEAR_NAME) > weight(*same_name, 1 / 3)
+    assert weight(*same_contact) > weight(*same_contact, 1 / 3)
+
+
+def test_confidence_falls_smoothly_with_the_holders_of_a_name():
+    chance = random.Random(4)
+
+    def name():
+        return " ".join("".join(chance.choices("abcdefghij", k=8)) for _ in range(2))
+
+    groups = [(holders, name()) for holders in range(2, 31)]
+    records = [(1000 * holders + at, shared, "A") for holders, shared in groups for at in range(holders)]
+    others = [(name(), chance.choice("ABCDEFGH")) for _ in range(2000)]
+    records += [(100_000 + at, *other) for at, other in enumerate(others + others[:200])]
+    no_contacts = frame("id bigint, contact string", [])
+    pairs, _ = duplicates.scored_pairs(frame("id bigint, name string, country string", records), no_contacts, key="id")
+    by_holders = [pair.confidence for pair in pairs.where("high = low + 1 and low < 100000").orderBy("low").collect()]
+    steps = [fewer - more for fewer, more in pairwise(by_holders)]
+    assert by_holders[0] > 0.9 and len(steps) == 28
+    assert 0 < min(steps) and max(steps) < 0.2 and steps[20 - 2] < 0.02
+
+
+def test_the_match_job_names_masters_and_takes_in_a_newer_extract(spark, data_root, tmp_path):
+    earlier = tmp_path / "earlier"
+    for table in ("customer_extract.parquet", "contact_extract.parquet"):
+        extracts = spark.read.parquet(str(data_root / "sf0.01" / table))
+        extracts.where("extract_date = '2025-03-01' and c_custkey % 2 = 0").write.parquet(str(earlier / table))
+    before = same_as_match_model(spark, str(earlier), str(tmp_path / "vault")).count()
+    pairs = same_as_match_model(spark, str(data_root / "sf0.01"), str(tmp_path / "vault")).collect()
+    assert len(pairs) > before and all(pair.confidence >= 0.5 for pair in pairs)
+    masters = {(key, pair.master_custkey) for pair in pairs for key in (pair.left_custkey, pair.right_custkey)}
+    assert len(dict(masters)) == len(masters) and all(dict(masters)[master] == master <= key for key, master in masters)
 
 
 def test_a_value_that_a_third_of_the_records_hold_adds_few_pairs_per_record(planted):

@@ -7,14 +7,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultweave import RUN_TIME, Link, Satellite, Stage, VaultModel
+from vaultweave import RUN_TIME, EffectivitySatellite, Link, Satellite, Stage, VaultModel
 from vaultweave.conventions import DEFAULTS
 from vaultweave.functions import hex_hashes, normalized
-from vaultweave.jobs.steps import DEFAULT_RUN_TIME, empty_vault, read, read_newest, written
-from vaultweave.operators.business import current_versions
+from vaultweave.jobs.steps import DEFAULT_RUN_TIME, empty_vault, read, read_newest, run_time_of, written
+from vaultweave.operators.business import current_versions, live_relationships
 from vaultweave.operators.clusters import clusters, sharing_edges
 from vaultweave.operators.duplicates import LEVEL_COLUMNS, scored_pairs
-from vaultweave.operators.near_names import near_equal_pairs
+from vaultweave.operators.near_names import near_equal_links, near_equal_pairs
+from vaultweave.sources.deliveries import newest_day
 
 # Contact values with this ending are placeholders, which many unrelated customers have.
 PLACEHOLDER_ENDING = ".INVALID"
@@ -44,8 +45,9 @@ _MATCH_EVIDENCE = Satellite(
     stage="stg_match",
     key="hk_same_as",
     hashdiff="hd_same_as_s",
-    payload=["left_custkey", "right_custkey", *LEVEL_COLUMNS, "match_weight", "confidence"],
+    payload=["left_custkey", "right_custkey", "master_custkey", *LEVEL_COLUMNS, "match_weight", "confidence"],
 )
+_MATCH_EFFECTIVITY = EffectivitySatellite(name="same_as_es", stage="stg_match", key="hk_same_as")
 
 
 def same_as_clusters(
@@ -70,27 +72,38 @@ def same_as_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.toDF("left_custkey", "right_custkey", "distance")
 
 
+def same_as_name_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same candidates in linear size: each customer with its smallest namesake, and those of near-equal names."""
+    links = near_equal_links(read_newest(spark, data_dir, "customer_extract"), key="c_custkey", name="c_name")
+    return links.toDF("left_custkey", "right_custkey", "distance")
+
+
 def same_as_match_model(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
     min_confidence: float = 0.5,
 ) -> DataFrame:
     """Load likely duplicate customers into a same-as link, with their evidence and confidence in its satellite.
 
     How much an equal or nearly equal name, a country and a shared contact point say is learned from the data.
+    ``master_custkey`` is the smallest key that likely pairs connect a pair to. The run is dated by the newest extract,
+    so each new one is loaded, and ends the pairs that are no longer likely.
     """
     customers = read_newest(spark, data_dir, "customer_extract")
     records = customers.withColumnsRenamed({"c_name": "name", "c_country": "country"})
     contacts = read_newest(spark, data_dir, "contact_extract").select("c_custkey", _contact_point()).dropna()
     pairs, _ = scored_pairs(records, contacts, key="c_custkey")
+    likely = pairs.where(F.col("confidence") >= min_confidence)
+    masters = clusters(likely, likely, key="high").select("high", F.col("master_high").alias("master_custkey"))
 
-    vault = empty_vault(spark, out_dir, VaultModel([_MATCH_STAGE, _MATCH_LINK, _MATCH_EVIDENCE]))
-    vault.load({_MATCH_STAGE.source: pairs.where(F.col("confidence") >= min_confidence)}, run_time)
+    vault = empty_vault(spark, out_dir, VaultModel([_MATCH_STAGE, _MATCH_LINK, _MATCH_EVIDENCE, _MATCH_EFFECTIVITY]))
+    run_time = run_time_of(newest_day(read(spark, data_dir, name)) for name in ("customer_extract", "contact_extract"))
+    vault.load({_MATCH_STAGE.source: likely.join(masters, "high")}, run_time)
+    link = live_relationships(vault.history(_MATCH_LINK.name), vault.history(_MATCH_EFFECTIVITY.name), "hk_same_as")
     evidence = current_versions(vault.history(_MATCH_EVIDENCE.name), key="hk_same_as")
     evidence = evidence.select("hk_same_as", *_MATCH_EVIDENCE.payload)
-    return hex_hashes(vault.read(_MATCH_LINK.name).join(evidence, "hk_same_as"))
+    return hex_hashes(link.join(evidence, "hk_same_as"))
 
 
 def _contact_point() -> Column:

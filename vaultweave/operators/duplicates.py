@@ -20,31 +20,33 @@ from vaultweave.operators.ranking import union_all
 from vaultweave.operators.skew import lookup
 from vaultweave.scratch import materialize
 
-# The columns that say how far a pair agrees, and their levels. NONE and COMMON apply to names and contacts alike.
-LEVEL_COLUMNS = ("name_level", "country_level", "contact_level")
-NONE, COMMON, NEAR_NAME, SAME_NAME = 0, 1, 2, 3
-SAME_CONTACT = 2
+# The fields that are compared, the columns that say how far a pair agrees on each, and their levels.
+FIELDS = ("name", "country", "contact")
+LEVEL_COLUMNS = tuple(f"{field}_level" for field in FIELDS)
+NONE, NEAR_NAME, SAME_NAME = 0, 1, 2
+SAME_CONTACT = 1
 SAME_COUNTRY = 1
 
-# A value with more holders than this says little. Agreeing on it is the level COMMON, with a weight of its own.
-COMMON_HOLDERS = 20
-
 # How often duplicates are believed to show each level before the data are seen.
-_NAME_BELIEF = (0.09, 0.01, 0.4, 0.5)
+_NAME_BELIEF = (0.1, 0.4, 0.5)
 _COUNTRY_BELIEF = (0.2, 0.8)
-_CONTACT_BELIEF = (0.49, 0.01, 0.5)
+_CONTACT_BELIEF = (0.5, 0.5)
+
+# A few further holders of a pair's value may be the same party yet again. Of this many, half count as strangers.
+_DOUBTFUL_HOLDERS = 10
 
 
 def scored_pairs(records: DataFrame, contacts: DataFrame, *, key: str) -> tuple[DataFrame, MatchWeights]:
     """Learn match weights and score the pairs that share a contact point or nearly share a name.
 
     ``records`` has ``key``, ``name`` and ``country``; ``contacts`` has ``key`` and a cleaned ``contact`` value.
-    A pair has the keys ``low`` and ``high``, its three levels, ``match_weight`` and ``confidence``.
+    A pair has the keys ``low`` and ``high``, its three levels, ``match_weight`` and ``confidence``. The weight
+    of a name or contact point falls smoothly with the share of records that hold it.
     """
     cleaned = records.select(key, normalized("name"), normalized("country")).toDF("key", "name", "country")
     parties = materialize(cleaned.distinct())
     shared = materialize(_shared_values(parties, contacts.select(key, "contact").toDF("key", "contact").distinct()))
-    pairs = materialize(_compared_pairs(parties, shared))
+    pairs = materialize(_compared_pairs(parties, shared.withColumn("frequency", _frequency(parties.count()))))
     weights = _learn(parties, shared, pairs)
     return pairs.withColumns({"match_weight": weights.weight(), "confidence": weights.confidence()}), weights
 
@@ -69,14 +71,20 @@ def _shared_values(parties: DataFrame, contacts: DataFrame) -> DataFrame:
     identity = ["field", "level", "value"]
     is_shared = F.min("holder") < F.max("holder")
     sizes = values.groupBy(*identity).agg(F.when(is_shared, F.count("*")).alias("holders")).dropna()
-    level = F.when(F.col("holders") > COMMON_HOLDERS, COMMON).otherwise(F.col("level"))
-    return lookup(values, sizes, identity, "inner").withColumn("level", level).drop("holder")
+    return lookup(values, sizes, identity, "inner").drop("holder")
+
+
+def _frequency(records: int) -> Column:
+    """The chance that a stranger holds a pair's value, from its ``holders`` beside the pair."""
+    others = (F.col("holders") - 2).cast("double")
+    return others * others / (others + _DOUBTFUL_HOLDERS) / max(records, 1)
 
 
 def _compared_pairs(parties: DataFrame, shared: DataFrame) -> DataFrame:
-    """Each block member with the block's smallest key, and the highest level per field of all their blocks."""
+    """Each block member with the block's smallest key, and per field their best agreement in any block."""
+    evidence = F.struct("level", (-F.col("frequency")).alias("rarity"))
     by_name, by_contact = (
-        shared.where(F.col("field") == field).selectExpr("key", f"level as {field}_level", f"value as {field}")
+        shared.where(F.col("field") == field).select("key", evidence, "value").toDF("key", f"by_{field}", field)
         for field in ("name", "contact")
     )
     members = by_name.join(by_contact, "key")
@@ -85,14 +93,16 @@ def _compared_pairs(parties: DataFrame, shared: DataFrame) -> DataFrame:
     blocks = (
         lookup(members, parties.select("key", "country"), "key", "inner")
         .withColumn("country", F.explode(F.array_distinct(F.array("country", F.lit(None)))))
-        .withColumn("country_level", F.when(F.isnotnull("country"), SAME_COUNTRY))
     )
-    return (
-        sharing_edges(blocks, key="key", value=[*LEVEL_COLUMNS, "name", "country", "contact"])
+    best = (
+        sharing_edges(blocks, key="key", value=["by_name", *FIELDS])
         .groupBy("low", "high")
-        .agg(*(F.max(level).alias(level) for level in LEVEL_COLUMNS))
-        .fillna(NONE, LEVEL_COLUMNS)
+        .agg(F.max("by_name").alias("name"), F.max("by_contact").alias("contact"), F.count("country").alias("country"))
     )
+    levels = [F.col("name.level"), F.when(F.col("country") > 0, SAME_COUNTRY), F.col("contact.level")]
+    frequencies = [F.abs("name.rarity"), F.lit(0.0), F.abs("contact.rarity")]
+    described = best.select("low", "high", *levels, *frequencies)
+    return described.toDF("low", "high", *LEVEL_COLUMNS, *(f"{field}_frequency" for field in FIELDS)).fillna(0)
 
 
 def _learn(parties: DataFrame, shared: DataFrame, pairs: DataFrame) -> MatchWeights:
@@ -103,35 +113,40 @@ def _learn(parties: DataFrame, shared: DataFrame, pairs: DataFrame) -> MatchWeig
     def rate(what: str) -> float:
         return min((agreeing.get(what, 0) + 0.5) / all_pairs, 1)
 
-    counts = {tuple(levels): count for *levels, count in pairs.groupBy(*LEVEL_COLUMNS).count().collect()}
+    # Frequencies within a factor of two share a pattern, which leaves a few thousand patterns at most.
+    similar = [F.floor(F.log2(f"{field}_frequency")) for field in FIELDS]
+    pattern = F.array(*(F.array(f"{field}_level", F.avg(f"{field}_frequency")) for field in FIELDS))
+    grouped = pairs.groupBy(*LEVEL_COLUMNS, *similar).agg(pattern.alias("pattern"), F.count("*").alias("pairs"))
+    counts = {tuple(map(tuple, row.pattern)): row.pairs for row in grouped.collect()}
     uncompared = max(all_pairs - sum(counts.values()), 0)
-    counts[NONE, SAME_COUNTRY, NONE] = uncompared * rate("country")
-    counts[NONE, NONE, NONE] = uncompared * (1 - rate("country"))
+    for country_level, share in ((SAME_COUNTRY, rate("country")), (NONE, 1 - rate("country"))):
+        counts[(NONE, 0), (country_level, 0), (NONE, 0)] = uncompared * share
 
     # Most equal names may be duplicates, so their rate tells nothing about chance. That of their parts does.
-    name_by_chance = [rate(f"name {COMMON}"), rate(f"name {NEAR_NAME}"), rate("first_word") * rate("other_words")]
-    contact_by_chance = [rate(f"contact {COMMON}"), rate(f"contact {SAME_CONTACT}")]
+    name_by_chance = [rate(f"name {NEAR_NAME}"), rate("first_word") * rate("other_words")]
     comparisons = {
-        "name_level": Comparison(_NAME_BELIEF, name_by_chance, measured=[COMMON, SAME_NAME]),
-        "country_level": Comparison(_COUNTRY_BELIEF, [rate("country")], measured=[SAME_COUNTRY]),
-        "contact_level": Comparison(_CONTACT_BELIEF, contact_by_chance, measured=[COMMON]),
+        "name": Comparison(_NAME_BELIEF, name_by_chance, measured=[SAME_NAME]),
+        "country": Comparison(_COUNTRY_BELIEF, [rate("country")], measured=[SAME_COUNTRY]),
+        "contact": Comparison(_CONTACT_BELIEF, [rate(f"contact {SAME_CONTACT}")]),
     }
     return learn_weights(counts, comparisons)
 
 
 def _agreeing_pairs(parties: DataFrame, shared: DataFrame) -> dict[str, float]:
-    """How many of all pairs agree at each level of a field and in each part of a record, from counts alone."""
-    levels = shared.groupBy("key", F.concat_ws(" ", "field", "level").alias("what"))
-    per_record = levels.agg(((F.max("holders") - 1) / 2).alias("pairs"))
-
-    common_names = per_record.where(F.col("what") == f"name {COMMON}")
-    words = F.split(F.when(F.isnull("what"), F.concat("name", F.lit(" "))), " ", 2)
-    parts = parties.join(common_names, "key", "left").select(
-        F.lit("").alias("anything"), "country", words[0].alias("first_word"), words[1].alias("other_words")
-    )
+    """How many pairs agree at each level of a field and in each part of a record, from counts alone.
+
+    What a value owes to being common is left to its frequency. So a record has one partner per level, and a name's
+    words count once however many hold it.
+    """
+    levels = shared.select("key", F.concat_ws(" ", "field", "level").alias("what")).distinct()
+    words = F.split(F.concat("name", F.lit(" ")), " ", 2)
+    parts = [
+        parties.select(F.lit("").alias("anything"), "country"),
+        parties.select("name").distinct().select(words[0].alias("first_word"), words[1].alias("other_words")),
+    ]
     holders = F.count("*").cast("double")
-    part_values = parts.unpivot([], None, "what", "value").dropna().groupBy("what", "value")
-    per_value = part_values.agg((holders * (holders - 1) / 2).alias("pairs"))
+    part_values = union_all(part.unpivot([], None, "what", "value") for part in parts).dropna()
+    per_value = part_values.groupBy("what", "value").agg((holders * (holders - 1) / 2).alias("pairs"))
 
-    both = union_all(rows.select("what", "pairs") for rows in (per_record, per_value))
+    both = union_all(rows.select("what", "pairs") for rows in (levels.withColumn("pairs", F.lit(0.5)), per_value))
     return dict(both.groupBy("what").sum("pairs").collect())

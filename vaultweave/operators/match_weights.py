@@ -1,7 +1,8 @@
 """Match weights in the model of Fellegi and Sunter (1969), learned without labels.
 
-A pair of records is described by a pattern: one level of agreement per field, 0 for none. Spark counts the
-pairs per pattern, and expectation maximization runs on these few counts.
+A pair of records is described by a pattern: one level of agreement per field, 0 for none, and how common the value
+is that they agree on. That frequency is added to the level's rate by chance, so the more common a value, the less
+it weighs. Spark counts the pairs per pattern, and expectation maximization runs on these few counts.
 """
 
 from __future__ import annotations
@@ -18,10 +19,13 @@ _BELIEF_PAIRS = 10
 _ITERATIONS = 300
 _NEVER = 1e-30
 
+# For each field, the level of agreement and the frequency of the value.
+Pattern = tuple[tuple[int, float], ...]
+
 
 @dataclass(frozen=True)
 class Comparison:
-    """A field's levels: how often duplicates are believed to show each, and how often chance does.
+    """A field's levels: how often duplicates are believed to show each, and how often chance does for rare values.
 
     Rates by chance are given from level 1 up. Those at the levels in ``measured`` are kept, the others are
     starting values.
@@ -34,39 +38,50 @@ class Comparison:
 
 @dataclass(frozen=True)
 class MatchWeights:
-    """Base-2 log odds that a pair is a duplicate: those of any pair, and what each field's level adds."""
+    """The base-2 log odds that any pair is a duplicate, and each field's rates per level."""
 
     prior: float
-    levels: Mapping[str, Sequence[float]]
+    among_duplicates: Mapping[str, Sequence[float]]
+    by_chance: Mapping[str, Sequence[float]]
+
+    def field_weight(self, field: str, level: Column, frequency: Column) -> Column:
+        """What agreeing at ``level`` on a value of this ``frequency`` adds to the log odds."""
+        m, u = (F.get(F.lit(list(rates[field])), level) for rates in (self.among_duplicates, self.by_chance))
+        return F.log2(m / (u + frequency))
 
     def weight(self) -> Column:
-        """The log odds of a pair whose levels are in columns named after the fields."""
-        return sum((F.get(F.lit(list(added)), field) for field, added in self.levels.items()), F.lit(self.prior))
+        """The log odds of a pair with the columns ``<field>_level`` and ``<field>_frequency``."""
+        added = (self.field_weight(name, F.col(f"{name}_level"), F.col(f"{name}_frequency")) for name in self.by_chance)
+        return sum(added, F.lit(self.prior))
 
     def confidence(self) -> Column:
         """The chance that the pair is a duplicate."""
         return 1 / (1 + F.pow(2, -self.weight()))
 
 
-def learn_weights(pair_counts: Mapping[tuple[int, ...], float], fields: Mapping[str, Comparison]) -> MatchWeights:
-    """Fit the weights to the number of pairs per pattern. A pattern's levels are in the order of ``fields``."""
-    patterns = dict(zip(fields, np.array(sorted(pair_counts)).T, strict=True))
+def learn_weights(pair_counts: Mapping[Pattern, float], fields: Mapping[str, Comparison]) -> MatchWeights:
+    """Fit the weights to the number of pairs per pattern. A pattern's entries are in the order of ``fields``."""
+    patterns = np.array(sorted(pair_counts))
+    levels = dict(zip(fields, patterns[:, :, 0].T.astype(int), strict=True))
+    frequencies = dict(zip(fields, patterns[:, :, 1].T, strict=True))
     counts = np.array([count for _, count in sorted(pair_counts.items())], dtype=float)
     # As in the literature, m is the rate of each level among duplicates and u its rate among other pairs.
     m = {name: np.array(field.among_duplicates) for name, field in fields.items()}
     u = {name: _with_level_zero(np.array(field.by_chance)) for name, field in fields.items()}
     odds = 1 / np.sqrt(2 * counts.sum() + 1)
     for _ in range(_ITERATIONS):
-        pattern_odds = odds * np.prod([m[name][at] / u[name][at] for name, at in patterns.items()], axis=0)
+        by_chance = {name: u[name][at] + frequencies[name] for name, at in levels.items()}
+        pattern_odds = odds * np.prod([m[name][at] / by_chance[name] for name, at in levels.items()], axis=0)
         duplicates, strangers = counts * pattern_odds / (1 + pattern_odds), counts / (1 + pattern_odds)
         odds = max(duplicates.sum(), _NEVER) / (strangers.sum() + 1)
         for name, field in fields.items():
-            seen = np.bincount(patterns[name], duplicates, len(m[name]))
+            seen = np.bincount(levels[name], duplicates, len(m[name]))
             m[name] = (seen + _BELIEF_PAIRS * np.array(field.among_duplicates)) / (seen.sum() + _BELIEF_PAIRS)
-            chance = np.bincount(patterns[name], strangers, len(m[name]))[1:] / (strangers.sum() + 1)
+            not_by_frequency = strangers * u[name][levels[name]] / by_chance[name]
+            chance = np.bincount(levels[name], not_by_frequency, len(m[name]))[1:] / (strangers.sum() + 1)
             is_measured = np.isin(np.arange(1, len(m[name])), field.measured)
             u[name] = _with_level_zero(np.where(is_measured, field.by_chance, chance))
-    return MatchWeights(float(np.log2(odds)), {name: np.log2(m[name] / u[name]).tolist() for name in fields})
+    return MatchWeights(float(np.log2(odds)), *({name: rates[name].tolist() for name in fields} for rates in (m, u)))
 
 
 def _with_level_zero(rates: np.ndarray) -> np.ndarray:

@@ -58,12 +58,7 @@ def near_equal_pairs(rows: DataFrame, *, key: str, name: str) -> DataFrame:
     only then replaced by their holders. A name's holders are split into tiles, so that the pairs of a very
     common name are produced by many tasks.
     """
-    holders = rows.select(F.col(key).alias("holder"), normalized(name).alias("name")).dropna().distinct()
-    spellings = materialize(
-        holders.groupBy("name").agg(
-            F.min("holder").alias("name_id"), F.ceil(F.count("*") / _TILE_SIZE).alias("tiles")
-        )
-    )
+    holders, spellings = _holders_and_spellings(rows, key, name)
     tiled = lookup(holders, spellings, "name", "inner").select(
         "name_id", F.pmod(F.xxhash64("holder"), "tiles").alias("tile"), "holder"
     )
@@ -79,6 +74,24 @@ def near_equal_pairs(rows: DataFrame, *, key: str, name: str) -> DataFrame:
     )
 
 
+def near_equal_links(rows: DataFrame, *, key: str, name: str) -> DataFrame:
+    """What :func:`near_equal_pairs` says, in a size that is linear in the holders of a name.
+
+    A name's smallest key stands for it. It is linked to each other holder at ``distance`` 0, and to the smallest key
+    of each name that is one edit away at distance 1.
+    """
+    holders, spellings = _holders_and_spellings(rows, key, name)
+    namesakes = lookup(holders, spellings, "name", "inner").select("name_id", "holder", F.lit(0))
+    neighbours = _name_pairs(spellings).select("id_a", "id_b", "distance")
+    return namesakes.union(neighbours).toDF("left", "right", "distance").where(F.col("left") < F.col("right"))
+
+
+def _holders_and_spellings(rows: DataFrame, key: str, name: str) -> tuple[DataFrame, DataFrame]:
+    holders = rows.select(F.col(key).alias("holder"), normalized(name).alias("name")).dropna().distinct()
+    tiles = F.ceil(F.count("*") / _TILE_SIZE).alias("tiles")
+    return holders, materialize(holders.groupBy("name").agg(F.min("holder").alias("name_id"), tiles))
+
+
 def _name_pairs(spellings: DataFrame) -> DataFrame:
     """Each name with itself and with every name one edit away. Only ids and hashes go through the large join."""
     patterns = gap_patterns(spellings).select("name_id", "pattern")
