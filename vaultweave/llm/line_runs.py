@@ -33,6 +33,11 @@ class RunRule:
         if self.min_lines < 1:
             raise ValueError("a run has at least one line")
 
+    @property
+    def longest_extension(self) -> int:
+        """How far a match is extended. A longer repeat is covered by overlapping extensions of its fingerprints."""
+        return max(self.min_lines, 2)
+
     def counts(self, run: Column) -> Column:
         """Whether an array of lines is long enough."""
         chars = F.aggregate(run["chars"], F.lit(0), lambda total, more: total + more)
@@ -74,7 +79,7 @@ def _repeated_lines(texts: DataFrame, rule: RunRule) -> DataFrame:
 def _fingerprints(texts: DataFrame, rule: RunRule) -> DataFrame:
     """A row per selected line: its hash as ``fingerprint``, the lines ``around`` it, and its ``offset`` in those."""
     lines = F.col("lines")
-    reach = rule.min_lines - 1
+    reach = rule.longest_extension - 1
 
     def window_minimum(_: Column, start: Column) -> Column:
         runs = F.array(*(F.slice(lines, start + 1, length) for length in range(1, rule.min_lines + 1)))
@@ -102,14 +107,11 @@ def _hashed_lines(text: Column) -> Column:
 
 
 def _extensions(fingerprints: DataFrame, rule: RunRule) -> DataFrame:
-    """Each way to extend a fingerprint to a ``run`` that counts, from the line ``first`` to the line ``last``.
-
-    Extensions stop at ``min_lines`` lines. A longer repeat is covered by those of its other fingerprints.
-    """
+    """Each way to extend a fingerprint to a ``run`` that counts, from the line ``first`` to the line ``last``."""
     offset = F.col("offset")
     stretches = [
         F.when(offset >= left, F.slice("around", offset - left + 1, length))
-        for length in range(1, rule.min_lines + 1)
+        for length in range(1, rule.longest_extension + 1)
         for left in range(length)
     ]
 
