@@ -39,11 +39,14 @@ class Fields:
         """Join ``docs`` to ``findings`` by ``document``. Only its own columns stay, with ``columns`` added or replaced.
 
         The key is computed before the shuffle, so a text that nothing reads afterwards does not take part in it.
+        Findings grow with the corpus and may hold arrays, so their file size bounds no broadcast. They are hashed
+        partition by partition instead, which also spares the texts a sort.
         """
         key = unused_name(docs)
         added = {name.lower(): value.alias(name) for name, value in (columns or {}).items()}
         present = [added.pop(name.lower(), _own(docs, name)) for name in docs.columns]
-        joined = docs.withColumn(key, self._key()).join(findings, F.col(key) == findings["document"], how)
+        keyed = docs.withColumn(key, self._key())
+        joined = keyed.join(findings.hint("shuffle_hash"), F.col(key) == findings["document"], how)
         return joined.select(*present, *added.values())
 
     def text_of(self, docs: DataFrame) -> Column:
