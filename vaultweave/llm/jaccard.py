@@ -74,8 +74,10 @@ def _components(texts: DataFrame, similarity: Similarity, tiling: Tiling) -> Dat
             F.count("*").alias("copies"),
         )
     )
-    members = _shared_shingles(texts, settle(_screened(rows, sets)), similarity)
-    profiles = settle(members.groupBy("profile").agg(F.min("set_id").alias("leader"), F.sum("copies").alias("weight")))
+    screened = settle(_screened(rows, sets))
+    bundled = _shared_bundles(texts, screened, similarity).join(screened.drop("document"), "set_id")
+    members = settle(_with_prefixes(bundled, similarity))
+    profiles = settle(members.groupBy("profile").agg(F.min("set_id").alias("leader"), F.sum("copies").alias("rows")))
     links = settle(_verified_links(members, profiles, similarity, tiling))
     outcomes = _set_outcomes(sets, settle(_linked_sets(members, profiles, links, similarity)), links)
     return lookup(rows.select("document", "size", "digest"), outcomes, "digest").select(
@@ -97,46 +99,62 @@ def _screened(rows: DataFrame, sets: DataFrame) -> DataFrame:
     return passed.select("document", "set_id", "size", "copies")
 
 
-def _shared_shingles(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those of ``sets`` that may still link, with the ``shingles`` that others hold too, the rarest first.
+def _shared_bundles(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each ``set_id`` of ``sets``, the ``bundles`` that others hold too, the rarest first, and their ``weights``.
 
-    The shingles left out come first in every order and match nothing, so they only shorten the prefix.
+    Shingles with the same holders are a bundle, named by the smallest of them and weighed by their number. All that
+    two near copies have to themselves is thus one value, however long they are.
     """
     likely = sieve(texts, F.xxhash64("document"), sets.select(F.xxhash64("document").alias("hash")))
     chosen = likely.join(sets.select("document", "set_id"), "document").dropDuplicates(["document"])
     shingle = blockwise(lambda: similarity.sets, "array<long>")
     whole = settle(chosen.select("set_id", shingle("text").alias("shingles")))
     postings = whole.select("set_id", F.explode("shingles").alias("shingle"))
-    counts = postings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"]
-    shared = lookup(postings, counts, "shingle", "inner").groupBy("set_id").agg(rarest_first.alias("shingles"))
+    held = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("set_id")).alias("which"))
+    alike = held.where("holders > 1").groupBy("holders", "which")
+    bundles = settle(alike.agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight")).drop("which"))
+    named = lookup(sieve(postings, F.col("shingle"), bundles.select("shingle")), bundles, "shingle", "inner")
+    ranked = named.groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle", "weight"))).alias("all"))
+    return ranked.select("set_id", F.col("all.shingle").alias("bundles"), F.col("all.weight").alias("weights"))
+
+
+def _with_prefixes(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that may still link, with the number of ``shared`` shingles, the ``prefix_length`` and a ``profile``.
+
+    A set's own shingles come first in every order and match nothing, so they only shorten its prefix.
+    """
+    shared = F.aggregate("weights", F.lit(0).cast("long"), lambda total, weight: total + weight)
     least_common = F.expr(f"({similarity.percent} * size + 99) div 100")
-    described = shared.join(sets.drop("document"), "set_id").withColumns(
-        {
-            "shared": F.size("shingles").cast("long"),
-            "prefix_length": (F.size("shingles") - least_common + 1).cast("int"),
-            "profile": F.struct("size", F.xxhash64("shingles").alias("a"), F.xxhash64("size", "shingles").alias("b")),
-        }
-    )
-    return settle(described.where("prefix_length > 0"))
+    profile = F.struct("size", F.xxhash64("bundles").alias("hash"), F.xxhash64("size", "bundles").alias("check"))
+    described = members.withColumn("shared", shared).where(F.col("shared") >= least_common)
+    return described.withColumns({"prefix_length": F.col("shared") - least_common + 1, "profile": profile})
+
+
+def _rarest_bundles() -> Column:
+    """The bundles that hold a set's first ``prefix_length`` shingles."""
+
+    def take(prefix: Column, weight: Column) -> Column:
+        return F.when(prefix[1] < F.col("prefix_length"), F.array(prefix[0] + 1, prefix[1] + weight)).otherwise(prefix)
+
+    bundles_and_shingles = F.aggregate("weights", F.lit([0, 0]).cast("array<long>"), take)
+    return F.slice("bundles", 1, bundles_and_shingles[0].cast("int"))
 
 
 def _verified_links(members: DataFrame, profiles: DataFrame, similarity: Similarity, tiling: Tiling) -> DataFrame:
     """The rows of ``LINKS_SCHEMA`` from all tiles.
 
-    The holders of a prefix shingle meet at their smallest, the *hub*. Near copies share many prefix shingles but
-    few hubs, so a set travels to a few meetings rather than once for each shingle of its prefix.
+    The sets with a bundle in their prefix meet at the smallest of them, the *hub*. Near copies share many bundles
+    but few hubs, so a set travels to a few meetings rather than once for each bundle of its prefix.
     """
-    leaders = members.join(profiles.select("leader", "weight"), F.col("set_id") == F.col("leader"))
-    postings = leaders.select("leader", "shared", F.explode(F.slice("shingles", 1, "prefix_length")).alias("shingle"))
-    postings = settle(postings)
-    hubs = postings.groupBy("shingle").agg(F.min("leader").alias("hub"), F.count("*").alias("holders"))
-    met = lookup(postings, hubs.where("holders > 1"), "shingle", "inner")
-    visits = settle(met.select("leader", "shared", "hub").distinct())
-    meetings = visits.groupBy("hub").agg(tiling.band_count(F.count("*"), F.sum("shared")).alias("bands"))
+    leaders = members.join(profiles.select("leader", "rows"), F.col("set_id") == F.col("leader"))
+    postings = settle(leaders.select("leader", F.size("bundles").alias("load"), F.explode(_rarest_bundles()).alias("bundle")))
+    hubs = postings.groupBy("bundle").agg(F.min("leader").alias("hub"), F.count("*").alias("holders"))
+    met = lookup(postings, hubs.where("holders > 1"), "bundle", "inner")
+    visits = settle(met.select("leader", "load", "hub").distinct())
+    meetings = visits.groupBy("hub").agg(tiling.band_count(F.count("*"), F.sum("load")).alias("bands"))
     itineraries = lookup(visits, meetings, "hub", "inner").groupBy("leader")
     travellers = leaders.join(itineraries.agg(F.collect_list(F.struct("hub", "bands")).alias("meetings")), "leader")
-    carried = ["leader", "size", "weight", "shingles", "prefix_length", F.col("meetings.hub").alias("hubs")]
+    carried = ["leader", "size", "rows", "bundles", "weights", "prefix_length", F.col("meetings.hub").alias("hubs")]
     tiled = tiling.deal(travellers.select(*carried, F.inline("meetings")))
     return tiled.applyInArrow(tile_verifier(similarity, tiling), LINKS_SCHEMA)
 
@@ -145,7 +163,7 @@ def _linked_sets(members: DataFrame, profiles: DataFrame, links: DataFrame, simi
     """Each ``set_id`` that links to another, with its profile's ``leader`` and the rows that are its ``partners``."""
     outside = links.groupBy("leader").agg(F.sum("partners").alias("outside"))
     alike = similarity.links(F.col("shared"), F.col("size"), F.col("size"))
-    inside = F.when(alike, F.col("weight") - F.col("copies")).otherwise(0)
+    inside = F.when(alike, F.col("rows") - F.col("copies")).otherwise(0)
     described = lookup(members, profiles.join(outside, "leader", "left"), "profile", "inner")
     return described.select("set_id", "leader", (inside + _or_zero("outside")).alias("partners")).where("partners > 0")
 

@@ -21,23 +21,23 @@ from vaultweave.llm.shingles import Similarity, stir
 LINKS_SCHEMA = "leader long, partners long, root long"
 
 # Incidence matrices are built and multiplied this many columns at a time.
-_SLAB = 4096
+_SLAB = 2048
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """A band has about ``sets`` sets or ``shingles`` shingles at most. ``orders`` more prefix filters are applied.
+    """A band has about ``sets`` sets or ``bundles`` bundles at most. ``orders`` more prefix filters are applied.
 
     None of these changes a result.
     """
 
     sets: int = 512
-    shingles: int = 250_000
+    bundles: int = 250_000
     orders: int = 2
 
-    def band_count(self, sets: Column, shingles: Column) -> Column:
+    def band_count(self, sets: Column, bundles: Column) -> Column:
         """Into how many bands a meeting of this size is cut."""
-        return F.ceil(F.greatest(sets / self.sets, shingles / self.shingles))
+        return F.ceil(F.greatest(sets / self.sets, bundles / self.bundles))
 
     def deal(self, visitors: DataFrame) -> GroupedData:
         """Send each ``leader`` that visits a ``hub`` with so many ``bands`` to the tiles of its own band."""
@@ -52,11 +52,11 @@ def tile_verifier(similarity: Similarity, tiling: Tiling) -> Callable[[tuple, pa
 
     def verify(key, sets):
         hub, low, high = (part.as_py() for part in key)
-        leader, weight = sets["leader"].to_numpy(), sets["weight"].to_numpy()
+        leader, rows = sets["leader"].to_numpy(), sets["rows"].to_numpy()
         left, right = _linked_pairs(sets, hub, low, high, similarity, tiling.orders)
         ends, others = np.concatenate([left, right]), np.concatenate([right, left])
         partners = np.zeros(len(leader), np.int64)
-        np.add.at(partners, ends, weight[others])
+        np.add.at(partners, ends, rows[others])
         result = pa.table({"leader": leader, "partners": partners, "root": _roots(leader, ends, others)})
         return result.filter(partners > 0)
 
@@ -68,11 +68,11 @@ def _linked_pairs(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The row numbers of the linked pairs for which this is the smallest common hub, so that each counts once."""
     size, band, length = (sets[name].to_numpy() for name in ("size", "band", "prefix_length"))
-    shingles, hubs = sets["shingles"].to_numpy(), sets["hubs"].to_numpy()
+    bundles, weights, hubs = (sets[name].to_numpy() for name in ("bundles", "weights", "hubs"))
 
     def prefix(order: int, row: int) -> np.ndarray:
-        own = shingles[row].view(np.uint64)
-        return (np.sort(stir(own, order)) if order else own)[: length[row]]
+        ranking = np.argsort(stir(bundles[row].view(np.uint64), order)) if order else slice(None)
+        return bundles[row][ranking][: np.searchsorted(np.cumsum(weights[row][ranking]), length[row]) + 1]
 
     left, right = np.nonzero((band == low)[:, None] & (band == high))
     keep = similarity.links(np.minimum(size[left], size[right]), size[left], size[right])
@@ -84,29 +84,31 @@ def _linked_pairs(
         left, right = left[keep], right[keep]
         keep = _overlaps(left, right, partial(prefix, order)) > 0
     left, right = left[keep], right[keep]
-    keep = similarity.links(_overlaps(left, right, shingles.__getitem__), size[left], size[right])
+    keep = similarity.links(_overlaps(left, right, bundles.__getitem__, weights), size[left], size[right])
     return left[keep], right[keep]
 
 
-def _overlaps(left: np.ndarray, right: np.ndarray, values: Callable[[int], np.ndarray]) -> np.ndarray:
-    """For each pair of rows, how many of their distinct ``values`` they have in common."""
+def _overlaps(
+    left: np.ndarray, right: np.ndarray, values: Callable[[int], np.ndarray], weights: np.ndarray | None = None
+) -> np.ndarray:
+    """For each pair of rows, how many of their distinct ``values`` they have in common, or what these weigh."""
     if len(left) == 0:
         return np.zeros(0, np.int64)
     rows = np.flatnonzero(np.bincount(np.concatenate([left, right])))
     place = np.zeros(rows[-1] + 1, np.intp)
     place[rows] = np.arange(len(rows))
     held = [values(row) for row in rows]
-    _, value, holders = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
+    _, first, value, holders = np.unique_all(np.concatenate(held))
     is_shared = holders[value] > 1
     holder = np.repeat(np.arange(len(rows)), [len(own) for own in held])[is_shared]
     column = (np.cumsum(holders > 1) - 1)[value[is_shared]]
-    width = np.count_nonzero(holders > 1)
+    weight = (np.ones(len(first)) if weights is None else np.concatenate(weights[rows])[first])[holders > 1]
     common = np.zeros((len(rows), len(rows)), np.int64)
-    for start in range(0, width, _SLAB):
-        inside = (start <= column) & (column < start + _SLAB)
-        incidence = np.zeros((len(rows), min(_SLAB, width - start)), np.float32)
+    for start in range(0, len(weight), _SLAB):
+        slab, inside = weight[start : start + _SLAB], (start <= column) & (column < start + _SLAB)
+        incidence = np.zeros((len(rows), len(slab)))
         incidence[holder[inside], column[inside] - start] = 1
-        common += (incidence @ incidence.T).astype(np.int64)
+        common += ((incidence * slab) @ incidence.T).astype(np.int64)
     return common[place[left], place[right]]
 
 
