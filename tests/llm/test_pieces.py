@@ -49,7 +49,8 @@ def test_the_corpus_gets_the_ids_of_the_library(spark, corpus_dir, library):
 def test_any_text_gets_the_ids_of_the_library_and_comes_back(coder, library, texts):
     ids = coder.encode(pa.array(texts, pa.string()))
     assert coder.decode(ids).to_pylist() == texts
-    assert all(SPACE_MARK in text or own == library.encode(text) for text, own in zip(texts, ids.to_pylist(), strict=True))
+    for text, own in zip(texts, ids.to_pylist(), strict=True):
+        assert SPACE_MARK in text or own == library.encode(text)
 
 
 def test_a_unigram_model_gets_the_best_of_all_segmentations():
@@ -61,7 +62,8 @@ def test_a_unigram_model_gets_the_best_of_all_segmentations():
 
 
 def test_without_fallback_bytes_an_unknown_character_is_reported():
-    assert_rows(encode(numbered(["ab c", "az"]), TOY_VOCABULARY).select("doc_id", "round_trip"), [(0, True), (1, False)])
+    encoded = encode(numbered(["ab c", "az"]), TOY_VOCABULARY)
+    assert_rows(encoded.select("doc_id", "round_trip"), [(0, True), (1, False)])
 
 
 def test_odd_rows_come_back_through_spark(vocabulary):

@@ -1,12 +1,13 @@
 """SentencePiece encoding by a Viterbi search that words with a common prefix share, and decoding.
 
-No piece reaches across the start of a word, so each distinct marked word of a block is searched once. In sorted
-order the words are a depth-first walk of their trie, and the walk keeps the best path to each of its prefixes on
-a stack. Only the characters after the prefix shared with the word before are new work.
+Texts are cut into marked words wherever no piece reaches across, and a task searches each distinct word once. In
+sorted order the words are a depth-first walk of their trie, and the walk keeps the best path to each of its prefixes
+on a stack. Only the characters after the prefix shared with the word before are new work.
 
 With a unigram model the best path has the highest sum of scores. A BPE model's scores are merge priorities, whose
 sum means nothing. But a sequence of pieces is the BPE encoding of its text exactly if each two neighbours are the
 encoding of theirs (Berglund and van der Merwe, 2023). So the same search, allowed only such steps, gives BPE's ids.
+Each prefix has exactly one such step, so there the first that is found is the best.
 """
 
 from __future__ import annotations
@@ -25,9 +26,9 @@ from vaultweave.columns import column
 from vaultweave.llm.blocks import blockwise, offsets_of, struct_of
 from vaultweave.llm.vocabulary import UNKNOWN_PENALTY, UNKNOWN_TEXT, Vocabulary
 
-# Larger blocks share more words and prefixes.
-_BLOCK_BYTES = 8 << 20
-_REMEMBERED_PAIRS = 1 << 18
+# How many word endings and pairs of pieces a task remembers the answers for, and how many bytes of encoded words.
+_REMEMBERED = 1 << 18
+_REMEMBERED_WORD_BYTES = 24 << 20
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
@@ -47,7 +48,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
 
         return encode_block
 
-    coded = blockwise(prepare, "token_ids array<int>, round_trip boolean", _BLOCK_BYTES)(column(text).cast("string"))
+    coded = blockwise(prepare, "token_ids array<int>, round_trip boolean")(column(text).cast("string"))
     return docs.withColumns({"token_ids": coded["token_ids"], "round_trip": coded["round_trip"]})
 
 
@@ -69,9 +70,11 @@ class PieceCoder:
     def __init__(self, vocabulary: Vocabulary, show_controls: bool = False) -> None:
         self._vocabulary = vocabulary
         self._unknown_score = min((score for _, score in vocabulary.pieces.values()), default=0) - UNKNOWN_PENALTY
-        self._endings = {piece[start:]: None for piece in vocabulary.pieces for start in range(len(piece))}
-        self._endings.update({piece: ((number,), score) for piece, (number, score) in vocabulary.pieces.items()})
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._merges_keep_apart)
+        self._beginnings = {piece[:end] for piece in vocabulary.pieces for end in range(len(piece))}
+        self._is_cut = _cuts_between_bytes(vocabulary.pieces)
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._steps_to = lru_cache(_REMEMBERED)(self._find_steps)
+        self._may_follow = lru_cache(_REMEMBERED)(self._merges_keep_apart)
         spelled = {number: piece.encode() for piece, (number, _) in vocabulary.pieces.items()}
         spelled.update({number: bytes([byte]) for byte, number in enumerate(vocabulary.byte_ids)})
         for name, number in vocabulary.control_ids.items():
@@ -81,11 +84,9 @@ class PieceCoder:
 
     def encode(self, texts: pa.Array, mark_start: bool = True) -> pa.ListArray:
         """The ids of each text. ``mark_start`` puts a space before it, so that its first word is like any other."""
-        words, first_words = _marked_words(texts, " " if mark_start else "")
+        words, first_words = _marked_words(texts, " " if mark_start else "", self._is_cut)
         encoded = words.dictionary_encode()
-        order = pc.sort_indices(encoded.dictionary)
-        found = self._walk_trie(encoded.dictionary.take(order).to_numpy(zero_copy_only=False))
-        ids = pa.array(found, pa.list_(pa.int32()), size=len(order)).take(pc.sort_indices(order)).take(encoded.indices)
+        ids = self._encode_distinct(encoded.dictionary).take(encoded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values, mask=texts.is_null())
 
     def decode(self, ids: pa.ListArray, mark_start: bool = True) -> pa.Array:
@@ -99,53 +100,58 @@ class PieceCoder:
         texts = [None if text is None else text.decode(errors="replace").removeprefix(mark) for text in spelled]
         return pa.array(texts, pa.string())
 
+    def _encode_distinct(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of some distinct words. Only those that no earlier block had are searched."""
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        new = new[pc.sort_indices(words.take(new))]
+        places[new] = len(self._known_words) + np.arange(len(new))
+        found = self._walk_trie(words.take(new).to_numpy(zero_copy_only=False))
+        ids = pa.concat_arrays([self._known_ids, pa.array(found, self._known_ids.type, size=len(new))])
+        if ids.nbytes + self._known_words.nbytes + words.nbytes <= _REMEMBERED_WORD_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, words.take(new)]), ids
+        return ids.take(places)
+
     def _walk_trie(self, words: Iterable[str]) -> Iterator[list[int]]:
         """The ids of each of some sorted words.
 
         ``path[n]`` is the best way to spell the word's first ``n`` characters: its score, its last piece, that
-        piece's ids in reverse, and the step before it.
+        piece's ids in reverse, the entry before it, and the longest tail of those characters that a piece may continue.
+        On a tie the longer last piece wins.
         """
-        path = [(0.0, "", (), None)]
+        steps_to, may_follow, by_merges = self._steps_to, self._may_follow, self._vocabulary.by_merges
+        path = [(0.0, "", (), None, "")]
         previous = ""
         for word in words:
-            shared = min(len(word), len(previous))
-            for depth, (ours, theirs) in enumerate(zip(word, previous, strict=False)):
-                if ours != theirs:
-                    shared = depth
-                    break
-            del path[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                path.append(self._best_step(path, word, end))
-            backwards, step = [], path[-1]
-            while step:
-                backwards += step[2]
-                step = step[3]
+            while not word.startswith(previous):
+                previous = previous[:-1]
+            del path[len(previous) + 1 :]
+            for char in word[len(previous) :]:
+                steps, tail = steps_to(path[-1][4] + char)
+                best = (-inf,)
+                for piece, ids, score in steps:
+                    before = path[-len(piece)]
+                    if before[0] + score > best[0] and (not by_merges or may_follow(before[1], piece)):
+                        best = (before[0] + score, piece, ids, before, tail)
+                        if by_merges:
+                            break
+                path.append(best)
+            backwards, entry = [], path[-1]
+            while entry:
+                backwards += entry[2]
+                entry = entry[3]
             previous = word
             yield backwards[::-1]
 
-    def _best_step(self, path: list[tuple], word: str, end: int) -> tuple:
-        """The best way to spell ``word[:end]``, given those for its prefixes. On a tie the longer last piece wins."""
-        endings, by_merges = self._endings, self._vocabulary.by_merges
-        best = (-inf,)
-        for start in range(end - 1, -1, -1):
-            piece = word[start:end]
-            entry = endings.get(piece, False)
-            if not entry and start == end - 1:
-                entry = self._fallback(piece)
-            if entry:
-                before = path[start]
-                if by_merges and not self._may_follow(before[1], piece):
-                    continue
-                if before[0] + entry[1] >= best[0]:
-                    best = (before[0] + entry[1], piece, entry[0], before)
-            elif entry is False:
-                break
-        return best
-
-    def _fallback(self, char: str) -> tuple[tuple[int, ...], float]:
-        byte_ids = self._vocabulary.byte_ids
-        ids = [byte_ids[byte] for byte in char.encode()] if byte_ids else [self._vocabulary.unknown_id]
-        return tuple(reversed(ids)), self._unknown_score
+    def _find_steps(self, ending: str) -> tuple[list[tuple[str, tuple[int, ...], float]], str]:
+        """The pieces that ``ending`` ends in, longest first, with reversed ids and scores; and its open tail."""
+        pieces, byte_ids = self._vocabulary.pieces, self._vocabulary.byte_ids
+        tails = [ending[start:] for start in range(len(ending))]
+        steps = [(tail, (pieces[tail][0],), pieces[tail][1]) for tail in tails if tail in pieces]
+        if (char := ending[-1]) not in pieces:
+            ids = [byte_ids[byte] for byte in char.encode()] if byte_ids else [self._vocabulary.unknown_id]
+            steps.append((char, tuple(reversed(ids)), self._unknown_score))
+        return steps, next((tail for tail in tails if tail in self._beginnings), "")
 
     def _merges_keep_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces by priority, leftmost first, ends in these two pieces."""
@@ -160,15 +166,23 @@ class PieceCoder:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
 
-def _marked_words(texts: pa.Array, mark: str) -> tuple[pa.Array, np.ndarray]:
+def _cuts_between_bytes(pieces: Iterable[str]) -> np.ndarray:
+    """For each two bytes, whether they follow each other in no piece and in no character, as a letter and a space."""
+    spelled = np.frombuffer(b"\xff".join(piece.encode() for piece in pieces), np.uint8)
+    is_cut = np.ones((256, 256), bool)
+    is_cut[spelled[:-1], spelled[1:]] = is_cut[:, 0x80:0xC0] = False
+    return is_cut
+
+
+def _marked_words(texts: pa.Array, mark: str, is_cut: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """All words, each with the spaces before it, and the offsets at which each text's words start and end."""
     filled = texts.cast(pa.string()).fill_null("")
     marked = pc.if_else(pc.equal(filled, ""), "", pc.binary_join_element_wise(mark, filled, ""))
     text_starts = offsets_of(pc.binary_length(marked).to_numpy())
     content = marked.buffers()[2]
-    is_space = np.frombuffer(content, np.uint8, text_starts[-1]) == ord(" ")
-    is_start = np.zeros(len(is_space) + 1, bool)
-    is_start[1:-1] = is_space[1:] & ~is_space[:-1]
+    spelled = np.frombuffer(content, np.uint8, text_starts[-1])
+    is_start = np.zeros(len(spelled) + 1, bool)
+    is_start[1:-1] = is_cut[spelled[:-1], spelled[1:]]
     is_start[text_starts] = True
     starts = np.flatnonzero(is_start).astype(np.int32)
     words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), content)
