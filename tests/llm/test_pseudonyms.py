@@ -26,12 +26,13 @@ VALUES = {
     "29.02.2024": "date",
     "02/29/2024": "date",
     "+1 (202) 555-0143": "phone",
+    "+1 202 155 0143": "phone",
     "202.555.0143": "phone",
     "+44 20 7946 0958": "phone",
     "Ada.L-78@mail3.example.com": "email",
     "ada.l-78@mail3.example.com": "email",
 }
-INVALID = "4111111111111112 DE88370400440532013000 666-45-6789 256.1.1.1 1.2.3.4.5 2023-02-29 version 2.0 x192.0.2.1 @home"
+INVALID = "4111111111111112 DE88370400440532013000 666-45-6789 256.1.1.1 1.2.3.4.5 2023-02-29 v 2.0 x192.0.2.1 @home"
 
 
 def pseudonyms_of(values, key=KEY):
@@ -77,6 +78,11 @@ def test_equal_values_stay_linked_however_they_are_written():
     assert (new["29.02.2024"], new["02/29/2024"]) == (f"{day:%d.%m.%Y}", f"{day:%m/%d/%Y}")
 
 
+def test_an_invalid_candidate_hides_no_valid_value():
+    (row,) = pseudonymize(numbered(["2025 4111 1111 1111 1111, BE68 5390 0754 7034 BIC"]), KEY).collect()
+    assert [tuple(span)[:3] for span in row.spans] == [("card", 5, 24), ("iban", 26, 45)]
+
+
 def test_another_key_gives_other_pseudonyms():
     ours, theirs = pseudonyms_of(VALUES), pseudonyms_of(VALUES, b"another made-up key")
     assert all(ours[value].text != theirs[value].text for value in VALUES)

@@ -27,7 +27,7 @@ OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
 @dataclass(frozen=True)
 class Format:
-    """``pattern`` finds candidates. ``rewrite`` gives the pseudonym, of the same length, or None if one is invalid."""
+    """``pattern`` finds candidates. ``rewrite`` gives the pseudonym of the valid value at one's start, or None."""
 
     kind: str
     pattern: str
@@ -44,11 +44,12 @@ def _email(text: str, permute: Permute) -> str:
 
 
 def _iban(text: str, permute: Permute) -> str | None:
-    """The country is kept, and the check digits are computed anew."""
+    """The country is kept, and the check digits are computed anew. The last groups may be words that follow it."""
     compact = text.replace(" ", "")
     country, check, account = compact[:2], compact[2:4], compact[4:]
     if len(compact) < 15 or check != _iban_check(country, account):
-        return None
+        shorter, _, last_group = text.rpartition(" ")
+        return _iban(shorter, permute) if shorter and last_group.isalpha() else None
     account = "".join(permute([(char, digits if char in digits else ascii_uppercase) for char in account]))
     return _refill(text, country + _iban_check(country, account) + account)
 
@@ -87,9 +88,12 @@ def _date(text: str, permute: Permute) -> str | None:
 
 
 def _north_american_phone(text: str, permute: Permute) -> str:
-    """Ten digits after an optional 1. Neither the area code nor the exchange starts with 0 or 1."""
+    """Ten digits after an optional 1. An area code or exchange starts with 0 or 1 only if it did before."""
     number = _digits(text)
-    fields = [(digit, digits[2:] if at in (0, 3) else digits) for at, digit in enumerate(number[-10:])]
+    fields = [(digit, digits) for digit in number[-10:]]
+    for at in (0, 3):
+        first = number[at - 10]
+        fields[at] = (first, digits[:2] if first < "2" else digits[2:])
     return _refill(text, number[:-10] + "".join(permute(fields)))
 
 
@@ -110,10 +114,11 @@ FORMATS = (
     Format("date", r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}", _date),
     Format(
         "phone",
-        r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}|\+1[2-9]\d\d[2-9]\d{6}",
+        r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
+        r"|(?:1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}",
         _north_american_phone,
     ),
-    Format("phone", r"\+[1-9]\d{0,2}[ .-]?(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){5,11}", _international_phone),
+    Format("phone", r"\+[2-9]\d{0,2}[ .-]?(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){5,11}", _international_phone),
 )
 
 

@@ -8,7 +8,7 @@ table or a shuffle. Whoever holds the key can undo it: this is pseudonymisation,
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from math import prod
 
@@ -39,7 +39,10 @@ def pseudonymize(docs: DataFrame, key: bytes, formats: Sequence[Format] = FORMAT
 
 
 def restore(docs: DataFrame, key: bytes, formats: Sequence[Format] = FORMATS, text: str = "text") -> DataFrame:
-    """Undo :func:`pseudonymize`, given the same key. The spans then hold the original values."""
+    """Undo :func:`pseudonymize`, given the same key. The spans then hold the original values.
+
+    Values are searched anew, so one is missed if its pseudonym and a number just before it happen to form another.
+    """
     return _rewrite(docs, _Rewriter(key, formats, -1), text)
 
 
@@ -63,18 +66,24 @@ class _Rewriter:
         return pa.array(map(self._rewrite_text, texts.to_pylist()), _RESULT, size=len(texts))
 
     def _rewrite_text(self, text: str | None) -> tuple[str | None, list[tuple]]:
-        spans = []
-
-        def replace(match: re.Match) -> str:
+        if not text or not re.search(_HINT, text):
+            return text, []
+        spans = list(self._spans(text))
+        pieces, done = [], 0
+        for _, start, end, pseudonym in spans:
+            pieces += [text[done:start], pseudonym]
+            done = end
+        return "".join(pieces) + text[done:], spans
+
+    def _spans(self, text: str) -> Iterator[tuple[str, int, int, str]]:
+        """The valid values from left to right. The search goes on inside a candidate that turns out invalid."""
+        position = 0
+        while match := self._pattern.search(text, position):
             format_ = self._formats[match.lastindex - 1]
             pseudonym = format_.rewrite(match[0], partial(self._permute, format_.kind))
+            position = match.start() + (1 if pseudonym is None else len(pseudonym))
             if pseudonym is not None:
-                spans.append((format_.kind, *match.span(), pseudonym))
-            return pseudonym or match[0]
-
-        if text and re.search(_HINT, text):
-            text = self._pattern.sub(replace, text)
-        return text, spans
+                yield format_.kind, match.start(), position, pseudonym
 
     def _permute(self, kind: str, fields: list[Field]) -> list:
         rank = 0
