@@ -24,7 +24,7 @@ def by_scoring_all(queries, rows, k):
 
 @pytest.mark.parametrize(
     "values",
-    [range(-100, 100), [0] * 12 + [1, 2, 90], [-1, 0, 1], range(-9, 0), range(-(10**6), 10**6), [-(1 << 28), 1 << 28, 1]],
+    [range(-100, 100), [0] * 12 + [1, 2, 90], [-1, 0, 1], range(-9, 0), range(-(10**6), 10**6), [-(2**28), 2**28, 1]],
     ids=["dense", "sparse", "tied", "negative", "large", "huge"],
 )
 def test_pruning_never_changes_the_result(values):
@@ -36,10 +36,10 @@ def test_pruning_never_changes_the_result(values):
 
 
 def test_shards_smaller_than_k_ragged_vectors_and_repeated_rows():
-    rows = [(1, [1, 2]), (2, [3]), (3, []), (4, [0, 1, 5]), (4, [0, 1, 5]), (5, [-1] * 5000)]
+    rows = [(1, [1, 2]), (2, [3]), (3, []), (4, [0, 1, 5]), (4, [7]), (5, [-1] * 5000)]
     unusable = [(None, [9, 9]), (6, None), (7, [9, None])]
-    table = with_clashes(vectors(rows + unusable))
-    assert_rows(top_k(table, table, 9, shard_rows=2, block_rows=2), by_scoring_all(rows[:4] + rows[5:], rows, 9))
+    table = with_clashes(vectors(rows + rows + unusable))
+    assert_rows(top_k(table, table, 9, shard_rows=2, block_rows=2), by_scoring_all(rows, rows, 9))
 
 
 def test_a_score_beyond_64_bits_is_the_nearest_long():

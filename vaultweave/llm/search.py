@@ -46,12 +46,12 @@ def top_k(
 
     Both tables have a whole-number ``key`` and a ``vector`` of whole numbers; other columns are ignored. Ties go to
     the smaller key. Rows with a null key, a null vector or a null component take no part, and a shorter vector is
-    filled up with zeros. Rows of ``vectors`` that share a key compete each for itself. Repeated queries count once,
-    and different ones under one key are answered separately. A score beyond 64 bits is reported as the nearest long.
+    filled up with zeros. Repeated rows count once, and different vectors under one key each for itself. With fewer
+    than ``k`` candidates a query gets all of them. A score beyond 64 bits is reported as the nearest long.
     """
     if k < 1:
         raise ValueError("k is at least 1")
-    asked, stored = _usable(queries, key, vector).distinct(), _usable(vectors, key, vector)
+    asked, stored = _usable(queries, key, vector), _usable(vectors, key, vector)
     blocks, shards = max(1, ceil(queries.count() / block_rows)), max(1, ceil(vectors.count() / shard_rows))
     tasks = min(blocks * shards * 2, shuffle_tasks(vectors.sparkSession))
 
@@ -72,7 +72,7 @@ def top_k(
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     own = rows.select(column(key).cast("long").alias("id"), column(vector).cast("array<long>").alias("vector"))
     whole = own.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
-    return whole.withColumn("row_hash", F.xxhash64("id", "vector"))
+    return whole.distinct().withColumn("row_hash", F.xxhash64("id", "vector"))
 
 
 def _search_tile(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
