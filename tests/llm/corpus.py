@@ -8,7 +8,7 @@ from tests.support import frame
 from vaultweave.llm.vocabulary import Vocabulary
 
 # Names that the operators use for their own steps and results.
-CLASHING_NAMES = "id document row size count word words seed score host spans numbers overlaps token_ids rows a.b".split()
+CLASHING_NAMES = "id document row rows size count words seed score host spans numbers overlaps token_ids a.b".split()
 
 # A made-up unigram vocabulary with log probabilities, in which most words have several segmentations.
 TOY_SCORES = {" ": -2.1, "a": -1.7, "b": -2.3, "c": -3.9, " a": -2.9, "ab": -3.1, "bc": -4.3, "abc": -5.7, " ab": -6.7}

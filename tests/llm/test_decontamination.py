@@ -45,7 +45,8 @@ def test_seeds_find_exactly_the_similar_windows(broadcast_limit):
 
 def test_any_two_substitutions_are_caught_and_no_three():
     patterns = [*combinations(range(13), 2), *combinations(range(13), 3)]
-    texts = [" ".join("other" if at in changed else word for at, word in enumerate(ITEM.split())) for changed in patterns]
+    words = ITEM.split()
+    texts = [" ".join("other" if at in changed else word for at, word in enumerate(words)) for changed in patterns]
     flagged = flag_contamination(numbered(texts), items([(1, ITEM)])).select("doc_id", "contaminated")
     assert_rows(flagged, [(number, len(changed) == 2) for number, changed in enumerate(patterns)])
 

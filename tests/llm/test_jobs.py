@@ -38,7 +38,8 @@ def test_word_scores_match_their_sql_and_lattices_prefer_good_held_out_text(spar
 
 
 def test_the_trees_hold_every_conversation(spark, corpus_dir):
-    packed = [entry.conv_id for tree in jobs.conversation_trees(spark, corpus_dir).collect() for entry in tree.conversations]
+    trees = jobs.conversation_trees(spark, corpus_dir).collect()
+    packed = [entry.conv_id for tree in trees for entry in tree.conversations]
     given = spark.read.parquet(f"{corpus_dir}/conversations.parquet").select("conv_id").distinct().collect()
     assert sorted(packed) == sorted(row.conv_id for row in given)
 

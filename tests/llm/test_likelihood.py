@@ -2,7 +2,6 @@
 
 from collections import Counter
 from math import exp, log10, prod
-from random import Random
 
 import pytest
 

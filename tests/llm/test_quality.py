@@ -26,7 +26,8 @@ def labels(rows):
 def examples():
     docs = [(number, sample(GOOD if number % 2 else BAD, number)) for number in range(200)]
     marks = [(number, number % 2) for number in range(200)]
-    return [*docs, *docs[:9], (200, None), (201, ""), (None, "x")], [*marks, (0, 0), (200, 1), (201, 1), (None, 1), (5, None)]
+    odd_docs = [*docs[:9], (200, None), (201, ""), (None, "x")]
+    return docs + odd_docs, [*marks, (0, 0), (200, 1), (201, 1), (None, 1), (5, None)]
 
 
 @pytest.fixture(scope="module")

@@ -15,7 +15,9 @@ shingles as (
 sizes as (select doc_id, count(s) as n_shingles from documents left join shingles using (doc_id) group by doc_id),
 links as (
     select a, b
-    from (select x.doc_id as a, y.doc_id as b, count(*) as common from shingles x join shingles y using (s) group by all)
+    from (
+        select x.doc_id as a, y.doc_id as b, count(*) as common from shingles x join shingles y using (s) group by all
+    )
     join sizes x on x.doc_id = a
     join sizes y on y.doc_id = b
     where a != b and 100 * common >= 80 * (x.n_shingles + y.n_shingles - common)

@@ -62,7 +62,8 @@ def fit_lattice_model(
     texts = docs.select(column(text).cast("string"))
     counted = settle(texts.mapInArrow(_count_words, "word string, count long").groupBy("word").agg(_total("count")))
     is_end = F.col("word").isNull()
-    documents, tokens, distinct = counted.agg(F.sum(F.when(is_end, F.col("count"))), F.sum("count"), F.count("*")).first()
+    ends = F.sum(F.when(is_end, F.col("count")))
+    documents, tokens, distinct = counted.agg(ends, F.sum("count"), F.count("*")).first()
     lexicon = counted.where(~is_end)
     spellings, prior = _given_weights(vocabulary)
     weights = prior

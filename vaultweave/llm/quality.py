@@ -92,7 +92,8 @@ def score_quality(docs: DataFrame, model: CompressionModel, text: str = "text")
     """
     measures = _measure(model.dictionaries, column(text))
     score = _probability(model, measures)
-    return docs.withColumns({"margin": measures["margin"], "score": score, "predicted": (score >= THRESHOLD).cast("int")})
+    predicted = (score >= THRESHOLD).cast("int")
+    return docs.withColumns({"margin": measures["margin"], "score": score, "predicted": predicted})
 
 
 def keep_good(docs: DataFrame, model: CompressionModel, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
