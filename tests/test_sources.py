@@ -1,11 +1,13 @@
 from datetime import datetime, time
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.support import assert_rows, day, frame
 from vaultweave import MetadataError, Sources, VaultError
-from vaultweave.scratch import materialize, scratch_folder
+from vaultweave.scratch import materialize, materialized, scratch_folder
 from vaultweave.sources.deliveries import daily_deliveries, newest_extract
 
 
@@ -51,3 +53,11 @@ def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(VaultError, match=r"spark\.checkpoint\.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
+
+
+def test_a_table_for_one_block_is_removed_after_it_and_others_stay(spark):
+    lasting = materialize(spark.range(3))
+    with materialized(spark.range(5)) as passing:
+        files = [Path(urlparse(name).path) for name in passing.inputFiles()]
+        assert passing.count() == 5 and all(file.exists() for file in files)
+    assert lasting.count() == 3 and not any(file.parent.exists() for file in files)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike an RDD checkpoint, a written table tells the optimizer its true size and lets it prune columns.
     """
-    path = scratch_folder(rows.sparkSession, "step")
+    return _written(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """As :func:`materialize`, for a table that only one block reads. The folder made for it is removed afterwards."""
+    spark = rows.sparkSession
+    own_folder = scratch_folder(spark, "step")
+    try:
+        yield _written(rows, own_folder)
+    finally:
+        made = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(own_folder)
+        made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(made, True)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
