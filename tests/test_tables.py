@@ -204,6 +204,15 @@ def test_a_located_table_is_read_only_in_the_ranges_of_a_batch(spark, tmp_path):
     assert table.read().where(range_filter(batch, "number")).count() < 400
 
 
+@pytest.mark.parametrize(("data_type", "values"), [("string", "abcd"), ("timestamp_ntz", list(map(day, range(4))))])
+def test_other_values_than_whole_numbers_get_one_range(data_type, values):
+    def rows(chosen):
+        return frame(f"value {data_type}", [(value,) for value in chosen])
+
+    assert_rows(rows([*values, None]).where(range_filter(rows(values[1:3]), "value")), rows([*values[1:3], None]))
+    assert_rows(rows([*values, None]).where(range_filter(rows([]), "value")), [(None,)])
+
+
 def test_the_greatest_value_is_stored_so_that_old_loads_are_not_read_again(spark, table):
     table.append(ids(5))
     assert table.greatest("id") == "5"

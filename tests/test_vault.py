@@ -260,6 +260,7 @@ def test_a_missing_source_or_column_stops_the_run_before_it_writes(open_vault, t
         replace(STAGE, source="stg"),
         replace(STAGE, source="x_bs"),
         replace(EFFECTIVITY, key="hk_other"),
+        replace(EFFECTIVITY, locate_by="id"),
         BusinessHub(name="x_bh", hub="x_s", effectivity="x_es"),
         BusinessSatellite(name="x_bs", parent="x_bs", satellite="x_s"),
         BusinessLink(name="x_bl", link="x_l", effectivity="x_es", hubs=["x_bh"]),

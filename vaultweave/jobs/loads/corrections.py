@@ -98,8 +98,8 @@ def vault_load_rollback(
     vault.withdraw(datetime.combine(withdrawn, DAILY_RUN_AT), runs, only=tables)
     action = F.when(F.isnull("after"), "removed").when(F.isnull("before"), "added").otherwise("kept")
     identity = ["target", "hk_subscription", "last_updated"]
-    compared = before.join(listing("after"), identity, "full")
-    return compared.select(*identity, F.coalesce("after", "before")[IS_DELETED].alias(IS_DELETED), action.alias("action"))
+    is_deleted = F.coalesce("after", "before")[IS_DELETED].alias(IS_DELETED)
+    return before.join(listing("after"), identity, "full").select(*identity, is_deleted, action.alias("action"))
 
 
 def vault_erase_personal_data(

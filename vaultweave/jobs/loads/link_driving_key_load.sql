@@ -25,4 +25,6 @@ select hk_order_link, hk_order, changed_at as last_updated, 'orders' as dv_sourc
     timestamp '9999-12-31' as end_date, false as is_deleted, load_date
 from moves
 union all
-select ended, hk_order, changed_at, 'orders', ended_since, changed_at, true, load_date from endings where ended is not null
+select ended, hk_order, changed_at, 'orders', ended_since, changed_at, true, load_date
+from endings
+where ended is not null

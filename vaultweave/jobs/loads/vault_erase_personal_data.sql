@@ -8,7 +8,9 @@ stored as (
     select 'customer_s' as target, hk_customer, null::bigint as contact_no, last_updated, dv_source,
         hd_customer_s as hashdiff, c_name as personal_value,
         concat_ws('||',
-            coalesce(c_acctbal::text, '^^'), '^^', coalesce(nullif(upper(replace(trim(c_segment), 'ß', 'SS')), ''), '^^')
+            coalesce(c_acctbal::text, '^^'),
+            '^^',
+            coalesce(nullif(upper(replace(trim(c_segment), 'ß', 'SS')), ''), '^^')
         ) as rest
     from customer_s
     union all

@@ -1,7 +1,8 @@
 -- The loads are done in two worlds, with and without the withdrawn extract. Step n holds both after n loads.
 with recursive staged as (
     select distinct world, md5(concat(subscription_id, '-', c_custkey, '-', company_code, '-', article_no)) as hk,
-        extract_date + time '06:00' as last_updated, dense_rank() over (partition by world order by extract_date) as step
+        extract_date + time '06:00' as last_updated,
+        dense_rank() over (partition by world order by extract_date) as step
     from subscription_extract, (values ('before'), ('after')) as worlds (world)
     where world = 'before' or extract_date <> date '2025-03-03'
 ),

@@ -161,5 +161,7 @@ def _live_orders(feed: DataFrame) -> DataFrame:
     """Each order's customer and product after its newest change, and when it first had them."""
     relationship = natural_key(feed, ORDER_STAGE.hashed["hk_order_link"])
     last_change = F.max(F.struct(*ORDER_OF_CHANGES, "c_custkey", *PRODUCT_KEY)).alias("last_change")
-    relationships = feed.groupBy("o_orderkey", relationship).agg(last_change, F.min("changed_at").alias("first_seen_at"))
-    return newest_per_key(relationships, "o_orderkey", "last_change").select("o_orderkey", "last_change.*", "first_seen_at")
+    first_seen = F.min("changed_at").alias("first_seen_at")
+    relationships = feed.groupBy("o_orderkey", relationship).agg(last_change, first_seen)
+    live = newest_per_key(relationships, "o_orderkey", "last_change")
+    return live.select("o_orderkey", "last_change.*", "first_seen_at")

@@ -88,11 +88,11 @@ def _walk_slices(slices: DataFrame, key: list[str]) -> DataFrame:
     """
     group = [*key, SLICE]
     earlier = Window.partitionBy(*key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    last_taken = F.try_element_at("_taken", F.lit(-1))["version"]
+    guess = F.max(F.try_element_at("_taken", F.lit(-1))["version"]).over(earlier).alias("_guess")
     walked, guessed = _walk(slices), None
     while True:
         # Only the first key of a slice has earlier slices, so there is at most one guess per slice.
-        guesses = materialize(walked.select(*group, F.max(last_taken).over(earlier).alias("_guess")).dropna(subset="_guess"))
+        guesses = materialize(walked.select(*group, guess).where(F.isnotnull("_guess")))
         if guessed is not None and guesses.exceptAll(guessed).isEmpty():
             return walked
         restarted = lookup(slices, F.broadcast(guesses), group).withColumn("_start", F.coalesce("_guess", "_start"))

@@ -8,9 +8,9 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField, TimestampType
+from pyspark.sql.types import BinaryType, StringType, StructField
 
-from vaultweave.columns import Names, column, columns_except, names, types_of
+from vaultweave.columns import Names, column, columns_except, types_of
 from vaultweave.conventions import DEFAULTS, HASH_KEY_PREFIX, HASHDIFF_PREFIX, Conventions
 from vaultweave.errors import MetadataError
 from vaultweave.functions import hash_key, in_utc, timestamp
@@ -67,12 +67,14 @@ def stage(
             raise MetadataError("a stage without source columns needs derived or hashed columns")
         staged = staged.drop(*columns_except(staged, [*derivations, *keys]))
     load_times = {conventions.load_time, *(load_time for load_time, _ in other_audit_columns)}
-    if zoned := [field.name for field in staged.schema if field.name in load_times and field.dataType == TimestampType()]:
+    if zoned := [name for name, data_type in staged.dtypes if name in load_times and data_type == "timestamp"]:
         staged = staged.withColumns({name: in_utc(column(name)) for name in zoned})
     return staged.union(ghost_row(staged, conventions, other_audit_columns)) if ghost else staged
 
 
-def ghost_row(like: DataFrame, conventions: Conventions = DEFAULTS, other_audit_columns: AuditColumns = ()) -> DataFrame:
+def ghost_row(
+    like: DataFrame, conventions: Conventions = DEFAULTS, other_audit_columns: AuditColumns = ()
+) -> DataFrame:
     """The row that stands in for a missing business key, with the columns and types of ``like``.
 
     Rows without a business key hash to the ghost key, so this row keeps them in inner joins.

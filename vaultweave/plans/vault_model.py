@@ -36,6 +36,8 @@ class VaultModel:
         for table in self.all(RawModel):
             if not [self.get(stage, Stage) for stage in table.inputs]:
                 raise MetadataError(f"no stage feeds {table.name}")
+            if table.locate_by and table.needs_snapshot:
+                raise MetadataError(f"{table.name} is compared with full snapshots, so nothing can be located in it")
             for companion in table.companions:
                 self.get(companion, RawModel)
         for view in self.all(ViewModel):

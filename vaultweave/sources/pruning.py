@@ -13,9 +13,10 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType, TimestampNTZType
 
 from vaultweave import tuning
-from vaultweave.columns import column
+from vaultweave.columns import column, types_of
 
 # Whole numbers are counted in so many cells, which are then merged into at most so many ranges.
 _CELLS = 4096
@@ -39,10 +40,14 @@ def range_filter(batch: DataFrame, name: str) -> Column:
 
     Whole numbers get several ranges, so that one late change of an old key does not drag in all keys after it.
     """
-    value = column(name)
-    least, greatest = batch.agg(F.min(value), F.max(value)).first()
-    ranges = [] if least is None else [(least, greatest)]
-    if type(least) is int:
+    value, (data_type,) = column(name), types_of(batch, name).values()
+    if not isinstance(data_type, IntegralType | DecimalType | StringType | DateType | TimestampNTZType):
+        return F.lit(True)
+    # The bounds travel as text, which no time zone changes.
+    bounds = batch.agg(F.min(value).cast("string"), F.max(value).cast("string")).first()
+    ranges = [[F.lit(bound).cast(data_type) for bound in bounds]]
+    if isinstance(data_type, IntegralType) and None not in bounds:
+        least, greatest = map(int, bounds)
         cell = F.call_function("div", value, F.lit((greatest - least) // _CELLS + 1)).alias("_cell")
         ranges = _merged(sorted(batch.groupBy(cell).agg(F.min(value), F.max(value)).dropna().drop("_cell").collect()))
     return reduce(or_, (value.between(low, high) for low, high in ranges), value.isNull())

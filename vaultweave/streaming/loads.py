@@ -34,7 +34,8 @@ def stream_into_vault(
     other_audit_columns, needed = vault.model.other_audit_columns(), []
     for table in (vault.model.get(name, RawModel) for name in tables):
         table.check_streamable(conventions)
-        needed += [*names(table.staged_columns()), *table.locator, *vault.model.conventions_of(table.name).audit_columns]
+        needed += names(table.staged_columns()) + table.locator
+        needed += vault.model.conventions_of(table.name).audit_columns
 
     def load(batch: DataFrame, load_id: str) -> None:
         rows = batch.union(ghost_row(batch, conventions, other_audit_columns)) if model.ghost else batch
