@@ -7,9 +7,12 @@ docstrings tell how each treats nulls, empty texts and repeated rows; an empty t
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultweave import build_session
 from vaultweave.llm import jobs
 from vaultweave.llm.decontamination import drop_contaminated
 from vaultweave.llm.documents import settle
@@ -59,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into training tokens.")
+    parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("out_dir", help="a new folder for the tokens")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.out_dir)
+
+
+if __name__ == "__main__":
+    main()
