@@ -6,14 +6,15 @@ columns are shuffled at most once, and their names cannot clash with those of th
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultweave.columns import column
-from vaultweave.scratch import materialize
+from vaultweave.scratch import materialize, materialized
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -62,13 +63,15 @@ DOCUMENTS = Fields()
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared storage, and let Spark free the shuffles that made them, which nothing reads again."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         return materialize(rows)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+
+
+@contextmanager
+def settled(rows: DataFrame) -> Iterator[DataFrame]:
+    """As :func:`settle`, for a bulky table that only one block reads and that is removed after it."""
+    with _releasing_shuffles(rows.sparkSession), materialized(rows) as table:
+        yield table
 
 
 def unused_name(rows: DataFrame) -> str:
@@ -76,5 +79,15 @@ def unused_name(rows: DataFrame) -> str:
     return "_" * max(map(len, rows.columns)) + "extra"
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 def _own(rows: DataFrame, name: str) -> Column:
     return rows["`" + name.replace("`", "``") + "`"]

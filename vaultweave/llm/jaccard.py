@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultweave.llm.blocks import blockwise
-from vaultweave.llm.documents import DOCUMENTS, Fields, settle
+from vaultweave.llm.documents import DOCUMENTS, Fields, settle, settled
 from vaultweave.llm.jaccard_tiles import LINKS_SCHEMA, Tiling, tile_verifier
 from vaultweave.llm.shingles import Similarity
 from vaultweave.llm.sieve import sieve
@@ -63,24 +63,16 @@ def _components(texts: DataFrame, similarity: Similarity, tiling: Tiling) -> Dat
     """Per row: ``document``, ``size``, ``n_links``, and its component's ``component_id`` and smallest ``keeper``."""
     sketch = blockwise(lambda: similarity.sketches, "size long, digest binary, prefix array<long>, spare long")
     sketched = texts.select("document", sketch("text").alias("sketch")).select("document", "sketch.*")
-    rows = settle(sketched.withColumn("row", F.monotonically_increasing_id()))
-    sets = settle(
-        rows.where("size > 0")
-        .groupBy("digest", "size", "spare")
-        .agg(
-            F.min("row").alias("set_id"),
-            F.min("document").alias("document"),
-            F.min("document.id").alias("first_id"),
-            F.count("*").alias("copies"),
-        )
-    )
-    screened = settle(_screened(rows, sets))
-    bundled = _shared_bundles(texts, screened, similarity).join(screened.drop("document"), "set_id")
-    members = settle(_with_prefixes(bundled, similarity))
+    with settled(sketched.withColumn("row", F.monotonically_increasing_id())) as sketches:
+        rows = settle(sketches.select("document", "size", "digest"))
+        sets = settle(_distinct_sets(sketches))
+        screened = settle(_screened(sketches, sets))
+    with settled(_whole_sets(texts, screened, similarity)) as whole:
+        members = settle(_with_prefixes(_shared_bundles(whole).join(screened.drop("document"), "set_id"), similarity))
     profiles = settle(members.groupBy("profile").agg(F.min("set_id").alias("leader"), F.sum("copies").alias("rows")))
     links = settle(_verified_links(members, profiles, similarity, tiling))
     outcomes = _set_outcomes(sets, settle(_linked_sets(members, profiles, links, similarity)), links)
-    return lookup(rows.select("document", "size", "digest"), outcomes, "digest").select(
+    return lookup(rows, outcomes, "digest").select(
         "document",
         "size",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -89,32 +81,54 @@ def _components(texts: DataFrame, similarity: Similarity, tiling: Tiling) -> Dat
     )
 
 
-def _screened(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """The sets that share enough of their prefix in hash order with other sets."""
-    owner = F.xxhash64("digest").alias("owner")
-    postings = rows.select(owner, F.explode("prefix").alias("shingle"))
-    owners = postings.groupBy("shingle").agg(F.min("owner").alias("owner"), F.max("owner").alias("last"))
-    unshared = owners.where("owner = last").groupBy("owner").agg(F.count("*").alias("unshared"))
-    passed = sets.select("*", owner).join(unshared, "owner", "left").where("coalesce(unshared, 0) <= spare")
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """Each set that is not empty, named by the first of its ``copies``."""
+    return (
+        sketches.where("size > 0")
+        .groupBy("digest", "size", "spare")
+        .agg(
+            F.min("row").alias("set_id"),
+            F.min("document").alias("document"),
+            F.min("document.id").alias("first_id"),
+            F.count("*").alias("copies"),
+        )
+    )
+
+
+def _screened(sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets that share enough of their prefix in hash order with other sets.
+
+    A shingle is a set's own if that set is its first holder and has as many copies as it has holders. So the counts
+    need not be joined back to the prefixes.
+    """
+    postings = sketches.select("row", F.explode("prefix").alias("shingle"))
+    held = postings.groupBy("shingle").agg(F.min("row").alias("set_id"), F.count("*").alias("copies"))
+    own = held.groupBy("set_id", "copies").agg(F.count("*").alias("own"))
+    passed = sets.join(own, ["set_id", "copies"], "left").where("coalesce(own, 0) <= spare")
     return passed.select("document", "set_id", "size", "copies")
 
 
-def _shared_bundles(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each ``set_id`` of ``sets``, the ``bundles`` that others hold too, the rarest first, and their ``weights``.
+def _whole_sets(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """All ``shingles`` of each ``set_id``, made again from the text of one of its copies."""
+    likely = sieve(texts, F.xxhash64("document"), sets.select(F.xxhash64("document").alias("hash")))
+    chosen = likely.dropDuplicates(["document"]).join(sets.select("document", "set_id"), "document")
+    return chosen.select("set_id", blockwise(lambda: similarity.sets, "array<long>")("text").alias("shingles"))
+
+
+def _shared_bundles(whole: DataFrame) -> DataFrame:
+    """For each ``set_id``, the ``bundles`` that others hold too, the rarest first, and their ``weights``.
 
     Shingles with the same holders are a bundle, named by the smallest of them and weighed by their number. All that
     two near copies have to themselves is thus one value, however long they are.
     """
-    likely = sieve(texts, F.xxhash64("document"), sets.select(F.xxhash64("document").alias("hash")))
-    chosen = likely.join(sets.select("document", "set_id"), "document").dropDuplicates(["document"])
-    shingle = blockwise(lambda: similarity.sets, "array<long>")
-    whole = settle(chosen.select("set_id", shingle("text").alias("shingles")))
     postings = whole.select("set_id", F.explode("shingles").alias("shingle"))
-    held = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("set_id")).alias("which"))
+    which_holders = F.bit_xor(F.xxhash64("set_id")).alias("which")
+    held = postings.groupBy("shingle").agg(F.count("*").alias("holders"), which_holders)
     alike = held.where("holders > 1").groupBy("holders", "which")
     bundles = settle(alike.agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight")).drop("which"))
     named = lookup(sieve(postings, F.col("shingle"), bundles.select("shingle")), bundles, "shingle", "inner")
-    ranked = named.groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle", "weight"))).alias("all"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle", "weight")))
+    ranked = named.groupBy("set_id").agg(rarest_first.alias("all"))
     return ranked.select("set_id", F.col("all.shingle").alias("bundles"), F.col("all.weight").alias("weights"))
 
 
@@ -147,7 +161,8 @@ def _verified_links(members: DataFrame, profiles: DataFrame, similarity: Similar
     but few hubs, so a set travels to a few meetings rather than once for each bundle of its prefix.
     """
     leaders = members.join(profiles.select("leader", "rows"), F.col("set_id") == F.col("leader"))
-    postings = settle(leaders.select("leader", F.size("bundles").alias("load"), F.explode(_rarest_bundles()).alias("bundle")))
+    in_prefix = F.explode(_rarest_bundles()).alias("bundle")
+    postings = settle(leaders.select("leader", F.size("bundles").alias("load"), in_prefix))
     hubs = postings.groupBy("bundle").agg(F.min("leader").alias("hub"), F.count("*").alias("holders"))
     met = lookup(postings, hubs.where("holders > 1"), "bundle", "inner")
     visits = settle(met.select("leader", "load", "hub").distinct())
@@ -175,8 +190,8 @@ def _set_outcomes(sets: DataFrame, linked: DataFrame, links: DataFrame) -> DataF
     placed = settle(sets.join(linked.join(masters, "set_id"), "set_id", "left"))
     placed = placed.withColumn("master", F.coalesce("master", "set_id"))
     firsts = placed.groupBy("master").agg(F.min("first_id").alias("component_id"), F.min("document").alias("keeper"))
-    n_links = F.col("copies") - 1 + _or_zero("partners")
-    return lookup(placed, firsts, "master", "inner").select("digest", n_links.alias("n_links"), "component_id", "keeper")
+    n_links = (F.col("copies") - 1 + _or_zero("partners")).alias("n_links")
+    return lookup(placed, firsts, "master", "inner").select("digest", n_links, "component_id", "keeper")
 
 
 def _or_zero(name: str) -> Column:
