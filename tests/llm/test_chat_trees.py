@@ -1,5 +1,6 @@
 """Prefix trees by their exact round trip. All conversations here are made up for the test."""
 
+from hashlib import sha256
 from random import Random
 
 import pytest
@@ -8,6 +9,7 @@ from hypothesis import given, settings, strategies
 from tests.llm.corpus import prose, with_clashes
 from tests.support import frame
 from vaultweave.llm import chat_template
+from vaultweave.llm.chat_audit import digest_conversations
 from vaultweave.llm.chat_trees import TreeOptions, pack_conversations, unpack_conversations
 
 TRICKY = strategies.lists(strategies.sampled_from([*chat_template.MARKERS, *"\\[<]>/ a", "INST]", "s>"])).map("".join)
@@ -24,7 +26,7 @@ def table_of(conversations):
 def read_back(trees, vocabulary):
     rows = unpack_conversations(trees, vocabulary).collect()
     for row in rows:
-        assert row.positions_intact
+        assert row.misplaced_tokens == 0
         assert row.loss_text == "".join(turn.text for turn in row.turns if turn.role == "assistant")
     assert len({row.conv_id for row in rows}) == len(rows)
     return {row.conv_id: list(map(tuple, row.turns)) for row in rows}
@@ -64,7 +66,8 @@ def test_a_common_opening_is_split_into_bounded_trees_that_lose_nothing(vocabula
     trees = pack_conversations(table_of(conversations).repartition(5), vocabulary, options)
     assert read_back(trees, vocabulary) == conversations
     packed = trees.collect()
-    assert all(len(t.token_ids) <= options.max_tokens and len(t.conversations) <= options.max_conversations for t in packed)
+    assert max(len(tree.token_ids) for tree in packed) <= options.max_tokens
+    assert max(len(tree.conversations) for tree in packed) <= options.max_conversations
     alone = pack_conversations(table_of(conversations), vocabulary, TreeOptions(max_conversations=1)).collect()
     assert sum(sum(tree.loss_weights) for tree in packed) == sum(sum(tree.loss_weights) for tree in alone)
     assert sum(len(tree.token_ids) for tree in packed) < sum(len(tree.token_ids) for tree in alone) / 2
@@ -82,7 +85,20 @@ def test_nulls_ties_repeated_rows_and_a_very_long_turn(vocabulary):
     assert read_back(pack_conversations(turn_rows([]), vocabulary), vocabulary) == {}
 
 
+def test_an_endless_conversation_is_cut_into_parts_that_keep_every_turn_in_order(vocabulary, either_key_plan):
+    turns = [("assistant" if at % 2 else "user", f"turn {at}") for at in range(500)]
+    rows = table_of({1: turns}).union(turn_rows([(1, 500, "user", "again")] * 100))
+    trees = pack_conversations(rows.repartition(4), vocabulary, TreeOptions(max_turns=16))
+    parts = unpack_conversations(trees, vocabulary)
+    assert [len(part.turns) for part in parts.orderBy("part").collect()] == [16] * 37 + [8]
+    spoken = "".join(f"{role}\n{text}\n" for role, text in turns + [("user", "again")] * 100)
+    replies = "".join(text for _, text in turns[1::2])
+    (row,) = digest_conversations(parts).collect()
+    assert row[:5] == (1, 600, sha256(spoken.encode()).hexdigest(), len(replies), sha256(replies.encode()).hexdigest())
+
+
 def test_the_loss_may_cover_the_end_of_a_reply(vocabulary):
-    trees = pack_conversations(table_of({1: [("user", "a"), ("assistant", "b")]}), vocabulary, TreeOptions(learn_to_stop=True))
+    rows = table_of({1: [("user", "a"), ("assistant", "b")]})
+    trees = pack_conversations(rows, vocabulary, TreeOptions(learn_to_stop=True))
     (row,) = unpack_conversations(trees, vocabulary).collect()
     assert (row.formatted, row.loss_text) == ("<s>[INST]a[/INST][REPLY]b</s>", "b</s>")

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 4 << 20
+_ROWS_PER_BATCH = 256
 
 
 def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
@@ -37,6 +40,20 @@ def blockwise(
     return F.arrow_udf(by_block, result_type)
 
 
+def map_to_rows(
+    table: DataFrame, make_rows: Callable[[Iterable[pa.RecordBatch]], Iterator[dict]], schema: str
+) -> DataFrame:
+    """The rows that ``make_rows`` yields for the batches of each partition, handed on a few at a time."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = make_rows(batches)
+        while some := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, fields)
+
+    return table.mapInArrow(in_batches, schema)
+
+
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where each of some consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -5,52 +5,56 @@ has in its own conversation, and attends only to its node's ancestors and to the
 
 Sorting conversations by their turns puts those with a common start side by side, already in depth-first order.
 The sort is by ranges, so an opening that a third of all conversations share is spread over many tasks, and no
-tree is larger than its budget.
+tree is larger than its budget. A conversation of very many turns is cut into parts, which are packed separately.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vaultweave.columns import column
 from vaultweave.llm import chat_template
+from vaultweave.llm.blocks import map_to_rows
 from vaultweave.llm.pieces import PieceCoder
 from vaultweave.llm.vocabulary import Vocabulary
+from vaultweave.operators.timeline import RunningCount, Timeline
 
 TREES = (
     "token_ids array<int>, position_ids array<int>, loss_weights array<int>, "
     "nodes array<struct<start int, end int, ancestors array<struct<start int, end int>>>>, "
-    "conversations array<struct<conv_id long, last_node int>>"
+    "conversations array<struct<conv_id long, part long, last_node int>>"
 )
 UNPACKED = (
-    "conv_id long, formatted string, turns array<struct<role string, text string>>, loss_text string, "
-    "n_tokens long, positions_intact boolean"
+    "conv_id long, part long, formatted string, turns array<struct<role string, text string>>, loss_text string, "
+    "n_tokens long, misplaced_tokens long"
 )
 
-# How many conversations are encoded, and how many trees handed on, at a time.
+# How many conversations are encoded at a time.
 _AT_A_TIME = 256
 
+# A role with its text, and a conversation's id with the number of one of its parts.
 Turn = tuple[str, str]
+PartId = tuple[int | None, int]
 
 
 @dataclass(frozen=True)
 class TreeOptions:
-    """A tree takes up to ``max_conversations`` and ``max_tokens``; a longer conversation stays whole, on its own.
+    """A tree takes up to ``max_conversations`` and ``max_tokens``; a longer conversation has a tree of its own.
 
+    After every ``max_turns`` turns a conversation starts a new part, which does not attend to the one before.
     The loss covers what the assistant says, and with ``learn_to_stop`` also the marker that ends its turn.
     """
 
     max_tokens: int = 8192
     max_conversations: int = 1024
+    max_turns: int = 1024
     learn_to_stop: bool = False
 
 
@@ -61,41 +65,49 @@ def pack_conversations(
 
     ``loss_weights`` is 0 outside the loss mask, and inside it the number of conversations that share the token. Each
     of the ``nodes`` covers the tokens from ``start`` to before ``end``, and ``ancestors`` are the intervals that they
-    attend to besides. Each of the ``conversations`` names the node of its last turn.
+    attend to besides. Each of the ``conversations`` names its ``part`` and the node of its last turn.
 
     A null role or text is an empty one. Every row is a turn, a repeated one too. Null turn numbers come last, and
-    ties go by role and text. Rows with a null id are one conversation. Other columns are ignored. Like a document,
-    a single conversation has to fit into a task's memory.
+    ties go by role and text. Rows with a null id are one conversation. No text is cut, however long it is. Other
+    columns are ignored, and an empty table has no trees.
     """
-    said = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")]
-    entry = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", F.struct(*said).alias("said"))
-    entries = turns.select(column(conversation).cast("long").alias("conv_id"), entry.alias("entry"))
-    whole = entries.groupBy("conv_id").agg(F.sort_array(F.collect_list("entry"))["said"].alias("turns"))
-    keyed = whole.withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
-    ordered = keyed.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id").drop("path")
-    schema = to_arrow_schema(StructType.fromDDL(TREES))
+    parts = _parts(turns, conversation, options.max_turns)
+    keyed = parts.withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
+    order = ("path", "conv_id", "part")
+    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop("path")
 
-    def pack(batches):
-        encoded = _TurnCoder(vocabulary).encode_conversations(batches, options.learn_to_stop)
-        return _batched(_grow_trees(encoded, options), schema)
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        return _grow_trees(_TurnCoder(vocabulary).encode_conversations(batches, options.learn_to_stop), options)
 
-    return ordered.mapInArrow(pack, TREES)
+    return map_to_rows(ordered, pack, TREES)
 
 
 def unpack_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Read each conversation back from the tokens that its last turn attends to, as the rows of ``UNPACKED``.
+    """Read each part of a conversation back from the tokens that its last turn attends to, as ``UNPACKED``.
 
-    ``loss_text`` is all text under the loss mask, unescaped. ``positions_intact`` says that the position ids of
-    those tokens count up from 0.
+    ``loss_text`` is all text under the loss mask, unescaped. ``misplaced_tokens`` counts those whose position id is
+    not their place in the part, which is none in an intact tree.
     """
-    schema = to_arrow_schema(StructType.fromDDL(UNPACKED))
 
-    def unpack(batches):
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         coder = _TurnCoder(vocabulary)
-        rows = (row for batch in batches for tree in batch.to_struct_array() for row in _read_tree(tree, coder))
-        return _batched(rows, schema)
+        return (row for batch in batches for tree in batch.to_struct_array() for row in _read_tree(tree, coder))
 
-    return trees.select(*StructType.fromDDL(TREES).names).mapInArrow(unpack, UNPACKED)
+    return map_to_rows(trees.select(*StructType.fromDDL(TREES).names), unpack, UNPACKED)
+
+
+def _parts(turns: DataFrame, conversation: str, max_turns: int) -> DataFrame:
+    """A row per ``conv_id`` and ``part``, with the role and text of its ``turns`` in order."""
+    order = {
+        "unnumbered": F.isnull("turn"),
+        "turn": F.col("turn"),
+        "said": F.struct(*(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))),
+        "copy": F.monotonically_increasing_id(),
+    }
+    rows = turns.select(column(conversation).cast("long"), *order.values()).toDF("conv_id", *order)
+    numbered = Timeline.of(rows, "conv_id", list(order)).with_columns(number=RunningCount(F.lit(True))).rows
+    parts = numbered.groupBy("conv_id", F.floor((F.col("number") - 1) / max_turns).alias("part"))
+    return parts.agg(F.sort_array(F.collect_list(F.struct("number", "said")))["said"].alias("turns"))
 
 
 @dataclass
@@ -130,7 +142,7 @@ class _Tree:
     def __init__(self) -> None:
         self.nodes: list[_Node] = []
         self.path: list[_Node] = []
-        self.conversations: list[tuple[int | None, int]] = []
+        self.conversations: list[tuple[int | None, int, int]] = []
 
     def takes(self, turns: list[_Node], options: TreeOptions) -> bool:
         shared = self._shared(turns)
@@ -138,7 +150,7 @@ class _Tree:
         has_room = shared > 0 and (added == 0 or self.nodes[-1].end + added <= options.max_tokens)
         return has_room and len(self.conversations) < options.max_conversations
 
-    def add(self, conv_id: int | None, turns: list[_Node]) -> None:
+    def add(self, part: PartId, turns: list[_Node]) -> None:
         del self.path[self._shared(turns) :]
         for node in turns[len(self.path) :]:
             if self.path:
@@ -147,7 +159,7 @@ class _Tree:
             self.path.append(node)
         for node in self.path:
             node.users += 1
-        self.conversations.append((conv_id, self.path[-1].number))
+        self.conversations.append((*part, self.path[-1].number))
 
     def row(self) -> dict:
         return {
@@ -176,7 +188,7 @@ class _TurnCoder:
 
     def encode_conversations(
         self, batches: Iterable[pa.RecordBatch], learn_to_stop: bool
-    ) -> Iterator[tuple[int | None, list[_Node]]]:
+    ) -> Iterator[tuple[PartId, list[_Node]]]:
         for batch in batches:
             for start in range(0, len(batch), _AT_A_TIME):
                 rows = batch.slice(start, _AT_A_TIME).to_pylist()
@@ -184,9 +196,10 @@ class _TurnCoder:
                 segments = {turn: chat_template.turn_segments(*turn) for turns in spoken for turn in turns}
                 ids = self._encode({chat_template.BEGIN}.union(*segments.values()))
                 for row, turns in zip(rows, spoken, strict=True):
-                    parts = [[ids[segment] for segment in segments[turn]] for turn in turns]
-                    parts[0].insert(0, ids[chat_template.BEGIN])
-                    yield row["conv_id"], [_node(*turn, learn_to_stop) for turn in zip(turns, parts, strict=True)]
+                    encoded = [[ids[segment] for segment in segments[turn]] for turn in turns]
+                    encoded[0].insert(0, ids[chat_template.BEGIN])
+                    nodes = [_node(*turn, learn_to_stop) for turn in zip(turns, encoded, strict=True)]
+                    yield (row["conv_id"], row["part"]), nodes
 
     def decode(self, runs: list[np.ndarray]) -> list[str]:
         return self._pieces.decode(pa.array(runs, pa.list_(pa.int32())), mark_start=False).to_pylist()
@@ -197,19 +210,19 @@ class _TurnCoder:
         return dict(zip(texts, encoded.to_numpy(zero_copy_only=False), strict=True)) | self._controls
 
 
-def _node(turn: Turn, parts: list[np.ndarray], learn_to_stop: bool) -> _Node:
+def _node(turn: Turn, segments: list[np.ndarray], learn_to_stop: bool) -> _Node:
     is_reply = turn[0] == chat_template.ASSISTANT
-    in_loss = [*[False] * (len(parts) - 2), is_reply, is_reply and learn_to_stop]
-    return _Node(turn, np.concatenate(parts), np.repeat(in_loss, [len(part) for part in parts]))
+    in_loss = [*[False] * (len(segments) - 2), is_reply, is_reply and learn_to_stop]
+    return _Node(turn, np.concatenate(segments), np.repeat(in_loss, [len(segment) for segment in segments]))
 
 
-def _grow_trees(conversations: Iterable[tuple[int | None, list[_Node]]], options: TreeOptions) -> Iterator[dict]:
+def _grow_trees(conversations: Iterable[tuple[PartId, list[_Node]]], options: TreeOptions) -> Iterator[dict]:
     tree = _Tree()
-    for conv_id, turns in conversations:
+    for part, turns in conversations:
         if tree.nodes and not tree.takes(turns, options):
             yield tree.row()
             tree = _Tree()
-        tree.add(conv_id, turns)
+        tree.add(part, turns)
     if tree.nodes:
         yield tree.row()
 
@@ -224,14 +237,10 @@ def _read_tree(tree: pa.StructScalar, coder: _TurnCoder) -> Iterator[dict]:
         formatted, *replies = coder.decode([ids[seen], *np.split(ids[seen], mask_edges)[1::2]])
         yield {
             "conv_id": conversation["conv_id"],
+            "part": conversation["part"],
             "formatted": formatted,
             "turns": chat_template.parse(formatted),
             "loss_text": "".join(map(chat_template.unescape, replies)),
             "n_tokens": len(seen),
-            "positions_intact": np.array_equal(positions[seen], np.arange(len(seen))),
+            "misplaced_tokens": np.count_nonzero(positions[seen] != np.arange(len(seen))),
         }
-
-
-def _batched(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while some := list(islice(rows, _AT_A_TIME)):
-        yield pa.RecordBatch.from_pylist(some, schema)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultweave.llm import pieces
+from vaultweave.llm.chat_audit import digest_conversations
 from vaultweave.llm.chat_trees import pack_conversations, unpack_conversations
 from vaultweave.llm.decontamination import flag_contamination
 from vaultweave.llm.jaccard import similar_documents
@@ -54,17 +55,7 @@ def conversation_trees(spark: SparkSession, sf_dir: str, model_file: str | None
 def audit_conversation_trees(turns: DataFrame, model_file: str | None = None) -> DataFrame:
     """Pack ``turns`` into trees and digest what each conversation reads back as, to compare with its source."""
     vocabulary = Vocabulary.load(model_file)
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return unpack_conversations(pack_conversations(turns, vocabulary), vocabulary).select(
-        "conv_id",
-        _count("turns").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-        "n_tokens",
-        "positions_intact",
-    )
+    return digest_conversations(unpack_conversations(pack_conversations(turns, vocabulary), vocabulary))
 
 
 def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
