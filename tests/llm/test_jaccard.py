@@ -7,7 +7,7 @@ import pytest
 from tests.llm.corpus import assert_clashes_survive, documents, edited, numbered, plain_words, prose, with_clashes
 from tests.support import assert_rows
 from vaultweave.llm.jaccard import drop_near_duplicates, similar_documents
-from vaultweave.llm.jaccard_tiles import Tiling
+from vaultweave.llm.jaccard_meetings import Tiling
 from vaultweave.llm.shingles import Similarity
 
 
@@ -55,6 +55,13 @@ def test_no_link_is_lost_or_counted_twice(width, percent, tiling):
     assert_rows(found, by_all_pairs(texts, width, percent))
 
 
+@pytest.mark.parametrize(("percent", "band"), [(80, 3), (80, 25), (88, 10)])
+def test_skipping_links_inside_a_component_loses_no_connection(percent, band):
+    texts = mixed_corpus()
+    kept = drop_near_duplicates(numbered(texts), Similarity(5, percent), tiling=Tiling(sets=band))
+    assert_rows(kept.select("doc_id"), {(first,) for _, _, first, _ in by_all_pairs(texts, 5, percent)})
+
+
 def test_the_threshold_itself_links_and_very_long_texts_count_whole():
     words = prose(Random(5), 104).split()
     long = prose(Random(6), 150_000)

@@ -6,7 +6,7 @@ this under several orders and verifies only what passes them all:
 1. **Hash order**, over the whole corpus. It needs no statistics, and drops the sets whose prefix is too much their
    own. Only a quarter of all shingles is shuffled for it.
 2. **Rarest first**, by exact counts over the sets that are left. Boilerplate comes last in this order, so the sets
-   that meet at a prefix shingle are few unless they really are alike.
+   that meet at a prefix shingle are few unless they really are alike (``jaccard_meetings``).
 3. **Further hash orders**, on the pairs that met (``jaccard_tiles``).
 
 Copies are one set throughout, and sets that differ only in shingles of their own are verified as one *profile*.
@@ -15,12 +15,14 @@ A large meeting is cut into tiles of bounded size, which return link counts and
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultweave.llm.blocks import blockwise
 from vaultweave.llm.documents import DOCUMENTS, Fields, settle, settled
-from vaultweave.llm.jaccard_tiles import LINKS_SCHEMA, Tiling, tile_verifier
+from vaultweave.llm.jaccard_meetings import Meetings, Tiling
 from vaultweave.llm.shingles import Similarity
 from vaultweave.llm.sieve import sieve
 from vaultweave.operators.clusters import clusters
@@ -37,7 +39,7 @@ def similar_documents(
     links lead to, its own included; null ids are passed over, so it is null only if all are. ``n_links`` counts the
     other rows that link to this one directly, copies and repeated rows too. Other columns of ``docs`` are ignored.
     """
-    return _components(fields.texts(docs), similarity, tiling).select(
+    return _components(fields.texts(docs), similarity, tiling, Meetings.all_links).select(
         F.col("document.id").alias(fields.id), F.col("size").alias("n_shingles"), "component_id", "n_links"
     )
 
@@ -50,7 +52,7 @@ def drop_near_duplicates(
     A null id is the smallest, and texts under one id are ordered by their hash. Of rows that are equal in id and
     text, one stays. Null and blank texts under different ids are no duplicates of each other.
     """
-    components = _components(fields.texts(docs), similarity, tiling)
+    components = _components(fields.texts(docs), similarity, tiling, Meetings.connecting_links)
     keepers = settle(components.where("document = keeper").groupBy("document").agg(F.count("*").alias("rows")))
     single = fields.join(docs, keepers.where("rows = 1"), "left_semi")
     repeated = keepers.where("rows > 1")
@@ -59,8 +61,10 @@ def drop_near_duplicates(
     return single.union(fields.join(docs, repeated, "left_semi").dropDuplicates([fields.id, fields.text]))
 
 
-def _components(texts: DataFrame, similarity: Similarity, tiling: Tiling) -> DataFrame:
-    """Per row: ``document``, ``size``, ``n_links``, and its component's ``component_id`` and smallest ``keeper``."""
+def _components(
+    texts: DataFrame, similarity: Similarity, tiling: Tiling, find_links: Callable[[Meetings], DataFrame]
+) -> DataFrame:
+    """Per row: ``document``, ``size``, the ``n_links`` found, ``component_id`` and the first key, ``keeper``."""
     sketch = blockwise(lambda: similarity.sketches, "size long, digest binary, prefix array<long>, spare long")
     sketched = texts.select("document", sketch("text").alias("sketch")).select("document", "sketch.*")
     with settled(sketched.withColumn("row", F.monotonically_increasing_id())) as sketches:
@@ -70,7 +74,9 @@ def _components(texts: DataFrame, similarity: Similarity, tiling: Tiling) -> Dat
     with settled(_whole_sets(texts, screened, similarity)) as whole:
         members = settle(_with_prefixes(_shared_bundles(whole).join(screened.drop("document"), "set_id"), similarity))
     profiles = settle(members.groupBy("profile").agg(F.min("set_id").alias("leader"), F.sum("copies").alias("rows")))
-    links = settle(_verified_links(members, profiles, similarity, tiling))
+    leaders = members.join(profiles.select("leader", "rows"), F.col("set_id") == F.col("leader"))
+    leaders = leaders.select("leader", "size", "rows", "bundles", "weights", "prefix_length")
+    links = find_links(Meetings(leaders, similarity, tiling))
     outcomes = _set_outcomes(sets, settle(_linked_sets(members, profiles, links, similarity)), links)
     return lookup(rows, outcomes, "digest").select(
         "document",
@@ -144,36 +150,6 @@ def _with_prefixes(members: DataFrame, similarity: Similarity) -> DataFrame:
     return described.withColumns({"prefix_length": F.col("shared") - least_common + 1, "profile": profile})
 
 
-def _rarest_bundles() -> Column:
-    """The bundles that hold a set's first ``prefix_length`` shingles."""
-
-    def take(prefix: Column, weight: Column) -> Column:
-        return F.when(prefix[1] < F.col("prefix_length"), F.array(prefix[0] + 1, prefix[1] + weight)).otherwise(prefix)
-
-    bundles_and_shingles = F.aggregate("weights", F.lit([0, 0]).cast("array<long>"), take)
-    return F.slice("bundles", 1, bundles_and_shingles[0].cast("int"))
-
-
-def _verified_links(members: DataFrame, profiles: DataFrame, similarity: Similarity, tiling: Tiling) -> DataFrame:
-    """The rows of ``LINKS_SCHEMA`` from all tiles.
-
-    The sets with a bundle in their prefix meet at the smallest of them, the *hub*. Near copies share many bundles
-    but few hubs, so a set travels to a few meetings rather than once for each bundle of its prefix.
-    """
-    leaders = members.join(profiles.select("leader", "rows"), F.col("set_id") == F.col("leader"))
-    in_prefix = F.explode(_rarest_bundles()).alias("bundle")
-    postings = settle(leaders.select("leader", F.size("bundles").alias("load"), in_prefix))
-    hubs = postings.groupBy("bundle").agg(F.min("leader").alias("hub"), F.count("*").alias("holders"))
-    met = lookup(postings, hubs.where("holders > 1"), "bundle", "inner")
-    visits = settle(met.select("leader", "load", "hub").distinct())
-    meetings = visits.groupBy("hub").agg(tiling.band_count(F.count("*"), F.sum("load")).alias("bands"))
-    itineraries = lookup(visits, meetings, "hub", "inner").groupBy("leader")
-    travellers = leaders.join(itineraries.agg(F.collect_list(F.struct("hub", "bands")).alias("meetings")), "leader")
-    carried = ["leader", "size", "rows", "bundles", "weights", "prefix_length", F.col("meetings.hub").alias("hubs")]
-    tiled = tiling.deal(travellers.select(*carried, F.inline("meetings")))
-    return tiled.applyInArrow(tile_verifier(similarity, tiling), LINKS_SCHEMA)
-
-
 def _linked_sets(members: DataFrame, profiles: DataFrame, links: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``set_id`` that links to another, with its profile's ``leader`` and the rows that are its ``partners``."""
     outside = links.groupBy("leader").agg(F.sum("partners").alias("outside"))

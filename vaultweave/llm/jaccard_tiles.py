@@ -1,19 +1,15 @@
-"""Filtering and verifying the sets that met at a hub, in tiles of bounded size.
+"""Filtering and verifying the sets of one tile inside a task.
 
-A meeting is cut into bands by a hash of its sets, and each pair of bands is a tile for one task. Inside a tile,
-the prefix filters and the exact overlap are all products of incidence matrices.
+The prefix filters and the exact overlap are all products of incidence matrices.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
-from pyspark.sql import functions as F
 
 from vaultweave.llm.shingles import Similarity, stir
 
@@ -24,36 +20,16 @@ LINKS_SCHEMA = "leader long, partners long, root long"
 _SLAB = 2048
 
 
-@dataclass(frozen=True)
-class Tiling:
-    """A band has about ``sets`` sets or ``bundles`` bundles at most. ``orders`` more prefix filters are applied.
+def tile_verifier(similarity: Similarity, orders: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """The function from a tile's key and sets to its rows of ``LINKS_SCHEMA``.
 
-    None of these changes a result.
+    A pair is verified only if its prefixes meet in the rarest-first order and in so many hash ``orders``.
     """
 
-    sets: int = 512
-    bundles: int = 250_000
-    orders: int = 2
-
-    def band_count(self, sets: Column, bundles: Column) -> Column:
-        """Into how many bands a meeting of this size is cut."""
-        return F.ceil(F.greatest(sets / self.sets, bundles / self.bundles))
-
-    def deal(self, visitors: DataFrame) -> GroupedData:
-        """Send each ``leader`` that visits a ``hub`` with so many ``bands`` to the tiles of its own band."""
-        banded = visitors.withColumn("band", F.pmod(F.xxhash64("leader"), "bands"))
-        paired = banded.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)))
-        corners = {"low": F.least("band", "other"), "high": F.greatest("band", "other")}
-        return paired.withColumns(corners).groupBy("hub", *corners)
-
-
-def tile_verifier(similarity: Similarity, tiling: Tiling) -> Callable[[tuple, pa.Table], pa.Table]:
-    """The function from a tile's key and sets to its rows of ``LINKS_SCHEMA``."""
-
     def verify(key, sets):
         hub, low, high = (part.as_py() for part in key)
         leader, rows = sets["leader"].to_numpy(), sets["rows"].to_numpy()
-        left, right = _linked_pairs(sets, hub, low, high, similarity, tiling.orders)
+        left, right = _linked_pairs(sets, hub, low, high, similarity, orders)
         ends, others = np.concatenate([left, right]), np.concatenate([right, left])
         partners = np.zeros(len(leader), np.int64)
         np.add.at(partners, ends, rows[others])
