@@ -61,6 +61,16 @@ def test_a_unigram_model_gets_the_best_of_all_segmentations():
         assert sum(scores[number - 1] for number in ids) == pytest.approx(best)
 
 
+def test_a_unigram_model_file_gets_the_best_path_that_the_library_lists(library, tmp_path):
+    # The appended bytes set the type of the given model to unigram, so that its scores are summed.
+    file = tmp_path / "unigram.model"
+    file.write_bytes(library.serialized_model_proto() + b"\x12\x02\x18\x01")
+    texts = ["internationalization of the hello world", "unbelievable, unbelievably\nunbelieved", "détente naïve"]
+    ids = PieceCoder(Vocabulary.load(str(file))).encode(pa.array(texts)).to_pylist()
+    unigram = SentencePieceProcessor(model_file=str(file))
+    assert ids == [unigram.nbest_encode_as_ids(text, 2)[0] for text in texts] != library.encode(texts)
+
+
 def test_without_fallback_bytes_an_unknown_character_is_reported():
     encoded = encode(numbered(["ab c", "az"]), TOY_VOCABULARY)
     assert_rows(encoded.select("doc_id", "round_trip"), [(0, True), (1, False)])

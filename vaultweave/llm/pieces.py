@@ -36,7 +36,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
 
     ``round_trip`` says whether the ids decode to the text again, as they always do if the vocabulary has fallback
     bytes. For that the text is not normalised, and a literal U+2581 is spelled in bytes rather than read as a
-    space. An empty text has no ids and a null text null ids. Every row is encoded on its own, without a shuffle.
+    space. An empty text has no ids and a null text null ids. Every row, a repeated one too, is encoded whole and on
+    its own, without a shuffle. An empty table stays empty.
     """
 
     def prepare():
@@ -123,10 +124,9 @@ class PieceCoder:
         path = [(0.0, "", (), None, "")]
         previous = ""
         for word in words:
-            while not word.startswith(previous):
-                previous = previous[:-1]
-            del path[len(previous) + 1 :]
-            for char in word[len(previous) :]:
+            shared = _common_length(previous, word)
+            del path[shared + 1 :]
+            for char in word[shared:]:
                 steps, tail = steps_to(path[-1][4] + char)
                 best = (-inf,)
                 for piece, ids, score in steps:
@@ -166,6 +166,15 @@ class PieceCoder:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
 
+def _common_length(one: str, other: str) -> int:
+    length = 0
+    for ours, theirs in zip(one, other, strict=False):
+        if ours != theirs:
+            break
+        length += 1
+    return length
+
+
 def _cuts_between_bytes(pieces: Iterable[str]) -> np.ndarray:
     """For each two bytes, whether they follow each other in no piece and in no character, as a letter and a space."""
     spelled = np.frombuffer(b"\xff".join(piece.encode() for piece in pieces), np.uint8)

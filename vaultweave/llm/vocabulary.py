@@ -7,6 +7,8 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from sentencepiece import SentencePieceProcessor
+
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # SentencePiece's conventions: the mark for a space, how far an unknown character scores below the worst piece,
@@ -37,8 +39,6 @@ class Vocabulary:
     @classmethod
     def load(cls, path: str | None = None) -> Vocabulary:
         """Read a model file, by default ``DEFAULT_MODEL`` in the folder ``TOKENIZER_DIR``. Executors need no copy."""
-        from sentencepiece import SentencePieceProcessor
-
         model = SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
         pieces, byte_ids, control_ids = {}, {}, {}
         for number in range(model.get_piece_size()):
@@ -49,5 +49,14 @@ class Vocabulary:
                 control_ids[spelling] = number
             elif not model.is_unknown(number) and not model.is_unused(number):
                 pieces[spelling.replace(SPACE_MARK, " ")] = (number, model.get_score(number))
-        ranked = all(score.is_integer() for _, score in pieces.values())
-        return cls(pieces, ranked, model.unk_id(), tuple(number for _, number in sorted(byte_ids.items())), control_ids)
+        in_order = tuple(number for _, number in sorted(byte_ids.items()))
+        return cls(pieces, not _is_unigram(model), model.unk_id(), in_order, control_ids)
+
+
+def _is_unigram(model: SentencePieceProcessor) -> bool:
+    """The library does not tell a model's type, but only a unigram model can list several segmentations."""
+    try:
+        model.nbest_encode_as_ids("a", 2)
+    except RuntimeError:
+        return False
+    return True
