@@ -7,7 +7,19 @@ from datetime import timedelta
 import pyarrow.parquet
 import pytest
 
-from tests.support import AUDIT, EFFECTIVITY, GHOST, OPEN_END, arrow_table, assert_rows, day, final_plan, md5, settings
+from tests.support import (
+    AUDIT,
+    EFFECTIVITY,
+    GHOST,
+    OPEN_END,
+    arrow_table,
+    assert_rows,
+    day,
+    executed_plans,
+    final_plan,
+    md5,
+    settings,
+)
 from vaultweave import MetadataError, Vault, tuning
 from vaultweave.jobs.loads import streams
 from vaultweave.jobs.warehouse import RUN_TIME_WAREHOUSE, WAREHOUSE
@@ -119,6 +131,23 @@ def test_each_change_is_enriched_once(inbox, data_dir):
     assert_rows(enriched.select("change_id", "key_state", "c_name"), current + others)
 
 
+@pytest.mark.parametrize(
+    ("job", "pushed"),
+    [
+        (streams.customer_hub_stream, ["c_custkey"]),
+        (streams.customer_lookup_stream, ["c_custkey", "change_id"]),
+        (streams.order_link_stream, ["o_orderkey"]),
+        (streams.order_satellite_stream, ["o_orderkey"]),
+        (streams.order_state_stream, ["o_orderkey"]),
+    ],
+)
+def test_a_batch_pushes_its_ranges_into_the_scans_of_stored_tables(spark, inbox, data_dir, job, pushed):
+    folders = [data_dir, inbox.out_dir] if job.__name__.startswith("customer") else [inbox.out_dir]
+    plans = executed_plans(spark, lambda: inbox.run(lambda: job(inbox.changes, *folders), BATCHES[:2]))
+    assert all(f"And(GreaterThanOrEqual({name}," in plans for name in pushed)
+    assert "BroadcastHashJoin LeftSemi" in plans
+
+
 def test_the_monitor_counts_each_change_once_even_if_a_copy_comes_out_of_order(inbox):
     windows = inbox.run(lambda: streams.arrival_monitor_stream(inbox.changes, inbox.out_dir))
     assert_rows(windows, [(minute(0), 4, 2, 0, 290 * 60_000_000), (minute(60), 1, 0, 1, -10 * 60_000_000)])
