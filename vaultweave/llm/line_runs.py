@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultweave.columns import column
-from vaultweave.llm.documents import DOCUMENTS, Fields, settle, unused_name
+from vaultweave.llm.documents import DOCUMENTS, Fields, settle, settled, unused_name
 from vaultweave.operators.skew import lookup
 
 
@@ -70,10 +70,10 @@ def drop_repeated_runs(docs: DataFrame, rule: RunRule = RunRule(), fields: Field
 
 
 def _repeated_lines(texts: DataFrame, rule: RunRule) -> DataFrame:
-    fingerprints = settle(_fingerprints(texts, rule))
-    shared = fingerprints.groupBy("fingerprint").count().where("count > 1").drop("count")
-    runs = settle(_extensions(lookup(fingerprints, shared, "fingerprint", "inner"), rule))
-    return settle(_later_lines(runs))
+    with settled(_fingerprints(texts, rule)) as fingerprints:
+        shared = fingerprints.groupBy("fingerprint").count().where("count > 1").drop("count")
+        with settled(_extensions(lookup(fingerprints, shared, "fingerprint", "inner"), rule)) as runs:
+            return settle(_later_lines(runs))
 
 
 def _fingerprints(texts: DataFrame, rule: RunRule) -> DataFrame:
