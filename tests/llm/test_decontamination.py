@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_clashes_survive, documents, numbered, prose, with_clashes
 from tests.support import assert_rows, executed_plans, frame, settings
+from vaultweave import tuning
 from vaultweave.llm.decontamination import SpacedSeeds, drop_contaminated, flag_contamination
 from vaultweave.llm.sieve import sieve
 
@@ -63,11 +64,13 @@ def test_a_short_item_must_occur_whole_and_a_tiny_one_never_counts():
     assert_rows(clean.select("doc_id"), [(1,), (2,)])
 
 
-def test_nulls_empty_tables_and_repeated_rows():
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_nulls_empty_tables_and_repeated_rows(broadcast_keys):
     benchmark = items([(None, ITEM), (None, ITEM), (2, None), (3, "")])
     clean = [(1, None), (2, ""), (None, "fine"), (4, "fine"), (4, "fine")]
     docs = documents([*clean, (None, ITEM), (4, ITEM), (4, ITEM)])
-    assert_rows(drop_contaminated(docs, benchmark), clean)
+    with settings({tuning.BROADCAST_KEYS.setting: broadcast_keys}):
+        assert_rows(drop_contaminated(docs, benchmark), clean)
     assert_rows(flag_contamination(docs, benchmark).select(F.size("overlaps")), [(0,)] * 5 + [(1,)] * 3)
     assert drop_contaminated(docs, items([])).count() == 8
     assert flag_contamination(documents([]), benchmark).count() == 0

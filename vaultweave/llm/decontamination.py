@@ -105,7 +105,7 @@ def flag_contamination(
     overlaps = found["overlaps"]
     none = F.array().cast(found.schema["overlaps"].dataType)
     columns = {"contaminated": overlaps.isNotNull(), "overlaps": F.coalesce(overlaps, none)}
-    return fields.join(docs, found, "left", columns)
+    return fields.annotate(docs, found, columns)
 
 
 def drop_contaminated(
@@ -117,7 +117,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs`` that :func:`flag_contamination` finds clean, unchanged."""
     windows = overlapping_windows(docs, benchmark, seeds, fields, item_fields)
-    return fields.join(docs, settle(windows.select("document").distinct()), "left_anti")
+    return fields.without(docs, settle(windows.select("document").distinct()))
 
 
 def _with_words(texts: DataFrame) -> DataFrame:

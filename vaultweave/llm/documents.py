@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultweave import tuning
 from vaultweave.columns import column
 from vaultweave.scratch import materialize, materialized
 
@@ -34,26 +35,35 @@ class Fields:
         """
         return docs.select(self._key().alias("document"), column(self.text).cast("string").alias("text"))
 
-    def join(
-        self, docs: DataFrame, findings: DataFrame, how: str, columns: Mapping[str, Column] | None = None
-    ) -> DataFrame:
-        """Join ``docs`` to ``findings`` by ``document``. Only its own columns stay, with ``columns`` added or replaced.
+    def annotate(self, docs: DataFrame, findings: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+        """``docs`` with ``columns`` added or replaced, which may read ``findings``: a row at most per ``document``.
 
-        The key is computed before the shuffle, so a text that nothing reads afterwards does not take part in it.
         Findings grow with the corpus and may hold arrays, so their file size bounds no broadcast. They are hashed
         partition by partition instead, which also spares the texts a sort.
         """
-        key = unused_name(docs)
-        added = {name.lower(): value.alias(name) for name, value in (columns or {}).items()}
+        added = {name.lower(): value.alias(name) for name, value in columns.items()}
         present = [added.pop(name.lower(), _own(docs, name)) for name in docs.columns]
-        keyed = docs.withColumn(key, self._key())
-        joined = keyed.join(findings.hint("shuffle_hash"), F.col(key) == findings["document"], how)
-        return joined.select(*present, *added.values())
+        return self._join(docs, findings.hint("shuffle_hash"), "left").select(*present, *added.values())
+
+    def without(self, docs: DataFrame, keys: DataFrame) -> DataFrame:
+        """The rows of ``docs`` whose ``document`` is not among the stored ``keys``."""
+        return self._join(docs, _broadcast_if_few(keys), "left_anti").drop(unused_name(docs))
+
+    def once_each(self, docs: DataFrame, keys: DataFrame) -> DataFrame:
+        """One row of ``docs`` for each ``document`` among the stored ``keys``: the smallest, written as JSON."""
+        row = F.struct(*map(column, docs.columns))
+        chosen = self._join(docs, _broadcast_if_few(keys), "left_semi").groupBy(unused_name(docs))
+        return chosen.agg(F.min_by(row, F.to_json(row)).alias("row")).select("row.*")
 
     def text_of(self, docs: DataFrame) -> Column:
         """The text column of ``docs``, also after a join with a table that has one of the same name."""
         return _own(docs, self.text)
 
+    def _join(self, docs: DataFrame, other: DataFrame, how: str) -> DataFrame:
+        """The key is computed before any shuffle, so a text that nothing reads afterwards does not take part in it."""
+        key = unused_name(docs)
+        return docs.withColumn(key, self._key()).join(other, F.col(key) == other["document"], how)
+
     def _key(self) -> Column:
         return F.struct(column(self.id).alias("id"), F.xxhash64(column(self.text)).alias("text_hash"))
 
@@ -79,6 +89,12 @@ def unused_name(rows: DataFrame) -> str:
     return "_" * max(map(len, rows.columns)) + "extra"
 
 
+def _broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Keys are narrow, so their count bounds a broadcast. If there are too many, the documents are shuffled."""
+    are_few = keys.count() <= tuning.BROADCAST_KEYS.value(keys.sparkSession)
+    return keys.select("document").hint("broadcast" if are_few else "shuffle_hash")
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(_RELEASE_SHUFFLES)

@@ -53,12 +53,10 @@ def drop_near_duplicates(
     text, one stays. Null and blank texts under different ids are no duplicates of each other.
     """
     components = _components(fields.texts(docs), similarity, tiling, Meetings.connecting_links)
-    keepers = settle(components.where("document = keeper").groupBy("document").agg(F.count("*").alias("rows")))
-    single = fields.join(docs, keepers.where("rows = 1"), "left_semi")
-    repeated = keepers.where("rows > 1")
-    if repeated.isEmpty():
-        return single
-    return single.union(fields.join(docs, repeated, "left_semi").dropDuplicates([fields.id, fields.text]))
+    counted = components.groupBy("document", F.expr("document = keeper").alias("stays")).count()
+    surplus = settle(counted.where("not stays or count > 1"))
+    untouched, repeated = fields.without(docs, surplus), surplus.where("stays")
+    return untouched if repeated.isEmpty() else untouched.union(fields.once_each(docs, repeated))
 
 
 def _components(

@@ -59,7 +59,7 @@ def remove_repeated_runs(
     repeats = _repeated_lines(fields.texts(docs), rule)
     text = _without_lines(fields.text_of(docs), repeats["numbers"])
     numbers = F.coalesce(repeats["numbers"], F.array().cast("array<int>"))
-    return fields.join(docs, repeats, "left", {fields.text: text, removed: numbers})
+    return fields.annotate(docs, repeats, {fields.text: text, removed: numbers})
 
 
 def drop_repeated_runs(docs: DataFrame, rule: RunRule = RunRule(), fields: Fields = DOCUMENTS) -> DataFrame:
