@@ -9,13 +9,14 @@ from itertools import islice, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 4 << 20
 _ROWS_PER_BATCH = 256
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
@@ -27,6 +28,16 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
         yield texts[start:end]
 
 
+def send_in_blocks() -> None:
+    """Have Spark hand texts to Python a block at a time, unless the session has chosen a size.
+
+    By default it sends up to 64 MB at once, which both sides then hold in several copies outside the heap.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, BLOCK_BYTES)
+
+
 def blockwise(
     prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str, size: int = BLOCK_BYTES
 ) -> Callable[[Column], Column]:
@@ -37,6 +48,7 @@ def blockwise(
         for batch in batches:
             yield from map(compute, blocks(batch, size))
 
+    send_in_blocks()
     return F.arrow_udf(by_block, result_type)
 
 
@@ -51,6 +63,7 @@ def map_to_rows(
         while some := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, fields)
 
+    send_in_blocks()
     return table.mapInArrow(in_batches, schema)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultweave.columns import column
-from vaultweave.llm.blocks import Words, blocks, blockwise, offsets_of, struct_of
+from vaultweave.llm.blocks import Words, blocks, blockwise, offsets_of, send_in_blocks, struct_of
 from vaultweave.llm.documents import DOCUMENTS, Fields, settle
 from vaultweave.llm.lattice import PieceTrie
 from vaultweave.llm.vocabulary import UNKNOWN_PENALTY, Vocabulary
@@ -59,6 +59,7 @@ def fit_lattice_model(
     no documents. Words are split at ASCII white space, with A-Z lower-cased. A null text is an empty one, and a
     repeated row counts again.
     """
+    send_in_blocks()
     texts = docs.select(column(text).cast("string"))
     counted = settle(texts.mapInArrow(_count_words, "word string, count long").groupBy("word").agg(_total("count")))
     is_end = F.col("word").isNull()
