@@ -41,8 +41,8 @@ def test_scores_sum_all_segmentations_whichever_words_are_broadcast(model, frequ
         assert row[1:] == pytest.approx(by_enumeration(text, model))
 
 
-def test_without_rounds_the_vocabulary_gives_the_weights_and_a_round_counts_expected_uses():
-    given = probabilities(fit_lattice_model(numbered(TRAINING), TOY_VOCABULARY, rounds=0))
+def test_without_steps_the_vocabulary_gives_the_weights_and_a_step_counts_expected_uses():
+    given = probabilities(fit_lattice_model(numbered(TRAINING), TOY_VOCABULARY, steps=0))
     assert given[b"a"] / given[b"ab"] == pytest.approx(exp(-1.7 + 3.1))
     uses = Counter({piece: 5 * share for piece, share in given.items()})
     uses["end"] += len(TRAINING)
@@ -50,7 +50,7 @@ def test_without_rounds_the_vocabulary_gives_the_weights_and_a_round_counts_expe
         for pieces, p in paths(word, given):
             for piece in pieces:
                 uses[piece] += p / sum(p for _, p in paths(word, given))
-    adapted = probabilities(fit_lattice_model(numbered(TRAINING), TOY_VOCABULARY, rounds=1, prior_pieces=5))
+    adapted = probabilities(fit_lattice_model(numbered(TRAINING), TOY_VOCABULARY, steps=1, prior_pieces=5))
     assert adapted == pytest.approx({piece: count / uses.total() for piece, count in uses.items()})
 
 

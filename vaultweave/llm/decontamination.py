@@ -92,7 +92,8 @@ def flag_contamination(
 
     An item shorter than the window must occur whole and unchanged. One shorter than every mask is too short to be
     evidence and matches nothing, as do null and empty texts on either side. Ids may be null or repeated: each row
-    is judged by its own text, and repeated items count once.
+    is judged by its own whole text, however long, and repeated items count once. An empty benchmark flags nothing,
+    and an empty table stays empty.
     """
     windows = overlapping_windows(docs, benchmark, seeds, fields, item_fields)
     by_item = windows.groupBy("document", "item_id").agg(

@@ -37,7 +37,8 @@ def similar_documents(
     Words are split at ASCII white space, with A-Z lower-cased. A text with fewer words than a shingle has its whole
     sequence as one. A null or blank text has none and links to nothing. ``component_id`` is the smallest id that
     links lead to, its own included; null ids are passed over, so it is null only if all are. ``n_links`` counts the
-    other rows that link to this one directly, copies and repeated rows too. Other columns of ``docs`` are ignored.
+    other rows that link to this one directly, copies and repeated rows too. Texts count whole, however long. Other
+    columns of ``docs`` are ignored, and an empty table gives no rows.
     """
     return _components(fields.texts(docs), similarity, tiling, Meetings.all_links).select(
         F.col("document.id").alias(fields.id), F.col("size").alias("n_shingles"), "component_id", "n_links"
@@ -50,7 +51,8 @@ def drop_near_duplicates(
     """One row of each component of :func:`similar_documents`, with all its columns: that with the smallest id.
 
     A null id is the smallest, and texts under one id are ordered by their hash. Of rows that are equal in id and
-    text, one stays. Null and blank texts under different ids are no duplicates of each other.
+    text, one stays. Null and blank texts under different ids are no duplicates of each other. As links are not
+    counted here, a large group of near copies costs about as much as it has members, not as it has pairs.
     """
     components = _components(fields.texts(docs), similarity, tiling, Meetings.connecting_links)
     counted = components.groupBy("document", F.expr("document = keeper").alias("stays")).count()

@@ -3,7 +3,7 @@
 A text is a sequence of pieces and then an end, all drawn independently. No piece reaches into the next word, so a
 document's lattice is a chain of its words' lattices, and its log probability is their sum.
 
-The pieces and their first weights come from the vocabulary, which is never changed. A few rounds of expectation
+The pieces and their first weights come from the vocabulary, which is never changed. A few steps of expectation
 maximisation then move the weights towards the training texts. As a yardstick, each document also gets its score
 under a smoothed model of whole words.
 """
@@ -51,11 +51,11 @@ class LatticeModel:
 
 
 def fit_lattice_model(
-    docs: DataFrame, vocabulary: Vocabulary, *, rounds: int = 2, prior_pieces: float = 1000, text: str = "text"
+    docs: DataFrame, vocabulary: Vocabulary, *, steps: int = 2, prior_pieces: float = 1000, text: str = "text"
 ) -> LatticeModel:
-    """Count the words of all ``docs``, and adapt the vocabulary's weights to them in so many ``rounds``.
+    """Count the words of all ``docs``, and adapt the vocabulary's weights to them in so many ``steps``.
 
-    The vocabulary's own weights count like ``prior_pieces`` observed pieces, and stay as they are with no rounds or
+    The vocabulary's own weights count like ``prior_pieces`` observed pieces, and stay as they are with no steps or
     no documents. Words are split at ASCII white space, with A-Z lower-cased. A null text is an empty one, and a
     repeated row counts again.
     """
@@ -68,7 +68,7 @@ def fit_lattice_model(
     lexicon = counted.where(~is_end)
     spellings, prior = _given_weights(vocabulary)
     weights = prior
-    for _ in range(rounds):
+    for _ in range(steps):
         uses = np.append(_expected_uses(lexicon, spellings, weights[:-1]), documents or 0)
         weights = np.log(uses + prior_pieces * np.exp(prior)) - log(uses.sum() + prior_pieces)
     return LatticeModel(spellings, weights, lexicon, documents or 0, tokens or 0, distinct)
@@ -81,7 +81,8 @@ def score_documents(
 
     Tokens are the words and one end, and known if training had them. ``score`` is the log10 marginal probability of
     the text, and ``base_score`` its log10 probability as whole words. A null text is an empty one, which has only
-    its end. Ids may be null or repeated, and other columns are ignored. ``frequent_words`` changes no result.
+    its end, and no text is too long. Ids may be null or repeated, other columns are ignored, and an empty table gives
+    no rows. ``frequent_words`` changes no result.
     """
     is_frequent = (F.col("count") > model.tokens / frequent_words) & (F.octet_length("word") <= _FREQUENT_WORD_BYTES)
     frequent = docs.sparkSession.sparkContext.broadcast(model.lexicon.where(is_frequent).toArrow())

@@ -55,6 +55,7 @@ def remove_repeated_runs(
     Lines are compared without their outer blanks. Blank lines neither match nor break a run, and go with a run
     that surrounds them. Null and empty texts stay as they are. A null id is the smallest, and texts under one id
     are ordered by their hash. Rows that are equal in id and text are one document, and all get its result.
+    Texts are searched whole, however long, and an empty table stays empty.
     """
     repeats = _repeated_lines(fields.texts(docs), rule)
     text = _without_lines(fields.text_of(docs), repeats["numbers"])

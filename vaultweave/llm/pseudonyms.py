@@ -33,7 +33,8 @@ def pseudonymize(docs: DataFrame, key: bytes, formats: Sequence[Format] = FORMAT
 
     A span has the ``kind`` of value, its ``start`` and ``end`` in code points, and the ``pseudonym``. Pseudonyms are
     valid, as long as the value, and never equal to it. What fails validation, such as a wrong check digit or the
-    30th of February, stays. So do null and empty texts, which have no spans. Every row is treated on its own.
+    30th of February, stays. So do null and empty texts, which have no spans. Every row, a repeated one too, is
+    searched whole and on its own. An empty table stays empty.
     """
     return _rewrite(docs, _Rewriter(key, formats, 1), text)
 

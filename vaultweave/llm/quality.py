@@ -88,7 +88,8 @@ def score_quality(docs: DataFrame, model: CompressionModel, text: str = "text")
     """All rows and columns of ``docs`` with ``margin``, ``score`` and ``predicted``, replacing any of those names.
 
     ``score`` is the probability of the label 1, and ``predicted`` is 1 from ``THRESHOLD`` on. Both depend on the
-    whole text and nothing else. Null and empty texts score 0. Every row is scored on its own, without a shuffle.
+    whole text, however long, and on nothing else. Null and empty texts score 0. Every row, a repeated one too, is
+    scored on its own, without a shuffle. An empty table stays empty.
     """
     measures = _measure(model.dictionaries, column(text))
     score = _probability(model, measures)

@@ -68,7 +68,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], *, default: str = ALL
 
     The host runs from the first ``://`` to a ``/``, ``?`` or ``#``, with A-Z lower-cased, and the path from there to
     a ``?`` or ``#``. Both are empty if the URL is null or lacks ``://``. Where no rule fits, ``rule`` is null and the
-    verdict is ``default``. Every row is judged on its own, without a shuffle.
+    verdict is ``default``. Every row, a repeated one too, is judged on its own and by its whole URL, without a
+    shuffle. An empty table stays empty.
     """
     ranked = sorted(rules, key=lambda rule: -len(rule.name))
     host = F.translate(_part(url, 1), ascii_uppercase, ascii_lowercase)
