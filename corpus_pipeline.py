@@ -1,8 +1,8 @@
 """From raw documents to training tokens, in five stages built on ``vaultweave.llm``.
 
 Each stage takes the session, what the stage before it kept, and the data folder with the labelled documents and
-the benchmark. All but the last return the columns that they were given, whatever their names. The operators'
-docstrings tell how each treats nulls, empty texts and repeated rows; an empty table stays empty.
+the benchmark. All but the last return the columns that they were given, whatever their names. Every stage
+works on whole texts, however long. Ids and other columns may be null, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -23,27 +23,36 @@ from vaultweave.sources.catalog import Sources
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the compression classifier rejects."""
+    """Drop the documents that the compression classifier rejects, among them all null and empty texts.
+
+    Repeated rows share one fate.
+    """
     return keep_good(docs, jobs.quality_model(spark, sf_dir))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of runs of lines, drop the documents that held nothing else, and update ``n_chars``."""
+    """Delete later repeats of runs of lines, drop the documents that held nothing else, and update ``n_chars``.
+
+    Of equal runs, that of the smallest id stays. Null and empty texts stay, and repeated rows get one result.
+    """
     return drop_repeated_runs(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the smallest id of each group of near duplicates, and one of repeated rows. Null and empty texts stay."""
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that overlap a benchmark item."""
+    """Drop the documents that overlap a benchmark item. Null and empty texts stay; repeated rows share one fate."""
     return drop_contaminated(docs, Sources(spark, sf_dir).read("benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each document as SentencePiece ids, and check that they decode to its text."""
+    """Encode each document as SentencePiece ids, and check that they decode to its text.
+
+    Every row gives one. An empty text has no ids, and a null text null ids.
+    """
     return jobs.encoded_documents(docs)
 
 
