@@ -33,6 +33,14 @@ def recency(history: DataFrame, load_time: str) -> Column:
     return F.struct(load_time, LOAD_NO) if LOAD_NO in history.columns else F.col(load_time)
 
 
+def as_one_key(*parts: Column | str) -> dict[str, Column]:
+    """Two columns to rank and join by in place of ``parts``, so that null matches null and both share a shuffle.
+
+    The hash comes first because Spark sorts by it faster than by the struct.
+    """
+    return {"_key_hash": F.xxhash64(*parts), "_key": F.struct(*parts)}
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same columns."""
     return reduce(DataFrame.unionByName, frames)

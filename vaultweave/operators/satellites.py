@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vaultweave import functions
 from vaultweave.columns import Names, column, columns_except, listed, names
 from vaultweave.conventions import DEFAULTS, IS_DELETED, Conventions
-from vaultweave.operators.ranking import newest_per_key
+from vaultweave.operators.ranking import as_one_key, newest_per_key
 from vaultweave.operators.skew import lookup
 from vaultweave.operators.timeline import Previous, Timeline
 from vaultweave.scratch import materialize
@@ -138,9 +138,8 @@ def multi_active_changes(
     )
     news = differences.where(F.isnotnull("new")).select("_key.*", "new.*", F.lit(False).alias(IS_DELETED))
     # Only now are stored payloads read. The differences are few and of known size, so Spark can broadcast them.
-    vanished = differences.where(F.isnull("new")).select("_key", STORED_AT)
-    is_last_row = (F.struct(*names(key)) == F.col("_key")) & (F.col(load_time) == F.col(STORED_AT))
-    last_rows = newest_per_key(stored.join(vanished, is_last_row, "left_semi"), key, load_time)
+    vanished = differences.where(F.isnull("new")).select("_key.*", F.col(STORED_AT).alias(load_time))
+    last_rows = newest_per_key(lookup(stored, vanished, vanished.columns, "left_semi"), key, load_time)
     tombstones = last_rows.withColumns({load_time: functions.timestamp(run_time), IS_DELETED: F.lit(True)})
     return news.unionByName(tombstones, allowMissingColumns=True).select(*map(column, news.columns))
 
@@ -153,11 +152,12 @@ def multi_active_differences(
     The snapshot is shuffled once, and of the history only key, time, hashdiff and delete flag.
     """
     load_time = conventions.load_time
-    # As one struct the key matches on nulls too, and the ranking and the join share a single shuffle.
-    whole_key = F.struct(*names(key)).alias("_key")
-    offered = versions.select(whole_key, F.struct(*map(column, columns_except(versions, names(key)))).alias("new"))
-    newest = newest_per_key(stored.select(whole_key, "*"), "_key", load_time)
-    pairs = offered.join(newest.select("_key", F.struct(load_time, hashdiff, IS_DELETED).alias("old")), "_key", "full")
+    whole_key = as_one_key(*names(key))
+    row = F.struct(*map(column, columns_except(versions, names(key))))
+    offered = versions.withColumns(whole_key).select(*whole_key, row.alias("new"))
+    newest = newest_per_key(stored.withColumns(whole_key), list(whole_key), load_time)
+    known = newest.select(*whole_key, F.struct(load_time, hashdiff, IS_DELETED).alias("old"))
+    pairs = offered.join(known, list(whole_key), "full")
 
     new, old = F.col("new"), F.col("old")
     was_deleted = old[IS_DELETED].eqNullSafe(True)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vaultweave.columns import Names, names
 from vaultweave.conventions import DEFAULTS, Conventions
+from vaultweave.operators.ranking import as_one_key
 from vaultweave.operators.satellites import STORED_AT, STORED_HASHDIFF, with_newest_stored
 from vaultweave.operators.skew import SLICE, cut_into_slices, find_hot_keys, lookup
 from vaultweave.scratch import materialize
@@ -46,10 +47,10 @@ def versions_in_sequence(
     if hot:
         slices = cut_into_slices(rows.where(hot.matches).distinct(), [*key, "_step"], hot.slice_count)
         walked = walked.unionByName(_walk_slices(materialize(_lined_up(slices, [*key, SLICE])), key).drop(SLICE))
-    identity = F.struct(*key, "_step")
-    taken = walked.withColumn("_step", F.explode_outer("_taken")).select(identity.alias("_identity"))
-    offered = versions.withColumn("_step", step).withColumn("_identity", identity).drop("_step")
-    return offered.dropDuplicates(["_identity"]).join(taken, "_identity").drop("_identity")
+    identity = as_one_key(*key, "_step")
+    taken = walked.withColumn("_step", F.explode_outer("_taken")).withColumns(identity).select(*identity)
+    offered = versions.withColumn("_step", step).withColumns(identity).dropDuplicates(list(identity))
+    return offered.join(taken, list(identity)).drop("_step", *identity)
 
 
 def _version(load_time: str, hashdiff: str) -> Column:
