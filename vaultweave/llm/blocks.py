@@ -46,7 +46,9 @@ def blockwise(
     def by_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
         for batch in batches:
-            yield from map(compute, blocks(batch, size))
+            for block in blocks(batch, size):
+                yield compute(block)
+                pa.default_memory_pool().release_unused()
 
     send_in_blocks()
     return F.arrow_udf(by_block, result_type)

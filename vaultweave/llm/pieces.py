@@ -12,8 +12,8 @@ Each prefix has exactly one such step, so there the first that is found is the b
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from math import inf
 
 import numpy as np
@@ -26,8 +26,12 @@ from vaultweave.columns import column
 from vaultweave.llm.blocks import blockwise, offsets_of, struct_of
 from vaultweave.llm.vocabulary import UNKNOWN_PENALTY, UNKNOWN_TEXT, Vocabulary
 
-# How many word endings and pairs of pieces a task remembers the answers for, and how many bytes of encoded words.
-_REMEMBERED = 1 << 18
+# Encoding a block takes over ten times its size in memory.
+_BLOCK_BYTES = 2 << 20
+
+# How many word endings, pairs of pieces and bytes of encoded words a task remembers from one block to the next.
+_REMEMBERED_ENDINGS = 1 << 17
+_REMEMBERED_PAIRS = 1 << 20
 _REMEMBERED_WORD_BYTES = 24 << 20
 
 
@@ -49,7 +53,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
 
         return encode_block
 
-    coded = blockwise(prepare, "token_ids array<int>, round_trip boolean")(column(text).cast("string"))
+    coded = blockwise(prepare, "token_ids array<int>, round_trip boolean", _BLOCK_BYTES)(column(text).cast("string"))
     return docs.withColumns({"token_ids": coded["token_ids"], "round_trip": coded["round_trip"]})
 
 
@@ -74,8 +78,8 @@ class PieceCoder:
         self._beginnings = {piece[:end] for piece in vocabulary.pieces for end in range(len(piece))}
         self._is_cut = _cuts_between_bytes(vocabulary.pieces)
         self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
-        self._steps_to = lru_cache(_REMEMBERED)(self._find_steps)
-        self._may_follow = lru_cache(_REMEMBERED)(self._merges_keep_apart)
+        self._steps_to = _Answers(self._find_steps)
+        self._may_follow = _Answers(lambda left: _Answers(partial(self._merges_keep_apart, left)))
         spelled = {number: piece.encode() for piece, (number, _) in vocabulary.pieces.items()}
         spelled.update({number: bytes([byte]) for byte, number in enumerate(vocabulary.byte_ids)})
         for name, number in vocabulary.control_ids.items():
@@ -111,6 +115,10 @@ class PieceCoder:
         ids = pa.concat_arrays([self._known_ids, pa.array(found, self._known_ids.type, size=len(new))])
         if ids.nbytes + self._known_words.nbytes + words.nbytes <= _REMEMBERED_WORD_BYTES:
             self._known_words, self._known_ids = pa.concat_arrays([self._known_words, words.take(new)]), ids
+        if len(self._steps_to) > _REMEMBERED_ENDINGS:
+            self._steps_to.clear()
+        if sum(map(len, self._may_follow.values())) > _REMEMBERED_PAIRS:
+            self._may_follow.clear()
         return ids.take(places)
 
     def _walk_trie(self, words: Iterable[str]) -> Iterator[list[int]]:
@@ -127,11 +135,11 @@ class PieceCoder:
             shared = _common_length(previous, word)
             del path[shared + 1 :]
             for char in word[shared:]:
-                steps, tail = steps_to(path[-1][4] + char)
+                steps, tail = steps_to[path[-1][4] + char]
                 best = (-inf,)
                 for piece, ids, score in steps:
                     before = path[-len(piece)]
-                    if before[0] + score > best[0] and (not by_merges or may_follow(before[1], piece)):
+                    if before[0] + score > best[0] and (not by_merges or may_follow[before[1]][piece]):
                         best = (before[0] + score, piece, ids, before, tail)
                         if by_merges:
                             break
@@ -166,6 +174,16 @@ class PieceCoder:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
 
+class _Answers(dict):
+    """A function's results, each computed when it is first looked up. It is far smaller than an LRU cache."""
+
+    def __init__(self, compute: Callable) -> None:
+        self._compute = compute
+
+    def __missing__(self, question):
+        return self.setdefault(question, self._compute(question))
+
+
 def _common_length(one: str, other: str) -> int:
     length = 0
     for ours, theirs in zip(one, other, strict=False):
