@@ -108,7 +108,7 @@ def test_confidence_falls_smoothly_with_the_holders_of_a_name():
     pairs, _ = duplicates.scored_pairs(frame("id bigint, name string, country string", records), no_contacts, key="id")
     by_holders = [pair.confidence for pair in pairs.where("high = low + 1 and low < 100000").orderBy("low").collect()]
     steps = [fewer - more for fewer, more in pairwise(by_holders)]
-    assert by_holders[0] > 0.9 and len(steps) == 28
+    assert min(by_holders[:4]) > 0.9 and len(steps) == 28
     assert 0 < min(steps) and max(steps) < 0.2 and steps[20 - 2] < 0.02
 
 

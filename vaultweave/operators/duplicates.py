@@ -32,9 +32,6 @@ _NAME_BELIEF = (0.1, 0.4, 0.5)
 _COUNTRY_BELIEF = (0.2, 0.8)
 _CONTACT_BELIEF = (0.5, 0.5)
 
-# A few further holders of a pair's value may be the same party yet again. Of this many, half count as strangers.
-_DOUBTFUL_HOLDERS = 10
-
 
 def scored_pairs(records: DataFrame, contacts: DataFrame, *, key: str) -> tuple[DataFrame, MatchWeights]:
     """Learn match weights and score the pairs that share a contact point or nearly share a name.
@@ -75,9 +72,9 @@ def _shared_values(parties: DataFrame, contacts: DataFrame) -> DataFrame:
 
 
 def _frequency(records: int) -> Column:
-    """The chance that a stranger holds a pair's value, from its ``holders`` beside the pair."""
-    others = (F.col("holders") - 2).cast("double")
-    return others * others / (others + _DOUBTFUL_HOLDERS) / max(records, 1)
+    """The share of all pairs of records that have a pair's value too, from the number of its ``holders``."""
+    holders = F.col("holders").cast("double")
+    return (holders * (holders - 1) - 2) / float(max(records * (records - 1), 1))
 
 
 def _compared_pairs(parties: DataFrame, shared: DataFrame) -> DataFrame:
@@ -90,10 +87,8 @@ def _compared_pairs(parties: DataFrame, shared: DataFrame) -> DataFrame:
     members = by_name.join(by_contact, "key")
     for by_one_field in (by_name, by_contact):
         members = members.unionByName(by_one_field, allowMissingColumns=True)
-    blocks = (
-        lookup(members, parties.select("key", "country"), "key", "inner")
-        .withColumn("country", F.explode(F.array_distinct(F.array("country", F.lit(None)))))
-    )
+    own_or_any = F.explode(F.array_distinct(F.array("country", F.lit(None))))
+    blocks = lookup(members, parties.select("key", "country"), "key", "inner").withColumn("country", own_or_any)
     best = (
         sharing_edges(blocks, key="key", value=["by_name", *FIELDS])
         .groupBy("low", "high")
