@@ -1,9 +1,11 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import duckdb_over
+from tests.support import GHOST, assert_rows, duckdb_over, md5
 from vaultweave import cli
+from vaultweave.sources.table import Table
 
 EXAMPLE = str(Path(__file__).parents[1] / "examples" / "customer_vault.toml")
 
@@ -29,6 +31,22 @@ def test_the_example_vault_is_loaded_and_read_from_the_command_line(spark, comma
     assert spark.read.parquet(str(tmp_path / "result")).count() == present.fetchall()[0][0]
 
 
+def test_late_rows_need_a_catch_up_run_and_an_outdated_snapshot_fails(spark, command, tmp_path):
+    def load(day, *options):
+        customer = spark.range(day, day + 1).toDF("c_custkey")
+        others = dict.fromkeys(["c_parentkey", "c_name", "c_segment", "c_acctbal"], F.lit(1))
+        customer.withColumns(others).write.parquet(str(tmp_path / str(day) / "customer_extract"))
+        vault = ["--model", EXAMPLE, "--vault", tmp_path / "vault", "--sources", tmp_path / str(day)]
+        return command("load", *vault, "--run-time", f"2025-03-0{day}", *options)
+
+    assert load(9, "--only", "customer_s", "customer_es") == 0
+    assert load(1, "--only", "customer_s") == 0
+    assert load(2, "--only", "customer_s", "--no-high-water-mark") == 0
+    assert load(3, "--only", "customer_es") == cli.EXIT_FAILED
+    keys = Table(spark, str(tmp_path / "vault" / "customer_s")).read().select("hk_customer")
+    assert_rows(keys, [(GHOST,), (md5(9),), (md5(2),)])
+
+
 def test_a_mistake_is_reported_without_a_traceback(command, tmp_path, capsys):
     assert command("load", "--model", EXAMPLE, "--vault", tmp_path, "--sources", tmp_path) == cli.EXIT_FAILED
     assert capsys.readouterr().err.startswith("error: no source table customer_extract")

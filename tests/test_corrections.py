@@ -7,7 +7,9 @@ import pytest
 from tests.support import GHOST, GHOST_TIME, OPEN_END, assert_rows, bag, day, frame, md5, settings
 from tests.test_vault import EFFECTIVITY, HUB, MODEL, SATELLITE, STAGE, TABLES, contents, crm, current
 from vaultweave import RUN_TIME, DrivingKeySatellite, Outcome, Stage, Vault, VaultError, VaultModel, tuning
+from vaultweave.functions import hex_hashes
 from vaultweave.jobs.loads.runs import vault_initial_build
+from vaultweave.jobs.loads.satellites import sat_first_load
 from vaultweave.jobs.steps import STORED_TABLES, daily_runs, empty_vault
 from vaultweave.plans.current_state import merge_current_state
 from vaultweave.plans.maintenance import compact_satellite, erase_personal_data, rehash_satellite
@@ -65,6 +67,14 @@ def test_rewrites_keep_all_versions_of_one_time(open_vault, either_key_plan):
     assert bag(vault.read("x_s")) == before
 
 
+def test_a_first_load_without_a_unique_key_survives_a_rehash(spark, data_root, tmp_path):
+    loaded = bag(sat_first_load(spark, str(data_root / "sf0.01"), str(tmp_path)))
+    products = replace(SATELLITE, name="product_s", key="hk_product", hashdiff="hd_product_s")
+    vault = Vault(spark, MODEL.with_models(replace(products, payload=["p_name", "p_price"])), tmp_path)
+    rehash_satellite(vault, "product_s")
+    assert bag(hex_hashes(vault.read("product_s"))) == loaded
+
+
 @pytest.mark.parametrize("names", ["aba", "bab"])
 def test_after_a_rewrite_the_later_load_still_wins_a_tie(open_vault, names):
     vault, unused = open_vault(), open_vault(folder="unused")
@@ -159,3 +169,6 @@ def test_a_driving_key_has_one_live_relationship_and_ignores_outdated_changes(sp
     live = [(md5(link), day(at), OPEN_END, False) for link, at in [("1-a", 1), ("2-a", 1), ("1-b", 6), ("1-a", 7)]]
     ended = [(md5("1-a"), day(1), day(6), True), (md5("1-b"), day(6), day(7), True)]
     assert_rows(vault.read("es").select("hk_link", "start_date", "end_date", "is_deleted"), live + ended)
+
+    vault.load(stamped((1, "again", 2)), day(20), only=["es"], full_refresh=["es"])
+    assert_rows(vault.read("es").select("hk_link"), [(md5("1-again"),)])

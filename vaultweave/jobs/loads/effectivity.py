@@ -69,7 +69,7 @@ def link_driving_key_load(spark: SparkSession, data_dir: str, out_dir: str | Non
         tracked_by="order_seen_s",
     )
     vault = empty_vault(spark, out_dir, WAREHOUSE.with_models(satellite, satellite.tracker("changed_at")))
-    load_day_by_day(vault, data_dir, ["order_l", satellite.tracked_by, satellite.name], delivered="received_at")
+    load_day_by_day(vault, data_dir, ["order_l", satellite.name], delivered="received_at")
     return appended_rows(vault, satellite.name).withColumnRenamed("extract_date", "load_date")
 
 

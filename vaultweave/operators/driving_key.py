@@ -27,7 +27,8 @@ def driving_key_changes(
 
     Each ``driving_key`` has one live relationship. Its rows are taken in load time order, at one time that with the
     greatest ``tie_break``. A row with another link key starts that relationship and ends the one before it. Rows
-    that are not later than the driving key's greatest load time in ``seen`` are outdated, and absence ends nothing.
+    that are not later than the live relationship's start, or than the driving key's greatest load time in ``seen``,
+    are outdated. Absence ends nothing.
     """
     key, driving_key = names([key, driving_key])
     load_time, record_source = conventions.audit_columns
@@ -41,6 +42,7 @@ def driving_key_changes(
     if stored is not None:
         live = newest_per_key(stored.where(~F.col(IS_DELETED)), driving_key, load_time)
         rows = lookup(rows, live.select(driving_key, relationship.alias("_live")), driving_key)
+        rows = rows.where(F.isnull("_live") | (at > F.col("_live")[load_time]))
         before = F.coalesce(before, "_live")
 
     # The first pass drops the rows that repeat their relationship, so that the second finds where each one began.

@@ -67,9 +67,9 @@ class VaultModel:
         return [model for model in self._models.values() if isinstance(model, kind)]
 
     def table_names(self, only: Iterable[str] | None = None) -> list[str]:
-        """The names of all stored tables, or ``only`` the given ones after checking that they are such."""
-        tables = self.all(RawModel) if only is None else [self.get(name, RawModel) for name in dict.fromkeys(only)]
-        return [table.name for table in tables]
+        """The names of all stored tables, or ``only`` the given ones, checked, with the companions that they need."""
+        tables = self.all(RawModel) if only is None else [self.get(name, RawModel) for name in only]
+        return list(dict.fromkeys(name for table in tables for name in (table.name, *table.companions)))
 
     def sources_of(self, tables: Iterable[str]) -> list[SourceName]:
         """The source tables that ``tables`` are loaded from, through any number of stages."""
