@@ -65,7 +65,9 @@ class Fields:
         return docs.withColumn(key, self._key()).join(other, F.col(key) == other["document"], how)
 
     def _key(self) -> Column:
-        return F.struct(column(self.id).alias("id"), F.xxhash64(column(self.text)).alias("text_hash"))
+        """The hash may be null, as in a stored key. Otherwise a join would cast the key and shuffle by it anew."""
+        text = column(self.text)
+        return F.struct(column(self.id).alias("id"), F.when(text.isNotNull(), F.xxhash64(text)).alias("text_hash"))
 
 
 DOCUMENTS = Fields()
