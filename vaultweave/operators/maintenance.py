@@ -1,4 +1,4 @@
-"""Rewrites of a satellite's stored history. Rows keep their load numbers, which order those of equal load time."""
+"""Rewrites of a satellite's stored history. Rows keep any load numbers, which order those of equal load time."""
 
 from __future__ import annotations
 
@@ -18,7 +18,8 @@ def rehashed(history: DataFrame, *, hashdiff: str, fresh: Column) -> DataFrame:
     A hashdiff stored under an older rule never equals a staged one, so the next load would version its key
     again although nothing has changed.
     """
-    versions = history.groupBy(*map(column, columns_except(history, [LOAD_NO]))).agg(F.max(LOAD_NO).alias(LOAD_NO))
+    copies = _with_load_numbers(history).groupBy(*map(column, columns_except(history, [LOAD_NO])))
+    versions = copies.agg(F.max(LOAD_NO).alias(LOAD_NO)).select(*map(column, history.columns))
     renewed = versions.withColumns({hashdiff.lower(): fresh, "old_hashdiff": F.col(hashdiff)})
     return renewed.withColumn("is_changed", ~F.equal_null(hashdiff, "old_hashdiff"))
 
@@ -58,11 +59,12 @@ def compacted(
     state = functions.comparable_payload(history, payload, case_sensitive=case_sensitive)
     spelling = F.xxhash64(F.to_json(F.struct(*map(column, columns))))
     within_one_time = {"_load": F.col(LOAD_NO), "_state": F.xxhash64(F.to_json(state)), "_spelling": spelling}
+    rows = _with_load_numbers(history).withColumns(within_one_time)
     is_kept = ~F.equal_null(state, "_state_before")
     # A key's last row stays in the line until the end, to tell the last kept row how many rows followed it.
     first_of_next_run = F.col("_position") + (~is_kept).cast("int")
     return (
-        Timeline.of(history.withColumns(within_one_time), key, [conventions.load_time, *within_one_time])
+        Timeline.of(rows, key, [conventions.load_time, *within_one_time])
         .with_columns(
             _state_before=Previous(state),
             _position=RunningCount(F.lit(True)),
@@ -72,5 +74,10 @@ def compacted(
         .with_columns(_next_run=Following(first_of_next_run))
         .rows.where(is_kept)
         .withColumn("merged_count", F.coalesce(F.expr("_next_run - _position"), F.lit(1)))
-        .select(*map(column, columns), F.col("_load").alias(LOAD_NO), "merged_count")
+        .withColumnRenamed("_load", LOAD_NO)
+        .select(*map(column, history.columns), "merged_count")
     )
+
+
+def _with_load_numbers(history: DataFrame) -> DataFrame:
+    return history if LOAD_NO in history.columns else history.withColumn(LOAD_NO, F.lit(0))
