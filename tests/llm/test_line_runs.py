@@ -1,16 +1,19 @@
 """Winnowing against a search of all runs."""
 
+from collections import Counter
 from random import Random
 
 import pytest
 
 from tests.llm.corpus import assert_clashes_survive, documents, numbered, prose, with_clashes
 from tests.support import assert_rows, executed_plans
-from vaultweave.llm.line_runs import RunRule, drop_repeated_runs, remove_repeated_runs
+from vaultweave.llm.line_runs import BOILERPLATE, RunRule, drop_repeated_runs, remove_repeated_runs
 
 
 def by_all_runs(texts, rule):
     seen, results = set(), []
+    holders = Counter(line for text in texts for line in {line.strip(" \t\r") for line in text.split("\n")})
+    common = {(line,) for line, count in holders.items() if rule.min_documents and count >= rule.min_documents}
     for text in texts:
         lines = text.split("\n")
         full = [(number, line.strip(" \t\r")) for number, line in enumerate(lines) if line.strip(" \t\r")]
@@ -18,14 +21,15 @@ def by_all_runs(texts, rule):
         for start in range(len(full)):
             for end in range(start, len(full)):
                 run = tuple(line for _, line in full[start : end + 1])
-                if run in seen and (len(run) >= rule.min_lines or sum(map(len, run)) >= rule.min_chars):
+                long_enough = len(run) >= rule.min_lines or sum(map(len, run)) >= rule.min_chars
+                if run in seen and (long_enough or run in common):
                     removed.update(range(full[start][0], full[end][0] + 1))
                 seen.add(run)
         results.append(("\n".join(line for at, line in enumerate(lines) if at not in removed), sorted(removed)))
     return results
 
 
-@pytest.mark.parametrize("rule", [RunRule(), RunRule(1, 100), RunRule(4, 12), RunRule(5, 1000)])
+@pytest.mark.parametrize("rule", [RunRule(), RunRule(3, 100), RunRule(1, 100), RunRule(4, 12), RunRule(5, 1000)])
 def test_winnowing_misses_no_repeated_run(rule):
     random = Random(1)
     lines = ["a", " a\r", "bb", "ccc", "é" * 7, "e" * 60, "f" * 45, "g" * 100, "", " \t", *map(str, range(4))]
@@ -34,6 +38,29 @@ def test_winnowing_misses_no_repeated_run(rule):
     assert [(row.text, row.removed_lines) for row in found] == by_all_runs(texts, rule)
 
 
+@pytest.mark.parametrize("rule", [BOILERPLATE, RunRule(4, 50, 6)])
+def test_short_lines_go_exactly_where_enough_documents_hold_them(rule):
+    random = Random(2)
+    lines = ["", *(str(number) * random.choice([1, 1, 9]) for number in range(600))]
+    weights = [1 / rank for rank in range(1, len(lines) + 1)]
+    texts = ["\n".join(random.choices(lines, weights, k=random.randrange(25))) for _ in range(250)]
+    found = remove_repeated_runs(numbered(texts).repartition(5), rule).orderBy("doc_id").collect()
+    assert [(row.text, row.removed_lines) for row in found] == by_all_runs(texts, rule)
+
+
+@pytest.mark.parametrize(("footer", "holders"), [("Top", 30), ("Home\nContact", 2), ("All rights reserved.", 2)])
+def test_a_shared_footer_stays_once_and_clean_documents_stay_whole(footer, holders):
+    # Pages and footers are made up for the test.
+    bodies = [prose(Random(number), 8) for number in range(40)]
+    texts = [f"{body}\n{footer}" for body in bodies[:holders]] + bodies[holders:]
+    assert_rows(drop_repeated_runs(numbered(texts)), list(enumerate([texts[0], *bodies[1:]])))
+
+
+def test_repeated_rows_and_repeats_in_one_text_do_not_make_a_line_common():
+    rows = [(1, "Yes\n1\nYes\n2\nYes\n3\nYes"), *[(2, "Yes\n4")] * 4]
+    assert_rows(drop_repeated_runs(documents(rows)), rows)
+
+
 def test_a_run_is_found_although_each_of_its_lines_first_stands_elsewhere():
     texts = ["a\n1\nb\n2\nc", "x\na\nb\nc", "a\nb\nc\ny"]
     assert_rows(drop_repeated_runs(numbered(texts)), [(0, texts[0]), (1, texts[1]), (2, "y")])

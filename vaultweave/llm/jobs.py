@@ -80,7 +80,7 @@ def feistel_pseudonyms(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def winnowed_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without the runs of three lines or 100 characters that the corpus has earlier."""
+    """Every document without later repeats of two lines, of 20 characters, or of any line that four documents hold."""
     shortened = remove_repeated_runs(Sources(spark, sf_dir).read("documents"))
     return shortened.select("doc_id", "text", _count("removed_lines").alias("n_removed"), "removed_lines")
 

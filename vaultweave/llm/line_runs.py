@@ -2,7 +2,8 @@
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) keeps the smallest hash of every window as a fingerprint. A window
 here is the shortest run, from some line on, that is long enough to count. Equal runs hold equal windows, so all
-copies of a run select the same line and no repeat is missed.
+copies of a run select the same line and no repeat is missed. A line that is too short to count may still be a
+header or footer. Only the number of documents that hold it can tell, so such lines are selected as well.
 
 Positions that share a fingerprint are then extended to the left and right. They are not compared in pairs: each
 extension is hashed, and compared only with the earliest position that has it. A footer in a third of all documents
@@ -24,10 +25,14 @@ from vaultweave.operators.skew import lookup
 
 @dataclass(frozen=True)
 class RunRule:
-    """A run counts if it has ``min_lines`` lines or ``min_chars`` characters; any of over 50 words has 100."""
+    """A run counts if it has ``min_lines`` lines or ``min_chars`` characters.
 
-    min_lines: int = 3
-    min_chars: int = 100
+    With ``min_documents``, so does any line that so many documents hold, however short it is.
+    """
+
+    min_lines: int = 2
+    min_chars: int = 20
+    min_documents: int | None = None
 
     def __post_init__(self) -> None:
         if self.min_lines < 1:
@@ -44,8 +49,12 @@ class RunRule:
         return (F.size(run) >= self.min_lines) | (chars >= self.min_chars)
 
 
+# Two or three documents may share a word or two by chance. A line that more of them hold is taken for boilerplate.
+BOILERPLATE = RunRule(min_documents=4)
+
+
 def remove_repeated_runs(
-    docs: DataFrame, rule: RunRule = RunRule(), fields: Fields = DOCUMENTS, removed: str = "removed_lines"
+    docs: DataFrame, rule: RunRule = BOILERPLATE, fields: Fields = DOCUMENTS, removed: str = "removed_lines"
 ) -> DataFrame:
     """Delete every run of lines that counts and also starts earlier, in its document or one with a smaller id.
 
@@ -63,7 +72,7 @@ def remove_repeated_runs(
     return fields.annotate(docs, repeats, {fields.text: text, removed: numbers})
 
 
-def drop_repeated_runs(docs: DataFrame, rule: RunRule = RunRule(), fields: Fields = DOCUMENTS) -> DataFrame:
+def drop_repeated_runs(docs: DataFrame, rule: RunRule = BOILERPLATE, fields: Fields = DOCUMENTS) -> DataFrame:
     """The texts of :func:`remove_repeated_runs` under the columns of ``docs``, less the documents that it empties."""
     removed = unused_name(docs)
     shortened = remove_repeated_runs(docs, rule, fields, removed)
@@ -74,7 +83,7 @@ def _repeated_lines(texts: DataFrame, rule: RunRule) -> DataFrame:
     with settled(_fingerprints(texts, rule)) as fingerprints:
         shared = fingerprints.groupBy("fingerprint").count().where("count > 1").drop("count")
         with settled(_extensions(lookup(fingerprints, shared, "fingerprint", "inner"), rule)) as runs:
-            return settle(_later_lines(runs))
+            return settle(_later_lines(runs, rule))
 
 
 def _fingerprints(texts: DataFrame, rule: RunRule) -> DataFrame:
@@ -92,7 +101,13 @@ def _fingerprints(texts: DataFrame, rule: RunRule) -> DataFrame:
         around = F.slice(lines, position - offset + 1, offset + reach + 1)
         return F.struct(lines[position]["hash"].alias("fingerprint"), around.alias("around"), offset.alias("offset"))
 
-    selected = F.array_distinct(F.array_compact(F.transform(lines, window_minimum)))
+    def if_short(line: Column, position: Column) -> Column:
+        return F.when(~rule.counts(F.array(line)), position)
+
+    positions = F.transform(lines, window_minimum)
+    if rule.min_documents is not None:
+        positions = F.concat(positions, F.transform(lines, if_short))
+    selected = F.array_distinct(F.array_compact(positions))
     hashed = texts.select("document", _hashed_lines(F.col("text")).alias("lines"))
     return hashed.select("document", F.inline(F.transform(selected, with_neighbours)))
 
@@ -108,7 +123,10 @@ def _hashed_lines(text: Column) -> Column:
 
 
 def _extensions(fingerprints: DataFrame, rule: RunRule) -> DataFrame:
-    """Each way to extend a fingerprint to a ``run`` that counts, from the line ``first`` to the line ``last``."""
+    """Each way to extend a fingerprint to a ``run`` that may count, from the line ``first`` to the line ``last``.
+
+    A ``short`` one is a single line that counts only if enough documents hold it.
+    """
     offset = F.col("offset")
     stretches = [
         F.when(offset >= left, F.slice("around", offset - left + 1, length))
@@ -118,17 +136,24 @@ def _extensions(fingerprints: DataFrame, rule: RunRule) -> DataFrame:
 
     def describe(run: Column) -> Column:
         first, last = run[0]["number"], F.element_at(run, -1)["number"]
-        return F.struct(F.xxhash64(run["hash"], run["chars"]).alias("run"), first.alias("first"), last.alias("last"))
+        hashed, short = F.xxhash64(run["hash"], run["chars"]), ~rule.counts(run)
+        return F.struct(hashed.alias("run"), first.alias("first"), last.alias("last"), short.alias("short"))
+
+    def may_count(run: Column) -> Column:
+        return rule.counts(run) if rule.min_documents is None else (F.size(run) == 1) | rule.counts(run)
 
-    long_enough = F.filter(F.array_compact(F.array(*stretches)), rule.counts)
-    return fingerprints.select("document", F.inline(F.array_distinct(F.transform(long_enough, describe))))
+    candidates = F.filter(F.array_compact(F.array(*stretches)), may_count)
+    return fingerprints.select("document", F.inline(F.array_distinct(F.transform(candidates, describe))))
 
 
-def _later_lines(runs: DataFrame) -> DataFrame:
-    """Per ``document``, the ``numbers`` of the lines in any run that has an earlier occurrence."""
+def _later_lines(runs: DataFrame, rule: RunRule) -> DataFrame:
+    """Per ``document``, the ``numbers`` of the lines in any run that counts and has an earlier occurrence."""
     position = F.struct("document", "first")
-    occurrences = runs.groupBy("run").agg(F.min(position).alias("earliest"), F.count("*").alias("count"))
-    repeats = lookup(runs, occurrences.where("count > 1").drop("count"), "run", "inner")
+    repeated = F.count_if(~F.col("short")) > 1
+    if rule.min_documents is not None:
+        repeated |= F.count_distinct(F.when(F.col("short"), F.col("document"))) >= rule.min_documents
+    occurrences = runs.groupBy("run").agg(F.min(position).alias("earliest"), repeated.alias("repeated"))
+    repeats = lookup(runs, occurrences.where("repeated").drop("repeated"), "run", "inner")
     later = repeats.where(position > F.col("earliest"))
     lines = later.select("document", F.explode(F.sequence("first", "last")).alias("number"))
     return lines.groupBy("document").agg(F.sort_array(F.collect_set("number")).alias("numbers"))
