@@ -59,9 +59,30 @@ def test_case_and_punctuation_do_not_hide_an_item_at_the_end_of_a_very_long_text
 
 
 def test_a_short_item_must_occur_whole_and_a_tiny_one_never_counts():
-    texts = ["z a b c d e f g h z", "z a b c d e f g z z", "yes no"]
+    texts = ["z a b c d e f g h z", "z a b c d e f g z z", "yes no", "z a b c d e f z z z", "z a b c d e f g"]
     clean = drop_contaminated(numbered(texts), items([(1, "a b c d e f g h"), (2, "yes no")]))
-    assert_rows(clean.select("doc_id"), [(1,), (2,)])
+    assert_rows(clean.select("doc_id"), [(2,), (3,), (4,)])
+
+
+def test_any_one_substitution_is_caught_from_seven_words_on_and_shorter_items_unchanged():
+    item_texts = {width: prose(Random(width), width) for width in range(3, 14)}
+    texts, expected = [], []
+    for width, item in item_texts.items():
+        allowed = 2 if width == 13 else 1 if width >= 7 else 0
+        # Copies with changed words, made up for the test.
+        for changed in (pattern for count in range(3) for pattern in combinations(range(width), count)):
+            texts.append("so " + " ".join("other" if at in changed else word for at, word in enumerate(item.split())))
+            expected.append([(width, 1, width, len(changed))] if len(changed) <= allowed else [])
+    found = flag_contamination(numbered(texts), items(list(item_texts.items()))).orderBy("doc_id").collect()
+    assert [list(map(tuple, row.overlaps)) for row in found] == expected
+
+
+def test_tiny_items_are_reported_or_searched_on_request(caplog):
+    docs, benchmark = numbered(["so yes no", "maybe", "yes"]), items([(1, "yes no"), (2, "Maybe"), (3, None)])
+    assert_rows(drop_contaminated(docs, benchmark, SpacedSeeds(min_words=1)), [(2, "yes")])
+    assert "not searched" not in caplog.text
+    assert drop_contaminated(docs, benchmark).count() == 3
+    assert "2 benchmark items have fewer than 3 words" in caplog.text
 
 
 @pytest.mark.parametrize("broadcast_keys", [0, 100])

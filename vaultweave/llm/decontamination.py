@@ -3,6 +3,7 @@
 A seed is the hash of the words under the ones of a mask, so a word under a zero may differ. The masks form a
 lossless family (Kucherov, Noé and Roytberg, 2005): wherever the allowed substitutions fall in a window, some mask
 fits between them. Seeds of the corpus and of the benchmark are joined, and each hit is verified word by word.
+An item shorter than the window takes a lighter mask, which is laid over the corpus only if there is such an item.
 
 The search reads the corpus once and shuffles none of its texts. A filter of bounded size discards nearly all seeds
 in the scan, and the others take only the few words around them into the join.
@@ -10,6 +11,7 @@ in the scan, and the others take only the few words around them into the join.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -19,11 +21,17 @@ from pyspark.sql import functions as F
 from vaultweave.llm.documents import DOCUMENTS, Fields, settle
 from vaultweave.llm.sieve import sieve
 
+log = logging.getLogger(__name__)
+
 BENCHMARK = Fields(id="item_id")
 
 # A word is a run of letters, marks and digits. Case, punctuation and white space do not matter.
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
+# From so many words on, a short item may have one changed. This mask fits beside any one change in them.
+_TOLERANT_WORDS = 7
+_LIGHT_MASK = "11011"
+
 
 def _ones(mask: str) -> list[int]:
     return [offset for offset, mark in enumerate(mask) if mark == "1"]
@@ -31,21 +39,40 @@ def _ones(mask: str) -> list[int]:
 
 @dataclass(frozen=True)
 class SpacedSeeds:
-    """An overlap is ``window`` aligned words of which at most ``substitutions`` differ. ``masks`` must find all."""
+    """An overlap is ``window`` aligned words of which at most ``substitutions`` differ. ``masks`` must find all.
+
+    A shorter item is one window of its own width. One of fewer than ``min_words`` is not searched for.
+    """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1101111", "110100111")
+    min_words: int = 3
 
     def __post_init__(self) -> None:
         for changed in combinations(range(self.window), self.substitutions):
             if not any(self._fits_between(mask, changed) for mask in self.masks):
                 raise ValueError(f"the masks miss an overlap whose words {changed} are changed")
 
+    @property
+    def widths(self) -> range:
+        """The widths that a window may have."""
+        return range(1, self.window + 1)
+
     @property
     def reach(self) -> int:
         """How many words before a seed the window that holds it may start."""
-        return self.window - min(map(len, self.masks))
+        return max(width - len(mask) for width in self.widths for mask in self.masks_for(width))
+
+    def allowed(self, width: int) -> int:
+        """How many words may differ in a window of this width."""
+        return self.substitutions if width == self.window else min(self.substitutions, int(width >= _TOLERANT_WORDS))
+
+    def masks_for(self, width: int) -> tuple[str, ...]:
+        """The masks that find every overlap of this width."""
+        if width == self.window:
+            return self.masks
+        return (_LIGHT_MASK if self.allowed(width) else "1" * min(width, _TOLERANT_WORDS),)
 
     def _fits_between(self, mask: str, changed: tuple[int, ...]) -> bool:
         starts = range(self.window - len(mask) + 1)
@@ -63,16 +90,16 @@ def overlapping_windows(
 
     Words are numbered from 0 in the document. A window is listed once for every seed that hits it.
     """
-    item_words = _with_words(item_fields.texts(benchmark).distinct())
+    item_words = _with_words(item_fields.texts(benchmark).distinct()).where(F.size("words") > 0)
+    items = item_words.withColumn("width", F.least(F.size("words"), F.lit(seeds.window)))
+    masks = _needed_masks(items, seeds)
     wanted = settle(
-        _seeded(item_words, seeds).select(
-            "seed",
-            F.col("document.id").alias("item_id"),
-            _context(seeds).alias("item_context"),
-            F.least(F.size("words"), F.lit(seeds.window)).alias("width"),
+        _seeded(items, {mask: F.col("width").isin(widths) for mask, widths in masks.items()}).select(
+            "seed", F.col("document.id").alias("item_id"), _context(seeds).alias("item_context"), "width"
         )
     )
-    likely = sieve(_seeded(_with_words(fields.texts(docs)), seeds), F.col("seed"), wanted.select("seed"))
+    seeded = _seeded(_with_words(fields.texts(docs)), dict.fromkeys(masks, F.lit(True)))
+    likely = sieve(seeded, F.col("seed"), wanted.select("seed"))
     hits = likely.select("document", "position", "seed", _context(seeds).alias("context")).join(wanted, "seed")
     compared = hits.withColumn("differs", F.zip_with("context", "item_context", lambda ours, theirs: ours != theirs))
     return compared.select("document", "item_id", F.inline(_verified_windows(seeds)))
@@ -90,8 +117,9 @@ def flag_contamination(
     ``overlaps`` has an entry for each benchmark item found: its ``item_id``, the ``first_word`` and ``last_word``
     of the document that overlap it, and the fewest ``substitutions`` in any one window.
 
-    An item shorter than the window must occur whole and unchanged. One shorter than every mask is too short to be
-    evidence and matches nothing, as do null and empty texts on either side. Ids may be null or repeated: each row
+    An item shorter than the window must occur whole, with one changed word at most if it has seven or more, and
+    else unchanged. Items under ``seeds.min_words`` are too short to be evidence, and a warning says how many there
+    are. They match nothing, as do null and empty texts on either side. Ids may be null or repeated: each row
     is judged by its own whole text, however long, and repeated items count once. An empty benchmark flags nothing,
     and an empty table stays empty.
     """
@@ -125,15 +153,28 @@ def _with_words(texts: DataFrame) -> DataFrame:
     return texts.select("document", F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0).alias("words"))
 
 
-def _seeded(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """A row for each ``position`` in ``words`` and each mask that fits there, with its ``seed``."""
+def _needed_masks(items: DataFrame, seeds: SpacedSeeds) -> dict[str, list[int]]:
+    """Each mask to search with, and the widths of the items that take it. Warns of items that are too short."""
+    counts = dict(items.groupBy("width").count().collect())
+    searched = sorted({seeds.window, *(width for width in counts if width >= seeds.min_words)})
+    if too_short := sum(count for width, count in counts.items() if width not in searched):
+        log.warning("%d benchmark items have fewer than %d words and are not searched for", too_short, seeds.min_words)
+    masks: dict[str, list[int]] = {}
+    for width in searched:
+        for mask in seeds.masks_for(width):
+            masks.setdefault(mask, []).append(width)
+    return masks
+
+
+def _seeded(texts: DataFrame, masks: dict[str, Column]) -> DataFrame:
+    """A ``seed`` for each ``position`` in ``words`` and each mask that fits there and whose condition the row meets."""
 
     def seed(number: int, mask: str) -> Column:
         fits = F.col("position") + len(mask) <= F.size("words")
-        return F.when(fits, F.xxhash64(F.lit(number), *map(_word_at, _ones(mask))))
+        return F.when(masks[mask] & fits, F.xxhash64(F.lit(number), *map(_word_at, _ones(mask))))
 
     positions = texts.select("*", F.explode(F.sequence(F.lit(0), F.size("words"))).alias("position"))
-    masked = positions.select("*", F.explode(F.array(*(seed(*mask) for mask in enumerate(seeds.masks)))).alias("seed"))
+    masked = positions.select("*", F.explode(F.array(*(seed(*mask) for mask in enumerate(masks)))).alias("seed"))
     return masked.where(F.col("seed").isNotNull())
 
 
@@ -145,7 +186,7 @@ def _context(seeds: SpacedSeeds) -> Column:
 def _verified_windows(seeds: SpacedSeeds) -> Column:
     """The windows around a hit that lie inside both texts and differ in few enough words."""
     width = F.col("width")
-    allowed = F.when(width == seeds.window, seeds.substitutions).otherwise(0)
+    allowed = F.element_at(F.lit(list(map(seeds.allowed, seeds.widths))), width)
 
     def window(start: Column) -> Column:
         first = F.col("position") - seeds.reach + start

@@ -59,7 +59,7 @@ def audit_conversation_trees(turns: DataFrame, model_file: str | None = None) ->
 
 
 def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Tell for every document whether it holds 13 words of a benchmark item with at most two changed, and where."""
+    """Tell for every document whether it holds a benchmark item or 13 of its words, nearly unchanged, and where."""
     sources = Sources(spark, sf_dir)
     flagged = flag_contamination(sources.read("documents"), sources.read("benchmark"))
     return flagged.select("doc_id", "contaminated", _count("overlaps").alias("n_items"), "overlaps")
