@@ -11,6 +11,7 @@ from tests.support import frame
 from vaultweave.llm import chat_template
 from vaultweave.llm.chat_audit import digest_conversations
 from vaultweave.llm.chat_trees import TreeOptions, pack_conversations, unpack_conversations
+from vaultweave.scratch import materialize
 
 TRICKY = strategies.lists(strategies.sampled_from([*chat_template.MARKERS, *"\\[<]>/ a", "INST]", "s>"])).map("".join)
 
@@ -97,6 +98,27 @@ def test_an_endless_conversation_is_cut_into_parts_that_keep_every_turn_in_order
     assert row[:5] == (1, 600, sha256(spoken.encode()).hexdigest(), len(replies), sha256(replies.encode()).hexdigest())
 
 
+def test_later_parts_continue_the_tokens_positions_and_attention_of_the_whole(vocabulary, either_key_plan):
+    ending = [("assistant" if at % 2 else "user", "again") for at in range(19)]
+    conversations = {1: [("system", "Be brief."), *ending], None: [("system", "Take all your time."), *ending]}
+    rows = table_of(conversations | {3: ending, 4: ending[:3]})
+    whole = pack_conversations(rows, vocabulary, TreeOptions(max_conversations=1)).collect()
+    trees = materialize(pack_conversations(rows, vocabulary, TreeOptions(max_turns=8)))
+    parts = [(entry, tree) for tree in trees.collect() for entry in tree.conversations]
+    tokens = {}
+    for entry, tree in sorted(parts, key=lambda part: part[0].part):
+        earlier, last = tokens.setdefault(entry.conv_id, []), tree.nodes[entry.last_node]
+        seen = [at for interval in (*last.ancestors, last) for at in range(interval.start, interval.end)]
+        assert seen[: len(earlier)] == list(range(-len(earlier), 0))
+        own = seen[len(earlier) :]
+        assert [tree.position_ids[at] for at in own] == list(range(len(earlier), len(seen)))
+        earlier.extend(tree.token_ids[at] for at in own)
+    assert len(parts) == 10 and tokens == {tree.conversations[0].conv_id: tree.token_ids for tree in whole}
+    unpacked = unpack_conversations(trees, vocabulary).where("not (conv_id <=> 3 and part = 1)")
+    misplaced = {row.conv_id: row.misplaced_tokens > 0 for row in digest_conversations(unpacked).collect()}
+    assert misplaced == {1: False, None: False, 3: True, 4: False}
+
+
 def test_the_loss_may_cover_the_end_of_a_reply(vocabulary):
     rows = table_of({1: [("user", "a"), ("assistant", "b")]})
     trees = pack_conversations(rows, vocabulary, TreeOptions(learn_to_stop=True))

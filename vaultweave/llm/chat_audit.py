@@ -26,6 +26,7 @@ def digest_conversations(unpacked: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line feed, and ``loss_sha256`` the text under
     the loss mask. A digest cannot be split, so a conversation's parts stream through one task, a batch at a time.
+    All tokens of a part are misplaced unless it attends to just as many earlier ones as the parts before it have.
     """
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     sizes = {"n_turns": F.size("turns"), "loss_chars": F.length("loss_text"), "formatted_chars": F.length("formatted")}
@@ -38,6 +39,8 @@ def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for conv_id, parts in groupby(rows, itemgetter("conv_id")):
         turns, loss, totals = sha256(), sha256(), Counter()
         for part in parts:
+            if part["earlier_tokens"] != totals["n_tokens"]:
+                part["misplaced_tokens"] = part["n_tokens"]
             turns.update(part["turns"].encode())
             loss.update(part["loss_text"].encode())
             totals.update({name: part[name] for name in _SUMMED})

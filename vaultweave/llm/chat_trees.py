@@ -6,6 +6,7 @@ has in its own conversation, and attends only to its node's ancestors and to the
 Sorting conversations by their turns puts those with a common start side by side, already in depth-first order.
 The sort is by ranges, so an opening that a third of all conversations share is spread over many tasks, and no
 tree is larger than its budget. A conversation of very many turns is cut into parts, which are packed separately.
+Each later part is a tree of its own that continues the positions of the parts before it and attends to all of them.
 """
 
 from __future__ import annotations
@@ -15,25 +16,27 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vaultweave.columns import column
 from vaultweave.llm import chat_template
 from vaultweave.llm.blocks import map_to_rows
+from vaultweave.llm.documents import settle
 from vaultweave.llm.pieces import PieceCoder
 from vaultweave.llm.vocabulary import Vocabulary
+from vaultweave.operators.skew import lookup
 from vaultweave.operators.timeline import RunningCount, Timeline
 
 TREES = (
-    "token_ids array<int>, position_ids array<int>, loss_weights array<int>, "
-    "nodes array<struct<start int, end int, ancestors array<struct<start int, end int>>>>, "
+    "token_ids array<int>, position_ids array<long>, loss_weights array<int>, "
+    "nodes array<struct<start int, end int, ancestors array<struct<start long, end long>>>>, "
     "conversations array<struct<conv_id long, part long, last_node int>>"
 )
 UNPACKED = (
     "conv_id long, part long, formatted string, turns array<struct<role string, text string>>, loss_text string, "
-    "n_tokens long, misplaced_tokens long"
+    "n_tokens long, misplaced_tokens long, earlier_tokens long"
 )
 
 # How many conversations are encoded at a time.
@@ -48,7 +51,7 @@ PartId = tuple[int | None, int]
 class TreeOptions:
     """A tree takes up to ``max_conversations`` and ``max_tokens``; a longer conversation has a tree of its own.
 
-    After every ``max_turns`` turns a conversation starts a new part, which does not attend to the one before.
+    After every ``max_turns`` turns a conversation starts a new part. That changes no token, position or attention.
     The loss covers what the assistant says, and with ``learn_to_stop`` also the marker that ends its turn.
     """
 
@@ -67,13 +70,16 @@ def pack_conversations(
     of the ``nodes`` covers the tokens from ``start`` to before ``end``, and ``ancestors`` are the intervals that they
     attend to besides. Each of the ``conversations`` names its ``part`` and the node of its last turn.
 
+    In a tree of a later part, ``ancestors`` start below 0: the places from ``-n`` to before 0 are the ``n`` tokens of
+    that conversation's earlier parts, in order. Whoever trains on the tree supplies those as its context.
+
     A null role or text is an empty one. Every row is a turn, a repeated one too. Null turn numbers come last, and
     ties go by role and text. Rows with a null id are one conversation. No text is cut, however long it is. Other
     columns are ignored, and an empty table has no trees.
     """
-    parts = _parts(turns, conversation, options.max_turns)
+    parts = _placed_parts(turns, conversation, options.max_turns, vocabulary)
     keyed = parts.withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
-    order = ("path", "conv_id", "part")
+    order = ("part", "path", "conv_id")
     ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop("path")
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -85,8 +91,9 @@ def pack_conversations(
 def unpack_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Read each part of a conversation back from the tokens that its last turn attends to, as ``UNPACKED``.
 
-    ``loss_text`` is all text under the loss mask, unescaped. ``misplaced_tokens`` counts those whose position id is
-    not their place in the part, which is none in an intact tree.
+    ``loss_text`` is all text under the loss mask, unescaped. ``earlier_tokens`` is how many tokens of earlier parts it
+    attends to. ``misplaced_tokens`` counts those whose position id is not their place after these, which is none in
+    an intact tree.
     """
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -96,7 +103,26 @@ def unpack_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return map_to_rows(trees.select(*StructType.fromDDL(TREES).names), unpack, UNPACKED)
 
 
-def _parts(turns: DataFrame, conversation: str, max_turns: int) -> DataFrame:
+def _placed_parts(turns: DataFrame, conversation: str, max_turns: int, vocabulary: Vocabulary) -> DataFrame:
+    """The parts with the number of ``earlier_tokens``. Only conversations of several parts are encoded for that."""
+    rows = turns.select(column(conversation).cast("long").alias("conv_id"), "turn", "role", "text")
+    parts = _parts(rows, max_turns)
+    long = settle(rows.groupBy("conv_id").count().where(F.col("count") > max_turns).drop("count"))
+    if long.isEmpty():
+        return parts.withColumn("earlier_tokens", F.lit(0))
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        for row, nodes in _TurnCoder(vocabulary).encode_conversations(batches, learn_to_stop=False):
+            yield {"conv_id": row["conv_id"], "part": row["part"], "tokens": sum(len(node.token_ids) for node in nodes)}
+
+    long_parts = _parts(lookup(rows, long, "conv_id", "inner"), max_turns)
+    lengths = map_to_rows(long_parts, measure, "conv_id long, part long, tokens long")
+    before = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = settle(lengths.select("conv_id", "part", F.sum("tokens").over(before).alias("earlier_tokens")))
+    return lookup(parts, offsets, ["conv_id", "part"]).fillna({"earlier_tokens": 0})
+
+
+def _parts(turns: DataFrame, max_turns: int) -> DataFrame:
     """A row per ``conv_id`` and ``part``, with the role and text of its ``turns`` in order."""
     order = {
         "unnumbered": F.isnull("turn"),
@@ -104,7 +130,7 @@ def _parts(turns: DataFrame, conversation: str, max_turns: int) -> DataFrame:
         "said": F.struct(*(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))),
         "copy": F.monotonically_increasing_id(),
     }
-    rows = turns.select(column(conversation).cast("long"), *order.values()).toDF("conv_id", *order)
+    rows = turns.select("conv_id", *order.values()).toDF("conv_id", *order)
     numbered = Timeline.of(rows, "conv_id", list(order)).with_columns(number=RunningCount(F.lit(True))).rows
     parts = numbered.groupBy("conv_id", F.floor((F.col("number") - 1) / max_turns).alias("part"))
     return parts.agg(F.sort_array(F.collect_list(F.struct("number", "said")))["said"].alias("turns"))
@@ -133,7 +159,7 @@ class _Node:
         return (*self.ancestors, (self.start, self.end))
 
     def position_ids(self) -> np.ndarray:
-        return sum(end - start for start, end in self.ancestors) + np.arange(len(self.token_ids), dtype=np.int32)
+        return sum(end - start for start, end in self.ancestors) + np.arange(len(self.token_ids), dtype=np.int64)
 
 
 class _Tree:
@@ -145,6 +171,9 @@ class _Tree:
         self.conversations: list[tuple[int | None, int, int]] = []
 
     def takes(self, turns: list[_Node], options: TreeOptions) -> bool:
+        """Later parts share nothing: equal turns after different beginnings are different nodes."""
+        if self.nodes[0].ancestors or turns[0].ancestors:
+            return False
         shared = self._shared(turns)
         added = sum(len(node.token_ids) for node in turns[shared:])
         has_room = shared > 0 and (added == 0 or self.nodes[-1].end + added <= options.max_tokens)
@@ -188,7 +217,7 @@ class _TurnCoder:
 
     def encode_conversations(
         self, batches: Iterable[pa.RecordBatch], learn_to_stop: bool
-    ) -> Iterator[tuple[PartId, list[_Node]]]:
+    ) -> Iterator[tuple[dict, list[_Node]]]:
         for batch in batches:
             for start in range(0, len(batch), _AT_A_TIME):
                 rows = batch.slice(start, _AT_A_TIME).to_pylist()
@@ -197,9 +226,10 @@ class _TurnCoder:
                 ids = self._encode({chat_template.BEGIN}.union(*segments.values()))
                 for row, turns in zip(rows, spoken, strict=True):
                     encoded = [[ids[segment] for segment in segments[turn]] for turn in turns]
-                    encoded[0].insert(0, ids[chat_template.BEGIN])
+                    if row["part"] == 0:
+                        encoded[0].insert(0, ids[chat_template.BEGIN])
                     nodes = [_node(*turn, learn_to_stop) for turn in zip(turns, encoded, strict=True)]
-                    yield (row["conv_id"], row["part"]), nodes
+                    yield row, nodes
 
     def decode(self, runs: list[np.ndarray]) -> list[str]:
         return self._pieces.decode(pa.array(runs, pa.list_(pa.int32())), mark_start=False).to_pylist()
@@ -216,13 +246,15 @@ def _node(turn: Turn, segments: list[np.ndarray], learn_to_stop: bool) -> _Node:
     return _Node(turn, np.concatenate(segments), np.repeat(in_loss, [len(segment) for segment in segments]))
 
 
-def _grow_trees(conversations: Iterable[tuple[PartId, list[_Node]]], options: TreeOptions) -> Iterator[dict]:
+def _grow_trees(conversations: Iterable[tuple[dict, list[_Node]]], options: TreeOptions) -> Iterator[dict]:
     tree = _Tree()
-    for part, turns in conversations:
+    for row, turns in conversations:
+        if row["part"] > 0:
+            turns[0].ancestors = ((-row["earlier_tokens"], 0),)
         if tree.nodes and not tree.takes(turns, options):
             yield tree.row()
             tree = _Tree()
-        tree.add(part, turns)
+        tree.add((row["conv_id"], row["part"]), turns)
     if tree.nodes:
         yield tree.row()
 
@@ -232,7 +264,9 @@ def _read_tree(tree: pa.StructScalar, coder: _TurnCoder) -> Iterator[dict]:
     nodes = tree["nodes"].as_py()
     for conversation in tree["conversations"].as_py():
         last = nodes[conversation["last_node"]]
-        seen = np.concatenate([np.arange(part["start"], part["end"]) for part in (*last["ancestors"], last)])
+        intervals = (*last["ancestors"], last)
+        earlier = -min(intervals[0]["start"], 0)
+        seen = np.concatenate([np.arange(max(part["start"], 0), part["end"]) for part in intervals])
         mask_edges = np.flatnonzero(np.diff(weights[seen] > 0, prepend=False))
         formatted, *replies = coder.decode([ids[seen], *np.split(ids[seen], mask_edges)[1::2]])
         yield {
@@ -242,5 +276,6 @@ def _read_tree(tree: pa.StructScalar, coder: _TurnCoder) -> Iterator[dict]:
             "turns": chat_template.parse(formatted),
             "loss_text": "".join(map(chat_template.unescape, replies)),
             "n_tokens": len(seen),
-            "misplaced_tokens": np.count_nonzero(positions[seen] != np.arange(len(seen))),
+            "misplaced_tokens": np.count_nonzero(positions[seen] != earlier + np.arange(len(seen))),
+            "earlier_tokens": earlier,
         }
