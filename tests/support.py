@@ -58,6 +58,20 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def broadcast_bytes(rows):
+    """Run ``rows`` and give the size in memory of all that they broadcast."""
+
+    def below(node):
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "BroadcastExchange" else 0
+        children = node.children()
+        return own + sum(below(children.apply(at)) for at in range(children.size()))
+
+    with settings({"spark.sql.adaptive.enabled": False}):
+        counted = rows.groupBy().count()
+        counted.collect()
+    return below(counted._jdf.queryExecution().executedPlan())
+
+
 def executed_plans(spark, action):
     """The physical plans of all queries that ``action`` runs."""
     store = spark._jsparkSession.sharedState().statusStore()

@@ -3,11 +3,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_rows, day, final_plan, frame, settings
+from tests.support import assert_rows, broadcast_bytes, day, final_plan, frame, settings
 from vaultweave import TableError, tuning
 from vaultweave.operators.merge import state_changes, upserts
 from vaultweave.sources.keyed_table import KeyedTable
-from vaultweave.sources.pruning import range_filter
+from vaultweave.sources.pruning import key_filter, range_filter
 from vaultweave.sources.snapshot_table import SnapshotTable
 from vaultweave.sources.table import Table
 
@@ -190,6 +190,33 @@ def test_one_hot_key_does_not_switch_the_filter_off(table):
         assert_rows(table.history_for(ids(*[1] * 50), "id").select("id"), [(1,)])
 
 
+@pytest.mark.parametrize("batch_keys", [400_000, 1_600_000])
+def test_the_broadcast_that_narrows_a_table_stays_small_for_a_large_batch(spark, table, batch_keys):
+    def keyed(count):
+        return spark.range(count).selectExpr("unhex(md5(string(id))) as hk", "id")
+
+    table.append(keyed(batch_keys + 100_000))
+    with settings({tuning.SMALL_TABLE_BYTES.setting: 0}):
+        found = table.history_for(keyed(batch_keys), "hk")
+    assert 0 < broadcast_bytes(found) < 20_000_000
+    assert found.where(found.id < batch_keys).count() == batch_keys
+    assert found.where(found.id >= batch_keys).count() < 5000
+
+
+@pytest.mark.parametrize(("data_type", "value"), [("bigint", None), ("int", 7), ("string", "07")])
+def test_narrowing_loses_neither_a_null_key_nor_one_of_another_type(table, data_type, value):
+    table.append(ids(None, 7, 2**40))
+    batch = frame(f"id {data_type}", [(value,)])
+    with settings({tuning.SMALL_TABLE_BYTES.setting: 0}):
+        found = table.history_for(batch, "id").select("id")
+    assert_rows(found.join(batch, found.id.eqNullSafe(batch.id), "left_semi"), [(value and 7,)])
+
+
+def test_a_key_filter_keeps_the_same_keys_of_every_table(spark):
+    narrowed, numbers = key_filter(spark.range(200_000), "id"), spark.range(199_990, 400_000)
+    assert_rows(narrowed(numbers.selectExpr("int(id) as id")), narrowed(numbers))
+
+
 def test_a_located_table_is_read_only_in_the_ranges_of_a_batch(spark, tmp_path):
     def hashed(numbers):
         return numbers.selectExpr("xxhash64(id) as key", "nullif(id, 77) as number")

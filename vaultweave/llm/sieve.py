@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+
+from vaultweave.bloom import possible_matches
 
 # The filter has at most this many rows of two longs, whatever it is built from. That bounds its broadcast.
 SLOTS = 1 << 20
@@ -15,22 +16,4 @@ def sieve(rows: DataFrame, hashed: Column, wanted: DataFrame) -> DataFrame:
     Fewer than one other row in a thousand passes for a million wanted hashes, and one in twenty for ten million.
     Beyond that the filter fills up and lets ever more through, so an exact join has to follow.
     """
-    theirs = F.col(wanted.columns[0])
-    slots = wanted.groupBy(_slot(theirs).alias("slot")).agg(F.bit_or(_bits(theirs)).alias("bits"))
-    all_set = slots["bits"].bitwiseAND(_bits(hashed)) == _bits(hashed)
-    return rows.join(F.broadcast(slots), (_slot(hashed) == slots["slot"]) & all_set, "left_semi")
-
-
-def _slot(hashed: Column) -> Column:
-    return hashed.bitwiseAND(SLOTS - 1)
-
-
-def _bits(hashed: Column) -> Column:
-    """Three of a slot's 64 bits, chosen by parts of the hash that do not choose the slot."""
-    one = F.lit(1).cast("long")
-    first, second, third = (F.call_function("shiftleft", one, _six_bits(hashed, at)) for at in (40, 46, 52))
-    return first.bitwiseOR(second).bitwiseOR(third)
-
-
-def _six_bits(hashed: Column, at: int) -> Column:
-    return F.shiftright(hashed, at).bitwiseAND(63).cast("int")
+    return possible_matches(rows, hashed, wanted, SLOTS)

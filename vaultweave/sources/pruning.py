@@ -16,23 +16,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType, TimestampNTZType
 
 from vaultweave import tuning
+from vaultweave.bloom import possible_matches
 from vaultweave.columns import column, types_of
 
 # Whole numbers are counted in so many cells, which are then merged into at most so many ranges.
 _CELLS = 4096
 _RANGES = 16
 
+# A batch's keys are marked in a Bloom filter of at most so many rows, which is about 10 MB in memory.
+_SLOTS = 1 << 18
+
 
 def key_filter(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """A step that drops, before any shuffle, the rows whose fixed-width ``key`` is not in ``batch``.
+    """A step that drops, before any shuffle, nearly all rows whose ``key`` is not in ``batch``.
 
-    The distinct keys are broadcast only if they were counted and found few. For more of them the step keeps
-    every row, and the join that follows does the work by a shuffle.
+    Only a Bloom filter of the keys is broadcast, so a few other keys pass too: with all their rows, and the same
+    ones in every table. Where the keys are counted and found too many for the filter, the step keeps every row,
+    and the join that follows does the work by a shuffle.
     """
-    keys = batch.select(F.col(key).alias("_batch_key")).distinct()
-    if keys.count() > tuning.BROADCAST_KEYS.value(batch.sparkSession):
+    (data_type,) = types_of(batch, key).values()
+    hashed = F.xxhash64(column(key).try_cast(data_type))
+    hashes = batch.select(hashed.alias("_hash"))
+    if hashes.distinct().count() > tuning.BROADCAST_KEYS.value(batch.sparkSession):
         return lambda table: table
-    return lambda table: table.join(F.broadcast(keys), F.col(key).eqNullSafe(F.col("_batch_key")), "left_semi")
+    return lambda table: possible_matches(table, hashed, hashes, _SLOTS)
 
 
 def range_filter(batch: DataFrame, name: str) -> Column:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vaultweave import tuning
-from vaultweave.columns import column
+from vaultweave.columns import column, types_of
 from vaultweave.conventions import LOAD_NO
 from vaultweave.errors import TableError
 from vaultweave.sources.folder import Folder
@@ -127,7 +127,8 @@ class Table:
             return history
         if self._locate_by in history.columns:
             history = history.where(range_filter(batch, self._locate_by))
-        return key_filter(batch, key)(history)
+        # Keys of two types can be equal in a join, as '07' and 7 are, and still have different hashes.
+        return key_filter(batch, key)(history) if types_of(batch, key) == types_of(history, key) else history
 
     def greatest(self, name: str) -> str | None:
         """A column's greatest value as text. It is stored with the next load, so that only newer loads are read."""

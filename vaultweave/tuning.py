@@ -28,7 +28,7 @@ def shuffle_tasks(spark: SparkSession) -> int:
 # A key with more rows than this is cut into slices before its rows are walked in order.
 ROWS_PER_TASK = Threshold("spark.vaultweave.rowsPerTask", 250_000)
 
-# A batch with at most this many rows has its fixed-width keys broadcast to filter a stored table.
+# Up to this many keys filter a table by a broadcast, of themselves or of a Bloom filter of them.
 BROADCAST_KEYS = Threshold("spark.vaultweave.broadcastKeys", 2_000_000)
 
 # A stored table of at most this size is cheaper to shuffle than to filter by a batch's keys.
